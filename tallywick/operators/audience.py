@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywick.functions.metrics import totals
 from tallywick.operators.activity import USER_DAY, identified
 from tallywick.operators.reshape import stack_labelled
 
@@ -90,25 +89,17 @@ def weekly_lifecycle(events: DataFrame) -> DataFrame:
 
 
 def _with_gone_users(weeks: DataFrame) -> DataFrame:
-    """Carry each week's audience into the next week, which gets a row even if nobody came."""
-    present = ["new_users", "retained_users", "returned_users", "active_users"]
-    calendar = weeks.agg(F.max("week").alias("last_week"), F.collect_list(F.struct("*")).alias("all"))
-
-    def own(name: str) -> Column:
-        return F.when(F.col("week_start") == F.col("week"), F.col(name)).alias(name)
-
-    carried = F.when(F.col("week_start") > F.col("week"), F.col("active_users")).alias("carried")
+    """Compare each week with the one before it. The window is over one row per calendar week."""
+    earlier = F.lag(F.struct("week", "active_users")).over(Window.orderBy("week"))
+    own_row = """struct(
+        week AS week_start, new_users, retained_users, returned_users,
+        if(week = earlier.week + 7, earlier.active_users - retained_users, 0) AS gone_users,
+        active_users)"""
+    empty_week_before = """struct(
+        earlier.week + 7 AS week_start, 0L AS new_users, 0L AS retained_users, 0L AS returned_users,
+        earlier.active_users AS gone_users, 0L AS active_users)"""
     return (
-        calendar.select("last_week", F.inline("all"))
-        .withColumn("week_start", F.explode(F.array("week", F.date_add("week", 7))))
-        .where("week_start <= last_week")
-        .select("week_start", *map(own, present), carried)
-        .groupBy("week_start")
-        .agg(*totals([*present, "carried"]))
-        .select(
-            "week_start",
-            *present[:3],
-            (F.col("carried") - F.col("retained_users")).alias("gone_users"),
-            "active_users",
-        )
+        weeks.withColumn("earlier", earlier)
+        .selectExpr(f"inline(array({own_row}, if(week > earlier.week + 7, {empty_week_before}, NULL)))")
+        .where("week_start IS NOT NULL")
     )

@@ -1,4 +1,4 @@
-"""Two-sided tests of a metric between two arms, for one experiment or for many ``keys`` at once.
+"""Two-sided tests between two arms, for one experiment or for many ``keys`` at once.
 
 Null values are left out. Every group of keys gets a row, as does an empty input without keys; a
 statistic that the group's values don't define is null.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.distributions import normal_p_value, student_p_value
@@ -16,8 +16,11 @@ from tallywick.operators.experiments.units import Arms
 from tallywick.operators.ranks import value_range
 
 _ROLES = ("control", "treatment")
-_SIZES = ("n_control", "n_treatment")
-_MEANS = ("mean_control", "mean_treatment")
+_DESCRIPTION = ("n_control", "n_treatment", "mean_control", "mean_treatment")
+
+
+def _per_arm(*formulas: str) -> list[str]:
+    return [formula.format(arm=role) for formula in formulas for role in _ROLES]
 
 
 def welch_from_moments(moments: DataFrame, sides: Sequence[str] = _ROLES) -> DataFrame:
@@ -29,11 +32,10 @@ def welch_from_moments(moments: DataFrame, sides: Sequence[str] = _ROLES) -> Dat
     noise = {side: f"try_divide(var_{side}, n_{side})" for side in sides}
     total = f"nullif({noise[first]} + {noise[second]}, 0)"
     weights = " + ".join(f"try_divide(pow({noise[side]}, 2), n_{side} - 1)" for side in sides)
-    return moments.withColumns(
-        {
-            "t": F.expr(f"(mean_{first} - mean_{second}) / sqrt({total})"),
-            "dof": F.expr(f"try_divide(pow({total}, 2), {weights})"),
-        }
+    return moments.selectExpr(
+        "*",
+        f"(mean_{first} - mean_{second}) / sqrt({total}) AS t",
+        f"try_divide(pow({total}, 2), {weights}) AS dof",
     ).withColumn("p_value", student_p_value(F.col("t"), F.col("dof")))
 
 
@@ -52,69 +54,71 @@ def welch_test(
             (F.var_samp(value) * varies).alias(f"var_{role}"),
         ]
     tested = welch_from_moments(units.groupBy(*keys).agg(*moments))
-    return tested.select(*keys, *_SIZES, *_MEANS, "t", "dof", "p_value")
+    return tested.select(*keys, *_DESCRIPTION, "t", "dof", "p_value")
 
 
 def _single_value_runs(units: DataFrame, metric: str, arms: Arms, keys: Sequence[str]) -> DataFrame:
     """Summarise the units of each distinct value as a *run*, a stretch of the sorted values.
 
-    A run holds, per arm, the count, mean, sum of squared deviations and number of distinct values,
-    and for both together control's ``u`` and the tie term ``ties``.
+    Per arm, a run has a count, a mean, a sum of squared deviations and a number of distinct values.
+    For both arms together it has control's ``u``, the tie term and the number of distinct values.
     """
-    counts = units.groupBy(*keys, F.col(metric).cast("double").alias("value")).agg(
-        *[
-            F.count(F.when(belongs, F.col(metric))).alias(f"n_{role}")
-            for role, belongs in arms.roles().items()
-        ]
+    sizes = [
+        F.count(F.when(belongs, F.col(metric))).alias(f"n_{role}")
+        for role, belongs in arms.roles().items()
+    ]
+    return (
+        units.groupBy(*keys, F.col(metric).cast("double").alias("value"))
+        .agg(*sizes)
+        .withColumn("value_range", value_range("value"))
+        .selectExpr(
+            "*",
+            *_per_arm("value AS mean_{arm}", "0D AS squares_{arm}", "sign(n_{arm}) AS values_{arm}"),
+            "n_control / 2 * n_treatment AS u",
+            "pow(n_control + n_treatment, 3) - (n_control + n_treatment) AS ties",
+            "sign(n_control + n_treatment) AS pooled_values",
+        )
     )
-    tied = (F.col("n_control") + F.col("n_treatment")).cast("double")
-    summary = {
-        "value_range": value_range("value"),
-        "u": F.col("n_control") / 2 * F.col("n_treatment"),
-        "ties": tied * tied * tied - tied,
-        "tie_groups": F.signum(tied),
-    }
-    for role in _ROLES:
-        summary[f"mean_{role}"] = F.col("value")
-        summary[f"squares_{role}"] = F.lit(0.0)
-        summary[f"values_{role}"] = F.signum(f"n_{role}")
-    return counts.withColumns(summary)
 
 
 def _merge_runs(runs: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Merge each group's runs into one. A control value beats all treatment in earlier runs."""
-    whole = Window.partitionBy(*group)
-    earlier = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    context = {"beaten": F.coalesce(F.sum("n_treatment").over(earlier).cast("double"), F.lit(0.0))}
-    merged = [
-        F.expr("sum(u + n_control * beaten) AS u"),
-        F.expr("sum(ties) AS ties"),
-        F.expr("sum(tie_groups) AS tie_groups"),
-    ]
-    for role in _ROLES:
-        n, mean = F.col(f"n_{role}"), F.col(f"mean_{role}")
-        context[f"centre_{role}"] = F.try_divide(F.sum(n * mean).over(whole), F.sum(n).over(whole))
-        shift = mean - F.col(f"centre_{role}")
-        merged += [
-            F.coalesce(F.sum(n), F.lit(0)).alias(f"n_{role}"),
-            F.max(f"centre_{role}").alias(f"mean_{role}"),
-            F.sum(F.col(f"squares_{role}") + n * shift * shift).alias(f"squares_{role}"),
-            F.sum(f"values_{role}").alias(f"values_{role}"),
-        ]
-    return runs.withColumns(context).groupBy(*group).agg(*merged)
+    whole = f"PARTITION BY {', '.join(f'`{name}`' for name in group)}" if group else ""
+    earlier = f"{whole} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_context = runs.selectExpr(
+        "*",
+        f"coalesce(sum(double(n_treatment)) OVER ({earlier}), 0) AS beaten",
+        *[
+            f"try_divide(sum(n_{arm} * mean_{arm}) OVER ({whole}), sum(n_{arm}) OVER ({whole}))"
+            f" AS centre_{arm}"
+            for arm in _ROLES
+        ],
+    )
+    merged = _per_arm(
+        "coalesce(sum(n_{arm}), 0) AS n_{arm}",
+        "max(centre_{arm}) AS mean_{arm}",
+        "sum(squares_{arm} + n_{arm} * pow(mean_{arm} - centre_{arm}, 2)) AS squares_{arm}",
+        "sum(values_{arm}) AS values_{arm}",
+    ) + ["sum(u + n_control * beaten) AS u", "sum(ties) AS ties", "sum(pooled_values) AS pooled_values"]
+    return in_context.groupBy(*group).agg(*map(F.expr, merged))
 
 
 def _rank_test(units: DataFrame, metric: str, arms: Arms, keys: Sequence[str]) -> DataFrame:
-    """One run per group, merged first inside each value range, with ``z`` and ``p_rank``."""
+    """One run per group, with ``z`` and ``p_rank``.
+
+    Runs are merged inside each value range first, so a group ends up in one task only as its ranges.
+    """
     runs = _single_value_runs(units, metric, arms, keys)
     whole = _merge_runs(_merge_runs(runs, [*keys, "value_range"], "value"), keys, "value_range")
-    pairs = F.col("n_control").cast("double") * F.col("n_treatment")
-    total = F.col("n_control").cast("double") + F.col("n_treatment")
-    deviation = F.sqrt(pairs / 12 * (total + 1 - F.try_divide("ties", total * (total - 1))))
-    z = F.try_divide(F.abs(F.col("u") - pairs / 2) - 0.5, deviation)
+    deviation = "sqrt(pairs / 12 * (n + 1 - try_divide(ties, n * (n - 1))))"
+    z = f"try_divide(abs(u - pairs / 2) - 0.5D, {deviation})"
     return (
-        whole.withColumn("u", F.when(pairs > 0, F.col("u")))
-        .withColumn("z", F.when(F.col("tie_groups") > 1, z))
+        whole.selectExpr(
+            "*", "double(n_control) * n_treatment AS pairs", "double(n_control + n_treatment) AS n"
+        )
+        .withColumns(
+            {"u": F.expr("if(pairs > 0, u, NULL)"), "z": F.expr(f"if(pooled_values > 1, {z}, NULL)")}
+        )
         .withColumn("p_rank", normal_p_value(F.col("z")))
     )
 
@@ -126,19 +130,31 @@ def mann_whitney_test(
 
     The p-value is the normal approximation with tie and continuity corrections at any sample size.
     """
-    tested = _rank_test(units, metric, arms, keys)
-    return tested.select(*keys, *_SIZES, "u", "z", F.col("p_rank").alias("p_value"))
+    tested = _rank_test(units, metric, arms, keys).withColumnRenamed("p_rank", "p_value")
+    return tested.select(*keys, "n_control", "n_treatment", "u", "z", "p_value")
 
 
 def compare_arms(
     units: DataFrame, metric: str, arms: Arms = Arms(), keys: Sequence[str] = ()
 ) -> DataFrame:
     """Both tests from one pass over the units: ``t`` with ``p_welch``, ``u`` with ``p_rank``."""
-    variances = {
-        f"var_{role}": F.expr(f"try_divide(if(values_{role} > 1, squares_{role}, 0), n_{role} - 1)")
-        for role in _ROLES
-    }
-    tested = welch_from_moments(_rank_test(units, metric, arms, keys).withColumns(variances))
-    return tested.select(
-        *keys, *_SIZES, *_MEANS, "t", F.col("p_value").alias("p_welch"), "u", "p_rank"
+    moments = _rank_test(units, metric, arms, keys).selectExpr(
+        "*", *_per_arm("try_divide(if(values_{arm} > 1, squares_{arm}, 0), n_{arm} - 1) AS var_{arm}")
+    )
+    tested = welch_from_moments(moments).withColumnRenamed("p_value", "p_welch")
+    return tested.select(*keys, *_DESCRIPTION, "t", "p_welch", "u", "p_rank")
+
+
+def sample_ratio_test(units: DataFrame, arms: Arms = Arms(), keys: Sequence[str] = ()) -> DataFrame:
+    """Whether the arms' numbers of users fit an even split.
+
+    A small p-value means that users were lost or misassigned, which puts every other test in doubt.
+    """
+    sizes = [F.count_if(belongs).alias(f"users_{role}") for role, belongs in arms.roles().items()]
+    z = "try_divide(users_control - users_treatment, sqrt(users_control + users_treatment))"
+    return (
+        units.groupBy(*keys)
+        .agg(*sizes)
+        .withColumn("z", F.expr(z))
+        .withColumn("p_value", normal_p_value(F.abs("z")))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.functions.metrics import action_counts, ctr, pooled_ctr, totals
+from tallywick.operators.activity import identified
 from tallywick.operators.joins import join_lookup
 from tallywick.operators.reshape import SLICE, stack, to_long
 from tallywick.periods import Period
@@ -35,12 +36,12 @@ class Arms:
 
 
 def _exposed(feed: DataFrame, period: Period, arms: Arms) -> DataFrame:
-    return feed.where(period.covers() & arms.either() & F.col("user_id").isNotNull())
+    return identified(feed, UNIT).where(period.covers() & arms.either())
 
 
 def _count_units(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    counts = rows.groupBy(*keys, *UNIT).agg(*action_counts())
-    return counts.select(*keys, *UNIT, "likes", "views", ctr().alias("ctr"))
+    views, likes = action_counts()
+    return rows.groupBy(*keys, *UNIT).agg(likes, views).withColumn("ctr", ctr())
 
 
 def user_ctr(feed: DataFrame, period: Period, arms: Arms = Arms()) -> DataFrame:

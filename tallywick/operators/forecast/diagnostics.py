@@ -45,3 +45,23 @@ def trace_check(
         .drop("halves", "position", "half")
         .withColumn("converged", F.coalesce(F.col("r_hat") < MAX_R_HAT, F.lit(False)))
     )
+
+
+def posterior_summary(
+    draws: DataFrame, keys: Sequence[str], parameters: Sequence[str], level: float = 0.9
+) -> DataFrame:
+    """Per series and ``parameter``, the posterior median, a central interval and ``r_hat``."""
+    group, tail = [*keys, "model", "parameter"], (1 - level) / 2
+    values = draws.unpivot([*keys, "model", "chain", "draw"], list(parameters), "parameter", "value")
+    return (
+        trace_check(values, [*keys, "parameter"], "value")
+        .select(*group, "r_hat", "converged", F.explode("trace").alias("value"))
+        .groupBy(*group)
+        .agg(
+            F.median("value").alias("median"),
+            F.percentile("value", tail).alias("interval_low"),
+            F.percentile("value", 1 - tail).alias("interval_high"),
+            F.max("r_hat").alias("r_hat"),
+            F.bool_and("converged").alias("converged"),
+        )
+    )

@@ -1,7 +1,8 @@
 """Estimating the damped local trend for the training windows that one task holds.
 
-All windows advance together, as the last axis of every array. They never mix, so a window's result
-doesn't depend on which others share its task.
+A window is an array with the values in its first row and a regressor in each further row. All
+windows advance together, as the last axis of every other array. They never mix, so a window's
+result doesn't depend on which others share its task.
 
 The priors are uniform for both smoothing rates and for ``nu``; normal for the trend slope and the
 regression coefficients, relative to the window's mean level; and half-Cauchy for ``obs_sigma``,
@@ -19,8 +20,8 @@ REGRESSOR_PRIOR = 2.0
 MIN_SIGMA = 1e-3
 MIN_NU, MAX_NU = 5.0, 40.0
 
-# The rows of a parameter array. The first three lie in [0, 1]; the trend slope and one coefficient
-# per regressor come last.
+# The rows of a point in parameter space. The first three lie in [0, 1]; the trend slope and one
+# coefficient per regressor come last.
 _RHO_L, _RHO_B, _NU, _LOG_SIGMA, _TREND = range(5)
 _RATES, _NOISE, _COEFFICIENTS = slice(_NU), slice(_NU, _TREND), slice(_TREND, None)
 _BOUNDED = slice(_LOG_SIGMA)
@@ -28,20 +29,18 @@ _BOUNDED = slice(_LOG_SIGMA)
 # The posterior can peak both at a sluggish and at a nimble level, so the search starts from each.
 _STARTING_RATES = ((0.1, 0.1), (0.4, 0.7), (1.0, 0.0))
 _SEARCH_SWEEPS = 16
+_NUDGE = 1e-4
 _TARGET_ACCEPTANCE = 0.35
 
 
 class _Posterior:
-    """The posterior of each window, and ``copies`` points in it that can be moved.
+    """The posterior of each window, with ``copies`` points in it that can be moved."""
 
-    A window is an array with the values in its first row and a regressor in each further row.
-    """
-
-    def __init__(self, windows: Sequence[np.ndarray], phi: np.ndarray, copies: int) -> None:
+    def __init__(self, windows: Sequence[np.ndarray], phi: np.ndarray, copies: int, dtype: type):
         steps = np.array([window.shape[1] - 1 for window in windows])
         scale = np.array([np.abs(np.diff(window[0])).mean() or 1.0 for window in windows])
         level = np.maximum([np.abs(window[0]).mean() for window in windows] / scale, 1.0)
-        # The second axis holds the scaled values, the day number and the regressors.
+        # The first axis is the day; the second holds the scaled value, day number and regressors.
         changes = np.zeros((steps.max(), len(windows[0]) + 1, len(windows)))
         last_day = np.zeros(changes.shape[1:])
         for i, (values, *regressors) in enumerate(windows):
@@ -51,23 +50,23 @@ class _Posterior:
         changes[1:] -= phi * changes[:-1]
         prior = np.outer([TREND_PRIOR] + [REGRESSOR_PRIOR] * (len(varies) - 1), level)
 
-        self.phi, self.steps, self.scale, self.changes, self.last_day, self.varies, self.prior = (
+        self.phi, self.steps, self.scale, self.last_day, self.varies, self.prior, self.changes = (
             np.repeat(array, copies, axis=-1)
-            for array in (phi, steps, scale, changes, last_day, varies, prior)
+            for array in (phi, steps, scale, last_day, varies, prior, changes.astype(dtype))
         )
         days_left = self.steps - 1 - np.arange(len(changes))[:, None]
-        self.observed, self.is_last = (days_left >= 0) * 1.0, (days_left == 0) * 1.0
-        self.decay = self.observed * self.phi ** np.abs(days_left)
-        self.shape = (_TREND + len(varies), len(self.phi))
+        self.observed = (days_left >= 0).astype(dtype)
+        self.decay = (self.phi ** np.abs(days_left)).astype(dtype)
+        self.dtype, self.shape = dtype, (_TREND + len(varies), len(self.phi))
 
     def _filter(self, point: np.ndarray) -> np.ndarray:
         """One-step errors of every column: the level and slope recursion in its ARIMA(1,1,2) form.
 
         The model's errors are linear in these, so only a change of rates needs a new pass.
         """
-        lag_one = 1 - point[_RHO_L] + self.phi * (1 - point[_RHO_L] * point[_RHO_B])
-        lag_two = self.phi * (point[_RHO_L] - 1)
-        lag_one, lag_two = (np.tile(lag, (len(self.last_day), 1)) for lag in (lag_one, lag_two))
+        rho_l, rho_b = point[_RATES]
+        lags = [1 - rho_l + self.phi * (1 - rho_l * rho_b), self.phi * (rho_l - 1)]
+        lag_one, lag_two = np.array(lags, self.dtype)[:, None].repeat(len(self.last_day), axis=1)
         filtered, before, last = self.changes.copy(), 0.0, 0.0
         for today in filtered:
             today += lag_one * last
@@ -76,9 +75,11 @@ class _Posterior:
         return filtered
 
     def _errors(self, point: np.ndarray, filtered: np.ndarray) -> np.ndarray:
-        errors = filtered[:, 0].copy()
-        for column, coefficient in enumerate(point[_COEFFICIENTS], start=1):
-            errors -= coefficient * filtered[:, column]
+        trend_slope, *betas = point[_COEFFICIENTS].astype(self.dtype)
+        errors = filtered[:, 1] * -trend_slope
+        for column, beta in enumerate(betas, start=2):
+            errors -= filtered[:, column] * beta
+        errors += filtered[:, 0]
         errors *= self.observed
         return errors
 
@@ -93,7 +94,7 @@ class _Posterior:
         sigma, nu = self._noise(point)
         misfit = self._errors(point, filtered)
         misfit *= misfit
-        misfit *= 1 / (nu * sigma * sigma)
+        misfit *= (1 / (nu * sigma * sigma)).astype(self.dtype)
         # The series for the log of Student's normalising constant; its error is under 2e-6.
         constant = (-1 / 4 + (1 / 24 - 1 / (20 * nu * nu)) / (nu * nu)) / nu
         density = (
@@ -116,27 +117,30 @@ class _Posterior:
         self.point = np.where(moved, point, self.point)
         self.density = np.where(moved, density, self.density)
         if filtered is not self.filtered:
-            self.filtered = np.where(moved, filtered, self.filtered)
+            filtered *= moved.astype(self.dtype)
+            self.filtered *= (~moved).astype(self.dtype)
+            self.filtered += filtered
         return moved
 
     def parameters(self) -> dict[str, np.ndarray]:
         """The current points in the series' own units, with the state on the last day."""
         point, scale = self.point, self.scale
+        rho_l, rho_b = point[_RATES]
         errors = self._errors(point, self.filtered)
         coefficients = np.where(self.varies, point[_COEFFICIENTS], 0.0)
-        residual = self.last_day[0] - (coefficients * self.last_day[1:]).sum(axis=0)
-        last_error = (errors * self.is_last).sum(axis=0)
+        remainder = self.last_day[0] - (coefficients * self.last_day[1:]).sum(axis=0)
+        last_error = errors[self.steps - 1, np.arange(len(scale))]
         sigma, nu = self._noise(point)
         return {
-            "rho_l": point[_RHO_L],
-            "rho_b": point[_RHO_B],
+            "rho_l": rho_l,
+            "rho_b": rho_b,
             "trend_slope": coefficients[0] * scale,
             "beta": (coefficients[1:] * scale).T,
             "obs_sigma": sigma * scale,
             "nu": nu,
-            "last_level": (residual - (1 - point[_RHO_L]) * last_error) * scale,
-            "last_slope": point[_RHO_L] * point[_RHO_B] * (errors * self.decay).sum(axis=0) * scale,
-            "mae": np.abs(errors).sum(axis=0) / self.steps * scale,
+            "last_level": (remainder - (1 - rho_l) * last_error) * scale,
+            "last_slope": rho_l * rho_b * (errors * self.decay).sum(axis=0) * scale,
+            "mae": np.abs(errors).sum(axis=0) * scale / self.steps,
         }
 
 
@@ -146,7 +150,7 @@ def find_modes(windows: Sequence[np.ndarray], phi: np.ndarray) -> dict[str, np.n
     The search takes Newton steps along one parameter at a time, each within a trust radius.
     """
     starts = len(_STARTING_RATES)
-    posterior = _Posterior(windows, phi, starts)
+    posterior = _Posterior(windows, phi, starts, np.float64)
     point = np.zeros(posterior.shape)
     point[_RATES] = np.tile(np.transpose(_STARTING_RATES), len(windows))
     posterior.start(point)
@@ -154,10 +158,11 @@ def find_modes(windows: Sequence[np.ndarray], phi: np.ndarray) -> dict[str, np.n
     radius[_COEFFICIENTS] = posterior.prior / 2
     for _ in range(_SEARCH_SWEEPS):
         for row in reversed(range(len(point))):
-            axis, nudge = np.eye(len(point))[:, [row]], 1e-4
-            above, below = (posterior.evaluate(posterior.point + axis * h)[0] for h in (nudge, -nudge))
+            axis = np.eye(len(point))[:, [row]]
+            above = posterior.evaluate(posterior.point + axis * _NUDGE)[0]
+            below = posterior.evaluate(posterior.point - axis * _NUDGE)[0]
             curvature = np.maximum(2 * posterior.density - above - below, 1e-13)
-            step = np.clip(nudge / 2 * (above - below) / curvature, -radius[row], radius[row])
+            step = np.clip(_NUDGE / 2 * (above - below) / curvature, -radius[row], radius[row])
             point = posterior.point + axis * step
             point[_BOUNDED] = point[_BOUNDED].clip(0, 1)
             improved = posterior.move(point, 1e-9)
@@ -176,33 +181,34 @@ def sample_posteriors(
 ) -> dict[str, np.ndarray]:
     """Posterior draws, as arrays indexed by window and by draw, one chain after another.
 
-    Chains start at random rates. The rates, the noise and the coefficients take Metropolis steps in
-    turn, whose sizes adapt during the warm-up only (the diagonal case of Vihola 2012).
+    Chains start at random rates. The coefficients, the noise and the rates take Metropolis steps in
+    turn, reflected at the bounds, whose sizes adapt during the warm-up only (after Vihola 2012).
+    Single precision is ample for deciding on a step, and twice as fast.
     """
-    posterior = _Posterior(windows, phi, chains)
+    posterior = _Posterior(windows, phi, chains, np.float32)
     blocks, sweeps = (_COEFFICIENTS, _NOISE, _RATES), warmup + draws
     streams = [np.random.default_rng([seed, chain]) for seed in seeds for chain in range(chains)]
-    kicks = np.stack([rng.normal(size=(sweeps, posterior.shape[0])) for rng in streams], axis=-1)
-    losses = np.stack([rng.exponential(size=(sweeps, len(blocks))) for rng in streams], axis=-1)
+    kicks = np.array([rng.normal(size=(sweeps, posterior.shape[0])) for rng in streams], np.float32)
+    losses = np.array([rng.exponential(size=(sweeps, len(blocks))) for rng in streams], np.float32)
     point = np.zeros(posterior.shape)
-    point[_BOUNDED] = np.stack([rng.uniform(size=_BOUNDED.stop) for rng in streams], axis=-1)
+    point[_BOUNDED] = np.transpose([rng.uniform(size=_BOUNDED.stop) for rng in streams])
     posterior.start(point)
     stride, kept = np.full(posterior.shape, 0.25), []
-    for sweep, (kick, loss) in enumerate(zip(kicks, losses)):
-        for block, tolerated_loss in zip(blocks, loss):
+    for sweep in range(sweeps):
+        kick = kicks[:, sweep].T.copy()
+        for block, tolerated_loss in zip(blocks, losses[:, sweep].T):
             point = posterior.point.copy()
             point[block] += stride[block] * kick[block]
-            outside = np.abs(point[_BOUNDED] - 0.5) > 0.5
-            point[_BOUNDED][outside] = 1 - np.abs(point[_BOUNDED][outside] % 2 - 1)
+            point[_BOUNDED] = abs(point[_BOUNDED] - 2 * np.rint(point[_BOUNDED] / 2))
             accepted = posterior.move(point, tolerated_loss)
             if sweep < warmup:
-                blame = np.square(kick[block]) / np.square(kick[block]).sum(axis=0)
-                stride[block] *= 1 + blame * (accepted - _TARGET_ACCEPTANCE) * 2 / (sweep + 4) ** 0.5
+                share = np.square(kick[block]) / np.square(kick[block]).sum(axis=0)
+                stride[block] *= 1 + share * ((accepted - _TARGET_ACCEPTANCE) / (1 + sweep / 4) ** 0.5)
         if sweep >= warmup:
             kept.append(posterior.parameters())
     return {
-        name: np.stack([draw[name] for draw in kept], axis=1).reshape(
-            len(windows), chains * draws, *first.shape[1:]
-        )
+        name: np.array([draw[name] for draw in kept])
+        .swapaxes(0, 1)
+        .reshape(len(windows), chains * draws, *first.shape[1:])
         for name, first in kept[0].items()
     }

@@ -26,7 +26,7 @@ _ESTIMATES = (
 )
 
 # How many windows a task estimates together: enough to keep NumPy busy, few enough for its cache.
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,14 @@ MCMC_REG = TrendModel("mcmc_reg", 0.8, (UNUSUAL_DAY,), Sampler())
 STANDARD_MODELS = (MAP, MAP_REG, MCMC, MCMC_REG)
 
 
+def standard_model(name: str) -> TrendModel:
+    """One of the four standard models by its name."""
+    by_name = {model.name: model for model in STANDARD_MODELS}
+    if name not in by_name:
+        raise ValueError(f"there is no model {name}; choose from {', '.join(by_name)}")
+    return by_name[name]
+
+
 def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

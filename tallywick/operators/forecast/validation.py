@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.forecast.fitting import TrendModel, fit, refit_and_predict
-from tallywick.operators.forecast.prediction import forecast_with_bands
+from tallywick.operators.forecast.prediction import decompose, forecast_with_bands
 from tallywick.operators.forecast.series import split_at
 from tallywick.operators.forecast.smoothing import Smoothing
 from tallywick.operators.forecast.windows import SplitPlan, split_windows
@@ -25,7 +25,7 @@ SCORE_DECIMALS = 9
 def _splits(
     series: DataFrame, keys: Sequence[str], plan: SplitPlan, regressors: Sequence[str] = ()
 ) -> DataFrame:
-    """``split_windows`` with the number and squared size of the daily changes in each window."""
+    """``split_windows`` with what scores compare against: the last value and the daily changes."""
     changes = F.size("train_values") - 1
     squares = F.zip_with(
         F.slice("train_values", 1, changes),
@@ -34,7 +34,11 @@ def _splits(
     )
     total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
     return split_windows(series, keys, plan, regressors).withColumns(
-        {"train_changes": changes, "train_squared_change": total}
+        {
+            "last_value": F.element_at("train_values", -1),
+            "train_changes": changes,
+            "train_squared_change": total,
+        }
     )
 
 
@@ -45,7 +49,8 @@ def _with_dampings(splits: DataFrame, tenths: Sequence[int]) -> DataFrame:
 
 def _test_days(predicted: DataFrame, group: Sequence[str]) -> DataFrame:
     """One row per split and test day, from the arrays ``test_values`` and ``predictions``."""
-    per_split = [*group, "split_no", "last_day", "train_changes", "train_squared_change"]
+    benchmarks = ["last_value", "train_changes", "train_squared_change"]
+    per_split = [*group, "split_no", "last_day", *benchmarks]
     outcomes = F.posexplode(F.arrays_zip("test_values", "predictions")).alias("offset", "outcome")
     h = F.col("offset") + 1
     return predicted.select(*per_split, outcomes).select(
@@ -89,6 +94,22 @@ def forecast_scores(test_days: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def errors_by_horizon(test_days: DataFrame, group: Sequence[str]) -> DataFrame:
+    """A backtest's mean absolute error ``h`` days ahead, beside that of repeating the last value.
+
+    Where ``relative_mae`` reaches 1, the model has stopped being worth its trouble.
+    """
+    return (
+        test_days.groupBy(*group, "h")
+        .agg(
+            F.count("*").alias("n_splits"),
+            F.expr("avg(abs(actual - prediction))").alias("mae"),
+            F.expr("avg(abs(actual - last_value))").alias("naive_mae"),
+        )
+        .withColumn("relative_mae", F.try_divide("mae", "naive_mae"))
+    )
+
+
 def mark_best(scores: DataFrame, group: Sequence[str], score: Column, candidate: str) -> DataFrame:
     """Add ``is_best`` for each group's lowest score, nulls last, ties to the smaller candidate."""
     ranking = Window.partitionBy(*group).orderBy(score.asc_nulls_last(), candidate)
@@ -169,3 +190,16 @@ def holdout(
     train, test = split_at(series, cutoff)
     frame = test.withColumnRenamed("actions", "actual")
     return forecast_with_bands(fit(train, keys, model, seed), frame, keys, model, seed)
+
+
+def in_sample_check(
+    series: DataFrame, keys: Sequence[str], model: TrendModel, cutoff: date, seed: int = 0
+) -> DataFrame:
+    """One-step fits of the days from ``cutoff`` on, by a model that was fitted on them too.
+
+    This shows whether the model can follow the series at all. It flatters; ``holdout`` doesn't.
+    """
+    fitted = decompose(fit(series, keys, model, seed), series, keys, model, horizon=0)
+    return split_at(fitted, cutoff)[1].select(
+        *keys, "model", "day", F.col("actions").alias("actual"), "prediction"
+    )

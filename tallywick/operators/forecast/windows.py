@@ -30,6 +30,12 @@ class SplitPlan:
         if self.min_train < 2 or self.step < 1 or self.horizon < 1:
             raise ValueError(f"{self} needs two training days and a positive step and horizon")
 
+    @classmethod
+    def parse(cls, text: str) -> SplitPlan:
+        """Read ``14,1,30`` or ``7,7,30,rolling``."""
+        min_train, step, horizon = map(int, text.removesuffix(",rolling").split(","))
+        return cls(min_train, step, horizon, rolling=text.endswith(",rolling"))
+
 
 def _matrix(rows: Sequence[Column]) -> Column:
     return F.array(*rows).cast("array<array<double>>")

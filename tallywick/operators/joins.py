@@ -46,4 +46,9 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
 
 def upsert(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows, with those in ``changed`` replaced or added. Keys must not be null."""
-    return stored.join(changed, list(keys), "left_anti").unionByName(changed)
+    old, new = (
+        rows.select(*keys, F.struct(*stored.columns).alias(name))
+        for name, rows in (("old", stored), ("new", changed))
+    )
+    latest = old.join(new, list(keys), "full").select(F.coalesce("new", "old").alias("latest"))
+    return latest.select("latest.*")

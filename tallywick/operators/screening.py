@@ -62,10 +62,6 @@ def _is_header(schema: StructType) -> Column:
     return F.col("line_text") == "\t".join(schema.names)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.split("line_text", "\t"))
-
-
 def parse_export_lines(lines: DataFrame, schema: StructType = EXPORTED_ACTION) -> DataFrame:
     """Add each line's ``status`` and its typed fields, which are null unless the status is ``ok``.
 
@@ -73,7 +69,7 @@ def parse_export_lines(lines: DataFrame, schema: StructType = EXPORTED_ACTION) -
     its text, since exports that were glued together repeat it in the middle of a file.
     """
     texts = {field.name: F.get("fields", index) for index, field in enumerate(schema)}
-    typed = _with_fields(lines).withColumns(
+    typed = lines.withColumn("fields", F.split("line_text", "\t")).withColumns(
         {field.name: parse_field(texts[field.name], field.dataType) for field in schema}
     )
     status = F.when(_is_header(schema), HEADER).when(F.size("fields") != len(schema), BAD_SHAPE)
@@ -98,10 +94,9 @@ def infer_export_types(lines: DataFrame, schema: StructType = EXPORTED_ACTION) -
     A column that is ``bigint`` in one file and ``double`` or ``string`` in the next shows where a
     reader that guesses types would change its schema. Lines of the wrong shape are left out.
     """
-    fields = (
-        _with_fields(lines.where(~_is_header(schema)))
-        .where(F.size("fields") == len(schema))
-        .select("file_name", F.posexplode("fields").alias("position", "field"))
+    tabs = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit("\t")))
+    fields = lines.where(~_is_header(schema) & (tabs == len(schema) - 1)).select(
+        "file_name", F.posexplode(F.split("line_text", "\t")).alias("position", "field")
     )
     field = F.col("field")
     width = (

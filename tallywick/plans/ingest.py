@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallywick.operators.activity import USER_DAY, feed_user_day
 from tallywick.schemas import EXPORT_LINES, PROFILE
 from tallywick.sources import files
 from tallywick.sources.logs import read_checked, read_feed, read_messages, with_event_date
-from tallywick.sources.tables import replace_partitions
+from tallywick.sources.tables import gathered_by_day, read_partitions, replace_partitions
 from tallywick.sources.tsv import read_tsv, write_tsv
 
 
@@ -32,18 +34,20 @@ def _write_zones(
     A delivery has partitions of its own, so a rerun replaces its rows and leaves other deliveries'
     rows of the same days alone.
     """
-    spark = rows.sparkSession
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", delivery):
+        raise ValueError(f"name a delivery with letters, digits, '_', '.' and '-', not {delivery!r}")
     zone = F.when(is_sound, "accepted").otherwise("quarantine")
     zoned = rows.withColumns({"zone": zone, "delivery": F.lit(delivery)})
-    files.make_folder(spark, target)
     replace_partitions(zoned, target, "zone", *partition_columns, "delivery")
-    return spark.read.schema(zoned.schema).parquet(target).where(F.col("delivery") == delivery)
+    pattern = f"{target}/zone=*/{'*/' * len(partition_columns)}delivery={delivery}"
+    spark = rows.sparkSession
+    return read_partitions(spark, target, zoned.schema, files.find(spark, pattern))
 
 
 def _ingest_log(screened: DataFrame, target: str, delivery: str) -> DataFrame:
     is_sound = F.col("status") == screening.ACCEPTED
     # The quarantine is small, and splitting it by day would only make tiny files.
-    dated = screened.withColumn("event_date", F.when(is_sound, F.col("event_date")))
+    dated = gathered_by_day(screened.withColumn("event_date", F.when(is_sound, F.col("event_date"))))
     return with_event_date(_write_zones(dated, is_sound, target, delivery, "event_date"))
 
 

@@ -10,7 +10,7 @@ from tallywick.plans.user_table import merge_delivery, user_table
 from tallywick.queries.app_data import AppData
 from tallywick.queries.calendar import BASELINE_DAY, CAMPAIGN
 from tallywick.session import new_run_folder
-from tallywick.streaming.replay import deliveries
+from tallywick.streaming.replay import DELIVERIES, delivery_number
 
 
 def service_overlap_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,9 @@ def campaign_usage_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after the feed was merged into it delivery by delivery, in order of arrival."""
     feed, target = AppData(spark, data_dir).feed(), new_run_folder(spark, "users")
-    for number, delivery in enumerate(deliveries(feed)):
-        merge_delivery(feed.where(delivery), target, number)
+    delivery = delivery_number(feed)
+    for number in range(DELIVERIES):
+        merge_delivery(feed.where(delivery == number), target, number)
     return user_table(spark, target).read()
 
 

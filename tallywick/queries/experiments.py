@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywick.operators import ranks
 from tallywick.operators.experiments import buckets, readout, resampling, units
 from tallywick.operators.experiments.mixture import two_peak_mixture
-from tallywick.operators.experiments.significance import compare_arms, mann_whitney_test, welch_test
+from tallywick.operators.experiments.significance import (
+    compare_arms,
+    mann_whitney_test,
+    sample_ratio_test,
+    welch_test,
+)
 from tallywick.operators.histograms import histogram
 from tallywick.operators.reshape import SLICE
 from tallywick.plans.experiment import analyse_experiment
@@ -17,6 +22,8 @@ from tallywick.schemas import EXPERIMENTS
 from tallywick.session import materialize, new_run_folder
 from tallywick.sources.logs import read_checked
 
+_BY_EXPERIMENT = ("experiment_id",)
+
 
 def ctr_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis: the statistic and verdict of each of seven methods."""
@@ -114,11 +121,28 @@ def aa_split_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.aa_split_tests(control, "ctr")
 
 
-def all_experiments_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both CTR tests of every registered experiment, each with its own dates and groups."""
+def _registered_units(spark: SparkSession, data_dir: str) -> DataFrame:
     data = AppData(spark, data_dir)
     registry = read_checked(spark, data.experiments_path, EXPERIMENTS)
-    return compare_arms(units.units_by_experiment(data.feed(), registry), "ctr", keys=["experiment_id"])
+    return units.units_by_experiment(data.feed(), registry)
+
+
+def all_experiments_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both CTR tests of every registered experiment, each with its own dates and groups."""
+    return compare_arms(_registered_units(spark, data_dir), "ctr", keys=_BY_EXPERIMENT)
+
+
+def all_experiments_sample_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each registered experiment's arms are as equal in size as chance allows."""
+    return sample_ratio_test(_registered_units(spark, data_dir), keys=_BY_EXPERIMENT)
+
+
+def all_experiments_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap intervals of the overall CTRs and their difference in every registered experiment."""
+    replicates = resampling.poisson_bootstrap(
+        _registered_units(spark, data_dir), keys=_BY_EXPERIMENT, with_observed=True
+    )
+    return resampling.bootstrap_summary(replicates, keys=_BY_EXPERIMENT)
 
 
 def experiment_segment_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,15 +186,22 @@ FROM {_tests("buckets", "bucket_ctr")}
 UNION ALL
 SELECT 'ctr9_mann_whitney', n_control, n_treatment, u, p_rank FROM {_tests("buckets", "ctr9")}"""
 
-TESTS_PER_EXPERIMENT = _both_tests(
-    """(SELECT experiment_id, arm AS exp_group, user_id, action
-        FROM (SELECT *, unnest([1, 2]) AS arm, unnest([control_group, treatment_group]) AS exp_group
-              FROM experiments)
-        JOIN feed_actions USING (exp_group)
-        WHERE time::DATE BETWEEN start_day AND coalesce(end_day, 'infinity'))""",
-    "experiment_id",
-    all_groups="experiments",
-)
+_REGISTERED = """(
+    SELECT experiment_id, arm AS exp_group, user_id, action
+    FROM (SELECT *, unnest([1, 2]) AS arm, unnest([control_group, treatment_group]) AS exp_group
+          FROM experiments)
+    JOIN feed_actions USING (exp_group)
+    WHERE time::DATE BETWEEN start_day AND coalesce(end_day, 'infinity'))"""
+
+TESTS_PER_EXPERIMENT = _both_tests(_REGISTERED, "experiment_id", all_groups="experiments")
+
+SAMPLE_RATIOS = f"""
+SELECT *, list_avg([exp(-z * z / 2 / s) FOR s IN {_SQUARED_SINES}]) AS p_value
+FROM (SELECT experiment_id, count(DISTINCT user_id) FILTER (exp_group = 1) AS users_control,
+             count(DISTINCT user_id) FILTER (exp_group = 2) AS users_treatment,
+             (users_control - users_treatment)
+             / sqrt(nullif(users_control + users_treatment, 0)) AS z
+      FROM experiments LEFT JOIN {_REGISTERED} USING (experiment_id) GROUP BY experiment_id)"""
 
 TESTS_PER_SEGMENT = _both_tests(sliced(_EXPOSED), "dimension, dimension_value")
 

@@ -8,8 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.operators.forecast import prediction, validation
-from tallywick.operators.forecast.diagnostics import trace_check
+from tallywick.operators.forecast import diagnostics, prediction, validation
 from tallywick.operators.forecast.fitting import (
     MAP,
     MAP_REG,
@@ -73,6 +72,12 @@ def daily_action_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.build_series(spark, data.feed_path, data.unusual_periods_path, target, FORECAST_FROM)
 
 
+def total_action_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole app's daily feed actions in date order, with a flag for the campaign's days."""
+    series = daily_series(AppData(spark, data_dir).feed(), [], FORECAST_FROM)
+    return flag_period(series, CAMPAIGN).orderBy("day")
+
+
 def series_latest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ten days of every city's series, for a look before fitting."""
     return latest_days(_city_series(spark, data_dir), BY_CITY)
@@ -140,7 +145,15 @@ def posterior_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posterior_trace_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The noise scale's trace in each city's chains, and whether the chains agree."""
-    return trace_check(fit(_city_series(spark, data_dir), BY_CITY, MCMC), BY_CITY).drop("model")
+    draws = fit(_city_series(spark, data_dir), BY_CITY, MCMC)
+    return diagnostics.trace_check(draws, BY_CITY).drop("model")
+
+
+def posterior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city's growth, campaign effect and other parameters, with 90% credible intervals."""
+    draws = fit(flag_period(_city_series(spark, data_dir), CAMPAIGN), BY_CITY, MCMC_REG)
+    parameters = [*_TREND, "beta", *_NOISE]
+    return diagnostics.posterior_summary(_with_campaign_beta(draws), BY_CITY, parameters)
 
 
 def _fit_and_forecast(
@@ -204,6 +217,12 @@ def backtest_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backtest(spark, data_dir, ROLLING)
 
 
+def backtest_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead each city's posterior-mode model beats repeating the last known value."""
+    test_days = validation.backtest(_city_series(spark, data_dir), BY_CITY, MAP, EXPANDING)
+    return validation.errors_by_horizon(test_days, BY_CITY)
+
+
 def damping_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's backtest sMAPE at each damping, with and without the campaign regressor."""
     output = new_run_folder(spark, "damping-search")
@@ -223,6 +242,15 @@ def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(checks).select("city", "model", "day", "actual", *_BANDED)
 
 
+def forecast_in_sample_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both regressor models' one-step fits of the hold-out days, when fitted on all days."""
+    series = _campaign_series(spark, data_dir)
+    return stack(
+        validation.in_sample_check(series, BY_CITY, model, HOLDOUT_FROM)
+        for model in (MAP_REG, MCMC_REG)
+    )
+
+
 def tuned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's next 30 days at the damping that its own backtest picks."""
     output = new_run_folder(spark, "tuned-forecast")

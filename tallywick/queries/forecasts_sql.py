@@ -46,6 +46,15 @@ SELECT city, day, actions,
        (EXISTS (FROM unusual_periods WHERE day BETWEEN start_day AND end_day))::BIGINT AS unusual_day
 FROM series"""
 
+TOTAL_SERIES = """
+WITH counts AS (
+    SELECT time::DATE AS day, count(action) AS actions
+    FROM feed_actions WHERE time < '2026-03-01' GROUP BY ALL)
+SELECT day, coalesce(actions, 0) AS actions,
+       (day BETWEEN '2026-01-15' AND '2026-01-22')::BIGINT AS unusual_day
+FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM counts)
+LEFT JOIN counts USING (day)"""
+
 LATEST_DAYS = f"""{_SERIES}
 SELECT city, day, actions, n_days - t + 1 AS recency FROM series WHERE recency <= 10"""
 

@@ -19,11 +19,10 @@ def names_after(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
-def parents_of(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The paths of those subfolders of ``folder`` that have an entry called ``name``."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{name}")
-    parents = (entry.getPath().getParent().getName() for entry in file_system.globStatus(pattern) or [])
-    return [f"{folder}/{parent}" for parent in parents]
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -37,3 +36,10 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose name records that a step is complete."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")

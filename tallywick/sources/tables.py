@@ -27,12 +27,15 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def _overwrite(rows: DataFrame, path: str, partition_columns: Sequence[str], scope: str) -> None:
-    # Rebalancing gives a small partition one file and splits a large one over many tasks.
-    balanced = rows.hint("rebalance", *partition_columns) if partition_columns else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_columns).parquet(path)
 
 
+def gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Arrange rows for writing by day: one file for a small day, many tasks for a large one."""
+    return rows.hint("rebalance", "event_date")
+
+
 def replace_table(rows: DataFrame, path: str, *partition_columns: str) -> None:
     """Make ``rows`` the whole content of the table at ``path``."""
     _overwrite(rows, path, partition_columns, "static")
@@ -61,6 +64,15 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
     return {name: job.result() for name, job in jobs.items()}
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str]
+) -> DataFrame:
+    """Some partitions of the table at ``path``, without listing the files of all the others."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def stored_days(spark: SparkSession, path: str) -> list[date]:
     """The days for which a table partitioned by ``event_date`` has a folder."""
     return [date.fromisoformat(day) for day in files.names_after(spark, path, "event_date=")]
@@ -77,7 +89,7 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[date]) -> None:
     if emptied:
         rows = materialize(rows)
         emptied -= set(rows.agg(F.collect_set("event_date")).first()[0])
-    replace_partitions(rows, path, "event_date")
+    replace_partitions(gathered_by_day(rows), path, "event_date")
     for day in sorted(emptied):
         rows.drop("event_date").limit(0).write.mode("overwrite").parquet(f"{path}/event_date={day}")
 

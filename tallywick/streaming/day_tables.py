@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,18 @@ from pyspark.sql.types import StructType
 from tallywick.functions.metrics import action_counts, ctr, totals
 from tallywick.operators import activity, audience
 from tallywick.operators.activity import PAIR_DAY, USER_DAY, identified
+from tallywick.operators.joins import upsert
 from tallywick.operators.reshape import stack
 from tallywick.schemas import FEED, FEED_COUNTERS, MESSAGES, PROFILE
 from tallywick.sources import files
 from tallywick.sources.logs import with_event_date
-from tallywick.sources.tables import empty_table, replace_partitions
+from tallywick.sources.tables import (
+    VersionedTable,
+    empty_table,
+    gathered_by_day,
+    read_partitions,
+    replace_partitions,
+)
 from tallywick.streaming.landing import LiveJob, columns_of
 
 
@@ -27,9 +33,6 @@ class LiveDayTable(LiveJob):
     Other days are neither read nor written, so a batch costs the same however long the history.
     """
 
-    # What the result calls its day.
-    day_column: ClassVar[str] = "event_date"
-
     def rows(self, *logs: DataFrame) -> DataFrame:
         """The usable rows of all inputs as one table."""
         return identified(stack(logs), ["event_date"])
@@ -47,29 +50,44 @@ class LiveDayTable(LiveJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         """Bring the table up to date with one batch of ``rows``."""
-        summary, history = self.summarise(batch), f"{self.folder}/summaries"
-        replace_partitions(summary.withColumn("batch", F.lit(number)), history, "event_date", "batch")
-        touched = files.parents_of(self.spark, history, f"batch={number}")
-        if touched:
-            reader = self.spark.read.schema(summary.schema).option("basePath", history)
-            days = self.conclude(reader.parquet(*touched))
-            replace_partitions(days, f"{self.folder}/table", self.day_column)
+        summary = gathered_by_day(self.summarise(batch)).withColumn("batch", F.lit(number))
+        history = f"{self.folder}/summaries"
+        replace_partitions(summary, history, "event_date", "batch")
+        written = files.find(self.spark, f"{history}/event_date=*/batch={number}")
+        days = [path.rpartition("/")[0] for path in written]
+        summaries = read_partitions(self.spark, history, summary.schema, days)
+        self._publish(self.conclude(summaries), number)
 
     def _schema(self) -> StructType:
         logs = [with_event_date(empty_table(self.spark, schema)) for schema in self.inputs]
         return self.conclude(self.summarise(self.rows(*logs))).schema
 
+    def _publish(self, days: DataFrame, number: int) -> None:
+        replace_partitions(gathered_by_day(days), f"{self.folder}/table", "event_date")
+
     def table(self) -> DataFrame:
         schema, path = self._schema(), f"{self.folder}/table"
         files.make_folder(self.spark, path)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-class LiveKpis(LiveDayTable):
+class LiveDailyTotals(LiveDayTable):
+    """A ``LiveDayTable`` with a single row per ``date``, too small for a folder per day."""
+
+    def _totals(self, schema: StructType) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/table", schema)
+
+    def _publish(self, days: DataFrame, number: int) -> None:
+        self._totals(days.schema).advance(number, lambda stored: upsert(stored, days, ["date"]))
+
+    def table(self) -> DataFrame:
+        return self._totals(self._schema()).read()
+
+
+class LiveKpis(LiveDailyTotals):
     """Daily DAU, views, likes and CTR of the feed."""
 
     inputs = (columns_of(FEED, "user_id", "time", "action"),)
-    day_column = "date"
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*USER_DAY).agg(*action_counts())
@@ -82,11 +100,10 @@ class LiveKpis(LiveDayTable):
         )
 
 
-class LiveServiceOverlap(LiveDayTable):
+class LiveServiceOverlap(LiveDailyTotals):
     """Daily users of the feed only, the messenger only and both."""
 
     inputs = (columns_of(FEED, "user_id", "time"), columns_of(MESSAGES, "user_id", "time"))
-    day_column = "date"
 
     def rows(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
         return audience.service_use(feed, messages)

@@ -27,7 +27,7 @@ def read_landing(
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder`` as a stream; a log gets its ``event_date``."""
     limits = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    rows = spark.readStream.schema(schema).options(**limits).parquet(folder)
+    rows = spark.readStream.schema(schema).options(**limits).parquet(folder, recursiveFileLookup=True)
     return with_event_date(rows) if "time" in schema.names else rows
 
 

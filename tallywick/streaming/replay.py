@@ -1,4 +1,4 @@
-"""Replaying stored logs, unchanged and in their order of arrival, to seed or rehearse a live job."""
+"""Replaying stored logs, unchanged and in order of arrival, to seed or rehearse a live job."""
 
 from __future__ import annotations
 
@@ -7,32 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.sources import files
 from tallywick.streaming.landing import LiveJob
 
+DELIVERIES = 3
 
-def deliveries(log: DataFrame, arrival: str = "loaded_at", count: int = 3) -> list[Column]:
-    """Filters that cut a log into ``count`` parts of similar size, in order of a non-null column."""
-    if count < 2:
-        return [F.lit(True)]
-    levels = [part / count for part in range(1, count)]
-    cuts = log.agg(F.percentile_approx(arrival, levels, 100).cast("array<string>")).first()[0]
-    cuts = [F.lit(cut).cast(log.schema[arrival].dataType) for cut in cuts or []]
-    starts = [F.lit(True), *[F.col(arrival) > cut for cut in cuts]]
-    ends = [*[F.col(arrival) <= cut for cut in cuts], F.lit(True)]
-    return [start & end for start, end in zip(starts, ends)]
+
+def delivery_number(log: DataFrame, arrival: str = "loaded_at", count: int = DELIVERIES) -> Column:
+    """Which of ``count`` parts of similar size, from 0, a row belongs to by a non-null column."""
+    levels = [part / count for part in range(1, count + 1)]
+    ends = log.agg(F.percentile_approx(arrival, levels, 100).cast("array<string>")).first()[0] or []
+    cuts = [F.lit(end).cast(log.schema[arrival].dataType) for end in ends[:-1]]
+    return sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
 
 
 def replay(
-    job: LiveJob, logs: Sequence[DataFrame], arrival: str = "loaded_at", count: int = 3
+    job: LiveJob, logs: Sequence[DataFrame], arrival: str = "loaded_at", count: int = DELIVERIES
 ) -> DataFrame:
-    """Land the logs in ``count`` deliveries, run a new job after each, and return its table.
+    """Feed the logs to a new job in ``count`` deliveries, and return its table.
 
-    The job stops after every delivery and resumes from its checkpoint for the next.
+    The job stops after every delivery and resumes from its checkpoint once the next has landed.
     """
-    landings = [f"{job.folder}/landing/{index}" for index in range(len(logs))]
-    for number, delivery in enumerate(deliveries(logs[0], arrival, count)):
-        for log, schema, landing in zip(logs, job.inputs, landings, strict=True):
-            rows = log.where(delivery).select(*schema.names)
-            rows.write.mode("append" if number else "errorifexists").parquet(landing)
-        job.run(landings)
+    spark, delivery = job.spark, delivery_number(logs[0], arrival, count).alias("delivery")
+    landings = {f"{job.folder}/waiting/{n}": f"{job.folder}/landing/{n}" for n in range(len(logs))}
+    for log, schema, (waiting, landing) in zip(logs, job.inputs, landings.items(), strict=True):
+        log.select(*schema.names, delivery).write.partitionBy("delivery").parquet(waiting)
+        files.make_folder(spark, landing)
+    for number in map(str, range(count)):
+        for waiting, landing in landings.items():
+            if number in files.names_after(spark, waiting, "delivery="):
+                files.rename(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")
+        job.run(list(landings.values()))
     return job.table()
