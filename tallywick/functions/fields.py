@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType
 
 NULL_FIELD = r"\N"
+# An escape that stands for no text at all.
+NOTHING = r"\E"
 
 # What a whole field must look like. Spark's casts alone also take padding, signs and bare dates.
 INTEGER_PATTERN = r"-?[0-9]+"
@@ -50,6 +52,6 @@ def escape(text: Column) -> Column:
 def unescape(field: Column) -> Column:
     """The inverse of ``escape``."""
     field = F.replace(field, F.lit("\\\\"), F.lit(_PARKED_BACKSLASH))
-    for character, sequence in {**_ESCAPES, "\\": _PARKED_BACKSLASH}.items():
+    for character, sequence in {**_ESCAPES, "": NOTHING, "\\": _PARKED_BACKSLASH}.items():
         field = F.replace(field, F.lit(sequence), F.lit(character))
     return field

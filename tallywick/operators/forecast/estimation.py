@@ -29,6 +29,7 @@ _BOUNDED = slice(_LOG_SIGMA)
 # The posterior can peak both at a sluggish and at a nimble level, so the search starts from each.
 _STARTING_RATES = ((0.1, 0.1), (0.4, 0.7), (1.0, 0.0))
 _SEARCH_SWEEPS = 16
+_FIRST_STEP = 0.25
 _NUDGE = 1e-4
 _TARGET_ACCEPTANCE = 0.35
 
@@ -144,29 +145,35 @@ class _Posterior:
         }
 
 
+def _climb(posterior: _Posterior, direction: np.ndarray, radius: np.ndarray | float) -> np.ndarray:
+    """Try a Newton step along ``direction`` within a trust radius, and return the next radius."""
+    above = posterior.evaluate(posterior.point + direction * _NUDGE)[0]
+    below = posterior.evaluate(posterior.point - direction * _NUDGE)[0]
+    curvature = np.maximum(2 * posterior.density - above - below, 1e-13)
+    step = np.clip(_NUDGE / 2 * (above - below) / curvature, -radius, radius)
+    point = posterior.point + direction * step
+    point[_BOUNDED] = point[_BOUNDED].clip(0, 1)
+    return np.where(posterior.move(point, 1e-9), np.maximum(radius, 2 * abs(step)), abs(step) / 3)
+
+
 def find_modes(windows: Sequence[np.ndarray], phi: np.ndarray) -> dict[str, np.ndarray]:
     """Each window's posterior mode, as arrays indexed by window and by a single draw.
 
-    The search takes Newton steps along one parameter at a time, each within a trust radius.
+    A sweep climbs along one parameter at a time, and then along the way that it has come since the
+    last sweep, which follows the ridges that single parameters can only zigzag across.
     """
     starts = len(_STARTING_RATES)
     posterior = _Posterior(windows, phi, starts, np.float64)
-    point = np.zeros(posterior.shape)
-    point[_RATES] = np.tile(np.transpose(_STARTING_RATES), len(windows))
-    posterior.start(point)
-    radius = np.full(posterior.shape, 0.25)
+    earlier = np.zeros(posterior.shape)
+    earlier[_RATES] = np.tile(np.transpose(_STARTING_RATES), len(windows))
+    posterior.start(earlier)
+    radius = np.full(posterior.shape, _FIRST_STEP)
     radius[_COEFFICIENTS] = posterior.prior / 2
     for _ in range(_SEARCH_SWEEPS):
-        for row in reversed(range(len(point))):
-            axis = np.eye(len(point))[:, [row]]
-            above = posterior.evaluate(posterior.point + axis * _NUDGE)[0]
-            below = posterior.evaluate(posterior.point - axis * _NUDGE)[0]
-            curvature = np.maximum(2 * posterior.density - above - below, 1e-13)
-            step = np.clip(_NUDGE / 2 * (above - below) / curvature, -radius[row], radius[row])
-            point = posterior.point + axis * step
-            point[_BOUNDED] = point[_BOUNDED].clip(0, 1)
-            improved = posterior.move(point, 1e-9)
-            radius[row] = np.where(improved, np.maximum(radius[row], 2 * abs(step)), abs(step) / 3)
+        for row in reversed(range(len(radius))):
+            radius[row] = _climb(posterior, np.eye(len(radius))[:, [row]], radius[row])
+        way, earlier = posterior.point - earlier, posterior.point
+        _climb(posterior, way / (np.abs(way).max(axis=0) + 1e-300), _FIRST_STEP)
     best = np.arange(len(windows)) * starts + posterior.density.reshape(-1, starts).argmax(axis=1)
     return {name: values[best, None] for name, values in posterior.parameters().items()}
 
@@ -193,7 +200,7 @@ def sample_posteriors(
     point = np.zeros(posterior.shape)
     point[_BOUNDED] = np.transpose([rng.uniform(size=_BOUNDED.stop) for rng in streams])
     posterior.start(point)
-    stride, kept = np.full(posterior.shape, 0.25), []
+    stride, kept = np.full(posterior.shape, _FIRST_STEP), []
     for sweep in range(sweeps):
         kick = kicks[:, sweep].T.copy()
         for block, tolerated_loss in zip(blocks, losses[:, sweep].T):

@@ -121,7 +121,8 @@ def decompose(
     model has none. Regressors are taken to be 0 on the days ahead.
     """
     central = central_parameters(parameters, keys, model)
-    ahead = [future_frame(series, keys, horizon, model.regressors).drop("h")] if horizon else []
+    regressors = series.drop(*keys, "day", "actions").columns
+    ahead = [future_frame(series, keys, horizon, regressors).drop("h")] if horizon else []
     t = F.row_number().over(Window.partitionBy(*keys).orderBy("day"))
     timeline = (
         attach(stack([series, *ahead]), central, keys)

@@ -97,12 +97,18 @@ def advance_states(
     arrivals = whole_windows(new_days, keys).select(
         *keys, F.col("last_day").alias("latest_day"), F.col("train_values").alias("values")
     )
+    # A full outer join that also works for a single series, which has no keys to join on.
+    both = states.unionByName(arrivals, allowMissingColumns=True)
+    paired = both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in both.drop(*keys).columns])
+
     arrived = F.coalesce(F.array_size("values"), F.lit(0))
     unseen = F.greatest(F.coalesce(F.datediff("latest_day", "last_day"), arrived), F.lit(0))
     padded = F.concat(F.array_repeat(F.lit(0), unseen), F.coalesce("values", F.array()))
-    start = _state(F.lit(None), F.col("trend_level"), F.coalesce("local_slope", F.lit(0.0)))
-    due = states.join(arrivals, list(keys), "full").withColumns(
-        {"values": F.slice(padded, arrived + 1, unseen), "last_day": F.greatest("last_day", "latest_day")}
+    due = (
+        paired.withColumn("values", F.slice(padded, arrived + 1, unseen))
+        .withColumn("last_day", F.greatest("last_day", "latest_day"))
+        .where("last_day IS NOT NULL")
     )
+    start = _state(F.lit(None), F.col("trend_level"), F.coalesce("local_slope", F.lit(0.0)))
     n_days = F.coalesce("n_days", F.lit(0)) + F.size("values")
     return _state_table(due, keys, n_days, smoothing.final_state("values", start))

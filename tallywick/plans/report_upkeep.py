@@ -9,10 +9,10 @@ from tallywick.operators import freshness
 from tallywick.operators.activity import daily_report
 from tallywick.plans.daily_load import read_report
 from tallywick.schemas import LOAD_RUNS
-from tallywick.session import materialize
+from tallywick.session import materialize, spread
 from tallywick.sources import files
 from tallywick.sources.logs import read_checked, read_feed, read_messages
-from tallywick.sources.tables import gathered_by_day, replace_days, replace_table, store
+from tallywick.sources.tables import replace_days, replace_table, store
 
 # A cut-off table of how far merges have brought each day. It lives and goes with the report.
 _MERGES = "_progress/merges"
@@ -28,7 +28,7 @@ def rebuild_as_loaded(spark: SparkSession, feed: str, messages: str, runs: str,
     report = freshness.report_as_loaded(
         read_feed(spark, feed), read_messages(spark, messages), _successful_loads(spark, runs)
     )
-    replace_table(gathered_by_day(report), target, "event_date")
+    replace_table(spread(report, "event_date"), target, "event_date")
 
 
 def _current_cutoffs(spark: SparkSession, runs: str, target: str) -> DataFrame:

@@ -11,8 +11,7 @@ from tallywick.queries.app_data import AppData
 from tallywick.queries.calendar import EXPERIMENT_WEEK
 from tallywick.schemas import EXPORT_LINES, EXPORTED_ACTION
 from tallywick.session import new_run_folder
-from tallywick.sources.catalog import register_tables, run_sql
-from tallywick.sources.database import new_table_name
+from tallywick.sources.catalog import run_sql, temporary_database
 from tallywick.sources.logs import read_checked
 
 GROUP_TOTALS_TEMPLATE = """
@@ -60,7 +59,6 @@ def feed_user_day_tsv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def templated_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's totals in the experiment week, from SQL text with a database and dates filled in."""
-    database, tables = new_table_name("app"), {"feed_actions": AppData(spark, data_dir).feed_path}
-    register_tables(spark, database, new_run_folder(spark, "database"), tables)
+    database = temporary_database(spark, {"feed_actions": AppData(spark, data_dir).feed()})
     dates = {"first_day": EXPERIMENT_WEEK.start, "last_day": EXPERIMENT_WEEK.end}
     return run_sql(spark, GROUP_TOTALS_TEMPLATE, database, dates)

@@ -29,23 +29,14 @@ def run_sql(
     return spark.sql(statement, args=dict(parameters or {}))
 
 
-def register_tables(
-    spark: SparkSession, database: str, location: str, tables: Mapping[str, str]
-) -> None:
-    """Make Parquet paths queryable as ``database.name``, without copying or owning their files.
+def temporary_database(spark: SparkSession, tables: Mapping[str, DataFrame]) -> str:
+    """Offer tables to SQL under their names, and return the name of the database that has them.
 
-    The database is created at ``location`` if absent. Calling this again picks up new partitions.
+    That database ends with the Spark application, so nothing is left in a shared catalog.
     """
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text_literal(location)}"
-    )
-    for name, path in tables.items():
-        table = _identifier(f"{database}.{name}")
-        if not spark.catalog.tableExists(table):
-            spark.catalog.createTable(table, path, source="parquet")
-        if any(column.isPartition for column in spark.catalog.listColumns(table)):
-            spark.catalog.recoverPartitions(table)
-        spark.catalog.refreshTable(table)
+    for name, table in tables.items():
+        table.createOrReplaceGlobalTempView(name)
+    return spark.conf.get("spark.sql.globalTempDatabase")
 
 
 def register_day_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywick.session import materialize
+from tallywick.session import materialize, spread
 from tallywick.sources import files
 
 
@@ -79,7 +79,7 @@ def stored_days(spark: SparkSession, path: str) -> list[date]:
 
 
 def replace_days(rows: DataFrame, path: str, days: Iterable[date]) -> None:
-    """Make ``rows`` the whole content of ``days`` in a table partitioned by ``event_date``.
+    """Make ``rows`` the whole content of ``days`` in a summary table with one file per day.
 
     Overwriting partitions passes over a day that has no new rows, so a stored day that has become
     empty is overwritten with an empty file.
@@ -89,7 +89,7 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[date]) -> None:
     if emptied:
         rows = materialize(rows)
         emptied -= set(rows.agg(F.collect_set("event_date")).first()[0])
-    replace_partitions(gathered_by_day(rows), path, "event_date")
+    replace_partitions(spread(rows, "event_date"), path, "event_date")
     for day in sorted(emptied):
         rows.drop("event_date").limit(0).write.mode("overwrite").parquet(f"{path}/event_date={day}")
 

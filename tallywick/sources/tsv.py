@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallywick.functions.fields import NULL_FIELD, escape, is_missing, unescape
+from tallywick.functions.fields import NOTHING, NULL_FIELD, escape, is_missing, unescape
 
 _DIALECT = {
     "sep": "\t",
@@ -29,7 +29,7 @@ def _column(name: str) -> Column:
 def _encode(field: StructField) -> Column:
     value = _column(field.name)
     text = escape(value) if field.dataType == StringType() else value.cast("string")
-    return F.coalesce(text, F.lit(NULL_FIELD)).alias(field.name)
+    return F.coalesce(text, F.lit(NULL_FIELD))
 
 
 def _decode(field: StructField) -> Column:
@@ -44,7 +44,12 @@ def _decode(field: StructField) -> Column:
 
 def write_tsv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with one file per partition of ``rows``, each with the header."""
-    encoded = rows.select(*[_encode(field) for field in rows.schema])
+    first, *others = map(_encode, rows.schema)
+    if all(field.dataType == StringType() for field in rows.schema):
+        # Readers skip blank lines, so a row of blank texts gets something visible.
+        is_blank = ~F.concat(first, *others).rlike(r"[^\x00-\x20]")
+        first = F.when(is_blank, F.concat(first, F.lit(NOTHING))).otherwise(first)
+    encoded = rows.select(first, *others).toDF(*rows.columns)
     encoded.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(folder)
 
 
@@ -54,9 +59,8 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -
     Without a schema the types are inferred, at the cost of one more pass over the files.
     """
     if schema is None:
-        schema = spark.read.options(**_DIALECT).csv(
-            path, inferSchema=True, nullValue=NULL_FIELD
-        ).schema
+        guessing = spark.read.options(**_DIALECT, inferSchema=True, nullValue=NULL_FIELD)
+        schema = guessing.csv(path).schema
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     fields = spark.read.options(**_DIALECT).csv(path, as_text, mode="FAILFAST", enforceSchema=False)
     return fields.select(*[_decode(field) for field in schema])
