@@ -100,6 +100,8 @@ def _with_gone_users(weeks: DataFrame) -> DataFrame:
         earlier.active_users AS gone_users, 0L AS active_users)"""
     return (
         weeks.withColumn("earlier", earlier)
-        .selectExpr(f"inline(array({own_row}, if(week > earlier.week + 7, {empty_week_before}, NULL)))")
+        .selectExpr(
+            f"inline(array({own_row}, if(week > earlier.week + 7, {empty_week_before}, NULL)))"
+        )
         .where("week_start IS NOT NULL")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.hashing import hash_bucket
@@ -12,6 +12,10 @@ from tallywick.functions.metrics import pooled_ctr, totals
 from tallywick.operators.ranks import exact_quantile, with_positions
 
 
+def _bucket(buckets: int) -> Column:
+    return hash_bucket(F.col("user_id"), buckets).alias("bucket")
+
+
 def bucket_totals(units: DataFrame, buckets: int = 50, keys: Sequence[str] = ()) -> DataFrame:
     """``users`` and ``bucket_ctr``, summed likes over summed views, per arm and ``bucket``."""
     return units.groupBy(*keys, "exp_group", _bucket(buckets)).agg(
@@ -34,7 +38,3 @@ def bucket_metrics(units: DataFrame, buckets: int = 50, keys: Sequence[str] = ()
             exact_quantile("ctr", 90).alias("ctr9"),
         )
     )
-
-
-def _bucket(buckets: int):
-    return hash_bucket(F.col("user_id"), buckets).alias("bucket")

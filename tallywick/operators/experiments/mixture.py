@@ -56,7 +56,7 @@ def _result_rows(arm: int, users: int, mixture: np.ndarray) -> list[dict]:
 
 
 def _fit_in_one_task_per_arm(cells: DataFrame, iterations: int) -> DataFrame:
-    def fit(arm_cells):
+    def fit(arm_cells: pa.Table) -> pa.Table:
         mixture = _starting_mixture()
         for _ in range(iterations):
             mixture = _most_likely_mixture(_expected_totals(arm_cells, mixture), mixture)
@@ -66,17 +66,21 @@ def _fit_in_one_task_per_arm(cells: DataFrame, iterations: int) -> DataFrame:
     return cells.groupBy("exp_group").applyInArrow(fit, _SCHEMA)
 
 
-def _sum_expected_totals(cells: DataFrame, mixtures: Mapping[int, np.ndarray]) -> dict:
+def _sum_expected_totals(
+    cells: DataFrame, mixtures: Mapping[int, np.ndarray]
+) -> dict[int, np.ndarray]:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for arm, mixture in mixtures.items():
                 own = batch.filter(batch["exp_group"].to_numpy() == arm)
-                yield pa.record_batch({"arm": [arm], "sums": [_expected_totals(own, mixture).ravel()]})
+                expected = _expected_totals(own, mixture)
+                yield pa.record_batch({"arm": [arm], "sums": [expected.ravel()]})
 
     shape = (3, len(STARTING_RATES))
+    partial = cells.mapInArrow(partial_sums, "arm bigint, sums array<double>")
     sums = F.array(*[F.sum(F.col("sums")[index]) for index in range(shape[0] * shape[1])])
-    per_arm = cells.mapInArrow(partial_sums, "arm bigint, sums array<double>").groupBy("arm").agg(sums)
-    return {arm: np.reshape(values, shape) for arm, values in per_arm.collect()}
+    per_arm = partial.groupBy("arm").agg(sums).collect()
+    return {arm: np.reshape(values, shape) for arm, values in per_arm}
 
 
 def _fit_in_one_job_per_iteration(cells: DataFrame, iterations: int) -> DataFrame:

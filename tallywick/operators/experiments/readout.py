@@ -9,7 +9,7 @@ from tallywick.operators.experiments.buckets import bucket_metrics
 from tallywick.operators.experiments.resampling import bootstrap_summary, poisson_bootstrap
 from tallywick.operators.experiments.significance import compare_arms
 from tallywick.operators.experiments.units import Arms, smoothed_ctr
-from tallywick.operators.reshape import stack
+from tallywick.operators.reshape import constants, stack
 
 # Each method, with the metric that it tests and its statistic and p-value in ``compare_arms``.
 METHODS = {
@@ -24,9 +24,7 @@ METHODS = {
 
 def _samples(rows: DataFrame, metrics: list[str]) -> DataFrame:
     """The metrics' values in long form, with one empty row each so that none goes unreported."""
-    names = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(metrics)).alias("metric")
-    )
+    names = constants(rows.sparkSession, F.explode(F.lit(metrics)).alias("metric"))
     return stack([rows.unpivot("exp_group", metrics, "metric", "metric_value"), names])
 
 

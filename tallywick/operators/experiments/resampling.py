@@ -19,6 +19,7 @@ from tallywick.functions.hashing import row_seed
 from tallywick.operators.experiments.significance import welch_from_moments
 from tallywick.operators.experiments.units import Arms
 from tallywick.operators.histograms import histogram
+from tallywick.operators.reshape import constants, stack
 from tallywick.session import spread
 
 # The column of a replicate that holds each resampled quantity.
@@ -30,13 +31,18 @@ OBSERVED = 0
 _DRAWS_PER_ROW = 250
 
 
+def _with_empty_cell(cells: DataFrame) -> DataFrame:
+    """Add a cell of no users, so that every repetition gets its row even without any units."""
+    return stack([cells, constants(cells.sparkSession, F.lit(0).alias("users"))])
+
+
 def _draw_per_cell(
     cells: DataFrame,
     repetitions: int,
     seed: int,
     draw: Callable[[np.random.Generator, int, int], np.ndarray],
 ) -> DataFrame:
-    """Add ``repetition``, from 1, and ``drawn``, a number that ``draw`` makes of a cell's ``users``."""
+    """Repeat each cell as ``repetition`` 1, 2, ..., with a number ``drawn`` for its ``users``."""
     size = _DRAWS_PER_ROW
 
     @F.arrow_udf("array<bigint>")
@@ -55,7 +61,7 @@ def _draw_per_cell(
     return (
         spread(blocks, "seed")
         .select("*", F.posexplode(draw_block("seed", "users")).alias("offset", "drawn"))
-        .select(*cells.columns, (F.col("block_start") + F.col("offset")).alias("repetition"), "drawn")
+        .select(*cells.columns, F.expr("block_start + offset AS repetition"), "drawn")
         .where(F.col("repetition") <= repetitions)
     )
 
@@ -75,10 +81,10 @@ def poisson_bootstrap(
     """
     cells = units.groupBy(*keys, "exp_group", "likes", "views").agg(F.count("*").alias("users"))
     if not keys:
-        # A cell without users makes the replicates appear, as nulls, when there are no units.
-        nobody = units.sparkSession.range(1, numPartitions=1).toDF("users")
-        cells = cells.unionByName(nobody, allowMissingColumns=True)
-    draws = _draw_per_cell(cells, replicates, seed, lambda rng, users, size: rng.poisson(users, size))
+        cells = _with_empty_cell(cells)
+    draws = _draw_per_cell(
+        cells, replicates, seed, lambda rng, users, size: rng.poisson(users, size)
+    )
     if with_observed:
         unweighted = cells.withColumns({"repetition": F.lit(OBSERVED), "drawn": F.col("users")})
         draws = draws.unionByName(unweighted)
@@ -87,9 +93,10 @@ def poisson_bootstrap(
         weight = F.when(belongs, F.col("drawn"))
         return F.try_divide(F.sum(weight * F.col("likes")), F.sum(weight * F.col("views")))
 
+    ctrs = [weighted_ctr(belongs).alias(f"ctr_{role}") for role, belongs in arms.roles().items()]
     return (
         draws.groupBy(*keys, F.col("repetition").alias("replicate"))
-        .agg(*[weighted_ctr(belongs).alias(f"ctr_{role}") for role, belongs in arms.roles().items()])
+        .agg(*ctrs)
         .withColumn("difference", F.col("ctr_treatment") - F.col("ctr_control"))
     )
 
@@ -145,9 +152,8 @@ def aa_split_tests(units: DataFrame, metric: str, trials: int = 1000, seed: int
     """
     value = F.col(metric)
     cells = units.where(value.isNotNull()).groupBy(metric).agg(F.count("*").alias("users"))
-    nobody = units.sparkSession.range(1, numPartitions=1).toDF("users")
     draws = _draw_per_cell(
-        cells.unionByName(nobody, allowMissingColumns=True),
+        _with_empty_cell(cells),
         trials,
         seed,
         lambda rng, users, size: rng.binomial(users, 0.5, size),

@@ -73,7 +73,9 @@ def _single_value_runs(units: DataFrame, metric: str, arms: Arms, keys: Sequence
         .withColumn("value_range", value_range("value"))
         .selectExpr(
             "*",
-            *_per_arm("value AS mean_{arm}", "0D AS squares_{arm}", "sign(n_{arm}) AS values_{arm}"),
+            *_per_arm(
+                "value AS mean_{arm}", "0D AS squares_{arm}", "sign(n_{arm}) AS values_{arm}"
+            ),
             "n_control / 2 * n_treatment AS u",
             "pow(n_control + n_treatment, 3) - (n_control + n_treatment) AS ties",
             "sign(n_control + n_treatment) AS pooled_values",
@@ -94,19 +96,24 @@ def _merge_runs(runs: DataFrame, group: Sequence[str], order: str) -> DataFrame:
             for arm in _ROLES
         ],
     )
-    merged = _per_arm(
-        "coalesce(sum(n_{arm}), 0) AS n_{arm}",
-        "max(centre_{arm}) AS mean_{arm}",
-        "sum(squares_{arm} + n_{arm} * pow(mean_{arm} - centre_{arm}, 2)) AS squares_{arm}",
-        "sum(values_{arm}) AS values_{arm}",
-    ) + ["sum(u + n_control * beaten) AS u", "sum(ties) AS ties", "sum(pooled_values) AS pooled_values"]
+    merged = [
+        *_per_arm(
+            "coalesce(sum(n_{arm}), 0) AS n_{arm}",
+            "max(centre_{arm}) AS mean_{arm}",
+            "sum(squares_{arm} + n_{arm} * pow(mean_{arm} - centre_{arm}, 2)) AS squares_{arm}",
+            "sum(values_{arm}) AS values_{arm}",
+        ),
+        "sum(u + n_control * beaten) AS u",
+        "sum(ties) AS ties",
+        "sum(pooled_values) AS pooled_values",
+    ]
     return in_context.groupBy(*group).agg(*map(F.expr, merged))
 
 
 def _rank_test(units: DataFrame, metric: str, arms: Arms, keys: Sequence[str]) -> DataFrame:
     """One run per group, with ``z`` and ``p_rank``.
 
-    Runs are merged inside each value range first, so a group ends up in one task only as its ranges.
+    Runs are merged inside each value range first, so one task sees a group only as its ranges.
     """
     runs = _single_value_runs(units, metric, arms, keys)
     whole = _merge_runs(_merge_runs(runs, [*keys, "value_range"], "value"), keys, "value_range")
@@ -117,7 +124,10 @@ def _rank_test(units: DataFrame, metric: str, arms: Arms, keys: Sequence[str]) -
             "*", "double(n_control) * n_treatment AS pairs", "double(n_control + n_treatment) AS n"
         )
         .withColumns(
-            {"u": F.expr("if(pairs > 0, u, NULL)"), "z": F.expr(f"if(pooled_values > 1, {z}, NULL)")}
+            {
+                "u": F.expr("if(pairs > 0, u, NULL)"),
+                "z": F.expr(f"if(pooled_values > 1, {z}, NULL)"),
+            }
         )
         .withColumn("p_rank", normal_p_value(F.col("z")))
     )
@@ -139,7 +149,8 @@ def compare_arms(
 ) -> DataFrame:
     """Both tests from one pass over the units: ``t`` with ``p_welch``, ``u`` with ``p_rank``."""
     moments = _rank_test(units, metric, arms, keys).selectExpr(
-        "*", *_per_arm("try_divide(if(values_{arm} > 1, squares_{arm}, 0), n_{arm} - 1) AS var_{arm}")
+        "*",
+        *_per_arm("try_divide(if(values_{arm} > 1, squares_{arm}, 0), n_{arm} - 1) AS var_{arm}"),
     )
     tested = welch_from_moments(moments).withColumnRenamed("p_value", "p_welch")
     return tested.select(*keys, *_DESCRIPTION, "t", "p_welch", "u", "p_rank")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.metrics import action_counts, ctr, pooled_ctr, totals
 from tallywick.operators.activity import identified
 from tallywick.operators.joins import join_lookup
-from tallywick.operators.reshape import SLICE, stack, to_long
+from tallywick.operators.reshape import SLICE, constants, stack, to_long
 from tallywick.periods import Period
 from tallywick.schemas import PROFILE
 
@@ -70,13 +70,14 @@ def smoothed_ctr(units: DataFrame, arms: Arms = Arms(), alpha: float = 5) -> Dat
     units = units.where(arms.either())
     two_rows = units.groupBy("exp_group").agg(pooled_ctr().alias("global_ctr"))
     smoothed = F.try_divide(F.col("likes") + alpha * F.col("global_ctr"), F.col("views") + alpha)
-    return units.join(F.broadcast(two_rows), "exp_group", "left").withColumn("smoothed_ctr", smoothed)
+    with_arm = units.join(F.broadcast(two_rows), "exp_group", "left")
+    return with_arm.withColumn("smoothed_ctr", smoothed)
 
 
 def units_by_segment(
     feed: DataFrame, period: Period, arms: Arms = Arms(), dimensions: Sequence[str] = PROFILE
 ) -> DataFrame:
-    """Units formed within each ``dimension`` and ``dimension_value``, from the rows that carry it."""
+    """Units formed per ``dimension`` and ``dimension_value``, from the rows with that value."""
     rows = to_long(_exposed(feed, period, arms), dimensions, keep=[*UNIT, "action"])
     return _count_units(rows, SLICE)
 
@@ -104,10 +105,8 @@ def units_day_by_day(feed: DataFrame, period: Period, arms: Arms = Arms()) -> Da
         F.sum("views").over(in_order).alias("views"),
         F.sequence("event_date", unchanged_until).alias("days"),
     )
-    calendar = feed.sparkSession.range(1, numPartitions=1).select(
-        F.sequence(F.lit(period.start), F.lit(period.end)).alias("days")
-    )
-    return stack([running, calendar]).select(
+    all_days = F.sequence(F.lit(period.start), F.lit(period.end)).alias("days")
+    return stack([running, constants(feed.sparkSession, all_days)]).select(
         F.explode("days").alias("through_day"), *UNIT, "likes", "views", ctr().alias("ctr")
     )
 
@@ -122,14 +121,16 @@ def units_by_experiment(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     registry = experiments.selectExpr(
         "experiment_id",
         "start_day",
-        "end_day",
+        "coalesce(end_day, DATE '9999-01-01') AS end_day",
         f"stack(2, control_group, {arms.control}, treatment_group, {arms.treatment})"
         " AS (exp_group, arm)",
     )
+    # Stated as plain dates, the span of all experiments lets the scan skip the days outside it.
+    first_day, last_day = registry.agg(F.min("start_day"), F.max("end_day")).first()
+    in_span = identified(feed, UNIT).where(F.col("event_date").between(first_day, last_day))
     rows = (
-        join_lookup(feed, registry, on=["exp_group"], salt_by=["user_id", "time"])
-        .where("user_id IS NOT NULL AND event_date >= start_day")
-        .where("end_day IS NULL OR event_date <= end_day")
+        join_lookup(in_span, registry, on=["exp_group"], salt_by=["user_id", "time"])
+        .where("event_date BETWEEN start_day AND end_day")
         .withColumn("exp_group", F.col("arm"))
     )
     return stack([_count_units(rows, ["experiment_id"]), experiments.select("experiment_id")])

@@ -1,4 +1,4 @@
-"""Checking that a sampler's chains agree."""
+"""Reading posterior draws: whether the chains agree, and what they say."""
 
 from __future__ import annotations
 
@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 MAX_R_HAT = 1.1
 
 
-def trace_check(
-    draws: DataFrame, keys: Sequence[str], parameter: str = "obs_sigma"
-) -> DataFrame:
+def trace_check(draws: DataFrame, keys: Sequence[str], parameter: str = "obs_sigma") -> DataFrame:
     """Each chain's ``trace`` of a parameter with its mean and variance, and the series' ``r_hat``.
 
     ``r_hat`` is the split statistic of Gelman et al. (2013), over the halves of all chains. It is
@@ -37,7 +35,8 @@ def trace_check(
         )
     )
     all_halves = Window.partitionBy(*keys, "model")
-    between, within = F.var_samp("half.mean").over(all_halves), F.avg("half.variance").over(all_halves)
+    between = F.var_samp("half.mean").over(all_halves)
+    within = F.avg("half.variance").over(all_halves)
     return (
         chains.select("*", F.posexplode("halves").alias("position", "half"))
         .withColumn("r_hat", F.sqrt(1 - 2 / F.col("n_draws") + F.try_divide(between, within)))
@@ -52,7 +51,9 @@ def posterior_summary(
 ) -> DataFrame:
     """Per series and ``parameter``, the posterior median, a central interval and ``r_hat``."""
     group, tail = [*keys, "model", "parameter"], (1 - level) / 2
-    values = draws.unpivot([*keys, "model", "chain", "draw"], list(parameters), "parameter", "value")
+    values = draws.unpivot(
+        [*keys, "model", "chain", "draw"], list(parameters), "parameter", "value"
+    )
     return (
         trace_check(values, [*keys, "parameter"], "value")
         .select(*group, "r_hat", "converged", F.explode("trace").alias("value"))

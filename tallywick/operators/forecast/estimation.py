@@ -210,7 +210,8 @@ def sample_posteriors(
             accepted = posterior.move(point, tolerated_loss)
             if sweep < warmup:
                 share = np.square(kick[block]) / np.square(kick[block]).sum(axis=0)
-                stride[block] *= 1 + share * ((accepted - _TARGET_ACCEPTANCE) / (1 + sweep / 4) ** 0.5)
+                correction = (accepted - _TARGET_ACCEPTANCE) / (1 + sweep / 4) ** 0.5
+                stride[block] *= 1 + share * correction
         if sweep >= warmup:
             kept.append(posterior.parameters())
     return {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,9 @@ from tallywick.session import spread
 
 MIN_DAYS = 7
 
+TREND_PARAMETERS = ("rho_l", "rho_b", "trend_slope")
+NOISE_PARAMETERS = ("obs_sigma", "nu")
+
 _ESTIMATES = (
     "rho_l double, rho_b double, trend_slope double, beta array<double>, obs_sigma double, "
     "nu double, last_level double, last_slope double, mae double"
@@ -68,6 +71,14 @@ def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _for_model(windows: DataFrame, model: TrendModel) -> DataFrame:
+    """Add ``model``, ``n_days`` and, where a window brings none of its own, the model's ``phi``."""
+    own_damping = ["phi"] if "phi" in windows.columns else []
+    phi = F.coalesce(*own_damping, F.lit(float(model.damping)))
+    described = {"model": F.lit(model.name), "n_days": F.size("train_values"), "phi": phi}
+    return windows.withColumns(described)
+
+
 def _estimate_windows(
     windows: DataFrame,
     identity: Sequence[str],
@@ -80,10 +91,11 @@ def _estimate_windows(
 
     ``report`` gets some windows with their estimates, and may return several rows for each.
     """
+    windows = _for_model(windows, model)
     carried = windows.drop("train_values", "train_regressors").schema
     schema = StructType([*carried, *StructType.fromDDL(reported_columns)])
     carried_names, names = carried.names, schema.names
-    sampling = model.sampler and vars(model.sampler)
+    sampling = asdict(model.sampler) if model.sampler else None
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,18 +115,7 @@ def _estimate_windows(
         *carried_names, data.alias("data"), row_seed(seed, *identity, "model").alias("seed")
     )
     # Windows that are estimated together are padded to the longest, hence the sort.
-    return (
-        spread(tasks, "seed", "phi")
-        .sortWithinPartitions("n_days")
-        .mapInArrow(estimate, schema)
-    )
-
-
-def _for_model(windows: DataFrame, model: TrendModel) -> DataFrame:
-    phi = F.coalesce("phi", F.lit(model.damping)) if "phi" in windows.columns else model.damping
-    return windows.withColumns(
-        {"model": F.lit(model.name), "n_days": F.size("train_values"), "phi": F.lit(phi).cast("double")}
-    )
+    return spread(tasks, "seed", "phi").sortWithinPartitions("n_days").mapInArrow(estimate, schema)
 
 
 def fit(
@@ -145,7 +146,7 @@ def fit(
         ]
 
     columns = f"chain int, draw int, {_ESTIMATES}"
-    return _estimate_windows(_for_model(windows, model), keys, model, seed, each_draw, columns)
+    return _estimate_windows(windows, keys, model, seed, each_draw, columns)
 
 
 def refit_and_predict(
@@ -172,5 +173,5 @@ def refit_and_predict(
         )
         return [_rows_as_lists(np.median(paths, axis=2))]
 
-    windows, identity = _for_model(splits, model), [*keys, "split_no"]
-    return _estimate_windows(windows, identity, model, seed, predictions, "predictions array<double>")
+    identity, columns = [*keys, "split_no"], "predictions array<double>"
+    return _estimate_windows(splits, identity, model, seed, predictions, columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallywick.functions.hashing import row_seed
-from tallywick.operators.forecast.fitting import TrendModel
+from tallywick.operators.forecast.fitting import TREND_PARAMETERS, TrendModel
 from tallywick.operators.forecast.series import days_ahead, future_frame, split_at
 from tallywick.operators.forecast.smoothing import Smoothing, final_states, smooth
 from tallywick.operators.joins import attach
@@ -52,6 +52,27 @@ def _continuations(draws: dict[str, np.ndarray], errors: np.ndarray) -> np.ndarr
     return np.array(paths)
 
 
+def _forecast_series(
+    fitted: pa.Table, days: pa.Table, regressors: Sequence[str], paths_of_mode: int | None
+) -> list[np.ndarray]:
+    """The forecast columns of one series' days, from its mode or from its posterior draws."""
+    fitted = fitted.sort_by([("chain", "ascending"), ("draw", "ascending")])
+    draws = {name: fitted[name].to_numpy() for name in fitted.column_names}
+    h = (days["day"].to_numpy() - draws["last_day"][0]).astype(int)
+    if h.min() < 1:
+        raise ValueError("bands exist only for days after the series")
+    ahead = np.reshape([days[name].to_numpy() for name in regressors], (len(regressors), len(h)))
+    regression = ahead.T @ np.stack(draws["beta"]).T
+
+    shape = (h.max(), paths_of_mode or fitted.num_rows)
+    noise = np.random.default_rng(draws["seed"][0]).standard_t(draws["nu"], shape)
+    central = noisy = _continuations(draws, noise * draws["obs_sigma"])[h - 1] + regression
+    if paths_of_mode:
+        central = _continuations(draws, np.zeros((h.max(), 1)))[h - 1] + regression
+    low, high = np.percentile(noisy, BAND_PERCENTILES, axis=1)
+    return [np.median(central, axis=1), low, high, np.median(regression, axis=1)]
+
+
 def forecast_with_bands(
     parameters: DataFrame,
     frame: DataFrame,
@@ -62,30 +83,18 @@ def forecast_with_bands(
 ) -> DataFrame:
     """Forecast the days in ``frame`` with a 90% band, for the series that have parameters.
 
-    ``frame`` holds the keys, ``day`` and the model's regressors, for days after the series. The band
-    comes from continuing the model with fresh errors: ``paths`` times from a posterior mode, whose
-    prediction is exact, or once per draw of a sampled model, whose prediction is their median.
+    ``frame`` holds the keys, ``day`` and the model's regressors, for days after the series. The
+    band comes from continuing the model with fresh errors: ``paths`` times from a posterior mode,
+    whose prediction is exact, or once per draw of a sampled model, which predicts their median.
     """
     regressors, is_sampled = model.regressors, model.sampler is not None
     frame = frame.withColumn("model", F.lit(model.name))
     added = [StructField(name, DoubleType()) for name in _FORECAST_COLUMNS]
 
-    def continue_series(fitted, days):
+    def continue_series(fitted: pa.Table, days: pa.Table) -> pa.Table:
         if not (fitted.num_rows and days.num_rows):
             return pa.table({})
-        fitted = fitted.sort_by([("chain", "ascending"), ("draw", "ascending")])
-        draws = {name: fitted[name].to_numpy() for name in fitted.column_names}
-        h = (days["day"].to_numpy() - draws["last_day"][0]).astype(int)
-        if h.min() < 1:
-            raise ValueError("bands exist only for days after the series")
-        shape = (h.max(), fitted.num_rows if is_sampled else paths)
-        noise = np.random.default_rng(draws["seed"][0]).standard_t(draws["nu"], shape)
-        ahead = np.reshape([days[name].to_numpy() for name in regressors], (len(regressors), len(h)))
-        regression = ahead.T @ np.stack(draws["beta"]).T
-        noisy = _continuations(draws, noise * draws["obs_sigma"])[h - 1] + regression
-        centre = noisy if is_sampled else _continuations(draws, 0 * noise[:, :1])[h - 1] + regression
-        low, high = np.percentile(noisy, BAND_PERCENTILES, axis=1)
-        results = [np.median(centre, axis=1), low, high, np.median(regression, axis=1)]
+        results = _forecast_series(fitted, days, regressors, None if is_sampled else paths)
         return pa.table([*days.columns, *results], [*days.column_names, *_FORECAST_COLUMNS])
 
     group = [*keys, "model"]
@@ -107,13 +116,17 @@ def central_parameters(parameters: DataFrame, keys: Sequence[str], model: TrendM
     """One set of parameters per series: the mode itself, or each parameter's posterior median."""
     betas = [F.median(F.col("beta")[index]) for index in range(len(model.regressors))]
     return parameters.groupBy(*keys, "model", "phi").agg(
-        *[F.median(name).alias(name) for name in ("rho_l", "rho_b", "trend_slope")],
+        *[F.median(name).alias(name) for name in TREND_PARAMETERS],
         F.array(*betas).cast("array<double>").alias("beta"),
     )
 
 
 def decompose(
-    parameters: DataFrame, series: DataFrame, keys: Sequence[str], model: TrendModel, horizon: int = 30
+    parameters: DataFrame,
+    series: DataFrame,
+    keys: Sequence[str],
+    model: TrendModel,
+    horizon: int = 30,
 ) -> DataFrame:
     """Split one-step fits, from a series' second day on, and ``horizon`` days ahead into parts.
 
@@ -127,7 +140,9 @@ def decompose(
     timeline = (
         attach(stack([series, *ahead]), central, keys)
         .where(F.col("model").isNotNull())
-        .withColumns({"drift": F.col("trend_slope") * t, "regression": regression_term(model.regressors)})
+        .withColumns(
+            {"drift": F.col("trend_slope") * t, "regression": regression_term(model.regressors)}
+        )
         .withColumn("remainder", F.col("actions") - F.col("drift") - F.col("regression"))
     )
     smoothing = Smoothing(F.col("phi"), F.col("rho_l"), F.col("rho_b"))
@@ -140,7 +155,9 @@ def decompose(
     )
 
 
-def actual_vs_forecast(series: DataFrame, forecast: DataFrame, keys: Sequence[str], cutoff: date) -> DataFrame:
+def actual_vs_forecast(
+    series: DataFrame, forecast: DataFrame, keys: Sequence[str], cutoff: date
+) -> DataFrame:
     """History and predictions on one timeline, in the ``phase`` train, test or future."""
     timeline = series.select(*keys, "day", F.col("actions").alias("actual")).join(
         forecast.select(*keys, "day", "prediction"), [*keys, "day"], "full"
@@ -160,7 +177,7 @@ def smoothed_forecast(
     smoothing: Smoothing = Smoothing(),
     horizon: int = 30,
 ) -> DataFrame:
-    """The ``prediction`` for the days after each series' last day before ``cutoff``, without a fit."""
+    """A ``prediction`` for the days after each series' last one before ``cutoff``, unfitted."""
     states = final_states(split_at(series, cutoff)[0], keys, smoothing)
     prediction = smoothing.extrapolate(F.col("trend_level"), F.col("local_slope"), F.col("h"))
     return days_ahead(states, horizon).select(*keys, "day", "h", prediction.alias("prediction"))

@@ -45,7 +45,8 @@ def flag_calendar(days: DataFrame, periods: DataFrame) -> DataFrame:
         .distinct()
         .withColumn(UNUSUAL_DAY, F.lit(1).cast("bigint"))
     )
-    return days.join(covered, "day", "left").fillna(0, UNUSUAL_DAY).select(*days.columns, UNUSUAL_DAY)
+    flagged = days.join(covered, "day", "left").fillna(0, UNUSUAL_DAY)
+    return flagged.select(*days.columns, UNUSUAL_DAY)
 
 
 def latest_days(series: DataFrame, keys: Sequence[str], days: int = 10) -> DataFrame:

@@ -51,7 +51,10 @@ class Smoothing:
 
 
 def smooth(
-    series: DataFrame, keys: Sequence[str], smoothing: Smoothing = Smoothing(), value: str = "actions"
+    series: DataFrame,
+    keys: Sequence[str],
+    smoothing: Smoothing = Smoothing(),
+    value: str = "actions",
 ) -> DataFrame:
     """Add each day's one-step ``fitted`` value, null at first, ``trend_level`` and ``local_slope``.
 
@@ -72,7 +75,9 @@ def smooth(
     )
 
 
-def _state_table(windows: DataFrame, keys: Sequence[str], n_days: Column, state: Column) -> DataFrame:
+def _state_table(
+    windows: DataFrame, keys: Sequence[str], n_days: Column, state: Column
+) -> DataFrame:
     return windows.withColumn("state", state).select(
         *keys, "last_day", n_days.alias("n_days"), "state.trend_level", "state.local_slope"
     )
@@ -82,8 +87,8 @@ def final_states(
     series: DataFrame, keys: Sequence[str], smoothing: Smoothing = Smoothing()
 ) -> DataFrame:
     """The state table of whole series: one row each, with the level and slope on the last day."""
-    windows = whole_windows(series, keys)
-    return _state_table(windows, keys, F.size("train_values"), smoothing.final_state("train_values"))
+    state = smoothing.final_state("train_values")
+    return _state_table(whole_windows(series, keys), keys, F.size("train_values"), state)
 
 
 def advance_states(
@@ -99,7 +104,9 @@ def advance_states(
     )
     # A full outer join that also works for a single series, which has no keys to join on.
     both = states.unionByName(arrivals, allowMissingColumns=True)
-    paired = both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in both.drop(*keys).columns])
+    paired = both.groupBy(*keys).agg(
+        *[F.max(name).alias(name) for name in both.drop(*keys).columns]
+    )
 
     arrived = F.coalesce(F.array_size("values"), F.lit(0))
     unseen = F.greatest(F.coalesce(F.datediff("latest_day", "last_day"), arrived), F.lit(0))

@@ -12,7 +12,7 @@ from tallywick.operators.forecast.fitting import TrendModel, fit, refit_and_pred
 from tallywick.operators.forecast.prediction import decompose, forecast_with_bands
 from tallywick.operators.forecast.series import split_at
 from tallywick.operators.forecast.smoothing import Smoothing
-from tallywick.operators.forecast.windows import SplitPlan, split_windows
+from tallywick.operators.forecast.windows import BENCHMARKS, SplitPlan, split_windows
 from tallywick.operators.reshape import stack
 from tallywick.session import spread
 
@@ -22,26 +22,6 @@ DAMPING_TENTHS = tuple(range(1, 10))
 SCORE_DECIMALS = 9
 
 
-def _splits(
-    series: DataFrame, keys: Sequence[str], plan: SplitPlan, regressors: Sequence[str] = ()
-) -> DataFrame:
-    """``split_windows`` with what scores compare against: the last value and the daily changes."""
-    changes = F.size("train_values") - 1
-    squares = F.zip_with(
-        F.slice("train_values", 1, changes),
-        F.slice("train_values", 2, changes),
-        lambda yesterday, today: F.pow(today - yesterday, 2),
-    )
-    total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    return split_windows(series, keys, plan, regressors).withColumns(
-        {
-            "last_value": F.element_at("train_values", -1),
-            "train_changes": changes,
-            "train_squared_change": total,
-        }
-    )
-
-
 def _with_dampings(splits: DataFrame, tenths: Sequence[int]) -> DataFrame:
     grid = splits.withColumn("damping_tenths", F.explode(F.lit(list(tenths))))
     return grid.withColumn("phi", F.col("damping_tenths") / 10)
@@ -49,8 +29,7 @@ def _with_dampings(splits: DataFrame, tenths: Sequence[int]) -> DataFrame:
 
 def _test_days(predicted: DataFrame, group: Sequence[str]) -> DataFrame:
     """One row per split and test day, from the arrays ``test_values`` and ``predictions``."""
-    benchmarks = ["last_value", "train_changes", "train_squared_change"]
-    per_split = [*group, "split_no", "last_day", *benchmarks]
+    per_split = [*group, "split_no", "last_day", *BENCHMARKS]
     outcomes = F.posexplode(F.arrays_zip("test_values", "predictions")).alias("offset", "outcome")
     h = F.col("offset") + 1
     return predicted.select(*per_split, outcomes).select(
@@ -66,7 +45,7 @@ def backtest(
     series: DataFrame, keys: Sequence[str], model: TrendModel, plan: SplitPlan, seed: int = 0
 ) -> DataFrame:
     """Refit on every split and give the ``actual`` and ``prediction`` of each of its test days."""
-    splits = _splits(series, keys, plan, model.regressors)
+    splits = split_windows(series, keys, plan, model.regressors)
     return _test_days(refit_and_predict(splits, keys, model, plan.horizon, seed), [*keys, "model"])
 
 
@@ -76,6 +55,7 @@ def forecast_scores(test_days: DataFrame, group: Sequence[str]) -> DataFrame:
     Terms with a zero denominator are skipped. RMSSE scales the squared error by the mean squared
     day-to-day change in the training windows.
     """
+    mean_squared_change = "sum(train_squared_change) / sum(train_changes)"
     measures = {
         "n_splits": "int(count_if(h = 1))",
         "n_points": "count(*)",
@@ -85,7 +65,7 @@ def forecast_scores(test_days: DataFrame, group: Sequence[str]) -> DataFrame:
         "mae": "avg(miss)",
         "mse": "avg(miss * miss)",
         "rmse": "sqrt(avg(miss * miss))",
-        "rmsse": "sqrt(try_divide(avg(miss * miss) * sum(train_changes), sum(train_squared_change)))",
+        "rmsse": f"sqrt(try_divide(avg(miss * miss), {mean_squared_change}))",
     }
     return (
         test_days.withColumn("miss", F.abs(F.col("actual") - F.col("prediction")))
@@ -127,7 +107,7 @@ def damping_search(
     """The backtest sMAPE of each series, model and damping, refitted for every value and split."""
     predicted = [
         refit_and_predict(
-            _with_dampings(_splits(series, keys, plan, model.regressors), tenths),
+            _with_dampings(split_windows(series, keys, plan, model.regressors), tenths),
             keys,
             model,
             plan.horizon,
@@ -162,7 +142,7 @@ def score_dampings(
         "test_values", lambda _, offset: smoothing.extrapolate(level, slope, offset + 1)
     )
     predicted = (
-        _with_dampings(spread(_splits(series, keys, plan), *keys, "split_no"), tenths)
+        _with_dampings(spread(split_windows(series, keys, plan), *keys, "split_no"), tenths)
         .withColumn("state", smoothing.final_state("train_values"))
         .withColumn("predictions", predictions)
     )
@@ -186,7 +166,7 @@ def compare_models(
 def holdout(
     series: DataFrame, keys: Sequence[str], model: TrendModel, cutoff: date, seed: int = 0
 ) -> DataFrame:
-    """Refit on the days before ``cutoff`` and forecast the others, beside their ``actual`` values."""
+    """Refit on the days before ``cutoff`` and forecast the others, beside their ``actual``."""
     train, test = split_at(series, cutoff)
     frame = test.withColumnRenamed("actions", "actual")
     return forecast_with_bands(fit(train, keys, model, seed), frame, keys, model, seed)

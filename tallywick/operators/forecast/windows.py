@@ -9,9 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A split's last training value, and the number and summed squares of its day-to-day changes.
+BENCHMARKS = ("last_value", "train_changes", "train_squared_change")
+
 
 @dataclass(frozen=True)
 class SplitPlan:
@@ -59,42 +62,57 @@ def split_windows(
 ) -> DataFrame:
     """One window per series and ``split_no``, with its ``test_values`` and ``test_regressors``.
 
-    Only splits whose test days all exist are made, so a short series has none.
+    Only splits whose test days all exist are made, so a short series has none. A split also has the
+    total actions of each part, and the ``BENCHMARKS`` that scores compare predictions with.
     """
     in_order = Window.partitionBy(*keys).orderBy("day")
-    train = in_order.rowsBetween(1 - plan.min_train if plan.rolling else Window.unboundedPreceding, 0)
-    test = in_order.rowsBetween(1, plan.horizon)
+
+    def looking_back(days: int) -> WindowSpec:
+        return in_order.rowsBetween(1 - days if plan.rolling else Window.unboundedPreceding, 0)
+
+    train, test = looking_back(plan.min_train), in_order.rowsBetween(1, plan.horizon)
+    within_train = looking_back(plan.min_train - 1)
     parts = []
     for part, frame in {"train": train, "test": test}.items():
         values, *others = [F.collect_list(name).over(frame) for name in ("actions", *regressors)]
-        parts += [values.alias(f"{part}_values"), _matrix(others).alias(f"{part}_regressors")]
-    surplus = F.col("surplus_days")
+        parts += [
+            values.alias(f"{part}_values"),
+            _matrix(others).alias(f"{part}_regressors"),
+            F.sum("actions").over(frame).alias(f"{part}_actions"),
+        ]
+    days = series.withColumns(
+        {
+            "surplus_days": F.row_number().over(in_order) - plan.min_train,
+            "change": F.col("actions") - F.lag("actions").over(in_order),
+        }
+    )
     return (
-        series.select(
+        days.select(
             *keys,
-            (F.row_number().over(in_order) - plan.min_train).alias("surplus_days"),
+            "surplus_days",
+            F.count("day").over(test).alias("test_days"),
             F.col("day").alias("last_day"),
+            F.col("actions").alias("last_value"),
+            F.count("change").over(within_train).alias("train_changes"),
+            F.sum(F.pow("change", 2)).over(within_train).alias("train_squared_change"),
             *parts,
         )
-        .where((surplus >= 0) & (surplus % plan.step == 0) & (F.size("test_values") == plan.horizon))
-        .withColumn("split_no", (surplus / plan.step).cast("int"))
-        .drop("surplus_days")
+        .where(f"surplus_days >= 0 AND surplus_days % {plan.step} = 0")
+        .where(f"test_days = {plan.horizon}")
+        .withColumn("split_no", F.expr(f"int(surplus_days div {plan.step})"))
+        .drop("surplus_days", "test_days")
     )
 
 
 def split_layout(series: DataFrame, keys: Sequence[str], plan: SplitPlan) -> DataFrame:
     """The first and last dates and the total actions of each split's two parts."""
-
-    def total(part: str) -> Column:
-        return F.aggregate(f"{part}_values", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
-
     return split_windows(series, keys, plan).select(
         *keys,
         "split_no",
-        F.date_sub("last_day", F.size("train_values") - 1).alias("train_start"),
+        F.date_sub("last_day", F.col("train_changes").cast("int")).alias("train_start"),
         F.col("last_day").alias("train_end"),
         F.date_add("last_day", 1).alias("test_start"),
         F.date_add("last_day", plan.horizon).alias("test_end"),
-        total("train").alias("train_actions"),
-        total("test").alias("test_actions"),
+        "train_actions",
+        "test_actions",
     )

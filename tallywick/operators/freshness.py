@@ -40,7 +40,8 @@ def _reported_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def report_as_loaded(feed: DataFrame, messages: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """The daily report of every loaded day, from the rows that had arrived by its cut-off."""
-    seen = _with_cutoff(_reported_rows(feed, messages), cutoffs).where("loaded_at <= loaded_through")
+    rows = _with_cutoff(_reported_rows(feed, messages), cutoffs)
+    seen = rows.where("loaded_at <= loaded_through")
     return daily_report(seen.where("log = 'feed'"), seen.where("log = 'messages'"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.functions.metrics import action_counts, ctr, round_half_even, totals
@@ -93,7 +93,7 @@ def feed_use_by_messaging(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
     roles = identified(feed).select(*USER_DAY, "action", F.lit("reader").alias("role"))
 
-    def was(role: str):
+    def was(role: str) -> Column:
         return F.bool_or(F.col("role") == role)
 
     messaging = F.when(was("sender"), "sent").when(was("recipient"), "received_only")

@@ -111,7 +111,7 @@ def exact_quantiles(
 def midranks(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     """The rows with a value, ranked from 1 with ties averaged: adds ``midrank`` and ``tie_size``.
 
-    Very many rows can share a value, such as a CTR of 0, so ranks are joined back by value and salt.
+    Many rows can share a value, such as a CTR of 0, so ranks are joined back by value and salt.
     """
     salted = rows.where(F.col(column).isNotNull()).withColumn(
         "salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS))

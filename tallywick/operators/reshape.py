@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -23,6 +23,11 @@ def to_long(rows: DataFrame, dimensions: Sequence[str], keep: Sequence[str]) ->
     return rows.select(*keep, F.inline(F.array(*slices)))
 
 
+def constants(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A table made of constant expressions, to ``stack`` onto data that may lack some groups."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included. A column that a table lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

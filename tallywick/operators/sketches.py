@@ -34,10 +34,11 @@ def estimate_trailing_users(sketches: DataFrame) -> DataFrame:
     A day may have several sketches, so late rows only need a sketch of their own.
     """
     days_since = F.col("days_since")
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(days_since < days, F.col("sketch")))).alias(name)
-        for name, days in AUDIENCE_WINDOWS.items()
-    ]
+
+    def users_within(days: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(days_since < days, F.col("sketch"))))
+
+    estimates = [users_within(days).alias(name) for name, days in AUDIENCE_WINDOWS.items()]
     offsets = F.sequence(F.lit(0), F.lit(AUDIENCE_WINDOWS["mau"] - 1))
     return (
         sketches.withColumn("days_since", F.explode(offsets))

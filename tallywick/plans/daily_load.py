@@ -62,10 +62,14 @@ def load_yesterday(
     catalog_name: str | None = None,
 ) -> None:
     """The nightly load: add the day before ``run_date`` to the report table."""
-    load_days(spark, feed, messages, target, Period.days_before(run_date), catalog_name=catalog_name)
+    load_days(
+        spark, feed, messages, target, Period.days_before(run_date), catalog_name=catalog_name
+    )
 
 
-def missing_periods(spark: SparkSession, target: str, period: Period, max_days: int) -> list[Period]:
+def missing_periods(
+    spark: SparkSession, target: str, period: Period, max_days: int
+) -> list[Period]:
     """The days of ``period`` that no load has completed, in runs of at most ``max_days``."""
     markers = files.names_after(spark, f"{target}/{_LOADED_PERIODS}")
     loaded = {day for marker in markers for day in Period.parse(marker).days()}

@@ -12,7 +12,9 @@ from tallywick.sources.logs import read_feed, read_messages
 from tallywick.sources.tables import store
 
 
-def refresh_service_overlap(spark: SparkSession, feed: str, messages: str, target: str) -> DataFrame:
+def refresh_service_overlap(
+    spark: SparkSession, feed: str, messages: str, target: str
+) -> DataFrame:
     """Daily users of the feed only, the messenger only and both."""
     use = audience.service_use(read_feed(spark, feed), read_messages(spark, messages))
     return store(audience.service_overlap(use), target)
@@ -27,7 +29,9 @@ def refresh_campaign_retention(
     return store(cohorts.campaign_retention(compared), target)
 
 
-def refresh_weekly_lifecycle(spark: SparkSession, feed: str, messages: str, target: str) -> DataFrame:
+def refresh_weekly_lifecycle(
+    spark: SparkSession, feed: str, messages: str, target: str
+) -> DataFrame:
     """New, retained, returned and gone users of the whole app, for every week."""
     use = audience.service_use(read_feed(spark, feed), read_messages(spark, messages))
     return store(audience.weekly_lifecycle(use), target)

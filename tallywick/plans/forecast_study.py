@@ -65,7 +65,9 @@ def run_forecast_study(
             for model in STANDARD_MODELS
             if model.regressors
         ),
-        "damping_scores": validation.damping_search(series, keys, by_mode, SplitPlan(horizon=horizon)),
+        "damping_scores": validation.damping_search(
+            series, keys, by_mode, SplitPlan(horizon=horizon)
+        ),
     }
     stored = store_all(fits, output)
 
@@ -75,7 +77,9 @@ def run_forecast_study(
     )
     draws = parameters.where(~F.col("model").isin([model.name for model in by_mode]))
     conclusions = {
-        "forecasts": forecasts.join(_verdicts(parameters, stored["model_scores"], keys), [*keys, "model"]),
+        "forecasts": forecasts.join(
+            _verdicts(parameters, stored["model_scores"], keys), [*keys, "model"]
+        ),
         "noise_traces": trace_check(draws, keys),
     }
     return store_all(conclusions, output)["forecasts"]

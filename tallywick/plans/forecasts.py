@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywick.operators.forecast import validation
-from tallywick.operators.forecast.fitting import MAP, TrendModel, fit
+from tallywick.operators.forecast.fitting import MAP, TREND_PARAMETERS, TrendModel, fit
 from tallywick.operators.forecast.prediction import forecast_with_bands, trend_forecast
 from tallywick.operators.forecast.series import daily_series, flag_calendar, future_frame
 from tallywick.operators.forecast.smoothing import STATE_COLUMNS, Smoothing, advance_states
@@ -40,7 +40,8 @@ def build_series(
         daily_series(read_feed(spark, feed), keys, before),
         read_checked(spark, calendar, UNUSUAL_PERIODS),
     )
-    return store(series.repartition(*keys or [1]).sortWithinPartitions(*keys, "day"), target)
+    together = series.repartition(*keys) if keys else series.repartitionByRange("day")
+    return store(together.sortWithinPartitions(*keys, "day"), target)
 
 
 def fit_models(
@@ -85,7 +86,8 @@ def run_backtest(
     test_days = store(
         validation.backtest(series, keys, model, plan, seed), f"{output}/backtest_predictions"
     )
-    replace_table(validation.forecast_scores(test_days, [*keys, "model"]), f"{output}/backtest_scores")
+    scores = validation.forecast_scores(test_days, [*keys, "model"])
+    replace_table(scores, f"{output}/backtest_scores")
     return test_days
 
 
@@ -96,8 +98,9 @@ def compare_models(
     keys: Sequence[str] = BY_CITY,
     seed: int = 0,
 ) -> DataFrame:
-    """Write ``model_scores``: the backtest scores of each series and model, with the winner marked."""
-    return store(validation.compare_models(series, keys, models, seed=seed), f"{output}/model_scores")
+    """Write ``model_scores``: each series' backtest scores per model, with the winner marked."""
+    scores = validation.compare_models(series, keys, models, seed=seed)
+    return store(scores, f"{output}/model_scores")
 
 
 def tune_damping(
@@ -118,9 +121,8 @@ def tune_and_forecast(
     """
     dampings = validation.best_dampings(tune_damping(series, output, [MAP], keys))
     modes = store(fit(series, keys, MAP, dampings=dampings), f"{output}/models")
-    forecasts = trend_forecast(modes, horizon).select(
-        *keys, "day", "h", F.col("trend").alias("prediction"), "phi", "rho_l", "rho_b", "trend_slope"
-    )
+    ahead = trend_forecast(modes, horizon).withColumnRenamed("trend", "prediction")
+    forecasts = ahead.select(*keys, "day", "h", "prediction", "phi", *TREND_PARAMETERS)
     return store(forecasts, f"{output}/forecasts")
 
 

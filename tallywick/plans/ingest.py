@@ -17,7 +17,7 @@ from tallywick.sources.tsv import read_tsv, write_tsv
 
 
 def accepted_table(target: str) -> str:
-    """The path of the sound rows under an ingest target. An ingested log is a source for any job."""
+    """The path of the sound rows under an ingest target. Any job can read a log from there."""
     return f"{target}/zone=accepted"
 
 
@@ -35,7 +35,9 @@ def _write_zones(
     rows of the same days alone.
     """
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", delivery):
-        raise ValueError(f"name a delivery with letters, digits, '_', '.' and '-', not {delivery!r}")
+        raise ValueError(
+            f"name a delivery with letters, digits, '_', '.' and '-', not {delivery!r}"
+        )
     zone = F.when(is_sound, "accepted").otherwise("quarantine")
     zoned = rows.withColumns({"zone": zone, "delivery": F.lit(delivery)})
     replace_partitions(zoned, target, "zone", *partition_columns, "delivery")
@@ -47,7 +49,9 @@ def _write_zones(
 def _ingest_log(screened: DataFrame, target: str, delivery: str) -> DataFrame:
     is_sound = F.col("status") == screening.ACCEPTED
     # The quarantine is small, and splitting it by day would only make tiny files.
-    dated = gathered_by_day(screened.withColumn("event_date", F.when(is_sound, F.col("event_date"))))
+    dated = gathered_by_day(
+        screened.withColumn("event_date", F.when(is_sound, F.col("event_date")))
+    )
     return with_event_date(_write_zones(dated, is_sound, target, delivery, "event_date"))
 
 
@@ -76,13 +80,15 @@ def write_export_lines(lines: DataFrame, target: str, delivery: str) -> DataFram
     return _write_zones(rows, is_sound, target, delivery)
 
 
-def import_exports(spark: SparkSession, lines: str, target: str, delivery: str = "full") -> DataFrame:
+def import_exports(
+    spark: SparkSession, lines: str, target: str, delivery: str = "full"
+) -> DataFrame:
     """Import a table of tab-separated export lines, and return every line with its status."""
     return write_export_lines(read_checked(spark, lines, EXPORT_LINES), target, delivery)
 
 
 def extract_user_days(spark: SparkSession, feed: str, target: str) -> DataFrame:
-    """Write likes and views per user, day and profile as tab-separated files, and read them back."""
+    """Write likes and views per user, day and profile as tab-separated files; read them back."""
     extract = feed_user_day(read_feed(spark, feed)).select(*USER_DAY, *PROFILE, "likes", "views")
     write_tsv(extract, target)
     return read_tsv(spark, target, extract.schema)

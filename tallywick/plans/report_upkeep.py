@@ -23,7 +23,9 @@ def _successful_loads(spark: SparkSession, runs: str) -> DataFrame:
     return cutoffs.where(F.col("loaded_through").isNotNull()).drop("attempts")
 
 
-def rebuild_as_loaded(spark: SparkSession, feed: str, messages: str, runs: str, target: str) -> None:
+def rebuild_as_loaded(
+    spark: SparkSession, feed: str, messages: str, runs: str, target: str
+) -> None:
     """Write the report table as the scheduled runs, with their retries and reruns, left it."""
     report = freshness.report_as_loaded(
         read_feed(spark, feed), read_messages(spark, messages), _successful_loads(spark, runs)

@@ -15,7 +15,7 @@ def user_table(spark: SparkSession, target: str) -> VersionedTable:
 
 
 def merge_delivery(rows: DataFrame, target: str, delivery: int) -> bool:
-    """Insert the new users of some feed rows and update the known ones, creating the table if absent.
+    """Insert a delivery's new users and update its known ones, creating the table if absent.
 
     Deliveries are numbered in rising order. One that was merged before is skipped, so that its rows
     count once; the result says whether this call merged it.

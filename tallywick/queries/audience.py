@@ -20,7 +20,7 @@ def service_overlap_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_retention_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention of the ad campaign's users, beside that day's organic users and an ordinary day's."""
+    """Retention of the campaign's users, beside that day's organic users and an ordinary day's."""
     feed, target = AppData(spark, data_dir).feed_path, new_run_folder(spark, "campaign-retention")
     return dashboards.refresh_campaign_retention(spark, feed, target, CAMPAIGN.start, BASELINE_DAY)
 
@@ -48,7 +48,7 @@ def campaign_usage_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user table after the feed was merged into it delivery by delivery, in order of arrival."""
+    """The user table after the feed was merged into it in deliveries, in order of arrival."""
     feed, target = AppData(spark, data_dir).feed(), new_run_folder(spark, "users")
     delivery = delivery_number(feed)
     for number in range(DELIVERIES):

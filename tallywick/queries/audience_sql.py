@@ -13,7 +13,8 @@ _USE = """(
     WHERE user_id NOTNULL AND time NOTNULL)"""
 
 SERVICE_OVERLAP = f"""
-SELECT date, count(*) FILTER (NOT messenger) AS feed_only, count(*) FILTER (NOT feed) AS messenger_only,
+SELECT date, count(*) FILTER (NOT messenger) AS feed_only,
+       count(*) FILTER (NOT feed) AS messenger_only,
        count(*) FILTER (feed AND messenger) AS both_services, count(*) AS active_users
 FROM (SELECT user_id, date, bool_or(in_feed) AS feed, bool_or(NOT in_feed) AS messenger
       FROM {_USE} GROUP BY ALL)

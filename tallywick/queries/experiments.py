@@ -44,7 +44,9 @@ def experiment_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ctr_exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six quantiles of user CTR per arm, without interpolation."""
     percents = [10, 25, 50, 75, 90, 99]
-    return ranks.exact_quantiles(experiment_user_ctr(spark, data_dir), "ctr", percents, ["exp_group"])
+    return ranks.exact_quantiles(
+        experiment_user_ctr(spark, data_dir), "ctr", percents, ["exp_group"]
+    )
 
 
 def ctr_midranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,9 @@ def ctr_poisson_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap intervals, and whether they set the arms apart."""
-    replicates = resampling.poisson_bootstrap(experiment_user_ctr(spark, data_dir), with_observed=True)
+    replicates = resampling.poisson_bootstrap(
+        experiment_user_ctr(spark, data_dir), with_observed=True
+    )
     return resampling.bootstrap_summary(replicates)
 
 
@@ -138,7 +142,7 @@ def all_experiments_sample_ratios(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def all_experiments_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bootstrap intervals of the overall CTRs and their difference in every registered experiment."""
+    """Bootstrap intervals of the arms' CTR and its difference in every registered experiment."""
     replicates = resampling.poisson_bootstrap(
         _registered_units(spark, data_dir), keys=_BY_EXPERIMENT, with_observed=True
     )

@@ -68,7 +68,8 @@ def _tests(units: str, metric: str, keys: str = "everyone") -> str:
     tested AS (
         SELECT *, var_control / n_control AS a, var_treatment / n_treatment AS b,
                (mean_control - mean_treatment) / sqrt(nullif(a + b, 0)) AS t,
-               pow(nullif(a + b, 0), 2) / (a * a / (n_control - 1) + b * b / (n_treatment - 1)) AS dof,
+               pow(nullif(a + b, 0), 2)
+               / (a * a / (n_control - 1) + b * b / (n_treatment - 1)) AS dof,
                nullif(n_control * n_treatment, 0) AS pairs, n_control + n_treatment AS n,
                CASE WHEN pairs > 0 THEN rank_sum - n_control * (n_control + 1) / 2 END AS u,
                (abs(u - pairs / 2) - 0.5)
@@ -95,10 +96,11 @@ FROM {_tests(_units(rows, keys + ","), "ctr", keys)}
 
 
 def _histogram(values: str, layout: str, count: str) -> str:
-    """``values`` has ``exp_group`` and ``x``; ``layout`` gives each arm's ``lo``, ``r`` and ``k``."""
+    """``values`` has ``exp_group`` and ``x``; ``layout`` gives each arm's lo, r and k."""
     return f"""
 WITH points AS (SELECT * FROM {values} WHERE x NOTNULL),
-bins AS (SELECT *, unnest(range(CASE WHEN r = 0 THEN 1 ELSE k::INT END))::INT AS bin FROM ({layout}))
+bins AS (SELECT *, unnest(range(CASE WHEN r = 0 THEN 1 ELSE k::INT END))::INT AS bin
+         FROM ({layout}))
 SELECT exp_group, bin, lo + bin * r / k AS bin_low, lo + (bin + 1) * r / k AS bin_high,
        count(*) FILTER (r = 0 OR bin = least(floor(k * (x - lo) / r), k - 1)) AS {count}
 FROM bins JOIN points USING (exp_group) GROUP BY ALL"""
@@ -139,7 +141,8 @@ FROM {_with_bucket(_UNITS)} GROUP BY exp_group, bucket"""
 CTR_HISTOGRAM = _histogram(
     f"(SELECT exp_group, ctr AS x FROM {_UNITS})",
     """SELECT unnest(arms) AS exp_group, lo, r,
-              ceil(greatest(log2(n) + 1, least(r * pow(n, 1 / 3) / nullif(2 * q, 0), 2 * sqrt(n)))) AS k
+              ceil(greatest(log2(n) + 1,
+                            least(r * pow(n, 1 / 3) / nullif(2 * q, 0), 2 * sqrt(n)))) AS k
        FROM (SELECT list(DISTINCT exp_group) AS arms, count(*) AS n, min(x) AS lo, max(x) - lo AS r,
                     quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS q
              FROM points)""",
@@ -166,7 +169,8 @@ mixture AS (
           FROM (SELECT *, exp(score - max(score) OVER (PARTITION BY exp_group, user_id)) AS odds
                 FROM (SELECT *, coalesce(
                           ln(nullif(share, 0)) + if(k > 0, k * ln(nullif(rate, 0)), 0)
-                          + if(n > k, (n - k) * ln(nullif(1 - rate, 0)), 0), '-inf'::DOUBLE) AS score
+                          + if(n > k, (n - k) * ln(nullif(1 - rate, 0)), 0),
+                          '-inf'::DOUBLE) AS score
                       FROM mixture JOIN viewers USING (exp_group) WHERE iteration < 50)))
     GROUP BY iteration, exp_group, component, users, rate)
 SELECT * EXCLUDE (iteration) FROM mixture WHERE iteration = 50"""

@@ -14,7 +14,9 @@ from tallywick.operators.forecast.fitting import (
     MAP_REG,
     MCMC,
     MCMC_REG,
+    NOISE_PARAMETERS,
     STANDARD_MODELS,
+    TREND_PARAMETERS,
     TrendModel,
     fit,
 )
@@ -40,8 +42,8 @@ from tallywick.sources.logs import read_checked
 EXPANDING = SplitPlan(min_train=14, step=1)
 ROLLING = SplitPlan(min_train=7, step=7, rolling=True)
 
-_TREND = ("rho_l", "rho_b", "trend_slope")
-_NOISE = ("obs_sigma", "nu")
+_MEAN_PARAMETERS = (*TREND_PARAMETERS, "beta")
+_ALL_PARAMETERS = (*_MEAN_PARAMETERS, *NOISE_PARAMETERS)
 _BANDED = ("prediction", "band_low", "band_high")
 
 
@@ -69,7 +71,9 @@ def activity_forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_action_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily actions per city, with a flag for the calendar's campaign and event days."""
     data, target = AppData(spark, data_dir), new_run_folder(spark, "series")
-    return forecasts.build_series(spark, data.feed_path, data.unusual_periods_path, target, FORECAST_FROM)
+    return forecasts.build_series(
+        spark, data.feed_path, data.unusual_periods_path, target, FORECAST_FROM
+    )
 
 
 def total_action_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,7 @@ def rolling_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_states_given_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's daily level, slope and one-step fit at damping 0.8 and smoothing rates of 0.5."""
+    """Every city's daily level, slope and one-step fit, at damping 0.8 and rates of 0.5."""
     return smooth(_city_series(spark, data_dir), BY_CITY)
 
 
@@ -122,7 +126,7 @@ def _stored_modes(spark: SparkSession, data_dir: str, model: TrendModel) -> Data
     series = flag_period(_city_series(spark, data_dir), CAMPAIGN)
     modes = forecasts.fit_models(series, new_run_folder(spark, "trend-fit"), [model])
     return _with_campaign_beta(modes).select(
-        "city", "n_days", "last_day", "phi", *_TREND, "beta", *_NOISE, "last_level", "last_slope", "mae"
+        "city", "n_days", "last_day", "phi", *_ALL_PARAMETERS, "last_level", "last_slope", "mae"
     )
 
 
@@ -132,15 +136,15 @@ def trend_fit_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_fit_map_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same fit with the campaign as a regressor: ``beta`` is the extra actions per day of it."""
+    """The stored fit with a campaign regressor; ``beta`` is the extra actions per campaign day."""
     return _stored_modes(spark, data_dir, MAP_REG)
 
 
 def posterior_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four chains of draws from every city's trend model, with and without the campaign regressor."""
+    """Four chains of draws from every city's model, with and without the campaign regressor."""
     output = new_run_folder(spark, "posterior")
     draws = forecasts.fit_models(_campaign_series(spark, data_dir), output, [MCMC, MCMC_REG])
-    return _with_campaign_beta(draws).select("city", "model", "chain", "draw", *_TREND, "beta", *_NOISE)
+    return _with_campaign_beta(draws).select("city", "model", "chain", "draw", *_ALL_PARAMETERS)
 
 
 def posterior_trace_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +156,7 @@ def posterior_trace_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def posterior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's growth, campaign effect and other parameters, with 90% credible intervals."""
     draws = fit(flag_period(_city_series(spark, data_dir), CAMPAIGN), BY_CITY, MCMC_REG)
-    parameters = [*_TREND, "beta", *_NOISE]
-    return diagnostics.posterior_summary(_with_campaign_beta(draws), BY_CITY, parameters)
+    return diagnostics.posterior_summary(_with_campaign_beta(draws), BY_CITY, _ALL_PARAMETERS)
 
 
 def _fit_and_forecast(
@@ -167,17 +170,19 @@ def _fit_and_forecast(
 def forecast_map_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's next 30 days from its stored posterior-mode model, with a 90% band."""
     modes, forecast = _fit_and_forecast(spark, data_dir, [MAP])
-    return forecast.join(modes, "city").select("city", "day", "h", *_BANDED, *_TREND, *_NOISE)
+    return forecast.join(modes, "city").select(
+        "city", "day", "h", *_BANDED, *TREND_PARAMETERS, *NOISE_PARAMETERS
+    )
 
 
 def forecast_posterior_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's next 30 days from posterior draws, so the band includes parameter uncertainty."""
+    """Every city's next 30 days from posterior draws, whose band allows for parameter error."""
     _, forecast = _fit_and_forecast(spark, data_dir, [MCMC, MCMC_REG])
     return forecast.select("city", "model", "day", "h", *_BANDED)
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's fitted and forecast values, split into trend, seasonality and campaign effect."""
+    """Every city's fitted and forecast values as trend, seasonality and campaign effect."""
     series = _campaign_series(spark, data_dir)
     parts = stack(
         prediction.decompose(fit(series, BY_CITY, model), series, BY_CITY, model)
@@ -185,20 +190,19 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     components = ("prediction", "trend", "seasonality", "regression")
     return _with_campaign_beta(parts).select(
-        "city", "model", "day", UNUSUAL_DAY, *components, *_TREND, "beta"
+        "city", "model", "day", UNUSUAL_DAY, *components, *_MEAN_PARAMETERS
     )
 
 
 def planned_period_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city's next 30 days without (``baseline``) and with the calendar's planned campaigns."""
+    """Every city's next 30 days without (``baseline``) and with the planned campaigns."""
     periods = read_checked(spark, AppData(spark, data_dir).unusual_periods_path, UNUSUAL_PERIODS)
     modes = fit(flag_calendar(_city_series(spark, data_dir), periods), BY_CITY, MAP_REG)
     ahead = flag_calendar(prediction.trend_forecast(modes), periods).withColumn(
         "prediction", F.col("trend") + prediction.regression_term(MAP_REG.regressors)
     )
-    return _with_campaign_beta(ahead).select(
-        "city", "day", UNUSUAL_DAY, F.col("trend").alias("baseline"), "prediction", *_TREND, "beta"
-    )
+    both = _with_campaign_beta(ahead).withColumnRenamed("trend", "baseline")
+    return both.select("city", "day", UNUSUAL_DAY, "baseline", "prediction", *_MEAN_PARAMETERS)
 
 
 def _backtest(spark: SparkSession, data_dir: str, plan: SplitPlan) -> DataFrame:
@@ -238,7 +242,9 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both regressor models, refitted before the hold-out date, against the days that followed."""
     series = _campaign_series(spark, data_dir)
-    checks = [validation.holdout(series, BY_CITY, model, HOLDOUT_FROM) for model in (MAP_REG, MCMC_REG)]
+    checks = [
+        validation.holdout(series, BY_CITY, model, HOLDOUT_FROM) for model in (MAP_REG, MCMC_REG)
+    ]
     return stack(checks).select("city", "model", "day", "actual", *_BANDED)
 
 

@@ -38,12 +38,14 @@ SELECT city, split_no,
        (sum(actions) FILTER (t > last))::BIGINT AS test_actions
 FROM (SELECT city, t AS last, (t - {min_train}) // {step} AS split_no FROM series
       WHERE t >= {min_train} AND (t - {min_train}) % {step} = 0 AND t + 30 <= n_days)
-JOIN series USING (city) WHERE t BETWEEN {first_training_day} AND last + 30 GROUP BY city, split_no"""
+JOIN series USING (city) WHERE t BETWEEN {first_training_day} AND last + 30
+GROUP BY city, split_no"""
 
 
 DAILY_SERIES = f"""{_SERIES}
 SELECT city, day, actions,
-       (EXISTS (FROM unusual_periods WHERE day BETWEEN start_day AND end_day))::BIGINT AS unusual_day
+       (EXISTS (FROM unusual_periods WHERE day BETWEEN start_day AND end_day))::BIGINT
+       AS unusual_day
 FROM series"""
 
 TOTAL_SERIES = """

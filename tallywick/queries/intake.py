@@ -29,7 +29,9 @@ GROUP BY exp_group
 
 def feed_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the feed log, store it by day, and tally the accepted and quarantined rows."""
-    return ingest.ingest_feed(spark, AppData(spark, data_dir).feed_path, new_run_folder(spark, "feed"))
+    return ingest.ingest_feed(
+        spark, AppData(spark, data_dir).feed_path, new_run_folder(spark, "feed")
+    )
 
 
 def message_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def feed_user_day_tsv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def templated_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's totals in the experiment week, from SQL text with a database and dates filled in."""
+    """Each group's totals in the experiment week, from SQL text with parameters."""
     database = temporary_database(spark, {"feed_actions": AppData(spark, data_dir).feed()})
     dates = {"first_day": EXPERIMENT_WEEK.start, "last_day": EXPERIMENT_WEEK.end}
     return run_sql(spark, GROUP_TOTALS_TEMPLATE, database, dates)

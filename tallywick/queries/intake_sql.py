@@ -27,7 +27,8 @@ def _fits(field: str, sql_type: str) -> str:
         return "true"
     value = f"TRY_CAST({field} AS {sql_type})"
     if sql_type == "TIMESTAMP":
-        return f"(year({value}) BETWEEN 1 AND 9999 AND strftime({value}, '%Y-%m-%d %H:%M:%S') = {field})"
+        as_text = f"strftime({value}, '%Y-%m-%d %H:%M:%S')"
+        return f"(year({value}) BETWEEN 1 AND 9999 AND {as_text} = {field})"
     return f"(regexp_full_match({field}, '-?[0-9]+') AND {value} NOTNULL)"
 
 
@@ -46,7 +47,8 @@ _SCREENED_LINES = f"""(
                    WHEN {_ALL_FIELDS_FIT} THEN 'ok' ELSE 'bad_value' END AS status
     FROM {_LINES})"""
 
-IMPORTED_LINES = f"SELECT line_id, status, {_TYPED_FIELDS} FROM {_SCREENED_LINES} WHERE NOT is_header"
+IMPORTED_LINES = f"""
+SELECT line_id, status, {_TYPED_FIELDS} FROM {_SCREENED_LINES} WHERE NOT is_header"""
 
 LINES_PER_FILE = f"""
 SELECT file_name, count(*) FILTER (status = 'header') AS header_lines,

@@ -28,7 +28,8 @@ def kpi_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """DAU, views, likes and CTR of the last seven days, in date order."""
-    return kpis.daily_kpis(AppData(spark, data_dir).feed().where(LAST_WEEK.covers())).orderBy("date")
+    feed = AppData(spark, data_dir).feed().where(LAST_WEEK.covers())
+    return kpis.daily_kpis(feed).orderBy("date")
 
 
 def kpi_digest_history(spark: SparkSession, data_dir: str) -> DataFrame:

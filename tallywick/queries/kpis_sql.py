@@ -6,8 +6,9 @@ _KPIS = f"count(DISTINCT user_id) AS dau, {ACTION_COUNTS}, likes / nullif(views,
 
 _LAST_WEEK = "time::DATE BETWEEN '2026-02-28' AND '2026-03-06'"
 
-_DIGEST = """concat_ws(chr(10), 'Feed metrics for ' || date, 'DAU: ' || dau, 'Views: ' || views,
-    'Likes: ' || likes, 'CTR: ' || coalesce(printf('%.2f', round_even(ctr * 100, 0) / 100), 'n/a'))"""
+_DIGEST = """concat_ws(chr(10), 'Feed metrics for ' || date, 'DAU: ' || dau,
+    'Views: ' || views, 'Likes: ' || likes,
+    'CTR: ' || coalesce(printf('%.2f', round_even(ctr * 100, 0) / 100), 'n/a'))"""
 
 DAILY_KPIS = f"SELECT time::DATE AS date, {_KPIS} FROM feed_actions WHERE time NOTNULL GROUP BY 1"
 

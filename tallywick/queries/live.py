@@ -41,7 +41,7 @@ def stream_experiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_service_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily split into users of the feed, the messenger and both, kept current from both logs."""
+    """Daily users of the feed, the messenger and both, kept current from both logs."""
     job = LiveServiceOverlap(spark, new_run_folder(spark, "live-overlap"))
     return replay(job, AppData(spark, data_dir).logs())
 
@@ -55,7 +55,8 @@ def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tsv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each status per export file, imported as they land."""
     lines = read_checked(spark, AppData(spark, data_dir).export_lines_path, EXPORT_LINES)
-    return replay(LiveImport(spark, new_run_folder(spark, "live-import")), [lines], arrival="line_id")
+    job = LiveImport(spark, new_run_folder(spark, "live-import"))
+    return replay(job, [lines], arrival="line_id")
 
 
 def stream_series_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ PROFILE_LABELS = {
     "age": "coalesce(age::TEXT, 'Unknown')",
 }
 
-ACTION_COUNTS = "count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes"
+ACTION_COUNTS = """count(*) FILTER (action = 'view') AS views,
+                   count(*) FILTER (action = 'like') AS likes"""
 
-_FEED = "(SELECT *, time::DATE AS event_date FROM feed_actions WHERE time NOTNULL AND user_id NOTNULL)"
+_FEED = """(SELECT *, time::DATE AS event_date FROM feed_actions
+            WHERE time NOTNULL AND user_id NOTNULL)"""
 
 _MESSAGES = """(SELECT *, time::DATE AS event_date FROM message_actions
                 WHERE time NOTNULL AND user_id NOTNULL AND receiver_id NOTNULL)"""
@@ -44,7 +46,8 @@ FULL JOIN (SELECT receiver_id AS user_id, event_date, count(*) AS n,
 def _user_day_activity(dimensions: list[str], feed: str = _FEED, messages: str = _MESSAGES) -> str:
     order = ", ".join(f"{name} NULLS LAST" for name in dimensions)
     message_counters = ", ".join(
-        f"CASE WHEN place > 1 THEN 0 ELSE coalesce({name}, 0) END AS {name}" for name in _COUNTERS[2:]
+        f"CASE WHEN place > 1 THEN 0 ELSE coalesce({name}, 0) END AS {name}"
+        for name in _COUNTERS[2:]
     )
     return f"""
 SELECT user_id, event_date, {", ".join(dimensions)},

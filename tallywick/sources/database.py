@@ -115,6 +115,7 @@ def publish_days(rows: DataFrame, database: Database, table: str, period: Period
     rows = materialize(rows)
     staging = new_table_name(table)
     columns = ", ".join(f'"{name}"' for name in rows.columns)
+    in_period = f"\"event_date\" BETWEEN '{period.start}' AND '{period.end}'"
     for name in (table, staging):
         append_rows(rows.limit(0), database, name)
     try:
@@ -125,7 +126,7 @@ def publish_days(rows: DataFrame, database: Database, table: str, period: Period
         _execute(
             spark,
             database,
-            f"""DELETE FROM {table} WHERE "event_date" BETWEEN '{period.start}' AND '{period.end}'""",
+            f"DELETE FROM {table} WHERE {in_period}",
             f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
         )
     finally:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+# Data files, hidden bookkeeping and partition folders.
+_TABLE_ENTRY = re.compile(r"part-|[._]|\w+=")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,6 +30,16 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise unless the folder is absent or holds only what Spark writes for one table.
+
+    Overwriting takes a folder's whole content with it, so a mistyped target must not get that far.
+    """
+    for name in names_after(spark, folder):
+        if not _TABLE_ENTRY.match(name):
+            raise FileExistsError(f"{folder} holds {name}, so it is not a table to be replaced")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder unless it exists."""
     file_system, location = _locate(spark, folder)

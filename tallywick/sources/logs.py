@@ -5,7 +5,7 @@ A source is the path of a Parquet file or folder, or ``table:NAME`` for a table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ def with_event_date(log: DataFrame) -> DataFrame:
 
 
 def _on_wall_clock(log: DataFrame, zone: str) -> DataFrame:
-    def wall_clock(instant: str):
+    def wall_clock(instant: str) -> Column:
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
         return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)

@@ -38,6 +38,7 @@ def gathered_by_day(rows: DataFrame) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *partition_columns: str) -> None:
     """Make ``rows`` the whole content of the table at ``path``."""
+    files.check_replaceable(rows.sparkSession, path)
     _overwrite(rows, path, partition_columns, "static")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallywick.functions.fields import NOTHING, NULL_FIELD, escape, is_missing, unescape
+from tallywick.sources import files
 
 _DIALECT = {
     "sep": "\t",
@@ -50,6 +51,7 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
         is_blank = ~F.concat(first, *others).rlike(r"[^\x00-\x20]")
         first = F.when(is_blank, F.concat(first, F.lit(NOTHING))).otherwise(first)
     encoded = rows.select(first, *others).toDF(*rows.columns)
+    files.check_replaceable(rows.sparkSession, folder)
     encoded.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(folder)
 
 

@@ -87,7 +87,8 @@ class LiveSeries(LiveJob):
             F.count_if(~is_late).alias("on_time_actions"), F.count_if(is_late).alias("late_actions")
         )
         set_aside = counted.where(is_late).writeStream.format("parquet").options(
-            path=f"{self.folder}/late_rows", checkpointLocation=f"{self.folder}/late_rows_checkpoint"
+            path=f"{self.folder}/late_rows",
+            checkpointLocation=f"{self.folder}/late_rows_checkpoint",
         )
         return [self._on_each_change(counts, self.absorb), set_aside]
 

@@ -149,6 +149,7 @@ class LiveReport(LiveDayTable):
 
     def conclude(self, summaries: DataFrame) -> DataFrame:
         from_feed = F.col("receiver_id").isNull()
-        profiles = summaries.where(from_feed).groupBy(*USER_DAY, *PROFILE).agg(*totals(FEED_COUNTERS))
-        message_days = activity.message_user_day(_merged_pairs(summaries.where(~from_feed)))
+        feed, messages = summaries.where(from_feed), summaries.where(~from_feed)
+        profiles = feed.groupBy(*USER_DAY, *PROFILE).agg(*totals(FEED_COUNTERS))
+        message_days = activity.message_user_day(_merged_pairs(messages))
         return activity.slice_totals(activity.user_day_activity(profiles, message_days))

@@ -27,7 +27,8 @@ def read_landing(
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder`` as a stream; a log gets its ``event_date``."""
     limits = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    rows = spark.readStream.schema(schema).options(**limits).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**limits, recursiveFileLookup=True)
+    rows = reader.parquet(folder)
     return with_event_date(rows) if "time" in schema.names else rows
 
 
@@ -61,7 +62,10 @@ class LiveJob(ABC):
         return self._on_each_batch(aggregate, evaluate_once).outputMode("update")
 
     def run(
-        self, landings: Sequence[str], every: str | None = None, max_files_per_batch: int | None = None
+        self,
+        landings: Sequence[str],
+        every: str | None = None,
+        max_files_per_batch: int | None = None,
     ) -> None:
         """Process the files that have landed, in one folder per input, and stop.
 

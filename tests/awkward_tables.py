@@ -25,7 +25,9 @@ CITIES = ["North"] * 5 + ["North ", "north", "", "Юг", None]
 # Two whole weeks in February are empty, and so are many single days.
 DAYS = [
     date(2025, 12, 1) + timedelta(offset)
-    for offset in [0, 5, 6, 7, 20, 31, 33, 34, 36, 38, 39, 40, 41, 45, 46, 52, 69, 89, 90, 94, 95, 96]
+    for offset in [
+        0, 5, 6, 7, 20, 31, 33, 34, 36, 38, 39, 40, 41, 45, 46, 52, 69, 89, 90, 94, 95, 96
+    ]
 ]
 CLOCK = [time.min, time.max, time(1), time(12), time(12)]
 DELAYS = [timedelta(minutes=1)] * 8 + [timedelta(hours=hours) for hours in (-30, 13, 24, 25, 200)]
@@ -53,7 +55,10 @@ EXPORT_CASES = [
     ("\t" * 9, "ok"),
     (export_line(user_id="9223372036854775808"), "bad_value"),
     (export_line(age="2147483648"), "bad_value"),
-    *[(export_line(age=text), "bad_value") for text in ("+1", " 1", "1 ", "1\n", "1.0", "1e3", "-", "٣")],
+    *[
+        (export_line(age=text), "bad_value")
+        for text in ("+1", " 1", "1 ", "1\n", "1.0", "1e3", "-", "٣")
+    ],
     (export_line(time="2026-02-29 00:00:00"), "bad_value"),
     (export_line(time="2026-01-02 24:00:00"), "bad_value"),
     (export_line(time="2026-01-02 23:59:60"), "bad_value"),
@@ -137,7 +142,9 @@ def _load_runs(rng):
 
 
 def _dated(start, end):
-    return dict(start_day=start and date.fromisoformat(start), end_day=end and date.fromisoformat(end))
+    return dict(
+        start_day=start and date.fromisoformat(start), end_day=end and date.fromisoformat(end)
+    )
 
 
 def write_awkward_tables(folder, seed=7):
@@ -159,7 +166,9 @@ def write_awkward_tables(folder, seed=7):
         ("2026-02-20", "2026-02-18"),
         ("2026-03-13", "2026-03-13"),
     ]
-    drifting = [export_line(age="25.0", gender="1e2", city=""), export_line(post_id="9" * 19, city="")]
+    drifting = [
+        export_line(age="25.0", gender="1e2", city=""), export_line(post_id="9" * 19, city="")
+    ]
     return write_tables(
         folder,
         feed_actions=_feed(rng),

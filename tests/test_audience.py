@@ -80,7 +80,9 @@ def test_estimates_hold_for_audiences_far_larger_than_a_sketch(spark):
     daily = sketches.daily_user_sketches(visits)
     # Every sketch is there twice, as after a retried append.
     estimated = sorted(sketches.estimate_trailing_users(daily.union(daily)).collect())
-    for estimates, exact in zip(estimated, sorted(trailing_active_users(visits).collect()), strict=True):
+    for estimates, exact in zip(
+        estimated, sorted(trailing_active_users(visits).collect()), strict=True
+    ):
         assert all(map(is_near, estimates[1:], exact[1:]))
 
 
@@ -103,7 +105,9 @@ def test_estimated_weekly_overlap(spark, request, tables):
 
 
 def test_a_week_with_one_service_has_zeros_for_the_other(spark):
-    use = spark.createDataFrame([(0, date(2026, 1, 5), "feed")], ["user_id", "event_date", "service"])
+    use = spark.createDataFrame(
+        [(0, date(2026, 1, 5), "feed")], ["user_id", "event_date", "service"]
+    )
     assert_rows(sketches.estimate_weekly_overlap(use), [(date(2026, 1, 5), 1, 0, 1, 0)])
 
 

@@ -40,7 +40,9 @@ def test_a_malformed_date_is_refused():
 def test_nightly_load(spark, data, awkward_dir, tmp_path):
     logs = {"feed": data.feed_path, "messages": data.messages_path}
     run("load-yesterday", **logs, target=tmp_path, run_date="2026-03-07")
-    assert_matches_sql(read_report(spark, str(tmp_path)), awkward_dir, reports_sql.REPORT_OF_YESTERDAY)
+    assert_matches_sql(
+        read_report(spark, str(tmp_path)), awkward_dir, reports_sql.REPORT_OF_YESTERDAY
+    )
 
 
 def test_publishing_and_reading_a_database(spark, data, awkward_dir, tmp_path):
@@ -50,7 +52,9 @@ def test_publishing_and_reading_a_database(spark, data, awkward_dir, tmp_path):
     with settings(spark, {"spark.tallywick.database.url": Database.embedded(spark).url}):
         run("publish-report", **logs, table="report", period="2026-03-06")
         run("read-database", query="SELECT * FROM report", output=tmp_path)
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), awkward_dir, reports_sql.REPORT_OF_YESTERDAY)
+    assert_matches_sql(
+        spark.read.parquet(str(tmp_path)), awkward_dir, reports_sql.REPORT_OF_YESTERDAY
+    )
 
 
 def test_sql_text(spark, tmp_path):
@@ -69,7 +73,13 @@ def test_from_log_to_forecast(spark, data, tmp_path, keys):
     run("fit-models", series=series, **shared)
     run("forecast", parameters=tmp_path / "models", horizon=3, **shared)
     run("backtest", series=series, output=tmp_path, model="map", plan="7,7,30,rolling", keys=keys)
-    run("refresh-states", feed=data.feed_path, target=tmp_path / "states", before="2026-03-01", keys=keys)
+    run(
+        "refresh-states",
+        feed=data.feed_path,
+        target=tmp_path / "states",
+        before="2026-03-01",
+        keys=keys,
+    )
     fitted = spark.read.parquet(str(tmp_path / "models")).count()
     assert spark.read.parquet(str(tmp_path / "forecasts")).count() == 3 * fitted > 0
     assert spark.read.parquet(str(tmp_path / "backtest_scores")).count() == fitted
@@ -83,7 +93,10 @@ def test_live_job(spark, data, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("name", "statement"),
-    [("kpi_yesterday", kpis_sql.KPIS_OF_YESTERDAY), ("rolling_splits", forecasts_sql.ROLLING_SPLITS)],
+    [
+        ("kpi_yesterday", kpis_sql.KPIS_OF_YESTERDAY),
+        ("rolling_splits", forecasts_sql.ROLLING_SPLITS),
+    ],
     ids=["kpis", "splits"],
 )
 def test_query_by_name(spark, awkward_dir, tmp_path, name, statement):

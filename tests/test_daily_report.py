@@ -165,7 +165,9 @@ def test_late_rows_are_merged_once_into_their_days_only(spark, target, tmp_path)
     )
     assert first_day < data_files(target)
     assert_rows(daily_load.read_report(spark, target), daily_report(*data.logs()).collect())
-    assert all(row.agrees for row in report_upkeep.reconcile_report(spark, *sources, target).collect())
+    assert all(
+        row.agrees for row in report_upkeep.reconcile_report(spark, *sources, target).collect()
+    )
 
     merged = data_files(target)
     again = report_upkeep.merge_late_rows(spark, *sources, target, str(tmp_path / "changes"))
@@ -177,6 +179,7 @@ def test_a_retried_morning_report_is_there_once_and_in_date_order(spark, logs, t
     for _ in range(2):
         write_morning_report(spark, logs[0], str(tmp_path / "out"), RUN_DATE)
     (digest,) = (tmp_path / "out" / "2026-01-03" / "digest").glob("part-*")
-    assert digest.read_text() == "Feed metrics for 2026-01-02\nDAU: 3\nViews: 4\nLikes: 3\nCTR: 0.75\n"
+    lines = ["Feed metrics for 2026-01-02", "DAU: 3", "Views: 4", "Likes: 3", "CTR: 0.75"]
+    assert digest.read_text() == "\n".join(lines) + "\n"
     report = read_morning_report(spark, str(tmp_path / "out"), RUN_DATE).collect()
     assert [row.date.day for row in report if row.metric != "digest"] == [1] * 4 + [2] * 4

@@ -1,4 +1,4 @@
-"""The trend estimators against the model's equations, planted parameters and importance sampling."""
+"""The trend estimators against the equations, planted parameters and importance sampling."""
 
 import math
 
@@ -71,8 +71,8 @@ def test_states_follow_from_the_parameters(estimator, precision):
 
 @pytest.mark.parametrize("seed", range(6))
 def test_no_nearby_point_beats_the_mode(seed):
-    window, rng = simulate(60, 0.6, seed / 6, 0.3, 3.0, 150.0, 25.0, seed), np.random.default_rng(seed)
-    found = modes([window])
+    window = simulate(60, 0.6, seed / 6, 0.3, 3.0, 150.0, 25.0, seed)
+    found, rng = modes([window]), np.random.default_rng(seed)
     mode = np.array([found[name].item() for name in PARAMETERS])
     low = [0, 0, -np.inf, -np.inf, 1, estimation.MIN_NU]
     high = [1, 1, np.inf, np.inf, np.inf, estimation.MAX_NU]
@@ -85,7 +85,9 @@ def test_the_sampler_agrees_with_importance_sampling():
     window, rng = simulate(45, 0.6, 0.4, 0.3, 3.0, 150.0, 25.0), np.random.default_rng(0)
     found = draws([window], kept=4000)
     chains = np.array([found[name].ravel() for name in PARAMETERS]).T
-    points = rng.uniform([0, 0, 0, 0, 0, estimation.MIN_NU], [1, 1, 0, 0, 0, estimation.MAX_NU], (30_000, 6))
+    points = rng.uniform(
+        [0, 0, 0, 0, 0, estimation.MIN_NU], [1, 1, 0, 0, 0, estimation.MAX_NU], (30_000, 6)
+    )
     offsets = rng.normal(size=(len(points), 3))
     points[:, 2:5] = chains[:, 2:5].mean(axis=0) + 1.6 * chains[:, 2:5].std(axis=0) * offsets
     points, offsets = points[points[:, 4] > 1], offsets[points[:, 4] > 1]
@@ -100,14 +102,21 @@ def test_the_sampler_agrees_with_importance_sampling():
 
 def test_a_window_gets_the_same_result_in_any_company():
     short, long = (simulate(days, 0.6, 0.4, 0.3, 3.0, 150.0, 25.0, days) for days in (20, 90))
-    for alone, among in [(modes([short]), modes([long, short])), (draws([short], [5]), draws([long, short], [9, 5]))]:
+    for alone, among in [
+        (modes([short]), modes([long, short])),
+        (draws([short], [5]), draws([long, short], [9, 5])),
+    ]:
         assert all(np.array_equal(alone[name][0], among[name][1]) for name in alone)
 
 
 @pytest.mark.parametrize("estimator", [modes, draws])
 def test_degenerate_series_give_finite_values(estimator):
-    shapes = [np.zeros(30), np.full(7, 1e12), np.arange(60.0), np.eye(40)[20] * 1e9, np.arange(9) % 2.0]
-    windows = [np.array([values, np.full(len(values), index % 2)]) for index, values in enumerate(shapes)]
+    shapes = [
+        np.zeros(30), np.full(7, 1e12), np.arange(60.0), np.eye(40)[20] * 1e9, np.arange(9) % 2.0
+    ]
+    windows = [
+        np.array([values, np.full(len(values), index % 2)]) for index, values in enumerate(shapes)
+    ]
     with np.errstate(over="raise", divide="raise", invalid="raise"):
         found = estimator(windows)
     assert all(np.isfinite(values).all() for values in found.values())

@@ -17,7 +17,9 @@ from tests.helpers import assert_matches_sql, assert_rows, grouped, sql_over
 
 # Likes and views of ten users per arm.
 CONTROL = [(2, 10), (4, 20), (1, 4), (6, 25), (3, 15), (5, 20), (2, 8), (8, 40), (0, 5), (4, 16)]
-TREATMENT = [(1, 10), (1, 20), (2, 25), (0, 6), (3, 30), (9, 20), (8, 20), (1, 12), (2, 16), (7, 20)]
+TREATMENT = [
+    (1, 10), (1, 20), (2, 25), (0, 6), (3, 30), (9, 20), (8, 20), (1, 12), (2, 16), (7, 20)
+]
 
 
 def units_of(spark, control, treatment):
@@ -65,15 +67,21 @@ def test_worked_example(spark):
     units = units_of(spark, CONTROL, TREATMENT)
     smoothed = welch_test(smoothed_ctr(units), "smoothed_ctr").first()
     near = {"abs": 1e-6}
-    assert welch_test(units, "ctr").first()[4:] == pytest.approx((0.535391, 12.77029, 0.601579), **near)
-    assert mann_whitney_test(units, "ctr").first()[2:] == pytest.approx((63.5, 0.990938, 0.321716), **near)
+    assert welch_test(units, "ctr").first()[4:] == pytest.approx(
+        (0.535391, 12.77029, 0.601579), **near
+    )
+    assert mann_whitney_test(units, "ctr").first()[2:] == pytest.approx(
+        (63.5, 0.990938, 0.321716), **near
+    )
     assert smoothed[4:] == pytest.approx((0.665879, 10.8965, 0.519336), **near)
 
 
 def test_swapping_the_arms_mirrors_the_statistics(spark):
     units = units_of(spark, CONTROL, TREATMENT[:7])
     one, other = (compare_arms(units, "ctr", arms).first() for arms in (Arms(1, 2), Arms(2, 1)))
-    assert (one.t, one.p_welch, one.p_rank) == pytest.approx((-other.t, other.p_welch, other.p_rank))
+    assert (one.t, one.p_welch, one.p_rank) == pytest.approx(
+        (-other.t, other.p_welch, other.p_rank)
+    )
     assert one.u + other.u == 10 * 7
 
 
@@ -126,7 +134,9 @@ def test_the_mixture_copes_with_huge_accounts_and_extreme_rates(spark):
     )
 
 
-def test_the_bootstrap_has_the_distribution_of_a_draw_per_unit(spark, sample_dir, brute_force_bootstrap):
+def test_the_bootstrap_has_the_distribution_of_a_draw_per_unit(
+    spark, sample_dir, brute_force_bootstrap
+):
     replicates = experiments.ctr_poisson_bootstrap(spark, sample_dir).toPandas()
     assert sorted(replicates["replicate"]) == list(range(1, 2001))
     for quantity, column in resampling.QUANTITIES.items():
@@ -149,7 +159,7 @@ def test_the_bootstrap_summary(spark, sample_dir, brute_force_bootstrap):
 def test_clearly_different_arms_are_separated(spark):
     units = units_of(spark, [(5, 10), (6, 10)] * 50, [(1, 10), (2, 10)] * 50)
     replicates = resampling.poisson_bootstrap(units, replicates=300, with_observed=True)
-    assert [row.separated for row in resampling.bootstrap_summary(replicates).collect()] == [True] * 3
+    assert_rows(resampling.bootstrap_summary(replicates).select("separated"), [(True,)] * 3)
 
 
 def test_the_bootstrap_histograms(spark, sample_dir, brute_force_bootstrap):
@@ -165,10 +175,11 @@ def test_the_bootstrap_histograms(spark, sample_dir, brute_force_bootstrap):
 
 def test_every_registered_experiment_is_bootstrapped(spark, sample_dir, brute_force_bootstrap):
     rows = experiments.all_experiments_bootstrap(spark, sample_dir).collect()
-    registry = "SELECT experiment_id, start_day, end_day, control_group, treatment_group FROM experiments"
+    registry = "SELECT * EXCLUDE (title) FROM experiments"
     ids = {tuple(design): number for number, *design in sql_over(sample_dir, registry)[1]}
     assert len(rows) == 3 * len(ids)
-    for row in grouped(rows, "experiment_id")[ids[EXPERIMENT_WEEK.start, EXPERIMENT_WEEK.end, 1, 2]]:
+    known = ids[EXPERIMENT_WEEK.start, EXPERIMENT_WEEK.end, 1, 2]
+    for row in grouped(rows, "experiment_id")[known]:
         observed, values = brute_force_bootstrap[row.quantity]
         assert row.observed == pytest.approx(observed)
         assert (values <= row.ci_high).mean() == pytest.approx(0.975, abs=0.015)
@@ -192,11 +203,9 @@ def test_aa_splits_raise_false_alarms_at_the_nominal_rate(spark, sample_dir):
     assert sorted(trials.trial) == list(range(1, 1001))
     assert (trials.n_a + trials.n_b == len(ctrs)).all()
     assert np.allclose(trials.n_a * trials.mean_a + trials.n_b * trials.mean_b, ctrs.sum())
-    squares = sum(
-        (trials[f"n_{side}"] - 1) * trials[f"var_{side}"] + trials[f"n_{side}"] * trials[f"mean_{side}"] ** 2
-        for side in "ab"
-    )
-    assert np.allclose(squares, np.square(ctrs).sum())
+    within = (trials.n_a - 1) * trials.var_a + (trials.n_b - 1) * trials.var_b
+    between = trials.n_a * trials.mean_a**2 + trials.n_b * trials.mean_b**2
+    assert np.allclose(within + between, np.square(ctrs).sum())
     assert trials.n_a.var() == pytest.approx(len(ctrs) / 4, rel=0.15)
     assert 0.03 <= (trials.p_value < 0.05).mean() <= 0.07
 

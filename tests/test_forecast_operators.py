@@ -28,7 +28,9 @@ def day(number):
 
 def test_worked_example(spark):
     series = series_frame(spark, {"A": [10, 12, 14, 13, 14, 15, 13]})
-    states = smooth(split_at(series, day(5))[0], CITY).select("fitted", "trend_level", "local_slope")
+    states = smooth(split_at(series, day(5))[0], CITY).select(
+        "fitted", "trend_level", "local_slope"
+    )
     assert_rows(
         states, [(None, 10.0, 0.0), (10.0, 11.0, 0.5), (11.4, 12.7, 1.05), (13.54, 13.27, 0.705)]
     )
@@ -41,12 +43,17 @@ def test_worked_example(spark):
 
 
 def test_an_undamped_slope_runs_on_in_a_line(spark):
-    series, plain = series_frame(spark, {"A": [10, 12, 14]}), PlainTrend([10, 12, 14], 1.0, 0.5, 0.5)
+    values = [10, 12, 14]
+    series, plain = series_frame(spark, {"A": values}), PlainTrend(values, 1.0, 0.5, 0.5)
     forecast = prediction.smoothed_forecast(series, CITY, day(9), Smoothing(phi=1.0), horizon=4)
-    assert_rows(forecast.select("h", "prediction"), [(h, float(plain.ahead(h))) for h in range(1, 5)])
+    assert_rows(
+        forecast.select("h", "prediction"), [(h, float(plain.ahead(h))) for h in range(1, 5)]
+    )
 
 
-@pytest.mark.parametrize(("plan", "splits"), [("14,1,30", 47), ("7,7,30,rolling", 8), ("7,1,30", 54)])
+@pytest.mark.parametrize(
+    ("plan", "splits"), [("14,1,30", 47), ("7,7,30,rolling", 8), ("7,1,30", 54)]
+)
 def test_split_counts(spark, plan, splits):
     series = series_frame(spark, {"long": range(90), "too short": range(36)})
     layout = split_layout(series, CITY, SplitPlan.parse(plan))
@@ -90,14 +97,18 @@ def test_several_regressors_carry_into_forecasts_and_backtests(spark):
     for row in prediction.forecast_with_bands(modes, ahead, [], model).collect():
         assert row.regression == pytest.approx(1000 * row.monday - 150 * row.sunday, abs=20)
         assert row.trend == pytest.approx(200 + 2 * (59 + row.h), abs=20)
-    scores = validation.forecast_scores(validation.backtest(series, [], model, SplitPlan(30, 5, 7)), [])
+    scores = validation.forecast_scores(
+        validation.backtest(series, [], model, SplitPlan(30, 5, 7)), []
+    )
     assert scores.first().mae < 25
 
 
 @pytest.mark.parametrize("model", [MAP, MCMC], ids=lambda model: model.name)
 def test_a_fit_depends_on_its_series_and_seed_only(spark, model):
     def fitted(cities, seed):
-        return sorted(fit(series_frame(spark, cities), CITY, model, seed).where("city = 'A'").collect())
+        return sorted(
+            fit(series_frame(spark, cities), CITY, model, seed).where("city = 'A'").collect()
+        )
 
     crowd = {"A": NOISY[:30]} | {f"other {number}": NOISY[number:] for number in range(20)}
     assert fitted({"A": NOISY[:30]}, 1) == fitted(crowd, 1)
@@ -106,7 +117,9 @@ def test_a_fit_depends_on_its_series_and_seed_only(spark, model):
 
 def test_a_split_sees_only_its_training_days(spark):
     def second_split(values):
-        days = validation.backtest(series_frame(spark, {"A": values}), CITY, MCMC, SplitPlan(7, 7, 30, True))
+        days = validation.backtest(
+            series_frame(spark, {"A": values}), CITY, MCMC, SplitPlan(7, 7, 30, True)
+        )
         return sorted(days.where("split_no = 1").select("h", "prediction").collect())
 
     disturbed = np.where((7 <= np.arange(60)) & (np.arange(60) < 14), NOISY, NOISY * 50)

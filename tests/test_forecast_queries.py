@@ -53,7 +53,9 @@ class City:
 
     def trend(self, phi, row, flags=0.0):
         beta = row["beta"] if "beta" in row else 0.0
-        return PlainTrend(self.values, phi, row["rho_l"], row["rho_b"], row["trend_slope"], beta, flags)
+        return PlainTrend(
+            self.values, phi, row["rho_l"], row["rho_b"], row["trend_slope"], beta, flags
+        )
 
     def is_followed_by(self, trend, factor=1.2):
         return len(self.days) < 30 or trend.mae <= factor * self.change
@@ -61,14 +63,17 @@ class City:
     def splits(self, min_train):
         """The test values of each expanding split, and its last training value."""
         ends = range(min_train, len(self.days) - 29)
-        return np.array([self.values[end : end + 30] for end in ends]), self.values[ends[0] - 1 : ends[-1], None]
+        windows = np.array([self.values[end - 1 : end + 30] for end in ends])
+        return windows[:, 1:], windows[:, :1]
 
 
 @pytest.fixture(scope="module")
 def cities(sample_dir):
     rows = sql_over(sample_dir, forecasts_sql.DAILY_SERIES)[1]
     columns = {city: list(zip(*days)) for city, days in grouped(rows, 0, order=1).items()}
-    return {city: City(list(days), *map(np.array, rest)) for city, (_, days, *rest) in columns.items()}
+    return {
+        city: City(list(days), *map(np.array, rest)) for city, (_, days, *rest) in columns.items()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -137,7 +142,9 @@ def test_bands_of_the_mode_hold_nine_continuations_in_ten(spark, sample_dir, cit
 
 
 def test_planned_periods_add_their_effect(spark, sample_dir, cities):
-    periods = sql_over(sample_dir, "SELECT start_day, end_day FROM unusual_periods WHERE start_day <= end_day")[1]
+    periods = sql_over(
+        sample_dir, "SELECT start_day, end_day FROM unusual_periods WHERE start_day <= end_day"
+    )[1]
     for city, rows in next_month(forecasts.planned_period_forecast(spark, sample_dir), cities):
         trend = city.trend(0.1, rows[0], city.calendar_flags)
         assert city.is_followed_by(trend)
@@ -152,7 +159,9 @@ def test_draws(cities, draws):
     assert set(draws) == {(city, model) for city in cities for model in ("mcmc", "mcmc_reg")}
     for (name, model), sample in draws.items():
         city, medians = cities[name], sample.median(numeric_only=True)
-        assert list(zip(sample.chain, sample.draw)) == [(c, d) for c in range(1, 5) for d in range(1, 251)]
+        assert list(zip(sample.chain, sample.draw)) == [
+            (c, d) for c in range(1, 5) for d in range(1, 251)
+        ]
         assert sample.rho_l.between(0, 1).all() and sample.rho_b.between(0, 1).all()
         assert (sample.groupby("chain").obs_sigma.nunique() > 30).all()
         assert sample.groupby("chain").obs_sigma.mean().nunique() == 4
@@ -162,13 +171,17 @@ def test_draws(cities, draws):
 
 
 def test_trace_check(spark, sample_dir, cities, draws):
-    checks = grouped(forecasts.posterior_trace_check(spark, sample_dir).collect(), "city", order="chain")
+    checks = grouped(
+        forecasts.posterior_trace_check(spark, sample_dir).collect(), "city", order="chain"
+    )
     assert set(checks) == set(cities)
     for name, chains in checks.items():
         traces = np.array([row.trace for row in chains])
         assert traces.ravel().tolist() == draws[name, "mcmc"].obs_sigma.tolist()
         halves = traces.reshape(8, 125)
-        r_hat = np.sqrt(124 / 125 + halves.mean(axis=1).var(ddof=1) / halves.var(axis=1, ddof=1).mean())
+        r_hat = np.sqrt(
+            124 / 125 + halves.mean(axis=1).var(ddof=1) / halves.var(axis=1, ddof=1).mean()
+        )
         for row, trace in zip(chains, traces):
             found = (row.n_draws, row.trace_mean, row.trace_var, row.r_hat)
             assert found == pytest.approx((250, trace.mean(), trace.var(ddof=1), r_hat))
@@ -181,11 +194,13 @@ def test_posterior_summary(spark, sample_dir, cities, draws):
     assert len(rows) == 6 * len(cities)
     for row in rows:
         expected = np.percentile(draws[row.city, row.model][row.parameter], [5, 50, 95])
-        assert (row.interval_low, row["median"], row.interval_high) == pytest.approx(tuple(expected))
+        assert [row.interval_low, row.median, row.interval_high] == pytest.approx(expected)
 
 
 def test_components(spark, sample_dir, cities, draws):
-    parts = grouped(forecasts.forecast_components(spark, sample_dir).collect(), "city", "model", order="day")
+    parts = grouped(
+        forecasts.forecast_components(spark, sample_dir).collect(), "city", "model", order="day"
+    )
     assert set(parts) == {(city, model) for city in cities for model in ("map", "mcmc_reg")}
     for (name, model), rows in parts.items():
         city = cities[name]
@@ -199,7 +214,7 @@ def test_components(spark, sample_dir, cities, draws):
             assert row.trend + row.regression == pytest.approx(row.prediction)
         if model == "mcmc_reg":
             medians = draws[name, model][["rho_l", "rho_b", "trend_slope", "beta"]].median()
-            assert [rows[0][parameter] for parameter in medians.index] == pytest.approx(list(medians))
+            assert [rows[0][key] for key in medians.index] == pytest.approx(list(medians))
 
 
 def test_posterior_bands(spark, sample_dir, cities):
@@ -208,14 +223,17 @@ def test_posterior_bands(spark, sample_dir, cities):
     for city, rows in next_month(frame, cities, "model"):
         assert all(row.band_low < row.prediction < row.band_high for row in rows)
         assert 1 <= (rows[0].band_high - rows[0].band_low) / city.change <= 7
-        recent = city.values[-14:]
-        assert recent.min() - 2 * city.change <= rows[0].prediction <= recent.max() + 2 * city.change
+        recent, margin = city.values[-14:], 2 * city.change
+        assert recent.min() - margin <= rows[0].prediction <= recent.max() + margin
 
 
 @pytest.mark.parametrize(
-    ("query", "min_train", "step"), [(forecasts.backtest_expanding, 14, 1), (forecasts.backtest_rolling, 7, 7)]
+    ("query", "min_train", "step"),
+    [(forecasts.backtest_expanding, 14, 1), (forecasts.backtest_rolling, 7, 7)],
 )
-def test_backtests_hold_up_against_the_last_value(spark, sample_dir, cities, query, min_train, step):
+def test_backtests_hold_up_against_the_last_value(
+    spark, sample_dir, cities, query, min_train, step
+):
     rows = query(spark, sample_dir).collect()
     splits = sum(len(range(min_train, len(city.days) - 29, step)) for city in cities.values())
     assert len(rows) == len({(row.city, row.split_no, row.h) for row in rows}) == 30 * splits
@@ -223,14 +241,18 @@ def test_backtests_hold_up_against_the_last_value(spark, sample_dir, cities, que
     for row in rows:
         city, last = cities[row.city], min_train + step * row.split_no - 1
         assert (row.day, row.actual) == (city.days[last + row.h], city.values[last + row.h])
-        misses.append((row.h, abs(row.actual - row.prediction), abs(row.actual - city.values[last])))
+        misses.append(
+            (row.h, abs(row.actual - row.prediction), abs(row.actual - city.values[last]))
+        )
     h, model, naive = np.transpose(misses)
     assert model.mean() <= 1.3 * naive.mean()
     assert model[h == 1].mean() <= 1.3 * naive[h == 1].mean()
 
 
 def test_errors_by_horizon(spark, sample_dir, cities):
-    errors = grouped(forecasts.backtest_error_by_horizon(spark, sample_dir).collect(), "city", order="h")
+    errors = grouped(
+        forecasts.backtest_error_by_horizon(spark, sample_dir).collect(), "city", order="h"
+    )
     assert set(errors) == {name for name, city in cities.items() if len(city.days) >= 44}
     for name, rows in errors.items():
         actual, last = cities[name].splits(14)
@@ -243,14 +265,20 @@ def test_damping_search(cities, grid):
     assert set(grid) == {(name, model) for name in long_enough for model in ("map", "map_reg")}
     for (name, _), rows in grid.items():
         actual, last = cities[name].splits(14)
-        assert [(row.damping_tenths, row.n_splits) for row in rows] == [(n, len(actual)) for n in range(1, 10)]
+        assert [row.damping_tenths for row in rows] == list(range(1, 10))
+        assert {row.n_splits for row in rows} == {len(actual)}
         best = min(rows, key=lambda row: row.smape)
         assert [row for row in rows if row.is_best] == [best]
         assert best.smape <= 1.3 * np.mean(2 * np.abs(actual - last) / (actual + last))
 
 
 def test_tuned_forecast_uses_the_best_damping(spark, sample_dir, cities, grid):
-    best = {row.city: row.damping_tenths / 10 for rows in grid.values() for row in rows if row.is_best and row.model == "map"}
+    best = {
+        row.city: row.damping_tenths / 10
+        for rows in grid.values()
+        for row in rows
+        if row.is_best and row.model == "map"
+    }
     for city, rows in next_month(forecasts.tuned_forecast(spark, sample_dir), cities):
         trend = city.trend(best.get(rows[0].city, 0.6), rows[0])
         assert rows[0].phi == trend.phi and city.is_followed_by(trend)
@@ -258,7 +286,9 @@ def test_tuned_forecast_uses_the_best_damping(spark, sample_dir, cities, grid):
 
 
 def test_model_comparison(spark, sample_dir, cities):
-    scores = grouped(forecasts.forecast_model_comparison(spark, sample_dir).collect(), "city", order="model")
+    scores = grouped(
+        forecasts.forecast_model_comparison(spark, sample_dir).collect(), "city", order="model"
+    )
     assert set(scores) == {name for name, city in cities.items() if len(city.days) >= 37}
     for name, rows in scores.items():
         values, (actual, last) = cities[name].values, cities[name].splits(7)
@@ -274,7 +304,10 @@ def test_model_comparison(spark, sample_dir, cities):
 
 @pytest.mark.parametrize(
     ("query", "trained_by"),
-    [(forecasts.forecast_holdout, HOLDOUT_FROM), (forecasts.forecast_in_sample_check, FORECAST_FROM)],
+    [
+        (forecasts.forecast_holdout, HOLDOUT_FROM),
+        (forecasts.forecast_in_sample_check, FORECAST_FROM),
+    ],
 )
 def test_predictions_of_known_days(spark, sample_dir, cities, query, trained_by):
     checks = grouped(query(spark, sample_dir).collect(), "city", "model", order="day")
@@ -285,7 +318,9 @@ def test_predictions_of_known_days(spark, sample_dir, cities, query, trained_by)
         city = cities[name]
         assert rows[0].day == max(HOLDOUT_FROM, city.days[1])
         assert [row.actual for row in rows] == list(city.values[-len(rows) :])
-        assert all(row.band_low < row.prediction < row.band_high for row in rows if "band_low" in row)
+        assert all(
+            row.band_low < row.prediction < row.band_high for row in rows if "band_low" in row
+        )
         model += sum(abs(row.actual - row.prediction) for row in rows)
         naive += sum(abs(row.actual - city.values[-len(rows) - 1]) for row in rows)
     assert model <= 1.5 * naive
@@ -301,7 +336,9 @@ def test_the_study_writes_every_table_and_is_repeatable(spark, sample_dir, tmp_p
     assert_rows(again, study.select(*again.columns).collect())
 
     assert_matches_sql(table("series"), sample_dir, forecasts_sql.TOTAL_SERIES)
-    sizes = {"models": 2002, "damping_scores": 18, "holdout": 42, "noise_traces": 8, "forecasts": 120}
+    sizes = {
+        "models": 2002, "damping_scores": 18, "holdout": 42, "noise_traces": 8, "forecasts": 120
+    }
     assert {name: table(name).count() for name in sizes} == sizes
     mapes = {row.model: row.mape for row in table("model_scores").collect()}
     recent = [row.actions for row in table("series").orderBy("day").tail(14)]
@@ -311,4 +348,6 @@ def test_the_study_writes_every_table_and_is_repeatable(spark, sample_dir, tmp_p
         for row in rows:
             assert row.band_low < row.prediction < row.band_high
             assert row.prediction == pytest.approx(row.trend + row.seasonality + row.regression)
-            assert (row.backtest_mape, row.recommended) == (mapes[model], model == min(mapes, key=mapes.get))
+            assert (row.backtest_mape, row.recommended) == (
+                mapes[model], model == min(mapes, key=mapes.get)
+            )

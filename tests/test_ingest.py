@@ -40,7 +40,8 @@ def test_a_delivery_name_cannot_be_a_path(spark, awkward_dir, tmp_path):
 
 def test_export_lines_get_their_status_and_broken_ones_keep_their_text(spark, tmp_path):
     rows = export_rows([text for text, _ in EXPORT_CASES])
-    lines, target = write_rows(tmp_path / "lines", rows, schemas.EXPORT_LINES), str(tmp_path / "out")
+    lines = write_rows(tmp_path / "lines", rows, schemas.EXPORT_LINES)
+    target = str(tmp_path / "out")
     written = ingest.import_exports(spark, lines, target).orderBy("line_no").collect()
     assert [row.status for row in written] == [status for _, status in EXPORT_CASES]
     assert_rows(
@@ -63,9 +64,15 @@ def test_a_retried_delivery_counts_once_and_a_late_row_moves_the_arrival(spark,
     first = log_frame(spark, [action(1, "2026-01-05", source="ads")] * 2)
     late = log_frame(
         spark,
-        [action(1, "2026-01-02"), action(1, "2026-01-02", source="organic"), action(2, "2026-01-06")],
+        [
+            action(1, "2026-01-02"),
+            action(1, "2026-01-02", source="organic"),
+            action(2, "2026-01-06"),
+        ],
     )
-    merged = [merge_delivery(rows, target, number) for number, rows in [(1, first), (2, late), (2, late)]]
+    merged = [
+        merge_delivery(rows, target, number) for number, rows in [(1, first), (2, late), (2, late)]
+    ]
     assert merged == [True, True, False]
     assert_rows(
         user_table(spark, target).read(),

@@ -63,7 +63,9 @@ def test_each_log_is_scanned_once_and_only_in_the_jvm(spark, sample_dir, query):
 def test_date_and_group_filters_reach_the_scan(spark, sample_dir, capsys):
     experiments.experiment_user_ctr(spark, sample_dir).explain("formatted")
     (pushed,) = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
-    assert all(part in pushed for part in ("GreaterThanOrEqual(time", "LessThan(time", "In(exp_group"))
+    assert all(
+        part in pushed for part in ("GreaterThanOrEqual(time", "LessThan(time", "In(exp_group")
+    )
 
 
 def test_an_ingested_log_is_pruned_by_day(spark, awkward_dir, tmp_path, capsys):

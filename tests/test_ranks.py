@@ -42,7 +42,8 @@ def test_exact_quantiles(values):
         for name, sample in SAMPLES.items()
         for pct in percents
     ]
-    assert set(map(tuple, exact_quantiles(values, "x", percents, ["sample"]).collect())) == set(expected)
+    found = exact_quantiles(values, "x", percents, ["sample"]).collect()
+    assert set(map(tuple, found)) == set(expected)
 
 
 def test_the_ninetieth_percentile_of_one_to_ten_is_ten(spark):
@@ -51,7 +52,9 @@ def test_the_ninetieth_percentile_of_one_to_ten_is_ten(spark):
 
 
 @pytest.mark.parametrize("bins", [None, 20])
-@pytest.mark.parametrize("sample", [RNG.normal(size=1024), RNG.lognormal(0, 2, 500), RNG.random(64)])
+@pytest.mark.parametrize(
+    "sample", [RNG.normal(size=1024), RNG.lognormal(0, 2, 500), RNG.random(64)]
+)
 def test_histograms(spark, sample, bins):
     quartiles, n = np.percentile(sample, [25, 75]), len(sample)
     by_spread = min(np.ptp(sample) * n ** (1 / 3) / (2 * np.ptp(quartiles)), 2 * np.sqrt(n))
@@ -63,7 +66,9 @@ def test_histograms(spark, sample, bins):
 
 @pytest.mark.parametrize("bins", [None, 20])
 def test_constant_values_fill_one_bin(spark, bins):
-    assert_rows(histogram(spark.range(5).withColumn("x", F.lit(0.3)), "x", bins), [(0, 0.3, 0.3, 5)])
+    assert_rows(
+        histogram(spark.range(5).withColumn("x", F.lit(0.3)), "x", bins), [(0, 0.3, 0.3, 5)]
+    )
 
 
 def test_a_lookup_too_large_to_broadcast_is_joined_by_salt(spark):

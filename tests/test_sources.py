@@ -15,7 +15,7 @@ from tallywick.session import materialize, shared_folder
 from tallywick.sources.catalog import run_sql
 from tallywick.sources.database import Database, append_rows, publish_days, read_query
 from tallywick.sources.logs import read_feed, read_messages
-from tallywick.sources.tables import VersionedTable, store_all
+from tallywick.sources.tables import VersionedTable, replace_table, store_all
 from tallywick.sources.tsv import read_tsv, write_tsv
 from tests.awkward_tables import SYSTEMS
 from tests.helpers import action, assert_rows, log_frame, settings, write_rows
@@ -26,7 +26,9 @@ JOB_FAILURE = (PySparkException, Py4JJavaError)
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     log = log_frame(spark, [action(1, "2026-01-02")]).drop("city").withColumn("age", F.lit("30"))
     log.write.parquet(str(tmp_path / "feed"))
-    with pytest.raises(schemas.SchemaError, match="age should be int but is string; city .* missing"):
+    with pytest.raises(
+        schemas.SchemaError, match="age should be int but is string; city .* missing"
+    ):
         read_feed(spark, str(tmp_path / "feed"))
 
 
@@ -67,7 +69,9 @@ def test_tsv_round_trip_keeps_every_text(spark, tmp_path):
     assert sum(len(file) - 1 for file in lines) == len(rows)
 
 
-@pytest.mark.parametrize("rows", [[("",), (" ",), (None,), ("a",)], [("", ""), (" ", ""), ("a", "b")]])
+@pytest.mark.parametrize(
+    "rows", [[("",), (" ",), (None,), ("a",)], [("", ""), (" ", ""), ("a", "b")]]
+)
 def test_tsv_round_trip_keeps_blank_rows_and_rows_like_the_header(spark, tmp_path, rows):
     table = spark.createDataFrame(rows, ["a", "b"][: len(rows[0])])
     write_tsv(table, str(tmp_path / "out"))
@@ -100,12 +104,24 @@ def test_versioned_table_applies_each_version_once_and_survives_a_failed_update(
     applied = [table.advance(version, add_row) for version in (0, 0, 9, 10, 9)]
     assert applied == [True, False, True, True, False]
     with pytest.raises(JOB_FAILURE):
-        table.advance(11, lambda rows: rows.select(F.raise_error("lost").cast("bigint").alias("id")))
+        table.advance(
+            11, lambda rows: rows.select(F.raise_error("lost").cast("bigint").alias("id"))
+        )
     assert (table.version(), table.read().count()) == (10, 3)
     assert table.advance(11, add_row)
     assert table.read().count() == 4
 
 
+@pytest.mark.parametrize("write", [replace_table, write_tsv])
+def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), str(target))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_failure_among_concurrent_writes_is_raised(spark, tmp_path):
     broken = spark.range(1).select(F.raise_error("lost").cast("bigint").alias("id"))
     with pytest.raises(JOB_FAILURE):
@@ -144,8 +160,12 @@ def test_publishing_a_day_again_replaces_only_that_day(spark):
     for day, label in [(first, "kept"), (second, "old"), (second, "new")]:
         rows = spark.createDataFrame([(day, label)], "event_date date, label string")
         publish_days(rows, database, "report", Period(day, day))
-    assert_rows(read_query(spark, database, "SELECT * FROM report"), [(first, "kept"), (second, "new")])
-    tables = read_query(spark, database, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert_rows(
+        read_query(spark, database, "SELECT * FROM report"), [(first, "kept"), (second, "new")]
+    )
+    tables = read_query(
+        spark, database, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+    )
     assert_rows(tables, [("REPORT",)])
 
 
@@ -161,7 +181,9 @@ def test_a_failed_publication_keeps_the_old_day(spark):
 def test_database_settings_are_read_and_never_shown(spark):
     assert Database.from_settings(spark) is None
     # The address and password are made up for this test.
-    given = {"spark.tallywick.database.url": "jdbc:none", "spark.tallywick.database.password": "xyzzy"}
+    given = {
+        "spark.tallywick.database.url": "jdbc:none", "spark.tallywick.database.password": "xyzzy"
+    }
     with settings(spark, given):
         database = Database.from_settings(spark)
     assert database == Database("jdbc:none", {"password": "xyzzy"})

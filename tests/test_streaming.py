@@ -7,7 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywick import schemas
-from tallywick.queries import audience_sql, experiments_sql, intake_sql, kpis_sql, live_sql, reports_sql
+from tallywick.queries import (
+    audience_sql,
+    experiments_sql,
+    intake_sql,
+    kpis_sql,
+    live_sql,
+    reports_sql,
+)
 from tallywick.queries.calendar import EXPERIMENT_WEEK
 from tallywick.sources import files
 from tallywick.streaming.arrivals import LiveArrivals
@@ -35,7 +42,9 @@ JOBS = {
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
 def test_crashes_and_random_arrival_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, kind):
     tables, statement = JOBS[kind]
-    job = kind(spark, str(tmp_path / "job"), *([EXPERIMENT_WEEK] if kind is ExperimentMonitor else []))
+    job = kind(
+        spark, str(tmp_path / "job"), *([EXPERIMENT_WEEK] if kind is ExperimentMonitor else [])
+    )
     landings = [str(tmp_path / table) for table in tables]
     for table, landing in zip(tables, landings):
         spark.read.parquet(f"{awkward_dir}/{table}.parquet").repartition(2).write.parquet(landing)
@@ -63,7 +72,8 @@ def test_crashes_and_random_arrival_change_nothing(spark, awkward_dir, tmp_path,
 
 
 def test_the_report_is_current_after_each_batch_and_drops_vanished_slices(spark, tmp_path):
-    job, landings = LiveReport(spark, str(tmp_path / "job")), [tmp_path / "feed", tmp_path / "messages"]
+    job = LiveReport(spark, str(tmp_path / "job"))
+    landings = [tmp_path / "feed", tmp_path / "messages"]
 
     def genders():
         job.run(list(map(str, landings)))
