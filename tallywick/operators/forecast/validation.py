@@ -27,26 +27,31 @@ def _with_dampings(splits: DataFrame, tenths: Sequence[int]) -> DataFrame:
     return grid.withColumn("phi", F.col("damping_tenths") / 10)
 
 
-def _test_days(predicted: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per split and test day, from the arrays ``test_values`` and ``predictions``."""
-    per_split = [*group, "split_no", "last_day", *BENCHMARKS]
-    outcomes = F.posexplode(F.arrays_zip("test_values", "predictions")).alias("offset", "outcome")
-    h = F.col("offset") + 1
-    return predicted.select(*per_split, outcomes).select(
-        *per_split,
-        F.date_add("last_day", h).alias("day"),
-        h.alias("h"),
-        F.col("outcome.test_values").alias("actual"),
-        F.col("outcome.predictions").alias("prediction"),
+def _test_days(splits: DataFrame, group: Sequence[str], prediction: Column) -> DataFrame:
+    """One row per split and test day. ``prediction`` may use the split's columns and ``h``."""
+    days = splits.select("*", F.posexplode("test_values").alias("offset", "actual"))
+    return days.withColumn("h", F.col("offset") + 1).select(
+        *group,
+        "split_no",
+        *BENCHMARKS,
+        F.date_add("last_day", "h").alias("day"),
+        "h",
+        "actual",
+        prediction.alias("prediction"),
     )
 
 
+def _refitted_days(predicted: DataFrame, group: Sequence[str]) -> DataFrame:
+    return _test_days(predicted, group, F.element_at("predictions", F.col("h")))
+
+
 def backtest(
     series: DataFrame, keys: Sequence[str], model: TrendModel, plan: SplitPlan, seed: int = 0
 ) -> DataFrame:
     """Refit on every split and give the ``actual`` and ``prediction`` of each of its test days."""
     splits = split_windows(series, keys, plan, model.regressors)
-    return _test_days(refit_and_predict(splits, keys, model, plan.horizon, seed), [*keys, "model"])
+    predicted = refit_and_predict(splits, keys, model, plan.horizon, seed)
+    return _refitted_days(predicted, [*keys, "model"])
 
 
 def forecast_scores(test_days: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -116,7 +121,7 @@ def damping_search(
         for model in models
     ]
     group = [*keys, "model", "damping_tenths"]
-    scores = forecast_scores(_test_days(stack(predicted), group), group).select(
+    scores = forecast_scores(_refitted_days(stack(predicted), group), group).select(
         *group, "n_splits", F.round("smape", SCORE_DECIMALS).alias("smape")
     )
     return mark_best(scores, [*keys, "model"], F.col("smape"), "damping_tenths")
@@ -138,16 +143,11 @@ def score_dampings(
     """All backtest scores of each series and damping at given smoothing rates, without any fit."""
     smoothing = Smoothing(F.col("phi"), rho_l, rho_b)
     level, slope = F.col("state.trend_level"), F.col("state.local_slope")
-    predictions = F.transform(
-        "test_values", lambda _, offset: smoothing.extrapolate(level, slope, offset + 1)
-    )
-    predicted = (
-        _with_dampings(spread(split_windows(series, keys, plan), *keys, "split_no"), tenths)
-        .withColumn("state", smoothing.final_state("train_values"))
-        .withColumn("predictions", predictions)
-    )
+    splits = _with_dampings(spread(split_windows(series, keys, plan), *keys, "split_no"), tenths)
+    trained = splits.withColumn("state", smoothing.final_state("train_values"))
     group = [*keys, "damping_tenths"]
-    scores = forecast_scores(_test_days(predicted, group), group)
+    test_days = _test_days(trained, group, smoothing.extrapolate(level, slope, F.col("h")))
+    scores = forecast_scores(test_days, group)
     return mark_best(scores, keys, F.round("smape", SCORE_DECIMALS), "damping_tenths")
 
 

@@ -9,19 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.operators.activity import daily_report
 from tallywick.periods import Period
-from tallywick.schemas import PROFILE, REPORT
+from tallywick.schemas import PROFILE, REPORT, check_schema
 from tallywick.sources import files
 from tallywick.sources.catalog import register_day_table
 from tallywick.sources.logs import read_feed, read_messages
-from tallywick.sources.tables import replace_days
+from tallywick.sources.tables import replace_days, stored_days
 
 # Holds one marker per completed load, named for its period. Readers skip such folders.
 _LOADED_PERIODS = "_progress/loaded"
 
 
 def ensure_report_table(spark: SparkSession, target: str, catalog_name: str | None = None) -> None:
-    """Create the report table, Parquet by ``event_date``, if absent; optionally in the catalog."""
+    """Create the report table, Parquet by ``event_date``, if absent; optionally in the catalog.
+
+    A target that holds some other table, such as a log, is refused.
+    """
     files.make_folder(spark, target)
+    for day in stored_days(spark, target)[-1:]:
+        latest = spark.read.option("basePath", target).parquet(f"{target}/event_date={day}")
+        check_schema(latest.schema, REPORT, target)
     if catalog_name:
         register_day_table(spark, catalog_name, target, REPORT)
 

@@ -103,6 +103,13 @@ def test_a_failed_read_ends_the_load_before_anything_is_written(spark, logs, tar
     assert not (tmp_path / "report").exists()
 
 
+def test_a_target_that_holds_another_table_is_refused(spark, logs, target):
+    log_frame(spark, FEED).write.partitionBy("event_date").parquet(target)
+    with pytest.raises(schemas.SchemaError):
+        daily_load.load_yesterday(spark, *logs, target, RUN_DATE)
+    assert spark.read.parquet(target).count() == len(FEED)
+
+
 def test_reloading_empties_a_day_that_lost_its_rows(spark, logs, target, tmp_path):
     daily_load.load_days(spark, *logs, target, THREE_DAYS)
     cleaned = AppData(spark, write_tables(tmp_path / "cleaned", feed_actions=NEIGHBOURING_DAYS[:1]))
