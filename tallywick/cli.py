@@ -25,7 +25,7 @@ from tallywick.plans import (
     sql_jobs,
     user_table,
 )
-from tallywick.queries.lookup import run_query
+from tallywick.queries.lookup import print_queries, run_query
 from tallywick.session import build_session
 from tallywick.sources.database import SETTINGS_PREFIX, Database
 from tallywick.streaming.launch import run_live_job
@@ -62,6 +62,7 @@ COMMANDS: dict[str, Callable] = {
     "refresh-states": forecasts.refresh_states,
     "live": run_live_job,
     "query": run_query,
+    "list-queries": print_queries,
 }
 
 # How an option's text becomes an argument, and how the help shows it. A table stays a path until
@@ -115,9 +116,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")
-    job, spark = COMMANDS[command], build_session(f"tallywick {command}")
+    job = COMMANDS[command]
     hints = typing.get_type_hints(job)
-    for name in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    spark = build_session(f"tallywick {command}") if parameters else None
+    for name in parameters:
         if hints[name] is SparkSession:
             arguments[name] = spark
         elif hints[name] is DataFrame:

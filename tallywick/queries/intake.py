@@ -61,6 +61,6 @@ def feed_user_day_tsv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def templated_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's totals in the experiment week, from SQL text with parameters."""
-    database = temporary_database(spark, {"feed_actions": AppData(spark, data_dir).feed()})
     dates = {"first_day": EXPERIMENT_WEEK.start, "last_day": EXPERIMENT_WEEK.end}
-    return run_sql(spark, GROUP_TOTALS_TEMPLATE, database, dates)
+    with temporary_database(spark, {"feed_actions": AppData(spark, data_dir).feed()}) as database:
+        return run_sql(spark, GROUP_TOTALS_TEMPLATE, database, dates)

@@ -21,6 +21,12 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def print_queries() -> None:
+    """List the ready-made queries with their purposes."""
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
 def run_query(
     spark: SparkSession, name: str, data_dir: str, output: str | None = None
 ) -> DataFrame:

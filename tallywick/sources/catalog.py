@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 DATABASE_PLACEHOLDER = "{db}"
 
+# All threads and sessions of an application share one temporary database.
+_TEMPORARY_DATABASE_LOCK = threading.RLock()
+
 
 def _identifier(name: str) -> str:
     return ".".join("`{}`".format(part.replace("`", "``")) for part in name.split("."))
@@ -29,14 +34,17 @@ def run_sql(
     return spark.sql(statement, args=dict(parameters or {}))
 
 
-def temporary_database(spark: SparkSession, tables: Mapping[str, DataFrame]) -> str:
-    """Offer tables to SQL under their names, and return the name of the database that has them.
+@contextmanager
+def temporary_database(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[str]:
+    """Offer tables to SQL under their names, and give the name of the database that has them.
 
-    That database ends with the Spark application, so nothing is left in a shared catalog.
+    Statements made inside the block stay usable after it, and nothing is left in the catalog.
     """
-    for name, table in tables.items():
-        table.createOrReplaceGlobalTempView(name)
-    return spark.conf.get("spark.sql.globalTempDatabase")
+    with _TEMPORARY_DATABASE_LOCK, ExitStack() as cleanup:
+        for name, table in tables.items():
+            table.createGlobalTempView(name)
+            cleanup.callback(spark.catalog.dropGlobalTempView, name)
+        yield spark.conf.get("spark.sql.globalTempDatabase")
 
 
 def register_day_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:

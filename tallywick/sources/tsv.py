@@ -52,7 +52,8 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
         first = F.when(is_blank, F.concat(first, F.lit(NOTHING))).otherwise(first)
     encoded = rows.select(first, *others).toDF(*rows.columns)
     files.check_replaceable(rows.sparkSession, folder)
-    encoded.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(folder)
+    # The writer quotes a field that starts with the comment character, and none starts with a tab.
+    encoded.write.mode("overwrite").options(**_DIALECT, emptyValue="", comment="\t").csv(folder)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ SYSTEMS = ["iOS", "Android"] * 6 + [
     "tab\tbreak\nreturn\rnul\0",
     'quote " and \\ slash \\t \\B \\\\n',
     "\\N",
-    "﻿#ОС ￿",
-    "﻿#ОС 😀",
+    "\ufeff#ОС \uffff",
+    "\ufeff#ОС 😀",
     "x" * 5000,
 ]
 CITIES = ["North"] * 5 + ["North ", "north", "", "Юг", None]

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(home / "shared"),
+            "spark.checkpoint.dir": f"file://{home}/shared folder",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -130,6 +131,18 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+def side_by_side(request, run):
+    """The body of a fixture that starts ``run(query, tables)`` for each selected test that uses it.
+
+    Tiny Spark jobs mostly wait, so running a few at once saves most of their time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 class PlainTrend:
     """The damped local trend, run day by day straight from its equations."""
 

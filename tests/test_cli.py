@@ -102,3 +102,8 @@ def test_live_job(spark, data, tmp_path, capsys):
 def test_query_by_name(spark, awkward_dir, tmp_path, name, statement):
     run("query", name=name, data_dir=awkward_dir, output=tmp_path)
     assert_matches_sql(spark.read.parquet(str(tmp_path)), awkward_dir, statement)
+
+
+def test_queries_are_listed_with_their_purposes(capsys):
+    run("list-queries")
+    assert "\ncohort_retention: Day-by-day retention" in capsys.readouterr().out

@@ -11,7 +11,14 @@ from tallywick.plans.forecast_study import run_forecast_study
 from tallywick.queries import forecasts, forecasts_sql
 from tallywick.queries.app_data import AppData
 from tallywick.queries.calendar import CAMPAIGN, FORECAST_FROM, HOLDOUT_FROM
-from tests.helpers import PlainTrend, assert_matches_sql, assert_rows, grouped, sql_over
+from tests.helpers import (
+    PlainTrend,
+    assert_matches_sql,
+    assert_rows,
+    grouped,
+    side_by_side,
+    sql_over,
+)
 
 FITTED_QUERIES = [
     forecasts.activity_forecast_study,
@@ -98,16 +105,18 @@ def next_month(frame, cities, *keys):
         yield city, rows
 
 
-@pytest.mark.parametrize("query", FITTED_QUERIES, ids=lambda query: query.__name__)
-def test_gappy_and_constant_series_give_finite_values(spark, awkward_dir, query):
-    rows = query(spark, awkward_dir).collect()
-    assert rows
-    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+@pytest.fixture(scope="module")
+def hard_cases(request, spark, awkward_dir, empty_dir):
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+    yield from side_by_side(request, lambda query, tables: query(spark, folders[tables]).collect())
 
 
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
 @pytest.mark.parametrize("query", FITTED_QUERIES, ids=lambda query: query.__name__)
-def test_no_series_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_odd_series_give_finite_values_and_no_series_no_rows(hard_cases, query, tables):
+    rows = hard_cases[query, tables].result()
+    assert bool(rows) == (tables == "awkward")
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Readers, writers and the shared folder."""
 
+import random
 from datetime import date, datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -78,6 +79,17 @@ def test_tsv_round_trip_keeps_blank_rows_and_rows_like_the_header(spark, tmp_pat
     assert_rows(read_tsv(spark, str(tmp_path / "out"), table.schema), rows)
 
 
+def test_tsv_round_trip_keeps_random_troublesome_text(spark, tmp_path):
+    rng, characters = random.Random(0), "\\\t\n\r\0\x01\x85\u2028\ufeff#\"', NEBt0é"
+    rows = [
+        tuple("".join(rng.choices(characters, k=rng.randrange(4))) for _ in "ab")
+        for _ in range(5000)
+    ]
+    table = spark.createDataFrame(rows, "a string, b string")
+    write_tsv(table, str(tmp_path))
+    assert_rows(read_tsv(spark, str(tmp_path), table.schema), rows)
+
+
 def test_tsv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "in.tsv").write_text("n\tx\tday\tos\n1\t0.5\t2026-01-02\ta\\tb\n\\N\t2\t\\N\t\\N\n")
     table = read_tsv(spark, str(tmp_path / "in.tsv"))
@@ -131,7 +143,7 @@ def test_a_failure_among_concurrent_writes_is_raised(spark, tmp_path):
 def test_checkpoints_go_to_the_configured_folder(spark):
     assert materialize(spark.range(5)).count() == 5
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    assert list(Path(shared_folder(spark)).glob("*/rdd-*"))
+    assert list(Path(shared_folder(spark).removeprefix("file://")).glob("*/rdd-*"))
 
 
 def test_a_cluster_gets_no_local_folder():
