@@ -84,7 +84,8 @@ def slice_totals(activity: DataFrame, dimensions: Sequence[str] = PROFILE) -> Da
 
     ``users_sent`` and ``users_received`` are sums of per-user counts: they count pairs of people.
     """
-    slices = to_long(activity, dimensions, keep=["event_date", *REPORT_COUNTERS])
+    profiles = activity.groupBy("event_date", *dimensions).agg(*totals(REPORT_COUNTERS))
+    slices = to_long(profiles, dimensions, keep=["event_date", *REPORT_COUNTERS])
     return conform(slices.groupBy(*REPORT_KEYS).agg(*totals(REPORT_COUNTERS)), REPORT)
 
 

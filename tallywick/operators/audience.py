@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.activity import USER_DAY, identified
+from tallywick.operators.day_masks import block_start, day_mask, unpack_days
 from tallywick.operators.reshape import stack_labelled
 
 # Each trailing audience and the number of days that it looks back over.
@@ -42,10 +43,9 @@ def trailing_active_users(events: DataFrame) -> DataFrame:
     """
     next_visit = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
     stands_for = F.least(F.datediff(next_visit, "event_date"), F.lit(AUDIENCE_WINDOWS["mau"]))
+    masks = identified(events).groupBy("user_id", block_start()).agg(day_mask())
     visits = (
-        identified(events)
-        .select(*USER_DAY)
-        .distinct()
+        unpack_days(masks.repartition("user_id"))
         .withColumn("stands_for", stands_for)
         .groupBy("event_date", "stands_for")
         .agg(F.count("*").alias("users"))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.functions.labels import UNKNOWN
-from tallywick.operators.activity import USER_DAY, identified
+from tallywick.operators.activity import identified
+from tallywick.operators.day_masks import block_start, day_mask, unpack_days
 
 USER_TABLE_SCHEMA = (
     "user_id bigint, first_time timestamp_ntz, first_source string, "
@@ -57,21 +58,21 @@ def merge_sightings(partial_rows: DataFrame) -> DataFrame:
 
 def cohort_visits(feed: DataFrame) -> DataFrame:
     """One row per user and active day, with ``cohort_day``, ``source`` and ``day_offset``."""
-    starts = identified(feed).groupBy(*USER_DAY, "source").agg(F.min("time").alias("time"))
-    in_order = Window.partitionBy("user_id").orderBy("time", F.asc_nulls_last("source"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    visits = starts.select(
-        *USER_DAY,
-        F.first("event_date").over(so_far).alias("cohort_day"),
-        F.first("source").over(so_far).alias("first_source"),
-        F.lag("event_date").over(in_order).alias("previous_day"),
+    by_source = (
+        identified(feed)
+        .groupBy("user_id", block_start(), F.col("source").alias("first_source"))
+        .agg(day_mask(), F.min("time").alias("first_time"))
     )
-    return visits.where("event_date IS DISTINCT FROM previous_day").select(
-        "user_id",
-        "cohort_day",
-        F.coalesce("first_source", F.lit(UNKNOWN)).alias("source"),
-        F.datediff("event_date", "cohort_day").alias("day_offset"),
+    masks = (
+        by_source.repartition("user_id")
+        .groupBy("user_id", "block_start")
+        .agg(F.bit_or("day_mask").alias("day_mask"), F.min(arrival()).alias("arrival"))
+        .withColumn("arrival", F.min("arrival").over(Window.partitionBy("user_id")))
+        .withColumn("cohort_day", F.col("arrival.first_time").cast("date"))
+        .withColumn("source", F.coalesce("arrival.first_source", F.lit(UNKNOWN)))
     )
+    offset = F.datediff("event_date", "cohort_day").alias("day_offset")
+    return unpack_days(masks).select("user_id", "cohort_day", "source", offset)
 
 
 def retention(visits: DataFrame, cohort: Sequence[str] = ("cohort_day", "source")) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywick.operators import cohorts, sketches
 from tallywick.operators.audience import trailing_active_users, weekly_lifecycle
+from tallywick.operators.day_masks import block_start, day_mask, unpack_days
 from tallywick.plans import dashboards
 from tallywick.queries import audience, audience_sql
 from tallywick.queries.app_data import AppData
@@ -28,6 +29,15 @@ def paired(frame, folder, statement, key_length):
     return [(found[key], exact[key]) for key in exact]
 
 
+def test_day_masks_give_back_every_day_once(spark):
+    days = spark.range(-200, 200).where("id % 3 != 1 OR id > 60").select(
+        F.date_from_unix_date(F.col("id").cast("int")).alias("event_date")
+    )
+    masks = days.union(days).groupBy(block_start()).agg(day_mask())
+    assert masks.count() == 8
+    assert_rows(unpack_days(masks), days.collect())
+
+
 def test_a_campaign_that_keeps_four_users_in_a_hundred(spark):
     rows = [action(user, "2026-01-15 10:00", source="ads") for user in range(100)]
     rows += [action(user, "2026-01-16 10:00", source="organic") for user in range(4)]
