@@ -15,6 +15,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
+# Each parameter and final state by its name.
+Estimates = dict[str, np.ndarray]
+
+# Prior standard deviations as shares of the mean level, and the limits of the noise.
 TREND_PRIOR = 0.01
 REGRESSOR_PRIOR = 2.0
 MIN_SIGMA = 1e-3
@@ -123,7 +127,7 @@ class _Posterior:
             self.filtered += filtered
         return moved
 
-    def parameters(self) -> dict[str, np.ndarray]:
+    def parameters(self) -> Estimates:
         """The current points in the series' own units, with the state on the last day."""
         point, scale = self.point, self.scale
         rho_l, rho_b = point[_RATES]
@@ -156,7 +160,7 @@ def _climb(posterior: _Posterior, direction: np.ndarray, radius: np.ndarray | fl
     return np.where(posterior.move(point, 1e-9), np.maximum(radius, 2 * abs(step)), abs(step) / 3)
 
 
-def find_modes(windows: Sequence[np.ndarray], phi: np.ndarray) -> dict[str, np.ndarray]:
+def find_modes(windows: Sequence[np.ndarray], phi: np.ndarray) -> Estimates:
     """Each window's posterior mode, as arrays indexed by window and by a single draw.
 
     A sweep climbs along one parameter at a time, and then along the way that it has come since the
@@ -185,7 +189,7 @@ def sample_posteriors(
     chains: int,
     warmup: int,
     draws: int,
-) -> dict[str, np.ndarray]:
+) -> Estimates:
     """Posterior draws, as arrays indexed by window and by draw, one chain after another.
 
     Chains start at random rates. The coefficients, the noise and the rates take Metropolis steps in

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywick.functions.hashing import row_seed
-from tallywick.operators.forecast.estimation import find_modes, sample_posteriors
+from tallywick.operators.forecast.estimation import Estimates, find_modes, sample_posteriors
 from tallywick.operators.forecast.series import UNUSUAL_DAY
 from tallywick.operators.forecast.windows import whole_windows
 from tallywick.operators.joins import attach
@@ -28,7 +28,7 @@ _ESTIMATES = (
     "nu double, last_level double, last_slope double, mae double"
 )
 
-# How many windows a task estimates together: enough to keep NumPy busy, few enough for its cache.
+# How many windows a task estimates together: enough to keep NumPy busy, yet a bound on memory.
 _WINDOWS_AT_ONCE = 512
 
 
@@ -51,6 +51,7 @@ class TrendModel:
     sampler: Sampler | None = None
 
 
+# The four standard models: by mode and by sampling, each without and with the campaign regressor.
 MAP = TrendModel("map", 0.6)
 MAP_REG = TrendModel("map_reg", 0.1, (UNUSUAL_DAY,))
 MCMC = TrendModel("mcmc", 0.8, sampler=Sampler())
@@ -84,12 +85,12 @@ def _estimate_windows(
     identity: Sequence[str],
     model: TrendModel,
     seed: int,
-    report: Callable[[pa.RecordBatch, dict[str, np.ndarray]], list],
+    report: Callable[[pa.RecordBatch, Estimates], list],
     reported_columns: str,
 ) -> DataFrame:
     """Estimate every window and replace its training data with the columns that ``report`` makes.
 
-    ``report`` gets some windows with their estimates, and may return several rows for each.
+    ``report`` gets a chunk of windows with their estimates, and may return several rows for each.
     """
     windows = _for_model(windows, model)
     carried = windows.drop("train_values", "train_regressors").schema
@@ -97,18 +98,20 @@ def _estimate_windows(
     carried_names, names = carried.names, schema.names
     sampling = asdict(model.sampler) if model.sampler else None
 
+    def estimate_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        data, phi = list(map(np.array, chunk["data"].to_pylist())), chunk["phi"].to_numpy()
+        if sampling:
+            estimates = sample_posteriors(data, phi, chunk["seed"].to_pylist(), **sampling)
+        else:
+            estimates = find_modes(data, phi)
+        reported = report(chunk, estimates)
+        owners = np.arange(len(chunk)).repeat(len(reported[0]) // len(chunk))
+        return pa.record_batch([*chunk.select(carried_names).take(owners), *reported], names)
+
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _WINDOWS_AT_ONCE):
-                some = batch.slice(start, _WINDOWS_AT_ONCE)
-                data, phi = list(map(np.array, some["data"].to_pylist())), some["phi"].to_numpy()
-                if sampling:
-                    estimates = sample_posteriors(data, phi, some["seed"].to_pylist(), **sampling)
-                else:
-                    estimates = find_modes(data, phi)
-                reported = report(some, estimates)
-                owners = np.arange(len(some)).repeat(len(reported[0]) // len(some))
-                yield pa.record_batch([*some.select(carried_names).take(owners), *reported], names)
+            for start in range(0, len(batch), _WINDOWS_AT_ONCE):
+                yield estimate_chunk(batch.slice(start, _WINDOWS_AT_ONCE))
 
     data = F.concat(F.array(F.col("train_values").cast("array<double>")), "train_regressors")
     tasks = windows.select(
@@ -137,9 +140,9 @@ def fit(
         windows = attach(windows, dampings.select(*keys, "phi"), keys)
     chains, draws = (model.sampler.chains, model.sampler.draws) if model.sampler else (1, 1)
 
-    def each_draw(some: pa.RecordBatch, estimates: dict[str, np.ndarray]) -> list:
-        rows = len(some) * chains * draws
-        numbers = np.indices((len(some), chains, draws), np.int32).reshape(3, rows)[1:] + 1
+    def each_draw(chunk: pa.RecordBatch, estimates: Estimates) -> list:
+        rows = len(chunk) * chains * draws
+        numbers = np.indices((len(chunk), chains, draws), np.int32).reshape(3, rows)[1:] + 1
         return [*numbers] + [
             values.ravel() if values.ndim == 2 else _rows_as_lists(values.reshape(rows, -1))
             for values in estimates.values()
@@ -159,19 +162,16 @@ def refit_and_predict(
     """
     regressors = len(model.regressors)
 
-    def predictions(some: pa.RecordBatch, estimates: dict[str, np.ndarray]) -> list:
-        h = np.arange(1, horizon + 1)
-        phi, n_days = (some[name].to_numpy()[:, None] for name in ("phi", "n_days"))
-        ahead = np.reshape(some["test_regressors"].to_pylist(), (len(some), regressors, horizon))
-        terms = [
-            (estimates["trend_slope"], n_days + h),
-            (estimates["last_slope"], np.cumsum(phi**h, axis=1)),
-            *[(estimates["beta"][:, :, index], ahead[:, index]) for index in range(regressors)],
-        ]
-        paths = estimates["last_level"][:, None] + sum(
-            per_draw[:, None] * per_day[:, :, None] for per_draw, per_day in terms
-        )
-        return [_rows_as_lists(np.median(paths, axis=2))]
+    def predictions(chunk: pa.RecordBatch, estimates: Estimates) -> list:
+        phi, n_days = (chunk[name].to_numpy()[:, None] for name in ("phi", "n_days"))
+        ahead = np.reshape(chunk["test_regressors"].to_pylist(), (len(chunk), regressors, horizon))
+        level, medians = estimates["last_level"], []
+        for h in range(1, horizon + 1):
+            level = level + phi**h * estimates["last_slope"]
+            regression = (estimates["beta"] * ahead[:, None, :, h - 1]).sum(axis=2)
+            per_draw = estimates["trend_slope"] * (n_days + h) + level + regression
+            medians.append(np.median(per_draw, axis=1))
+        return [_rows_as_lists(np.column_stack(medians))]
 
     identity, columns = [*keys, "split_no"], "predictions array<double>"
     return _estimate_windows(splits, identity, model, seed, predictions, columns)

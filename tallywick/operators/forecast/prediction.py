@@ -115,7 +115,8 @@ def forecast_with_bands(
 def central_parameters(parameters: DataFrame, keys: Sequence[str], model: TrendModel) -> DataFrame:
     """One set of parameters per series: the mode itself, or each parameter's posterior median."""
     betas = [F.median(F.col("beta")[index]) for index in range(len(model.regressors))]
-    return parameters.groupBy(*keys, "model", "phi").agg(
+    own = parameters.where(F.col("model") == model.name)
+    return own.groupBy(*keys, "model", "phi").agg(
         *[F.median(name).alias(name) for name in TREND_PARAMETERS],
         F.array(*betas).cast("array<double>").alias("beta"),
     )

@@ -17,10 +17,14 @@ def user_table(spark: SparkSession, target: str) -> VersionedTable:
 def merge_delivery(rows: DataFrame, target: str, delivery: int) -> bool:
     """Insert a delivery's new users and update its known ones, creating the table if absent.
 
-    Deliveries are numbered in rising order. One that was merged before is skipped, so that its rows
-    count once; the result says whether this call merged it.
+    Deliveries are numbered consecutively. One that was merged before is skipped, so that its rows
+    count once, and one that comes before its turn is refused. Returns whether this call merged it.
     """
-    return user_table(rows.sparkSession, target).advance(
+    table = user_table(rows.sparkSession, target)
+    last = table.version()
+    if last is not None and delivery > last + 1:
+        raise ValueError(f"delivery {last + 1} has to be merged before delivery {delivery}")
+    return table.advance(
         delivery, lambda users: merge_sightings(users.unionByName(sightings(rows)))
     )
 

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.periods import Period
 from tallywick.session import materialize
+from tallywick.sources.tables import empty_table
 
 SETTINGS_PREFIX = "spark.tallywick.database."
 
+_STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -105,8 +108,20 @@ def _execute(spark: SparkSession, database: Database, *statements: str) -> None:
         connection.close()
 
 
+def _stage(rows: DataFrame, database: Database, staging: str) -> None:
+    """Fill the staging table, and start over if a task that was lost after its commit ran twice."""
+    spark, expected = rows.sparkSession, rows.count()
+    for _ in range(_STAGING_ATTEMPTS):
+        append_rows(rows, database, staging)
+        staged = read_query(spark, database, f"SELECT COUNT(*) AS staged FROM {staging}")
+        if staged.first()[0] == expected:
+            return
+        _execute(spark, database, f"DELETE FROM {staging}")
+    raise RuntimeError(f"{staging} did not get its {expected} rows in {_STAGING_ATTEMPTS} attempts")
+
+
 def publish_days(rows: DataFrame, database: Database, table: str, period: Period) -> None:
-    """Make ``rows`` the table's content for the ``event_date`` values in ``period``.
+    """Make ``rows`` the content of a table, created if absent, for the days in ``period``.
 
     Executors write to a staging table. Once its row count is right, one transaction moves the
     rows into place, so readers never see half a day and no retry can leave a day in twice.
@@ -117,12 +132,9 @@ def publish_days(rows: DataFrame, database: Database, table: str, period: Period
     columns = ", ".join(f'"{name}"' for name in rows.columns)
     in_period = f"\"event_date\" BETWEEN '{period.start}' AND '{period.end}'"
     for name in (table, staging):
-        append_rows(rows.limit(0), database, name)
+        append_rows(empty_table(spark, rows.schema), database, name)
     try:
-        append_rows(rows, database, staging)
-        staged = read_query(spark, database, f"SELECT COUNT(*) AS staged FROM {staging}").first()[0]
-        if staged != rows.count():
-            raise RuntimeError(f"a retried task staged rows for {table} twice; run the job again")
+        _stage(rows, database, staging)
         _execute(
             spark,
             database,

@@ -92,7 +92,8 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[date]) -> None:
         emptied -= set(rows.agg(F.collect_set("event_date")).first()[0])
     replace_partitions(spread(rows, "event_date"), path, "event_date")
     for day in sorted(emptied):
-        rows.drop("event_date").limit(0).write.mode("overwrite").parquet(f"{path}/event_date={day}")
+        no_rows = empty_table(spark, rows.schema).drop("event_date")
+        replace_table(no_rows, f"{path}/event_date={day}")
 
 
 @dataclass(frozen=True)
@@ -134,6 +135,6 @@ class VersionedTable:
         if reached is not None and version <= reached:
             return False
         target = f"{self.path}/{'b' if side == 'a' else 'a'}"
-        update(self._read_side(side)).write.mode("overwrite").parquet(target)
+        replace_table(update(self._read_side(side)), target)
         files.write_marker(self.spark, f"{target}/_version_{version}")
         return True

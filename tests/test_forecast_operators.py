@@ -13,7 +13,7 @@ from tallywick.operators.forecast.series import flag_period, future_frame, split
 from tallywick.operators.forecast.smoothing import Smoothing, advance_states, final_states, smooth
 from tallywick.operators.forecast.windows import SplitPlan, split_layout
 from tallywick.periods import Period
-from tallywick.plans.forecasts import refresh_states
+from tallywick.plans.forecasts import refresh_states, tune_and_forecast
 from tests.helpers import PlainTrend, action, assert_rows, data_files, series_frame, write_rows
 
 CITY = ["city"]
@@ -145,3 +145,10 @@ def test_a_backtest_predicts_what_a_fit_on_the_same_days_would(spark):
         "day", F.col("trend") + prediction.regression_term(MAP_REG.regressors)
     )
     assert_rows(tested.select("day", "prediction"), direct.collect())
+
+
+def test_tuning_writes_its_scores_models_and_forecasts(spark, tmp_path):
+    series = series_frame(spark, {"long": NOISY[:46], "short": NOISY[:10]})
+    tune_and_forecast(series, str(tmp_path))
+    sizes = {table.name: spark.read.parquet(str(table)).count() for table in tmp_path.iterdir()}
+    assert sizes == {"damping_scores": 9, "best_damping": 1, "models": 2, "forecasts": 60}

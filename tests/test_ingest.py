@@ -74,6 +74,8 @@ def test_a_retried_delivery_counts_once_and_a_late_row_moves_the_arrival(spark,
         merge_delivery(rows, target, number) for number, rows in [(1, first), (2, late), (2, late)]
     ]
     assert merged == [True, True, False]
+    with pytest.raises(ValueError, match="delivery 3 has to be merged before delivery 4"):
+        merge_delivery(late, target, 4)
     assert_rows(
         user_table(spark, target).read(),
         [

@@ -181,6 +181,22 @@ def test_publishing_a_day_again_replaces_only_that_day(spark):
     assert_rows(tables, [("REPORT",)])
 
 
+def test_rows_that_a_retried_task_staged_twice_are_published_once(spark, monkeypatch):
+    database, day, repeated = Database.embedded(spark), date(2026, 1, 1), []
+
+    def repeat_the_first_rows(rows, database, table):
+        append_rows(rows, database, table)
+        if not repeated and not rows.isEmpty():
+            repeated.append(table)
+            append_rows(rows, database, table)
+
+    monkeypatch.setattr("tallywick.sources.database.append_rows", repeat_the_first_rows)
+    rows = spark.createDataFrame([(day, "once")], "event_date date, label string")
+    publish_days(rows, database, "report", Period(day, day))
+    assert repeated
+    assert_rows(read_query(spark, database, "SELECT * FROM report"), [(day, "once")])
+
+
 def test_a_failed_publication_keeps_the_old_day(spark):
     database, day = Database.embedded(spark), date(2026, 1, 1)
     rows = spark.createDataFrame([(day, "old")], "event_date date, label string")
