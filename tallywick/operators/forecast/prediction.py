@@ -13,10 +13,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallywick.functions.hashing import row_seed
 from tallywick.operators.forecast.fitting import TREND_PARAMETERS, TrendModel
-from tallywick.operators.forecast.series import days_ahead, future_frame, split_at
+from tallywick.operators.forecast.series import days_ahead, split_at
 from tallywick.operators.forecast.smoothing import Smoothing, final_states, smooth
 from tallywick.operators.joins import attach
-from tallywick.operators.reshape import stack
 from tallywick.session import spread
 
 BAND_PERCENTILES = (5, 95)
@@ -123,28 +122,21 @@ def central_parameters(parameters: DataFrame, keys: Sequence[str], model: TrendM
 
 
 def decompose(
-    parameters: DataFrame,
-    series: DataFrame,
-    keys: Sequence[str],
-    model: TrendModel,
-    horizon: int = 30,
+    parameters: DataFrame, series: DataFrame, keys: Sequence[str], model: TrendModel
 ) -> DataFrame:
-    """Split one-step fits, from a series' second day on, and ``horizon`` days ahead into parts.
+    """Split the ``prediction`` of each day, from a series' second on, into its parts.
 
-    ``prediction`` is the sum of ``trend``, ``regression`` and ``seasonality``, which is 0 as the
-    model has none. Regressors are taken to be 0 on the days ahead.
+    The parts are ``trend``, ``regression`` and ``seasonality``, which is 0 as the model has none.
+    Known days get their one-step fit. Days that ``extend`` added to the series get a forecast.
     """
     central = central_parameters(parameters, keys, model)
-    regressors = series.drop(*keys, "day", "actions").columns
-    ahead = [future_frame(series, keys, horizon, regressors).drop("h")] if horizon else []
     t = F.row_number().over(Window.partitionBy(*keys).orderBy("day"))
     timeline = (
-        attach(stack([series, *ahead]), central, keys)
+        attach(series, central, keys)
         .where(F.col("model").isNotNull())
-        .withColumns(
-            {"drift": F.col("trend_slope") * t, "regression": regression_term(model.regressors)}
-        )
-        .withColumn("remainder", F.col("actions") - F.col("drift") - F.col("regression"))
+        .withColumn("drift", F.col("trend_slope") * t)
+        .withColumn("regression", regression_term(model.regressors))
+        .withColumn("remainder", F.expr("actions - drift - regression"))
     )
     smoothing = Smoothing(F.col("phi"), F.col("rho_l"), F.col("rho_b"))
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.activity import identified
-from tallywick.operators.reshape import fill_gaps
+from tallywick.operators.reshape import fill_gaps, stack
 from tallywick.periods import Period
 
 UNUSUAL_DAY = "unusual_day"
@@ -73,3 +73,8 @@ def future_frame(
     ends = series.groupBy(*keys).agg(F.max("day").alias("last_day")).where("last_day IS NOT NULL")
     at_rest = [F.lit(0).cast("bigint").alias(name) for name in regressors]
     return days_ahead(ends, horizon).select(*keys, "day", "h", *at_rest)
+
+
+def extend(series: DataFrame, keys: Sequence[str], horizon: int = 30) -> DataFrame:
+    """The series and the days after them, which have null ``actions`` and no regressors yet."""
+    return stack([series, future_frame(series, keys, horizon).drop("h")])

@@ -179,7 +179,7 @@ def in_sample_check(
 
     This shows whether the model can follow the series at all. It flatters; ``holdout`` doesn't.
     """
-    fitted = decompose(fit(series, keys, model, seed), series, keys, model, horizon=0)
+    fitted = decompose(fit(series, keys, model, seed), series, keys, model)
     return split_at(fitted, cutoff)[1].select(
         *keys, "model", "day", F.col("actions").alias("actual"), "prediction"
     )

@@ -12,7 +12,7 @@ from tallywick.operators.forecast import validation
 from tallywick.operators.forecast.diagnostics import trace_check
 from tallywick.operators.forecast.fitting import STANDARD_MODELS, fit
 from tallywick.operators.forecast.prediction import forecast_with_bands
-from tallywick.operators.forecast.series import UNUSUAL_DAY, daily_series, flag_period, future_frame
+from tallywick.operators.forecast.series import daily_series, flag_period, future_frame
 from tallywick.operators.forecast.windows import SplitPlan
 from tallywick.operators.reshape import stack
 from tallywick.periods import Period
@@ -71,15 +71,15 @@ def run_forecast_study(
     }
     stored = store_all(fits, output)
 
-    parameters, ahead = stored["models"], future_frame(series, keys, horizon, [UNUSUAL_DAY])
+    parameters = stored["models"]
+    ahead = flag_period(future_frame(series, keys, horizon), campaign)
     forecasts = stack(
         forecast_with_bands(parameters, ahead, keys, model, seed) for model in STANDARD_MODELS
     )
     draws = parameters.where(~F.col("model").isin([model.name for model in by_mode]))
+    verdicts = _verdicts(parameters, stored["model_scores"], keys)
     conclusions = {
-        "forecasts": forecasts.join(
-            _verdicts(parameters, stored["model_scores"], keys), [*keys, "model"]
-        ),
+        "forecasts": forecasts.join(verdicts, [*keys, "model"]),
         "noise_traces": trace_check(draws, keys),
     }
     return store_all(conclusions, output)["forecasts"]

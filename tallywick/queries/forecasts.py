@@ -23,6 +23,7 @@ from tallywick.operators.forecast.fitting import (
 from tallywick.operators.forecast.series import (
     UNUSUAL_DAY,
     daily_series,
+    extend,
     flag_calendar,
     flag_period,
     latest_days,
@@ -184,8 +185,9 @@ def forecast_posterior_intervals(spark: SparkSession, data_dir: str) -> DataFram
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's fitted and forecast values as trend, seasonality and campaign effect."""
     series = _campaign_series(spark, data_dir)
+    timeline = flag_period(extend(series, BY_CITY), CAMPAIGN)
     parts = stack(
-        prediction.decompose(fit(series, BY_CITY, model), series, BY_CITY, model)
+        prediction.decompose(fit(series, BY_CITY, model), timeline, BY_CITY, model)
         for model in (MAP, MCMC_REG)
     )
     components = ("prediction", "trend", "seasonality", "regression")

@@ -13,11 +13,13 @@ from tallywick.queries.app_data import AppData
 from tallywick.queries.calendar import CAMPAIGN, FORECAST_FROM, HOLDOUT_FROM
 from tests.helpers import (
     PlainTrend,
+    action,
     assert_matches_sql,
     assert_rows,
     grouped,
     side_by_side,
     sql_over,
+    write_tables,
 )
 
 FITTED_QUERIES = [
@@ -226,6 +228,21 @@ def test_components(spark, sample_dir, cities, draws):
             assert [rows[0][key] for key in medians.index] == pytest.approx(list(medians))
 
 
+def test_a_series_that_ends_during_the_campaign_is_forecast_with_its_rest(spark, tmp_path):
+    rows = [
+        action(user, f"2026-01-{day:02}", city="A")
+        for day in range(1, 19)
+        for user in range(10 + day % 3 + 50 * (day >= CAMPAIGN.start.day))
+    ]
+    folder = write_tables(tmp_path, feed_actions=rows)
+    for row in forecasts.forecast_components(spark, folder).where("model = 'mcmc_reg'").collect():
+        assert row.unusual_day == (CAMPAIGN.start <= row.day <= CAMPAIGN.end)
+        assert row.regression == pytest.approx(50 * row.unusual_day, abs=3)
+    study = forecasts.activity_forecast_study(spark, folder).collect()
+    assert len(study) == 120 and {row.backtest_mape for row in study} == {None}
+    assert {row.model for row in study if row.recommended} == {"map"}
+
+
 def test_posterior_bands(spark, sample_dir, cities):
     frame = forecasts.forecast_posterior_intervals(spark, sample_dir)
     assert frame.count() == 2 * 30 * len(cities)
