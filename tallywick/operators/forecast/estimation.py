@@ -35,7 +35,7 @@ _STARTING_RATES = ((0.1, 0.1), (0.4, 0.7), (1.0, 0.0))
 _SEARCH_SWEEPS = 16
 _FIRST_STEP = 0.25
 _NUDGE = 1e-4
-_TARGET_ACCEPTANCE = 0.35
+_TARGET_ACCEPTANCE = 0.25
 
 
 class _Posterior:
@@ -208,14 +208,16 @@ def sample_posteriors(
     for sweep in range(sweeps):
         kick = kicks[:, sweep].T.copy()
         for block, tolerated_loss in zip(blocks, losses[:, sweep].T):
+            # Very short steps are accepted but go nowhere, so every step has a least length.
+            length = np.sqrt(np.square(kick[block]).sum(axis=0))
+            heading = kick[block] / length
             point = posterior.point.copy()
-            point[block] += stride[block] * kick[block]
+            point[block] += stride[block] * heading * (0.6 + 0.35 * length)
             point[_BOUNDED] = abs(point[_BOUNDED] - 2 * np.rint(point[_BOUNDED] / 2))
             accepted = posterior.move(point, tolerated_loss)
             if sweep < warmup:
-                share = np.square(kick[block]) / np.square(kick[block]).sum(axis=0)
                 correction = (accepted - _TARGET_ACCEPTANCE) / (1 + sweep / 4) ** 0.5
-                stride[block] *= 1 + share * correction
+                stride[block] *= 1 + heading * heading * correction
         if sweep >= warmup:
             kept.append(posterior.parameters())
     return {

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tallywick.operators import screening
 from tallywick.operators.activity import USER_DAY, feed_user_day
 from tallywick.schemas import EXPORT_LINES, PROFILE
-from tallywick.sources import files
 from tallywick.sources.logs import read_checked, read_feed, read_messages, with_event_date
-from tallywick.sources.tables import gathered_by_day, read_partitions, replace_partitions
+from tallywick.sources.tables import gathered_by_day, read_partitions, replace_matching
 from tallywick.sources.tsv import read_tsv, write_tsv
 
 
@@ -40,10 +39,9 @@ def _write_zones(
         )
     zone = F.when(is_sound, "accepted").otherwise("quarantine")
     zoned = rows.withColumns({"zone": zone, "delivery": F.lit(delivery)})
-    replace_partitions(zoned, target, "zone", *partition_columns, "delivery")
-    pattern = f"{target}/zone=*/{'*/' * len(partition_columns)}delivery={delivery}"
-    spark = rows.sparkSession
-    return read_partitions(spark, target, zoned.schema, files.find(spark, pattern))
+    partitions = {column: "*" for column in ("zone", *partition_columns)} | {"delivery": delivery}
+    folders = replace_matching(zoned, target, partitions)
+    return read_partitions(rows.sparkSession, target, zoned.schema, folders)
 
 
 def _ingest_log(screened: DataFrame, target: str, delivery: str) -> DataFrame:

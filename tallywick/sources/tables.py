@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywick.session import materialize, spread
+from tallywick.session import spread
 from tallywick.sources import files
 
 
@@ -79,21 +79,26 @@ def stored_days(spark: SparkSession, path: str) -> list[date]:
     return [date.fromisoformat(day) for day in files.names_after(spark, path, "event_date=")]
 
 
-def replace_days(rows: DataFrame, path: str, days: Iterable[date]) -> None:
-    """Make ``rows`` the whole content of ``days`` in a summary table with one file per day.
+def replace_matching(rows: DataFrame, path: str, partitions: Mapping[str, str]) -> list[str]:
+    """Make ``rows`` the whole content of some partitions, and return their folders.
 
-    Overwriting partitions passes over a day that has no new rows, so a stored day that has become
-    empty is overwritten with an empty file.
+    ``partitions`` gives a glob pattern for each partition column. Overwriting passes over a
+    partition that has no new rows, so one whose old files are still there is then written empty.
     """
     spark = rows.sparkSession
-    emptied = set(days) & set(stored_days(spark, path))
-    if emptied:
-        rows = materialize(rows)
-        emptied -= set(rows.agg(F.collect_set("event_date")).first()[0])
-    replace_partitions(spread(rows, "event_date"), path, "event_date")
-    for day in sorted(emptied):
-        no_rows = empty_table(spark, rows.schema).drop("event_date")
-        replace_table(no_rows, f"{path}/event_date={day}")
+    pattern = "/".join([path, *[f"{column}={values}" for column, values in partitions.items()]])
+    before = set(files.find(spark, f"{pattern}/part-*"))
+    replace_partitions(rows, path, *partitions)
+    folder_of = {file: file.rpartition("/")[0] for file in files.find(spark, f"{pattern}/part-*")}
+    for folder in {folder for file, folder in folder_of.items() if file in before}:
+        replace_table(empty_table(spark, rows.schema).drop(*partitions), folder)
+    return sorted(set(folder_of.values()))
+
+
+def replace_days(rows: DataFrame, path: str, days: Iterable[date]) -> None:
+    """Make ``rows`` the whole content of ``days`` in a summary table with one file per day."""
+    any_of_the_days = "{" + ",".join(map(str, days)) + "}"
+    replace_matching(spread(rows, "event_date"), path, {"event_date": any_of_the_days})
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tallywick.schemas import check_schema
+from tallywick.sources import files
 from tallywick.sources.logs import with_event_date
 from tallywick.sources.tables import store
 
@@ -25,7 +27,12 @@ def columns_of(schema: StructType, *names: str) -> StructType:
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder`` as a stream; a log gets its ``event_date``."""
+    """The Parquet files that arrive in ``folder`` as a stream; a log gets its ``event_date``.
+
+    A stream reads a missing column as nulls, so the files that are already there are checked.
+    """
+    if any(not name.startswith(("_", ".")) for name in files.names_after(spark, folder)):
+        check_schema(spark.read.parquet(folder, recursiveFileLookup=True).schema, schema, folder)
     limits = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
     reader = spark.readStream.schema(schema).options(**limits, recursiveFileLookup=True)
     rows = reader.parquet(folder)

@@ -33,6 +33,15 @@ def test_a_later_delivery_adds_to_a_day_instead_of_replacing_it(spark, tmp_path)
     assert_rows(read_feed(spark, ingest.accepted_table(target)).select("user_id"), [(1,), (2,)])
 
 
+def test_a_corrected_delivery_leaves_none_of_its_old_rows(spark, tmp_path):
+    source, target = tmp_path / "delivery", str(tmp_path / "feed")
+    for times in (["2026-01-02", None], ["2026-01-03", "2026-01-03"]):
+        write_rows(source, [action(1, time) for time in times], schemas.FEED)
+        tally = ingest.ingest_feed(spark, str(source), target)
+    assert_rows(tally.select("status", "n_rows"), [("accepted", 2)])
+    assert_rows(spark.read.parquet(target).select("time"), [(moment("2026-01-03"),)] * 2)
+
+
 def test_a_delivery_name_cannot_be_a_path(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="name a delivery"):
         ingest.ingest_feed(spark, AppData(spark, awkward_dir).feed_path, str(tmp_path), "a/*")

@@ -87,6 +87,12 @@ def test_the_report_is_current_after_each_batch_and_drops_vanished_slices(spark,
     assert_rows(genders(), [("Woman", 1)])
 
 
+def test_a_landing_folder_with_the_wrong_log_is_refused(spark, tmp_path):
+    write_rows(tmp_path / "landing" / "1.parquet", [message(1, 2, "2026-01-02")], schemas.MESSAGES)
+    with pytest.raises(schemas.SchemaError, match="action should be string but is missing"):
+        LiveKpis(spark, str(tmp_path / "job")).run([str(tmp_path / "landing")])
+
+
 def test_late_actions_move_a_user_to_earlier_cohorts(spark, tmp_path):
     job, landing = LiveArrivals(spark, str(tmp_path / "job")), tmp_path / "feed"
     steps = [
