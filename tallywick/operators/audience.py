@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.activity import USER_DAY, identified
-from tallywick.operators.day_masks import block_start, day_mask, unpack_days
+from tallywick.operators.day_masks import active_days
 from tallywick.operators.reshape import stack_labelled
 
 # Each trailing audience and the number of days that it looks back over.
@@ -43,9 +43,8 @@ def trailing_active_users(events: DataFrame) -> DataFrame:
     """
     next_visit = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
     stands_for = F.least(F.datediff(next_visit, "event_date"), F.lit(AUDIENCE_WINDOWS["mau"]))
-    masks = identified(events).groupBy("user_id", block_start()).agg(day_mask())
     visits = (
-        unpack_days(masks.repartition("user_id"))
+        active_days(identified(events))
         .withColumn("stands_for", stands_for)
         .groupBy("event_date", "stands_for")
         .agg(F.count("*").alias("users"))
@@ -66,13 +65,10 @@ def trailing_active_users(events: DataFrame) -> DataFrame:
 def weekly_lifecycle(events: DataFrame) -> DataFrame:
     """New, retained, returned and gone users per week, up to the last week with activity.
 
-    Weeks start on Monday. A user is gone in a week if they were active in the one before it only.
+    Weeks start on Monday. Gone users are those who were active the week before but not in this one.
     """
-    user_weeks = (
-        identified(events)
-        .select("user_id", F.trunc("event_date", "week").alias("week"))
-        .distinct()
-    )
+    on_mondays = identified(events).withColumn("event_date", F.trunc("event_date", "week"))
+    user_weeks = active_days(on_mondays).withColumnRenamed("event_date", "week")
     previous = F.lag("week").over(Window.partitionBy("user_id").orderBy("week"))
     pause = F.col("pause")
     weeks = (

@@ -33,3 +33,9 @@ def unpack_days(masks: DataFrame) -> DataFrame:
         .withColumn("event_date", F.date_add("block_start", "place"))
         .drop("block_start", "day_mask", "place")
     )
+
+
+def active_days(events: DataFrame) -> DataFrame:
+    """The distinct pairs of ``user_id`` and ``event_date``, with each user's in one partition."""
+    masks = events.groupBy("user_id", block_start()).agg(day_mask())
+    return unpack_days(masks.repartition("user_id"))

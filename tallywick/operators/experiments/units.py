@@ -40,6 +40,7 @@ def _exposed(feed: DataFrame, period: Period, arms: Arms) -> DataFrame:
 
 
 def _count_units(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    # In the order of the ratio, so that plans which use the counts and the ratio share one scan.
     views, likes = action_counts()
     return rows.groupBy(*keys, *UNIT).agg(likes, views).withColumn("ctr", ctr())
 

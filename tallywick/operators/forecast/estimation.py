@@ -24,8 +24,8 @@ REGRESSOR_PRIOR = 2.0
 MIN_SIGMA = 1e-3
 MIN_NU, MAX_NU = 5.0, 40.0
 
-# The rows of a point in parameter space. The first three lie in [0, 1]; the trend slope and one
-# coefficient per regressor come last.
+# The rows of a point in parameter space. The first three lie in [0, 1], with ``nu`` on a log scale;
+# the trend slope and one coefficient per regressor come last.
 _RHO_L, _RHO_B, _NU, _LOG_SIGMA, _TREND = range(5)
 _RATES, _NOISE, _COEFFICIENTS = slice(_NU), slice(_NU, _TREND), slice(_TREND, None)
 _BOUNDED = slice(_LOG_SIGMA)
@@ -35,7 +35,7 @@ _STARTING_RATES = ((0.1, 0.1), (0.4, 0.7), (1.0, 0.0))
 _SEARCH_SWEEPS = 16
 _FIRST_STEP = 0.25
 _NUDGE = 1e-4
-_TARGET_ACCEPTANCE = 0.25
+_TARGET_ACCEPTANCE = 0.35
 
 
 class _Posterior:
@@ -90,7 +90,7 @@ class _Posterior:
 
     @staticmethod
     def _noise(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return MIN_SIGMA + np.exp(point[_LOG_SIGMA]), MIN_NU + (MAX_NU - MIN_NU) * point[_NU]
+        return MIN_SIGMA + np.exp(point[_LOG_SIGMA]), MIN_NU * (MAX_NU / MIN_NU) ** point[_NU]
 
     def evaluate(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log density at ``point``, up to a constant, and the filtered columns behind it."""
@@ -208,16 +208,16 @@ def sample_posteriors(
     for sweep in range(sweeps):
         kick = kicks[:, sweep].T.copy()
         for block, tolerated_loss in zip(blocks, losses[:, sweep].T):
-            # Very short steps are accepted but go nowhere, so every step has a least length.
-            length = np.sqrt(np.square(kick[block]).sum(axis=0))
-            heading = kick[block] / length
             point = posterior.point.copy()
-            point[block] += stride[block] * heading * (0.6 + 0.35 * length)
+            point[block] += stride[block] * kick[block]
             point[_BOUNDED] = abs(point[_BOUNDED] - 2 * np.rint(point[_BOUNDED] / 2))
-            accepted = posterior.move(point, tolerated_loss)
+            # Steps are on the log scale of nu; this keeps its prior uniform.
+            jacobian = (point[_NU] - posterior.point[_NU]) * np.log(MAX_NU / MIN_NU)
+            accepted = posterior.move(point, tolerated_loss + jacobian)
             if sweep < warmup:
+                share = np.square(kick[block]) / np.square(kick[block]).sum(axis=0)
                 correction = (accepted - _TARGET_ACCEPTANCE) / (1 + sweep / 4) ** 0.5
-                stride[block] *= 1 + heading * heading * correction
+                stride[block] *= 1 + share * correction
         if sweep >= warmup:
             kept.append(posterior.parameters())
     return {
