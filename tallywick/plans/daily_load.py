@@ -25,8 +25,9 @@ def ensure_report_table(spark: SparkSession, target: str, catalog_name: str | No
     A target that holds some other table, such as a log, is refused.
     """
     files.make_folder(spark, target)
-    for day in stored_days(spark, target)[-1:]:
-        latest = spark.read.option("basePath", target).parquet(f"{target}/event_date={day}")
+    days = stored_days(spark, target)
+    if days:
+        latest = spark.read.option("basePath", target).parquet(f"{target}/event_date={days[-1]}")
         check_schema(latest.schema, REPORT, target)
     if catalog_name:
         register_day_table(spark, catalog_name, target, REPORT)
@@ -100,7 +101,8 @@ def catch_up(
     """Load the days of a period that are still missing, and return what this run loaded.
 
     Each step is one Spark job and is recorded when it is complete, so a stop loses at most one
-    step and a restart repeats none. ``max_steps`` bounds the work of one run.
+    step and a restart repeats none. ``max_steps`` bounds the work of one run. To load days again,
+    use ``load_days``.
     """
     steps = missing_periods(spark, target, period, days_per_step)[:max_steps]
     for step in steps:

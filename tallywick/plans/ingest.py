@@ -46,10 +46,9 @@ def _write_zones(
 
 def _ingest_log(screened: DataFrame, target: str, delivery: str) -> DataFrame:
     is_sound = F.col("status") == screening.ACCEPTED
-    # The quarantine is small, and splitting it by day would only make tiny files.
-    dated = gathered_by_day(
-        screened.withColumn("event_date", F.when(is_sound, F.col("event_date")))
-    )
+    # Only accepted rows are filed by day; in the quarantine that would mostly make tiny files.
+    filed_under = F.when(is_sound, F.col("event_date"))
+    dated = gathered_by_day(screened).withColumn("event_date", filed_under)
     return with_event_date(_write_zones(dated, is_sound, target, delivery, "event_date"))
 
 

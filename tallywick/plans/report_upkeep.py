@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywick.operators import freshness
 from tallywick.operators.activity import daily_report
-from tallywick.plans.daily_load import read_report
+from tallywick.plans.daily_load import ensure_report_table, read_report
 from tallywick.schemas import LOAD_RUNS
 from tallywick.session import materialize, spread
 from tallywick.sources import files
@@ -30,6 +30,7 @@ def rebuild_as_loaded(
     report = freshness.report_as_loaded(
         read_feed(spark, feed), read_messages(spark, messages), _successful_loads(spark, runs)
     )
+    ensure_report_table(spark, target)
     replace_table(spread(report, "event_date"), target, "event_date")
 
 
@@ -54,11 +55,13 @@ def merge_late_rows(
     happened to it, and that table is returned. A second merge finds no day to rewrite.
     """
     logs = read_feed(spark, feed), read_messages(spark, messages)
+    ensure_report_table(spark, target)
     gained = materialize(
         freshness.missed_rows(*logs, _current_cutoffs(spark, runs, target)).select(
             "event_date", F.col("last_arrival").alias("loaded_through")
         )
     )
+    # One row per report day. As a plain list, the days let the next scans skip all others.
     days = sorted(row.event_date for row in gained.collect())
     is_rewritten = F.col("event_date").isin(days)
     fresh = materialize(daily_report(*[log.where(is_rewritten) for log in logs]))
