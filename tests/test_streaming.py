@@ -1,6 +1,8 @@
 """Live jobs between batches, and after crashes."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -87,6 +89,27 @@ def test_the_report_is_current_after_each_batch_and_drops_vanished_slices(spark,
     assert_rows(genders(), [("Woman", 1)])
 
 
+def test_a_job_with_an_interval_keeps_picking_up_files_until_it_is_stopped(spark, tmp_path):
+    job, landing = LiveKpis(spark, str(tmp_path / "job")), tmp_path / "feed"
+    landing.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, [str(landing)], every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for user in (1, 2):
+                write_rows(tmp_path / "next", [action(user, "2026-01-02")], schemas.FEED)
+                (tmp_path / "next").rename(landing / f"{user}.parquet")
+                # The first call may be answered by a listing that began before the file landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert job.table().first().dau == user
+        finally:
+            query.stop()
+        assert running.result() is None
+
+
 def test_a_landing_folder_with_the_wrong_log_is_refused(spark, tmp_path):
     write_rows(tmp_path / "landing" / "1.parquet", [message(1, 2, "2026-01-02")], schemas.MESSAGES)
     with pytest.raises(schemas.SchemaError, match="action should be string but is missing"):
