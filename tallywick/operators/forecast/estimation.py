@@ -38,31 +38,44 @@ _NUDGE = 1e-4
 _TARGET_ACCEPTANCE = 0.35
 
 
+def _columns(window: np.ndarray, scale: float) -> np.ndarray:
+    """One row per day: the scaled value, the day's number and the regressors."""
+    values, *regressors = window
+    return np.column_stack([values / scale, np.arange(len(values)) + 1, *regressors])
+
+
 class _Posterior:
     """The posterior of each window, with ``copies`` points in it that can be moved."""
 
+    # The current points, their log densities and the filtered columns at their rates.
+    point: np.ndarray
+    density: np.ndarray
+    filtered: np.ndarray
+
     def __init__(self, windows: Sequence[np.ndarray], phi: np.ndarray, copies: int, dtype: type):
-        steps = np.array([window.shape[1] - 1 for window in windows])
-        scale = np.array([np.abs(np.diff(window[0])).mean() or 1.0 for window in windows])
-        level = np.maximum([np.abs(window[0]).mean() for window in windows] / scale, 1.0)
-        # The first axis is the day; the second holds the scaled value, day number and regressors.
-        changes = np.zeros((steps.max(), len(windows[0]) + 1, len(windows)))
-        last_day = np.zeros(changes.shape[1:])
-        for i, (values, *regressors) in enumerate(windows):
-            days = np.array([values / scale[i], np.arange(len(values)) + 1, *regressors]).T
-            changes[: steps[i], :, i], last_day[:, i] = np.diff(days, axis=0), days[-1]
-        varies = changes[:, 1:].any(axis=0)
-        changes[1:] -= phi * changes[:-1]
-        prior = np.outer([TREND_PRIOR] + [REGRESSOR_PRIOR] * (len(varies) - 1), level)
-
-        self.phi, self.steps, self.scale, self.last_day, self.varies, self.prior, self.changes = (
-            np.repeat(array, copies, axis=-1)
-            for array in (phi, steps, scale, last_day, varies, prior, changes.astype(dtype))
-        )
-        days_left = self.steps - 1 - np.arange(len(changes))[:, None]
+        def per_point(per_window: Sequence) -> np.ndarray:
+            return np.stack(per_window, axis=-1).repeat(copies, axis=-1)
+
+        scales = [np.abs(np.diff(window[0])).mean() or 1.0 for window in windows]
+        columns = list(map(_columns, windows, scales))
+        changes = [np.diff(days, axis=0) for days in columns]
+        prior_shares = np.array([TREND_PRIOR] + [REGRESSOR_PRIOR] * (len(windows[0]) - 1))
+        self.phi, self.scale, self.dtype = per_point(phi), per_point(scales), dtype
+        self.steps = per_point([len(steps) for steps in changes])
+        self.last_day = per_point([days[-1] for days in columns])
+        self.varies = per_point([steps[:, 1:].any(axis=0) for steps in changes])
+        self.prior = per_point([prior_shares * max(abs(days[:, 0]).mean(), 1) for days in columns])
+        self.shape = (_TREND + len(prior_shares), len(self.phi))
+
+        # Each day's change less the damped change of the day before, padded to the longest window.
+        padded = np.zeros((self.steps.max(), len(self.last_day), len(windows)))
+        for index, steps in enumerate(changes):
+            padded[: len(steps), :, index] = steps
+        padded[1:] -= phi * padded[:-1]
+        self.changes = padded.astype(dtype).repeat(copies, axis=-1)
+        days_left = self.steps - 1 - np.arange(len(padded))[:, None]
         self.observed = (days_left >= 0).astype(dtype)
         self.decay = (self.phi ** np.abs(days_left)).astype(dtype)
-        self.dtype, self.shape = dtype, (_TREND + len(varies), len(self.phi))
 
     def _filter(self, point: np.ndarray) -> np.ndarray:
         """One-step errors of every column: the level and slope recursion in its ARIMA(1,1,2) form.
