@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywick.llm.staging import store
-from tallywick.llm.tokenizing import ID_TYPE, TextEncoder
+from tallywick.llm.tokenizing import ID_TYPE, TextEncoder, merge_ranks
 
 TASKS_PER_MERGE = 32
 
@@ -108,12 +108,13 @@ def pack_documents(
     """
     if sequence_length < 1 or open_windows < 1:
         raise ValueError("sequence_length and open_windows must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
     def pack_task(batches):
         packer = BestFitPacker(sequence_length, open_windows)
         numbers = count(TaskContext.get().partitionId() << _SEQUENCE_BITS)
-        pieces = _pieces(batches, TextEncoder(definition.value), end_id, sequence_length)
+        pieces = _pieces(batches, TextEncoder(*tokenizer.value), end_id, sequence_length)
         yield from _batches(packer.pack(pieces), numbers, leftover=False)
         yield from _batches(iter(packer.open), numbers, leftover=True)
 

@@ -1,36 +1,86 @@
-"""Token ids of many texts, from a ``tokenizers`` file."""
+"""Token ids of many texts, exactly as a ``tokenizers`` file defines them.
+
+Two shortcuts make a plain byte-level BPE several times faster without changing an id. It never
+merges across a space that follows a visible character, so texts are cut there and each distinct
+word is encoded once. And ``tiktoken`` makes the same merges, so it encodes the ordinary words.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from tallywick.llm.word_hashes import byte_slices
 
 ID_TYPE = np.dtype("<u4")
 
+# How a byte-level BPE splits text before merging, and the bytes that its files show as themselves.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+# Such words can be strung together and still be encoded apart. Their characters are old enough
+# for every regular expression library to class them alike.
+_ORDINARY_WORD = r"^ [\x00-\x{52F}]*[!-~\x{C0}-\x{52F}]$"
+_ORDINARY_BYTES = 256
 _SLICE_BYTES = 4 << 20
-_MAX_REMEMBERED_BYTES = 16 << 20
+_ID_LISTS = pa.large_list(pa.uint32())
+
+
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes if the tokenizer is a plain byte-level BPE, else ``None``.
+
+    Merging by id equals merging by the list of pairs if ids follow that list and each token is
+    what its own bytes merge to. Both are checked.
+    """
+    settings = json.loads(definition)
+    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or not splitter.get("use_regex", True)
+        or settings.get("normalizer")
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+    ):
+        return None
+    hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+    byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES}
+    byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    vocabulary, merge = model["vocab"], Tokenizer.from_str(definition).model.tokenize
+    if (
+        model.get("ignore_merges")
+        or not byte_of.keys() <= vocabulary.keys()
+        or any(vocabulary[one] >= vocabulary[other] for one, other in pairwise(merged))
+        or any(len(merge(token)) != 1 for token in merged)
+    ):
+        return None
+    return {bytes(map(byte_of.get, token)): vocabulary[token] for token in [*byte_of, *merged]}
 
 
 class TextEncoder:
-    """Gives the tokenizer's own ids, without the special tokens that its template would add.
+    """Encodes without the special tokens that the tokenizer's template would add.
 
-    A byte-level BPE never merges across a space that follows a visible character. With such a
-    tokenizer, texts are cut at these spaces and each distinct word is encoded only once.
+    ``ranks`` are the definition's ``merge_ranks``; without them no shortcut is taken.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: Mapping[bytes, int] | None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_apart(json.loads(definition))
-        self._forget()
+        self._by_word = ranks is not None
+        if self._by_word:
+            self._merger = tiktoken.Encoding(
+                "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. A null text has none."""
@@ -38,31 +88,38 @@ class TextEncoder:
             is_cut = _word_breaks(data) if self._by_word else np.zeros(len(data) + 1, bool)
             is_cut[bounds] = True
             cuts = np.flatnonzero(is_cut)
-            words = pa.LargeStringArray.from_buffers(
+            parts = pa.LargeStringArray.from_buffers(
                 len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
             )
-            encoded = self._look_up(words)
+            encoded = self._encode_words(parts) if self._by_word else self._encode_each(parts)
             ids, ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             for first, last in pairwise(ends[np.searchsorted(cuts, bounds)]):
                 yield ids[first:last]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._words)
-        # Words are numbered in order of appearance, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        learned = [
-            self._tokenizer.encode(word, add_special_tokens=False).ids
-            for word in self._words[known:].to_pylist()
-        ]
-        self._ids = pa.concat_arrays([self._ids, pa.array(learned, self._ids.type)])
-        return self._ids.take(numbered.indices[known:])
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return pa.array([encode(t, add_special_tokens=False).ids for t in texts.tolist()], _ID_LISTS)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary
+        short = pc.less_equal(pc.binary_length(distinct), _ORDINARY_BYTES)
+        ordinary = pc.and_(short, pc.match_substring_regex(distinct, _ORDINARY_WORD))
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            ordinary = pc.and_not(ordinary, pc.match_substring(distinct, token.content))
+        others = self._encode_each(distinct.filter(pc.invert(ordinary)))
+        encoded = pa.concat_arrays([others, self._encode_together(distinct.filter(ordinary))])
+        places = pc.rank(ordinary, tiebreaker="first").to_numpy() - 1
+        return encoded.take(places[numbered.indices.to_numpy()])
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Encode ordinary words as one text, and part the ids again by their lengths in bytes."""
+        lists = [pa.array([], _ID_LISTS)]
+        for data, bounds in byte_slices(words):
+            ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+            lists.append(pa.LargeListArray.from_arrays(ends, ids))
+        return pa.concat_arrays(lists)
 
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
@@ -72,15 +129,3 @@ def _word_breaks(data: np.ndarray) -> np.ndarray:
     breaks = np.zeros(len(data) + 1, bool)
     breaks[2:-1] = (data[2:] == 0x20) & visible
     return breaks
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
-    )
