@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ STOP_WORDS = (
 ).split()
 
 _SYMBOL = r"[#*$%&|<>]"
-_PUNCTUATION_RUN = r"\p{Punct}{2,}|(?<!\S)\p{Punct}(?!\S)"
+_PUNCTUATION_RUN = r"\p{Punct}(?:\p{Punct}+|(?<!\S.)(?!\S))"
 _SENTENCE_ENDS = list(".!?\"'”»。")
 
 
@@ -67,13 +69,10 @@ def _last_character(line: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Windows are only spelled out and sorted if two of them hash alike, which is rare in prose."""
     count = F.size(words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(1), count)
-
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
+        window = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
@@ -88,10 +87,22 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(repeated, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    repeated = let(F.sort_array(F.transform(starts, spelled)), repeated_starts)
+    windows = F.sort_array(F.transform(F.sequence(F.lit(1), count), spelled))
     return (
         F.when(count < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == count, 0)
-        .otherwise(let(repeated, covered))
+        .when(F.size(F.array_distinct(F.slice(_window_hashes(words), 1, count))) == count, 0)
+        .otherwise(let(let(windows, repeated_starts), covered))
     )
+
+
+def _window_hashes(words: Column) -> Column:
+    """Hashes of 2, then 4, then 8 words, each made of two of half the width."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        def pair_up(halves: Column) -> Column:
+            later = F.slice(halves, width + 1, F.size(halves))
+            return F.zip_with(halves, later, lambda a, b: F.shiftleft(a, width).bitwiseXOR(b))
+
+        return let(hashes, pair_up)
+
+    return reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.xxhash64(word)))
