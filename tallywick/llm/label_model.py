@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 GOOD, ABSTAIN, BAD = 1, 0, -1
 MAX_VOTERS = 12
 
-# Every estimate starts from, and is smoothed by, a few imagined rows on which this is the rate.
-_PRIOR_RATE, _PRIOR_ROWS = 0.8, 4.0
+# Estimates start from, and are smoothed by, a few imagined rows with these rates. A voter knows
+# one way of being bad, so it is expected to pass most good rows and many bad ones too.
+_PRIOR_ROWS = 2.0
+_PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.8, 0.97, 0.3
 _TOLERANCE = 1e-10
 
 
@@ -58,29 +60,19 @@ def fit_label_model(rows: DataFrame, voters: int) -> LabelModel:
     counts = np.array([count for _, count in patterns], float)
     says_good, says_bad, spoke = votes == GOOD, votes == BAD, votes != ABSTAIN
 
-    model = LabelModel(_PRIOR_RATE, np.full(voters, _PRIOR_RATE), np.full(voters, _PRIOR_RATE))
+    rates = prior = np.repeat([_PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD], [1, voters, voters])
     best = -np.inf
     while True:
-        on_good, on_bad = model.accuracy_on_good, model.accuracy_on_bad
-        if_good = says_good @ np.log(on_good) + says_bad @ np.log1p(-on_good)
-        if_bad = says_bad @ np.log(on_bad) + says_good @ np.log1p(-on_bad)
-        if_good, if_bad = if_good + np.log(model.good_share), if_bad + np.log1p(-model.good_share)
+        (share,), on_good, on_bad = np.split(rates, [1, 1 + voters])
+        if_good = np.log(share) + says_good @ np.log(on_good) + says_bad @ np.log1p(-on_good)
+        if_bad = np.log1p(-share) + says_bad @ np.log(on_bad) + says_good @ np.log1p(-on_bad)
         either = np.logaddexp(if_good, if_bad)
-        fit = counts @ either + _log_prior(np.array([model.good_share, *on_good, *on_bad]))
+        imagined = prior @ np.log(rates) + (1 - prior) @ np.log1p(-rates)
+        fit = counts @ either + _PRIOR_ROWS * imagined
         if fit - best <= _TOLERANCE * abs(fit):
-            return model
+            return LabelModel(float(share), on_good, on_bad)
         best = fit
         good, bad = counts * np.exp(if_good - either), counts * np.exp(if_bad - either)
-        model = LabelModel(
-            float(_smoothed(good.sum(), counts.sum())),
-            _smoothed(good @ says_good, good @ spoke),
-            _smoothed(bad @ says_bad, bad @ spoke),
-        )
-
-
-def _smoothed(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    return (hits + _PRIOR_RATE * _PRIOR_ROWS) / (trials + _PRIOR_ROWS)
-
-
-def _log_prior(rates: np.ndarray) -> float:
-    return _PRIOR_ROWS * np.sum(_PRIOR_RATE * np.log(rates) + (1 - _PRIOR_RATE) * np.log1p(-rates))
+        hits = np.hstack([good.sum(), good @ says_good, bad @ says_bad])
+        trials = np.hstack([counts.sum(), good @ spoke, bad @ spoke])
+        rates = (hits + _PRIOR_ROWS * prior) / (trials + _PRIOR_ROWS)

@@ -62,9 +62,9 @@ class Ftrl:
     A state has two rows: each feature's adjusted sum of gradients, and its sum of their squares.
     """
 
-    rate: float = 1.0
-    smoothing: float = 0.1
-    l1: float = 0.001
+    rate: float = 20.0
+    smoothing: float = 1.0
+    l1: float = 0.1
     l2: float = 0.001
 
     def weights(self, state: np.ndarray) -> np.ndarray:
