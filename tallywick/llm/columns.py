@@ -40,6 +40,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def block_count(size: Column, most: int) -> Column:
+    """Into how many blocks of at most about ``most`` a bucket of this size is cut.
+
+    Where that would give only a few blocks, they are made smaller to spread over more tasks.
+    """
+    return F.ceil(F.greatest(size / most, 4 * F.sqrt(size / most)))
+
+
+def each_block(blocks: Column) -> Column:
+    """Repeat a row for each block number below ``blocks``."""
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+
 def whole_row() -> Column:
     """All input columns as one struct, in which they cannot clash with an operator's own."""
     return F.struct("*").alias(ROW)
