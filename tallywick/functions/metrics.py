@@ -19,6 +19,11 @@ def action_counts() -> list[Column]:
     ]
 
 
+def action_flags() -> list[Column]:
+    """Whether a row counts among the ``views`` and among the ``likes``."""
+    return [(F.col("action") == VIEW).alias("views"), (F.col("action") == LIKE).alias("likes")]
+
+
 def totals(counters: Iterable[str]) -> list[Column]:
     """Aggregates that sum each counter under its own name; a sum of nothing is 0."""
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters]

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -17,6 +22,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketch aggregates have a few thousand groups per task; at the default of 128 they would sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Live jobs keep a key per user and day, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site per column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -66,3 +76,15 @@ def spread(frame: DataFrame, *columns: Column | str) -> DataFrame:
     Adaptive execution sizes tasks by bytes, so left alone it would give all of them to one task.
     """
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
+def side_by_side(
+    job: Callable[[str, DataFrame], Result], tables: Mapping[str, DataFrame]
+) -> dict[str, Result]:
+    """Run ``job(name, rows)`` for independent tables, as concurrent jobs that share the cluster."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(rows.sparkSession)(job), name, rows)
+            for name, rows in tables.items()
+        }
+    return {name: future.result() for name, future in running.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,11 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
 
 
+def any_of(values: Iterable[object]) -> str:
+    """The glob pattern that matches each of some plain values."""
+    return "{" + ",".join(map(str, values)) + "}"
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Raise unless the folder is absent or holds only what Spark writes for one table.
 

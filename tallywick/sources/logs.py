@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from tallywick import schemas
 
-_CATALOG_PREFIX = "table:"
+CATALOG_PREFIX = "table:"
 
 
 def _open(spark: SparkSession, source: str) -> DataFrame:
-    if source.startswith(_CATALOG_PREFIX):
-        return spark.table(source.removeprefix(_CATALOG_PREFIX))
+    if source.startswith(CATALOG_PREFIX):
+        return spark.table(source.removeprefix(CATALOG_PREFIX))
     return spark.read.parquet(source)
 
 

@@ -6,18 +6,18 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywick.session import spread
+from tallywick.session import side_by_side, spread
 from tallywick.sources import files
 
+_OUTDATED = "_outdated"
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer drops from unions and joins."""
@@ -54,15 +54,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """``store`` independent tables under their names, as concurrent jobs that share the cluster."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        jobs = {
-            name: pool.submit(
-                inheritable_thread_target(rows.sparkSession)(store), rows, f"{folder}/{name}"
-            )
-            for name, rows in tables.items()
-        }
-    return {name: job.result() for name, job in jobs.items()}
+    """``store`` independent tables under their names, side by side."""
+    return side_by_side(lambda name, rows: store(rows, f"{folder}/{name}"), tables)
 
 
 def read_partitions(
@@ -83,22 +76,22 @@ def replace_matching(rows: DataFrame, path: str, partitions: Mapping[str, str])
     """Make ``rows`` the whole content of some partitions, and return their folders.
 
     ``partitions`` gives a glob pattern for each partition column. Overwriting passes over a
-    partition that has no new rows, so one whose old files are still there is then written empty.
+    partition that has no new rows. So the old folders are marked first, and one that still has its
+    mark afterwards is written empty. No data file is ever listed.
     """
     spark = rows.sparkSession
     pattern = "/".join([path, *[f"{column}={values}" for column, values in partitions.items()]])
-    before = set(files.find(spark, f"{pattern}/part-*"))
+    for folder in files.find(spark, pattern):
+        files.write_marker(spark, f"{folder}/{_OUTDATED}")
     replace_partitions(rows, path, *partitions)
-    folder_of = {file: file.rpartition("/")[0] for file in files.find(spark, f"{pattern}/part-*")}
-    for folder in {folder for file, folder in folder_of.items() if file in before}:
-        replace_table(empty_table(spark, rows.schema).drop(*partitions), folder)
-    return sorted(set(folder_of.values()))
+    for marker in files.find(spark, f"{pattern}/{_OUTDATED}"):
+        replace_table(empty_table(spark, rows.schema).drop(*partitions), marker.rpartition("/")[0])
+    return files.find(spark, pattern)
 
 
 def replace_days(rows: DataFrame, path: str, days: Iterable[date]) -> None:
     """Make ``rows`` the whole content of ``days`` in a summary table with one file per day."""
-    any_of_the_days = "{" + ",".join(map(str, days)) + "}"
-    replace_matching(spread(rows, "event_date"), path, {"event_date": any_of_the_days})
+    replace_matching(spread(rows, "event_date"), path, {"event_date": files.any_of(days)})
 
 
 @dataclass(frozen=True)
@@ -143,3 +136,65 @@ class VersionedTable:
         replace_table(update(self._read_side(side)), target)
         files.write_marker(self.spark, f"{target}/_version_{version}")
         return True
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows``, which may be computed from the current ones, as the next version."""
+        self.advance((self.version() or 0) + 1, lambda _: rows)
+
+
+@dataclass(frozen=True)
+class IncrementalTable:
+    """A large table that grows by consecutively numbered increments, each of which counts once.
+
+    ``combine`` folds all rows of a key into one. Adding writes the increment alone, except that
+    every eighth folds the seven before it in, every 64th the seven such folds, and so on. A row is
+    thus rewritten a few times in its life, and a reader meets at most seven folders of each size.
+    Files are sorted by ``order``, so that a filter on it skips most of their row groups.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    combine: Callable[[DataFrame], DataFrame]
+    order: Sequence[str] = ()
+
+    def _folders(self, count: int) -> list[str]:
+        """Those that hold the first ``count`` increments: as many per tier as its octal digit."""
+        digits = enumerate(map(int, reversed(f"{count:o}")))
+        return [f"{self.path}/{tier}-{slot}" for tier, digit in digits for slot in range(digit)]
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        # A table may start at any number, and then lacks the folders of the earlier ones.
+        present = {f"{self.path}/{name}" for name in files.names_after(self.spark, self.path)}
+        if found := sorted(present.intersection(folders)):
+            return self.spark.read.schema(self.schema).parquet(*found)
+        return empty_table(self.spark, self.schema)
+
+    def _count(self) -> int:
+        markers = files.find(self.spark, f"{self.path}/*/_through_*")
+        return max((int(marker.rpartition("_")[2]) + 1 for marker in markers), default=0)
+
+    def increments(self) -> DataFrame:
+        """The stored rows before ``combine``, several per key."""
+        return self._read(self._folders(self._count()))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.combine(self.increments())
+
+    def add(self, number: int, rows: DataFrame) -> bool:
+        """Add an increment unless it is there already. One that skips a number is refused."""
+        count = self._count()
+        if number < count:
+            return False
+        if 0 < count < number:
+            raise ValueError(f"delivery {count} has to be merged before delivery {number}")
+        before, after = set(self._folders(number)), set(self._folders(number + 1))
+        (target,), folded = after - before, self._read(before - after)
+        rows = rows.select(*folded.columns)
+        if before - after:
+            rows = self.combine(folded.union(rows))
+        rows = rows.hint("rebalance")
+        replace_table(rows.sortWithinPartitions(*self.order) if self.order else rows, target)
+        files.write_marker(self.spark, f"{target}/_through_{number}")
+        return True
