@@ -2,114 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import json
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallywick.operators.experiments.units import Arms
+from tallywick.operators.reshape import constants
 from tallywick.session import materialize
 
 # The components and the like rates that they start from, in equal shares.
 STARTING_RATES = {"low": 0.1, "high": 0.4}
 
-# Up to this many distinct (views, likes) pairs, all iterations of an arm are quicker in one task.
-MAX_CELLS_PER_TASK = 200_000
+_COMPONENT = "struct<exp_group: int, component: string, users: long, share: double, rate: double>"
 
-_SCHEMA = "exp_group int, component string, users bigint, share double, rate double"
+# Spark's logarithm of 0 is null, which here means that a component cannot explain the cell.
+_LOG_WEIGHT = """coalesce(
+    ln(mixture[{n}].share)
+    + if(likes > 0, likes * ln(mixture[{n}].rate), 0)
+    + if(views > likes, (views - likes) * log1p(-mixture[{n}].rate), 0),
+    double('-infinity')) AS log_weight_{n}"""
+_MEMBERS = "users / (1 + exp(log_weight_{other} - log_weight_{n})) AS members_{n}"
+_EXPECTED = "array(sum(members_{n}), sum(members_{n} * likes), sum(members_{n} * views))"
 
 
-def _starting_mixture() -> np.ndarray:
-    """A mixture is two rows, the shares and the rates, with one column per component."""
-    rates = list(STARTING_RATES.values())
-    return np.array([[1 / len(rates)] * len(rates), rates])
-
-
-def _expected_totals(cells: pa.Table | pa.RecordBatch, mixture: np.ndarray) -> np.ndarray:
-    """Rows of users, likes and views, shared out among the components by their likelihoods."""
-    users, likes, views = (cells[name].to_numpy() * 1.0 for name in ("users", "likes", "views"))
-    share, rate = mixture[:, :, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        log_weight = (
-            np.log(share)
-            + np.where(likes > 0, likes * np.log(rate), 0)
-            + np.where(views > likes, (views - likes) * np.log1p(-rate), 0)
-        )
-    weight = np.exp(log_weight - log_weight.max(axis=0))
-    members = users * weight / weight.sum(axis=0)
-    return np.stack([members, members * likes, members * views]).sum(axis=2)
-
-
-def _most_likely_mixture(expected: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    users, likes, views = expected
-    rate = np.divide(likes, views, out=previous[1].copy(), where=views > 0)
-    return np.stack([users / users.sum(), rate])
-
+def two_peak_mixture(units: DataFrame, arms: Arms = Arms(), iterations: int = 50) -> DataFrame:
+    """Per arm, the ``share`` of users who like rarely or often and the ``rate`` at which they do.
 
-def _result_rows(arm: int, users: int, mixture: np.ndarray) -> list[dict]:
-    return [
-        {"exp_group": arm, "component": name, "users": users, "share": share, "rate": rate}
-        for name, (share, rate) in zip(STARTING_RATES, mixture.T.tolist())
+    The fit is by expectation-maximisation over the counts of users per (views, likes) pair, with
+    likes capped at views. Each iteration is one distributed sum, and only the parameters of the
+    two arms travel between iterations.
+    """
+    arm = arms.roles()["treatment"].cast("int").alias("arm")
+    cells = materialize(
+        units.where(arms.either() & (F.col("views") > 0))
+        .groupBy(arm, "views", F.least("likes", "views").alias("likes"))
+        .agg(F.count("*").alias("users"))
+    )
+    mixtures = [
+        [
+            {"exp_group": group, "component": name, "share": 0.5, "rate": rate}
+            for name, rate in STARTING_RATES.items()
+        ]
+        for group in (arms.control, arms.treatment)
     ]
+    for _ in range(iterations):
+        for arm, users, *expected in _expected_totals(cells, mixtures):
+            for component, (members, likes, views) in zip(mixtures[arm], expected):
+                rate = likes / views if views else component["rate"]
+                component.update(users=users, share=members / users, rate=rate)
+    fitted = constants(units.sparkSession, F.inline(F.flatten(_constant(mixtures))))
+    return fitted.where(F.col("users").isNotNull())
 
 
-def _fit_in_one_task_per_arm(cells: DataFrame, iterations: int) -> DataFrame:
-    def fit(arm_cells: pa.Table) -> pa.Table:
-        mixture = _starting_mixture()
-        for _ in range(iterations):
-            mixture = _most_likely_mixture(_expected_totals(arm_cells, mixture), mixture)
-        users = int(arm_cells["users"].to_numpy().sum())
-        return pa.Table.from_pylist(_result_rows(arm_cells["exp_group"][0], users, mixture))
-
-    return cells.groupBy("exp_group").applyInArrow(fit, _SCHEMA)
-
-
-def _sum_expected_totals(
-    cells: DataFrame, mixtures: Mapping[int, np.ndarray]
-) -> dict[int, np.ndarray]:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for arm, mixture in mixtures.items():
-                own = batch.filter(batch["exp_group"].to_numpy() == arm)
-                expected = _expected_totals(own, mixture)
-                yield pa.record_batch({"arm": [arm], "sums": [expected.ravel()]})
+def _constant(mixtures: list[list[dict]]) -> Column:
+    """Unlike a number, a constant array is not compiled in, so all iterations share their code."""
+    return F.from_json(F.lit(json.dumps(mixtures)), f"array<array<{_COMPONENT}>>")
 
-    shape = (3, len(STARTING_RATES))
-    partial = cells.mapInArrow(partial_sums, "arm bigint, sums array<double>")
-    sums = F.array(*[F.sum(F.col("sums")[index]) for index in range(shape[0] * shape[1])])
-    per_arm = partial.groupBy("arm").agg(sums).collect()
-    return {arm: np.reshape(values, shape) for arm, values in per_arm}
 
+def _expected_totals(cells: DataFrame, mixtures: list[list[dict]]) -> list[Row]:
+    """Per arm: its users, and for each component the users, likes and views that fall to it."""
 
-def _fit_in_one_job_per_iteration(cells: DataFrame, iterations: int) -> DataFrame:
-    sizes = dict(cells.groupBy("exp_group").agg(F.sum("users")).collect())
-    mixtures = {arm: _starting_mixture() for arm in sizes}
-    for _ in range(iterations):
-        expected = _sum_expected_totals(cells, mixtures)
-        mixtures = {arm: _most_likely_mixture(expected[arm], mixtures[arm]) for arm in sizes}
-    rows = [row for arm, users in sizes.items() for row in _result_rows(arm, users, mixtures[arm])]
-    return cells.sparkSession.createDataFrame(rows, _SCHEMA)
-
-
-def two_peak_mixture(
-    units: DataFrame,
-    arms: Arms = Arms(),
-    iterations: int = 50,
-    max_cells_per_task: int = MAX_CELLS_PER_TASK,
-) -> DataFrame:
-    """Per arm, the ``share`` of users who like rarely or often and the ``rate`` at which they do.
+    def for_both(formula: str) -> list[str]:
+        return [formula.format(n=n, other=1 - n) for n in (0, 1)]
 
-    The fit is by expectation-maximisation over the counts of users per (views, likes) pair, with
-    likes capped at views. That table is small even for huge arms. If it is not, each iteration
-    becomes a distributed sum, and only the parameters of the two arms travel between jobs.
-    """
-    cells = materialize(
-        units.where(arms.either() & (F.col("views") > 0))
-        .groupBy("exp_group", "views", F.least("likes", "views").alias("likes"))
-        .agg(F.count("*").alias("users"))
+    return (
+        cells.withColumn("mixture", _constant(mixtures)[F.col("arm")])
+        .selectExpr("*", *for_both(_LOG_WEIGHT), *for_both(_MEMBERS))
+        .groupBy("arm")
+        .agg(F.sum("users"), *map(F.expr, for_both(_EXPECTED)))
+        .collect()
     )
-    if cells.count() <= max_cells_per_task:
-        return _fit_in_one_task_per_arm(cells, iterations)
-    return _fit_in_one_job_per_iteration(cells, iterations)

@@ -1,8 +1,10 @@
-"""Putting the verdicts of all methods on one experiment side by side."""
+"""Putting the verdicts of all methods side by side, for one experiment or for many."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.experiments.buckets import bucket_metrics
@@ -21,14 +23,23 @@ METHODS = {
     "ctr9_mann_whitney": ("ctr9", "u", "p_rank"),
 }
 
+# A conclusion needs this many of the seven methods to find a difference.
+MAJORITY = 4
+
+
+def _samples(rows: DataFrame, metrics: list[str], groups: DataFrame) -> DataFrame:
+    """The metrics' values in long form, with one empty row per group so that none is left out."""
+    values = rows.unpivot([*groups.columns, "exp_group"], metrics, "metric", "metric_value")
+    return stack([values, groups.withColumn("metric", F.explode(F.lit(metrics)))])
 
-def _samples(rows: DataFrame, metrics: list[str]) -> DataFrame:
-    """The metrics' values in long form, with one empty row each so that none goes unreported."""
-    names = constants(rows.sparkSession, F.explode(F.lit(metrics)).alias("metric"))
-    return stack([rows.unpivot("exp_group", metrics, "metric", "metric_value"), names])
 
+def _groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).distinct() if keys else constants(rows.sparkSession)
+
+
+def _test_samples(samples: DataFrame, arms: Arms, keys: Sequence[str]) -> DataFrame:
+    even = {"t": F.lit(0), "u": F.col("n_control") / 2 * F.col("n_treatment")}
 
-def _test_samples(samples: DataFrame, arms: Arms) -> DataFrame:
     def outcome(method: str, metric: str, statistic: str, p_value: str) -> Column:
         fields = F.struct(
             F.lit(method).alias("method"),
@@ -36,41 +47,57 @@ def _test_samples(samples: DataFrame, arms: Arms) -> DataFrame:
             "n_treatment",
             F.col(statistic).alias("statistic"),
             F.col(p_value).alias("p_value"),
+            (F.col(statistic) > even[statistic]).alias("control_leads"),
         )
         return F.when(F.col("metric") == metric, fields)
 
     outcomes = F.array(*[outcome(method, *parts) for method, parts in METHODS.items()])
-    tested = compare_arms(samples, "metric_value", arms, keys=["metric"])
-    return tested.select(F.inline(F.array_compact(outcomes)))
+    tested = compare_arms(samples, "metric_value", arms, keys=[*keys, "metric"])
+    return tested.select(*keys, F.inline(F.array_compact(outcomes)))
 
 
-def bucket_tests(buckets: DataFrame, arms: Arms = Arms()) -> DataFrame:
+def bucket_tests(buckets: DataFrame, arms: Arms = Arms(), keys: Sequence[str] = ()) -> DataFrame:
     """Test ``bucket_metrics``: bucket CTR by t-test and by rank, and the 0.9 quantile by rank."""
-    return _test_samples(_samples(buckets, ["bucket_ctr", "ctr9"]), arms)
+    samples = _samples(buckets, ["bucket_ctr", "ctr9"], _groups(buckets, keys))
+    return _test_samples(samples, arms, keys).drop("control_leads")
 
 
 def experiment_readout(
-    units: DataFrame, arms: Arms = Arms(), significance: float = 0.05, seed: int = 0
+    units: DataFrame,
+    arms: Arms = Arms(),
+    significance: float = 0.05,
+    seed: int = 0,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per method with its statistic and verdict: the six ``METHODS`` and the bootstrap.
+    """Per group of ``keys``, the verdict of each of the six ``METHODS`` and of the bootstrap.
 
     The bootstrap's statistic is treatment's overall CTR minus control's, and it is significant if
-    its interval excludes 0. ``units`` is read several times, so it is best materialized.
+    its interval excludes 0. A significant method names the ``better_arm``. The ``conclusion`` is
+    the bootstrap's if most methods are significant, and otherwise ``undecided``. ``units`` is read
+    several times, so it is best materialized.
     """
+    groups = _groups(units, keys)
     samples = [
-        _samples(smoothed_ctr(units, arms), ["ctr", "smoothed_ctr"]),
-        _samples(bucket_metrics(units), ["bucket_ctr", "ctr9"]),
+        _samples(smoothed_ctr(units, arms, keys=keys), ["ctr", "smoothed_ctr"], groups),
+        _samples(bucket_metrics(units, keys=keys), ["bucket_ctr", "ctr9"], groups),
     ]
-    tests = _test_samples(stack(samples), arms).withColumn(
+    tests = _test_samples(stack(samples), arms, keys).withColumn(
         "significant", F.col("p_value") < significance
     )
-    replicates = poisson_bootstrap(units, arms, seed=seed, with_observed=True)
+    replicates = poisson_bootstrap(units, arms, seed=seed, keys=keys, with_observed=True)
     bootstrap = (
-        bootstrap_summary(replicates, level=1 - significance)
+        bootstrap_summary(replicates, 1 - significance, keys)
         .where(F.col("quantity") == "difference")
         .withColumnsRenamed({"observed": "statistic", "separated": "significant"})
-        .withColumn("method", F.lit("bootstrap"))
+        .withColumns({"method": F.lit("bootstrap"), "control_leads": F.col("ci_high") < 0})
     )
-    return stack([tests, bootstrap]).select(
-        "method", "statistic", "p_value", "ci_low", "ci_high", "significant"
+
+    group, leader = Window.partitionBy(*keys), F.expr("if(control_leads, 'control', 'treatment')")
+    by_bootstrap = F.max(F.when(F.col("method") == "bootstrap", F.col("better_arm"))).over(group)
+    agreed = F.when(F.count_if("significant").over(group) >= MAJORITY, by_bootstrap)
+    verdict = ["method", "statistic", "p_value", "ci_low", "ci_high", "significant"]
+    return (
+        stack([tests, bootstrap])
+        .select(*keys, *verdict, F.when(F.col("significant"), leader).alias("better_arm"))
+        .withColumn("conclusion", F.coalesce(agreed, F.lit("undecided")))
     )

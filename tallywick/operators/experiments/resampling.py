@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.hashing import row_seed
-from tallywick.operators.experiments.significance import welch_from_moments
+from tallywick.operators.experiments.significance import counted_moments, welch_from_moments
 from tallywick.operators.experiments.units import Arms
 from tallywick.operators.histograms import histogram
 from tallywick.operators.reshape import constants, stack
@@ -158,16 +158,9 @@ def aa_split_tests(units: DataFrame, metric: str, trials: int = 1000, seed: int
         seed,
         lambda rng, users, size: rng.binomial(users, 0.5, size),
     )
-    moments = {}
-    for side, count in {"a": F.col("drawn"), "b": F.col("users") - F.col("drawn")}.items():
-        n, total, present = F.sum(count), F.sum(count * value), F.when(count > 0, value)
-        squares = F.sum(count * value * value) - total * F.try_divide(total, n)
-        varies = (F.min(present) < F.max(present)).cast("double")
-        moments[f"n_{side}"] = n
-        moments[f"mean_{side}"] = F.try_divide(total, n)
-        moments[f"var_{side}"] = F.try_divide(F.greatest(squares, F.lit(0.0)) * varies, n - 1)
     sides = draws.groupBy(F.col("repetition").alias("trial")).agg(
-        *[moment.alias(name) for name, moment in moments.items()]
+        *counted_moments(value, F.col("drawn"), "a"),
+        *counted_moments(value, F.col("users") - F.col("drawn"), "b"),
     )
     return welch_from_moments(sides, ["a", "b"]).select(
         "trial", "n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b", "p_value"

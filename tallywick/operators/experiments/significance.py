@@ -57,6 +57,28 @@ def welch_test(
     return tested.select(*keys, *_DESCRIPTION, "t", "dof", "p_value")
 
 
+def counted_moments(value: Column, count: Column, side: str) -> list[Column]:
+    """The aggregates that ``welch_from_moments`` needs, where each value occurs ``count`` times."""
+    n, total, present = F.sum(count), F.sum(count * value), F.when(count > 0, value)
+    squares = F.sum(count * value * value) - total * F.try_divide(total, n)
+    varies = (F.min(present) < F.max(present)).cast("double")
+    return [
+        F.coalesce(n, F.lit(0)).alias(f"n_{side}"),
+        F.try_divide(total, n).alias(f"mean_{side}"),
+        F.try_divide(F.greatest(squares, F.lit(0.0)) * varies, n - 1).alias(f"var_{side}"),
+    ]
+
+
+def welch_test_of_counts(cells: DataFrame, metric: str, count: str, arms: Arms) -> DataFrame:
+    """``welch_test`` of the ``count`` of units per arm and non-null value of the metric."""
+    moments = [
+        moment
+        for role, belongs in arms.roles().items()
+        for moment in counted_moments(F.col(metric), F.when(belongs, F.col(count)), role)
+    ]
+    return welch_from_moments(cells.agg(*moments)).select(*_DESCRIPTION, "t", "dof", "p_value")
+
+
 def _single_value_runs(units: DataFrame, metric: str, arms: Arms, keys: Sequence[str]) -> DataFrame:
     """Summarise the units of each distinct value as a *run*, a stretch of the sorted values.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.metrics import action_counts, ctr, pooled_ctr, totals
 from tallywick.operators.activity import identified
-from tallywick.operators.joins import join_lookup
+from tallywick.operators.joins import attach, join_lookup
 from tallywick.operators.reshape import SLICE, constants, stack, to_long
 from tallywick.periods import Period
 from tallywick.schemas import PROFILE
@@ -35,7 +35,8 @@ class Arms:
         return F.col("exp_group").isin(self.control, self.treatment)
 
 
-def _exposed(feed: DataFrame, period: Period, arms: Arms) -> DataFrame:
+def exposed(feed: DataFrame, period: Period, arms: Arms) -> DataFrame:
+    """The feed rows that an experiment's units are counted from."""
     return identified(feed, UNIT).where(period.covers() & arms.either())
 
 
@@ -47,14 +48,14 @@ def _count_units(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def user_ctr(feed: DataFrame, period: Period, arms: Arms = Arms()) -> DataFrame:
     """The units of an experiment. A user whose rows carry both groups is a unit of each arm."""
-    return _count_units(_exposed(feed, period, arms))
+    return _count_units(exposed(feed, period, arms))
 
 
-def arm_summary(units: DataFrame) -> DataFrame:
+def arm_summary(units: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each arm's size, its users who are also in the other arm, and its overall and mean CTR."""
     return (
-        units.withColumn("in_both", F.count("*").over(Window.partitionBy("user_id")) > 1)
-        .groupBy("exp_group")
+        units.withColumn("in_both", F.count("*").over(Window.partitionBy(*keys, "user_id")) > 1)
+        .groupBy(*keys, "exp_group")
         .agg(
             F.count("*").alias("users"),
             F.count("ctr").alias("users_with_ctr"),
@@ -66,12 +67,15 @@ def arm_summary(units: DataFrame) -> DataFrame:
     )
 
 
-def smoothed_ctr(units: DataFrame, arms: Arms = Arms(), alpha: float = 5) -> DataFrame:
+def smoothed_ctr(
+    units: DataFrame, arms: Arms = Arms(), alpha: float = 5, keys: Sequence[str] = ()
+) -> DataFrame:
     """Add ``smoothed_ctr``: the CTR after ``alpha`` more views at the arm's own ``global_ctr``."""
     units = units.where(arms.either())
-    two_rows = units.groupBy("exp_group").agg(pooled_ctr().alias("global_ctr"))
+    per_arm = units.groupBy(*keys, "exp_group").agg(pooled_ctr().alias("global_ctr"))
     smoothed = F.try_divide(F.col("likes") + alpha * F.col("global_ctr"), F.col("views") + alpha)
-    with_arm = units.join(F.broadcast(two_rows), "exp_group", "left")
+    # Without keys there are two rows. With them, adaptive execution goes by the measured size.
+    with_arm = attach(units, per_arm if keys else F.broadcast(per_arm), [*keys, "exp_group"])
     return with_arm.withColumn("smoothed_ctr", smoothed)
 
 
@@ -79,7 +83,7 @@ def units_by_segment(
     feed: DataFrame, period: Period, arms: Arms = Arms(), dimensions: Sequence[str] = PROFILE
 ) -> DataFrame:
     """Units formed per ``dimension`` and ``dimension_value``, from the rows with that value."""
-    rows = to_long(_exposed(feed, period, arms), dimensions, keep=[*UNIT, "action"])
+    rows = to_long(exposed(feed, period, arms), dimensions, keep=[*UNIT, "action"])
     return _count_units(rows, SLICE)
 
 
@@ -100,7 +104,7 @@ def units_day_by_day(feed: DataFrame, period: Period, arms: Arms = Arms()) -> Da
     """
     in_order = Window.partitionBy(*UNIT).orderBy("event_date")
     unchanged_until = F.coalesce(F.lead("event_date").over(in_order) - 1, F.lit(period.end))
-    running = _count_units(_exposed(feed, period, arms), ["event_date"]).select(
+    running = _count_units(exposed(feed, period, arms), ["event_date"]).select(
         *UNIT,
         F.sum("likes").over(in_order).alias("likes"),
         F.sum("views").over(in_order).alias("views"),

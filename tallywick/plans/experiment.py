@@ -1,14 +1,15 @@
-"""The whole analysis of one A/B test."""
+"""The whole analysis of one A/B test, or of every registered one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.operators.experiments.readout import experiment_readout
-from tallywick.operators.experiments.units import Arms, arm_summary, user_ctr
+from tallywick.operators.experiments.units import Arms, arm_summary, units_by_experiment, user_ctr
 from tallywick.operators.histograms import histogram
 from tallywick.periods import Period
-from tallywick.sources.logs import read_feed
+from tallywick.schemas import EXPERIMENTS
+from tallywick.sources.logs import read_checked, read_feed
 from tallywick.sources.tables import store, store_all
 
 
@@ -34,3 +35,21 @@ def analyse_experiment(
         "ctr_histogram": histogram(units, "ctr", by=["exp_group"], count="users"),
     }
     return store_all(results, output)["readout"]
+
+
+def analyse_all_experiments(
+    spark: SparkSession, feed: str, experiments: str, output: str, seed: int = 0
+) -> DataFrame:
+    """Test every registered experiment by seven methods, and say which arm is the better one.
+
+    Writes the tables of ``analyse_experiment`` with an ``experiment_id``, from one pass over the
+    log. In them ``exp_group`` is 1 for control and 2 for treatment, whatever groups took the roles.
+    """
+    keys, registry = ["experiment_id"], read_checked(spark, experiments, EXPERIMENTS)
+    units = store(units_by_experiment(read_feed(spark, feed), registry), f"{output}/units")
+    results = {
+        "readout": experiment_readout(units, seed=seed, keys=keys),
+        "arms": arm_summary(units.where(Arms().either()), keys),
+        "ctr_histogram": histogram(units, "ctr", keys=keys, by=["exp_group"], count="users"),
+    }
+    return store_all(results, output)["readout"]

@@ -15,7 +15,7 @@ from tallywick.operators.experiments.significance import (
 )
 from tallywick.operators.histograms import histogram
 from tallywick.operators.reshape import SLICE
-from tallywick.plans.experiment import analyse_experiment
+from tallywick.plans.experiment import analyse_all_experiments, analyse_experiment
 from tallywick.queries.app_data import AppData
 from tallywick.queries.calendar import EXPERIMENT_WEEK
 from tallywick.schemas import EXPERIMENTS
@@ -28,7 +28,7 @@ _BY_EXPERIMENT = ("experiment_id",)
 def ctr_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis: the statistic and verdict of each of seven methods."""
     feed, output = AppData(spark, data_dir).feed_path, new_run_folder(spark, "experiment")
-    return analyse_experiment(spark, feed, output, EXPERIMENT_WEEK)
+    return analyse_experiment(spark, feed, output, EXPERIMENT_WEEK).drop("better_arm", "conclusion")
 
 
 def experiment_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +131,12 @@ def _registered_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.units_by_experiment(data.feed(), registry)
 
 
+def all_experiments_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven methods on every registered experiment, with the better arm and a conclusion."""
+    data, output = AppData(spark, data_dir), new_run_folder(spark, "experiments")
+    return analyse_all_experiments(spark, data.feed_path, data.experiments_path, output)
+
+
 def all_experiments_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both CTR tests of every registered experiment, each with its own dates and groups."""
     return compare_arms(_registered_units(spark, data_dir), "ctr", keys=_BY_EXPERIMENT)

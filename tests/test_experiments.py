@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from tallywick.functions.metrics import ctr
 from tallywick.operators.experiments import resampling
 from tallywick.operators.experiments.mixture import two_peak_mixture
+from tallywick.operators.experiments.readout import experiment_readout
 from tallywick.operators.experiments.significance import compare_arms, mann_whitney_test, welch_test
 from tallywick.operators.experiments.units import Arms, smoothed_ctr
+from tallywick.operators.reshape import stack_labelled
 from tallywick.plans.experiment import analyse_experiment
 from tallywick.queries import experiments, experiments_sql
 from tallywick.queries.app_data import AppData
@@ -116,9 +118,62 @@ def test_the_mixture_recovers_two_peaks(two_peaks):
     assert found == pytest.approx([0.75, 0.1, 0.25, 0.5], abs=0.01)
 
 
-def test_the_distributed_mixture_equals_the_compact_one(two_peaks):
-    distributed = two_peak_mixture(two_peaks, iterations=4, max_cells_per_task=0)
-    assert_rows(distributed, two_peak_mixture(two_peaks, iterations=4).collect())
+def test_all_fifty_iterations_of_the_mixture_equal_those_of_numpy(two_peaks):
+    expected = []
+    for arm, units in two_peaks.toPandas().groupby("exp_group"):
+        likes, views = units.likes.to_numpy()[:, None], units.views.to_numpy()[:, None]
+        share, rate = np.array([0.5, 0.5]), np.array([0.1, 0.4])
+        for _ in range(50):
+            weight = share * rate**likes * (1 - rate) ** (views - likes)
+            weight /= weight.sum(axis=1, keepdims=True)
+            share, rate = weight.mean(axis=0), (weight * likes).sum(0) / (weight * views).sum(0)
+        expected += zip([arm] * 2, ["low", "high"], [len(units)] * 2, share.tolist(), rate.tolist())
+    assert_rows(two_peak_mixture(two_peaks.repartition(3)), expected)
+
+
+def test_keyed_readouts_never_pool_experiments_and_name_the_better_arm(spark):
+    rng = np.random.default_rng(0)
+
+    def arm(rate):
+        return [(likes, 40) for likes in rng.binomial(40, rate, 400)]
+
+    same = arm(0.5)
+    alone = {
+        "control": units_of(spark, arm(0.3), arm(0.2)),
+        "treatment": units_of(spark, arm(0.05), arm(0.1)),
+        "undecided": units_of(spark, same, same),
+    }
+    together = experiment_readout(stack_labelled(alone, "expected"), keys=["expected"]).collect()
+    assert len(together) == 21
+    for expected, rows in grouped(together, "expected", order="method").items():
+        separate = experiment_readout(alone[expected]).orderBy("method").collect()
+        assert [row.statistic for row in rows] == pytest.approx([row.statistic for row in separate])
+        assert {(row.better_arm or "undecided", row.conclusion) for row in rows} == {(expected,) * 2}
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_readout_of_all_experiments(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    readouts = grouped(
+        experiments.all_experiments_readout(spark, folder).collect(), "experiment_id", order="method"
+    )
+    columns, tested = sql_over(folder, experiments_sql.TESTS_PER_EXPERIMENT)
+    assert len(readouts) == len(tested)
+    for known in (dict(zip(columns, row)) for row in tested):
+        rows = {row.method: row for row in readouts[known["experiment_id"]]}
+        found = rows["welch"].statistic, rows["mann_whitney"].p_value
+        assert len(rows) == 7 and found == pytest.approx((known["t"], known["p_rank"]))
+        majority = sum(bool(row.significant) for row in rows.values()) >= 4
+        conclusion = majority and rows["bootstrap"].better_arm or "undecided"
+        assert {row.conclusion for row in rows.values()} == {conclusion}
+        assert all(bool(row.significant) == bool(row.better_arm) for row in rows.values())
+
+    january = f"""SELECT experiment_id FROM experiments WHERE start_day = '{EXPERIMENT_WEEK.start}'
+                  AND end_day = '{EXPERIMENT_WEEK.end}' AND (control_group, treatment_group) = (1, 2)"""
+    if tables == "sample_dir":
+        rows = readouts[sql_over(folder, january)[1][0][0]]
+        single = experiments.ctr_experiment_readout(spark, folder)
+        assert_rows(single.select("method", "statistic", "p_value"), [row[1:4] for row in rows])
 
 
 def test_the_mixture_copes_with_huge_accounts_and_extreme_rates(spark):
@@ -234,7 +289,7 @@ def test_the_readout_agrees_with_each_method_and_writes_its_tables(
         *[(row[0], *row[3:]) for row in stated(experiments_sql.BUCKET_TESTS)],
     ]
     assert_rows(
-        readout.where("method != 'bootstrap'"),
+        readout.where("method != 'bootstrap'").drop("better_arm", "conclusion"),
         [(method, statistic, p, None, None, p < 0.05) for method, statistic, p in expected],
     )
     (bootstrap,) = readout.where("method = 'bootstrap'").collect()
