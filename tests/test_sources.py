@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tallywick import schemas
 from tallywick.periods import Period
+from tallywick.plans import sql_jobs
 from tallywick.session import materialize, shared_folder
 from tallywick.sources.catalog import run_sql
 from tallywick.sources.database import Database, append_rows, publish_days, read_query
 from tallywick.sources.logs import read_feed, read_messages
-from tallywick.sources.tables import VersionedTable, replace_table, store_all
+from tallywick.sources.tables import IncrementalTable, VersionedTable, replace_table, store_all
 from tallywick.sources.tsv import read_tsv, write_tsv
 from tests.awkward_tables import SYSTEMS
 from tests.helpers import action, assert_rows, log_frame, settings, write_rows
@@ -216,3 +217,35 @@ def test_database_settings_are_read_and_never_shown(spark):
         database = Database.from_settings(spark)
     assert database == Database("jdbc:none", {"password": "xyzzy"})
     assert "xyzzy" not in repr(database)
+
+
+def test_increments_are_folded_together_and_none_is_lost(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table, file_counts = IncrementalTable(spark, str(tmp_path), "key long, n long", summed), []
+    for number in range(53, 74):
+        rows = spark.range(1).select(F.lit(number % 2).cast("long"), F.lit(2 ** (number - 53)))
+        increment = rows.toDF("key", "n").withColumn("n", F.col("n").cast("long"))
+        assert table.add(number, increment) and not table.add(number, increment)
+        file_counts.append(len(table.increments().inputFiles()))
+    assert file_counts == [1, 2, 1, *range(2, 9), 1, *range(2, 9), 2, 3, 4]
+    assert_rows(table.read(), [(1, int("10" * 10 + "1", 2)), (0, int("10" * 10, 2))])
+
+
+def test_a_city_too_long_for_the_database_is_an_error_and_is_never_cut(spark):
+    database, day = Database.embedded(spark), date(2026, 1, 2)
+
+    def counts(*cities):
+        rows = [(day, city, "view", 1) for city in cities]
+        return spark.createDataFrame(rows, "date date, city string, action string, actions long")
+
+    longest = ["x" * (sql_jobs.MAX_CITY_LENGTH - 1) + last for last in "ab"]
+    sql_jobs.append_city_counts(counts(*longest), database, "counts")
+    with pytest.raises(PySparkException, match="a city has over"):
+        sql_jobs.append_city_counts(counts("short", longest[0] + "c"), database, "counts")
+    kpis = sql_jobs.city_kpis(spark, database, "counts", Period(day, day))
+    assert sorted(row.city for row in kpis.collect()) == longest
+    append_rows(counts(longest[0] + "c"), database, "counts")
+    with pytest.raises(ValueError, match="a city in counts has over"):
+        sql_jobs.city_kpis(spark, database, "counts", Period(day, day))
