@@ -6,7 +6,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,7 @@ from tallywick.plans import (
     forecasts,
     ingest,
     morning_report,
+    nightly,
     report_upkeep,
     sql_jobs,
     user_table,
@@ -35,6 +36,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest-messages": ingest.ingest_messages,
     "import-exports": ingest.import_exports,
     "extract-user-days": ingest.extract_user_days,
+    "nightly": nightly.refresh_nightly,
     "load-yesterday": daily_load.load_yesterday,
     "load-days": daily_load.load_days,
     "catch-up": daily_load.catch_up,
@@ -51,6 +53,7 @@ COMMANDS: dict[str, Callable] = {
     "sketch-users": dashboards.add_user_sketches,
     "upsert-users": user_table.upsert_users,
     "analyse-experiment": experiment.analyse_experiment,
+    "analyse-all-experiments": experiment.analyse_all_experiments,
     "forecast-study": forecast_study.run_forecast_study,
     "build-series": forecasts.build_series,
     "fit-models": forecasts.fit_models,
@@ -71,6 +74,7 @@ _OPTION_TYPES = {
     str: (str, None),
     int: (int, "N"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
+    datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM:SS"),
     Period: (Period.parse, "FIRST_DAY..LAST_DAY"),
     TrendModel: (standard_model, "MODEL"),
     SplitPlan: (SplitPlan.parse, "TRAIN,STEP,HORIZON[,rolling]"),

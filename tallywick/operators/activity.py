@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.functions.metrics import action_counts, totals
-from tallywick.operators.reshape import conform, to_long
-from tallywick.schemas import MESSAGE_COUNTERS, PROFILE, REPORT, REPORT_COUNTERS, REPORT_KEYS
+from tallywick.operators.reshape import to_long
+from tallywick.schemas import MESSAGE_COUNTERS, PROFILE, REPORT_COUNTERS, REPORT_KEYS
 
 USER_DAY = ("user_id", "event_date")
 PAIR_DAY = ("user_id", "receiver_id", "event_date")
@@ -33,25 +33,25 @@ def message_pairs(messages: DataFrame) -> DataFrame:
     return identified(messages, PAIR_DAY).groupBy(*PAIR_DAY).agg(F.count("*").alias("messages"))
 
 
-def message_user_day(pairs: DataFrame) -> DataFrame:
+def message_user_day(pairs: DataFrame, is_partner: Column | bool = True) -> DataFrame:
     """Messages and distinct partners per user and day, in both directions.
 
     Each row of ``message_pairs`` is one partner of its sender and one of its recipient. Crediting
-    both ends in one aggregation needs neither a distinct count nor an outer join.
+    both ends in one aggregation needs neither a distinct count nor an outer join. A pair that
+    fails ``is_partner``, say because it has been counted before, adds only its messages.
     """
 
     def end(user: str, is_sender: bool) -> Column:
         return F.struct(F.col(user).alias("user_id"), F.lit(is_sender).alias("is_sender"))
 
-    ends = pairs.select(
-        "event_date", "messages", F.inline(F.array(end("user_id", True), end("receiver_id", False)))
-    )
-    is_sender, messages = F.col("is_sender"), F.col("messages")
+    both_ends = F.inline(F.array(end("user_id", True), end("receiver_id", False)))
+    ends = pairs.select("event_date", "messages", F.lit(is_partner).alias("counts"), both_ends)
+    is_sender, messages, counts = F.col("is_sender"), F.col("messages"), F.col("counts")
     return ends.groupBy(*USER_DAY).agg(
         F.sum(F.when(is_sender, messages).otherwise(0)).alias("messages_sent"),
-        F.count_if(is_sender).alias("users_sent"),
+        F.count_if(is_sender & counts).alias("users_sent"),
         F.sum(F.when(~is_sender, messages).otherwise(0)).alias("messages_received"),
-        F.count_if(~is_sender).alias("users_received"),
+        F.count_if(~is_sender & counts).alias("users_received"),
     )
 
 
@@ -80,13 +80,13 @@ def user_day_activity(
 
 
 def slice_totals(activity: DataFrame, dimensions: Sequence[str] = PROFILE) -> DataFrame:
-    """Sum ``user_day_activity`` per day and value of each dimension, in the report's schema.
+    """Sum ``user_day_activity`` per day and value of each dimension, in 64-bit counters.
 
     ``users_sent`` and ``users_received`` are sums of per-user counts: they count pairs of people.
     """
     profiles = activity.groupBy("event_date", *dimensions).agg(*totals(REPORT_COUNTERS))
     slices = to_long(profiles, dimensions, keep=["event_date", *REPORT_COUNTERS])
-    return conform(slices.groupBy(*REPORT_KEYS).agg(*totals(REPORT_COUNTERS)), REPORT)
+    return slices.groupBy(*REPORT_KEYS).agg(*totals(REPORT_COUNTERS))
 
 
 def daily_report(

@@ -29,14 +29,14 @@ def arrival() -> Column:
     return F.struct("first_time", no_source, "first_source")
 
 
-def sightings(feed: DataFrame) -> DataFrame:
+def sightings(feed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Partial rows of the user table, one per user and source, for ``merge_sightings``.
 
     Grouping by the source keeps the pass over raw rows a hash aggregate of fixed-width values.
     """
     return (
         identified(feed, ["user_id", "time"])
-        .groupBy("user_id", F.col("source").alias("first_source"))
+        .groupBy(*keys, "user_id", F.col("source").alias("first_source"))
         .agg(
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),

@@ -38,11 +38,13 @@ def _reported_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return stack_labelled(logs, "log")
 
 
-def report_as_loaded(feed: DataFrame, messages: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def report_as_loaded(
+    feed: DataFrame, messages: DataFrame, cutoffs: DataFrame, dimensions: Sequence[str] = PROFILE
+) -> DataFrame:
     """The daily report of every loaded day, from the rows that had arrived by its cut-off."""
     rows = _with_cutoff(_reported_rows(feed, messages), cutoffs)
     seen = rows.where("loaded_at <= loaded_through")
-    return daily_report(seen.where("log = 'feed'"), seen.where("log = 'messages'"))
+    return daily_report(seen.where("log = 'feed'"), seen.where("log = 'messages'"), dimensions)
 
 
 def missed_rows(feed: DataFrame, messages: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywick.operators.activity import daily_report
+from tallywick.operators.reshape import conform
 from tallywick.periods import Period
 from tallywick.schemas import PROFILE, REPORT, check_schema
 from tallywick.sources import files
@@ -17,18 +19,36 @@ from tallywick.sources.tables import replace_days, stored_days
 
 # Holds one marker per completed load, named for its period. Readers skip such folders.
 _LOADED_PERIODS = "_progress/loaded"
+# Holds one marker that lists the dimensions, in the order that decides where messages count.
+_DIMENSIONS = "_progress/dimensions"
 
 
-def ensure_report_table(spark: SparkSession, target: str, catalog_name: str | None = None) -> None:
-    """Create the report table, Parquet by ``event_date``, if absent; optionally in the catalog.
+def report_dimensions(
+    spark: SparkSession, target: str, wanted: Sequence[str] = ()
+) -> tuple[str, ...]:
+    """The dimensions of the report at ``target``; for a new one, ``wanted`` or gender, OS and age.
 
-    A target that holds some other table, such as a log, is refused.
+    Jobs replace whole days, so a target is refused if it holds a report by other dimensions or
+    some other table, such as a log.
     """
-    files.make_folder(spark, target)
-    days = stored_days(spark, target)
-    if days:
+    recorded = [tuple(n.split(",")) for n in files.names_after(spark, f"{target}/{_DIMENSIONS}")]
+    dimensions = tuple(wanted) or next(iter(recorded), PROFILE)
+    if days := stored_days(spark, target):
         latest = spark.read.option("basePath", target).parquet(f"{target}/event_date={days[-1]}")
         check_schema(latest.schema, REPORT, target)
+        if not recorded:
+            stored = read_report(spark, target).agg(F.collect_set("dimension")).first()[0]
+            recorded = [] if set(stored) <= set(dimensions) else [tuple(sorted(stored))]
+    if recorded and recorded != [dimensions]:
+        raise ValueError(f"{target} is a report by {recorded[0]}, not by {dimensions}")
+    return dimensions
+
+
+def ensure_report_table(
+    spark: SparkSession, target: str, dimensions: Sequence[str], catalog_name: str | None = None
+) -> None:
+    """Create the report table, Parquet by ``event_date``, if absent; optionally in the catalog."""
+    files.write_marker(spark, f"{target}/{_DIMENSIONS}/{','.join(dimensions)}")
     if catalog_name:
         register_day_table(spark, catalog_name, target, REPORT)
 
@@ -44,17 +64,21 @@ def load_days(
     messages: str,
     target: str,
     period: Period,
-    dimensions: Sequence[str] = PROFILE,
+    dimensions: Sequence[str] = (),
     catalog_name: str | None = None,
 ) -> None:
-    """Compute the report for a period and replace those days whole, even if they are now empty."""
+    """Compute the report for a period and replace those days whole, even if they are now empty.
+
+    ``dimensions`` are only needed for a new table, which is by gender, OS and age without them.
+    """
+    dimensions = report_dimensions(spark, target, dimensions)
     report = daily_report(
         read_feed(spark, feed).where(period.covers()),
         read_messages(spark, messages).where(period.covers()),
         dimensions,
     )
-    ensure_report_table(spark, target, catalog_name)
-    replace_days(report, target, period.days())
+    ensure_report_table(spark, target, dimensions, catalog_name)
+    replace_days(conform(report, REPORT), target, period.days())
     if catalog_name:
         spark.catalog.recoverPartitions(catalog_name)
     files.write_marker(spark, f"{target}/{_LOADED_PERIODS}/{period}")
@@ -66,12 +90,11 @@ def load_yesterday(
     messages: str,
     target: str,
     run_date: date,
+    dimensions: Sequence[str] = (),
     catalog_name: str | None = None,
 ) -> None:
     """The nightly load: add the day before ``run_date`` to the report table."""
-    load_days(
-        spark, feed, messages, target, Period.days_before(run_date), catalog_name=catalog_name
-    )
+    load_days(spark, feed, messages, target, Period.days_before(run_date), dimensions, catalog_name)
 
 
 def missing_periods(
@@ -97,6 +120,7 @@ def catch_up(
     period: Period,
     days_per_step: int = 45,
     max_steps: int | None = None,
+    dimensions: Sequence[str] = (),
 ) -> list[Period]:
     """Load the days of a period that are still missing, and return what this run loaded.
 
@@ -106,5 +130,5 @@ def catch_up(
     """
     steps = missing_periods(spark, target, period, days_per_step)[:max_steps]
     for step in steps:
-        load_days(spark, feed, messages, target, step)
+        load_days(spark, feed, messages, target, step, dimensions)
     return steps

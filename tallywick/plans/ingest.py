@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tallywick.operators import screening
 from tallywick.operators.activity import USER_DAY, feed_user_day
 from tallywick.schemas import EXPORT_LINES, PROFILE
-from tallywick.sources.logs import read_checked, read_feed, read_messages, with_event_date
+from tallywick.sources.deliveries import write_receipt
+from tallywick.sources.logs import read_checked, read_feed, read_messages
 from tallywick.sources.tables import gathered_by_day, read_partitions, replace_matching
 from tallywick.sources.tsv import read_tsv, write_tsv
 
 
 def accepted_table(target: str) -> str:
-    """The path of the sound rows under an ingest target. Any job can read a log from there."""
+    """The path of the sound rows under an ingest target."""
     return f"{target}/zone=accepted"
 
 
@@ -44,18 +45,22 @@ def _write_zones(
     return read_partitions(rows.sparkSession, target, zoned.schema, folders)
 
 
-def _ingest_log(screened: DataFrame, target: str, delivery: str) -> DataFrame:
+def store_log(screened: DataFrame, target: str, delivery: str) -> DataFrame:
+    """File a delivery's rows by zone and day, and return them as written.
+
+    ``target`` itself, with both zones, is the log that other jobs read. Most reports count some of
+    the quarantined rows, such as a view without a user.
+    """
     is_sound = F.col("status") == screening.ACCEPTED
-    # Only accepted rows are filed by day; in the quarantine that would mostly make tiny files.
-    filed_under = F.when(is_sound, F.col("event_date"))
-    dated = gathered_by_day(screened).withColumn("event_date", filed_under)
-    return with_event_date(_write_zones(dated, is_sound, target, delivery, "event_date"))
+    written = _write_zones(gathered_by_day(screened), is_sound, target, delivery, "event_date")
+    write_receipt(screened.sparkSession, target, delivery)
+    return written
 
 
 def ingest_feed(spark: SparkSession, feed: str, target: str, delivery: str = "full") -> DataFrame:
     """Store a delivery of the feed log by day, and tally what was written by day and status."""
     screened = screening.screen_feed(read_feed(spark, feed))
-    return screening.tally_feed(_ingest_log(screened, target, delivery))
+    return screening.tally_feed(store_log(screened, target, delivery))
 
 
 def ingest_messages(
@@ -63,7 +68,7 @@ def ingest_messages(
 ) -> DataFrame:
     """Store a delivery of the message log by day, and tally what was written by day and status."""
     screened = screening.screen_messages(read_messages(spark, messages))
-    return screening.tally_messages(_ingest_log(screened, target, delivery))
+    return screening.tally_messages(store_log(screened, target, delivery))
 
 
 def write_export_lines(lines: DataFrame, target: str, delivery: str) -> DataFrame:

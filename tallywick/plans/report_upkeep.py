@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators import freshness
 from tallywick.operators.activity import daily_report
-from tallywick.plans.daily_load import ensure_report_table, read_report
-from tallywick.schemas import LOAD_RUNS
+from tallywick.operators.reshape import conform
+from tallywick.plans.daily_load import ensure_report_table, read_report, report_dimensions
+from tallywick.schemas import FEED, LOAD_RUNS, MESSAGES, REPORT
 from tallywick.session import materialize, spread
-from tallywick.sources import files
+from tallywick.sources.deliveries import Bookmark
 from tallywick.sources.logs import read_checked, read_feed, read_messages
-from tallywick.sources.tables import replace_days, replace_table, store
+from tallywick.sources.tables import VersionedTable, replace_days, replace_table, store
 
-# A cut-off table of how far merges have brought each day. It lives and goes with the report.
-_MERGES = "_progress/merges"
+# What merges have examined: a cut-off table, and each log's deliveries. It goes with the report.
+_MERGED = "_progress/merged"
 
 
 def _successful_loads(spark: SparkSession, runs: str) -> DataFrame:
@@ -23,26 +26,25 @@ def _successful_loads(spark: SparkSession, runs: str) -> DataFrame:
     return cutoffs.where(F.col("loaded_through").isNotNull()).drop("attempts")
 
 
+def _latest(cutoffs: DataFrame, others: DataFrame) -> DataFrame:
+    both = cutoffs.unionByName(others)
+    return both.groupBy("event_date").agg(F.max("loaded_through").alias("loaded_through"))
+
+
 def rebuild_as_loaded(
-    spark: SparkSession, feed: str, messages: str, runs: str, target: str
+    spark: SparkSession,
+    feed: str,
+    messages: str,
+    runs: str,
+    target: str,
+    dimensions: Sequence[str] = (),
 ) -> None:
     """Write the report table as the scheduled runs, with their retries and reruns, left it."""
-    report = freshness.report_as_loaded(
-        read_feed(spark, feed), read_messages(spark, messages), _successful_loads(spark, runs)
-    )
-    ensure_report_table(spark, target)
-    replace_table(spread(report, "event_date"), target, "event_date")
-
-
-def _current_cutoffs(spark: SparkSession, runs: str, target: str) -> DataFrame:
-    cutoffs, merges = _successful_loads(spark, runs), f"{target}/{_MERGES}"
-    if not files.names_after(spark, merges):
-        return cutoffs
-    return (
-        cutoffs.unionByName(spark.read.schema(cutoffs.schema).parquet(merges))
-        .groupBy("event_date")
-        .agg(F.max("loaded_through").alias("loaded_through"))
-    )
+    logs = read_feed(spark, feed), read_messages(spark, messages)
+    dimensions = report_dimensions(spark, target, dimensions)
+    report = freshness.report_as_loaded(*logs, _successful_loads(spark, runs), dimensions)
+    replace_table(spread(conform(report, REPORT), "event_date"), target, "event_date")
+    ensure_report_table(spark, target, dimensions)
 
 
 def merge_late_rows(
@@ -51,27 +53,46 @@ def merge_late_rows(
     """Rewrite the loaded days that have gained rows since their last load or merge.
 
     Distinct partners and the profile that takes a user's messages can't be updated by addition, so
-    such a day is computed again. Every row of the report is written to ``changes`` with what
-    happened to it, and that table is returned. A second merge finds no day to rewrite.
+    such a day is computed again, by the table's own dimensions. Every row of the report is written
+    to ``changes`` with what happened to it, and that table is returned. A second merge finds no day
+    to rewrite. Of an ingested log, only new deliveries and newly loaded days are searched.
     """
+    # Taken before the logs are listed, so that no delivery counts as seen without having been read.
+    bookmarks = [
+        Bookmark(spark, feed, f"{target}/{_MERGED}/feed"),
+        Bookmark(spark, messages, f"{target}/{_MERGED}/messages"),
+    ]
     logs = read_feed(spark, feed), read_messages(spark, messages)
-    ensure_report_table(spark, target)
-    gained = materialize(
-        freshness.missed_rows(*logs, _current_cutoffs(spark, runs, target)).select(
-            "event_date", F.col("last_arrival").alias("loaded_through")
-        )
-    )
-    # One row per report day. As a plain list, the days let the next scans skip all others.
-    days = sorted(row.event_date for row in gained.collect())
+    dimensions = report_dimensions(spark, target)
+    ensure_report_table(spark, target, dimensions)
+    loads = _successful_loads(spark, runs)
+    examined = VersionedTable(spark, f"{target}/{_MERGED}/cutoffs", loads.schema)
+    cutoffs = _latest(loads, examined.read())
+
+    # These lists have one entry per report day. As plain values, they let scans skip other days.
+    new_days = [day for day, _ in loads.join(examined.read(), "event_date", "left_anti").collect()]
+    searched = [
+        bookmark.unseen_rows(schema).union(log.where(F.col("event_date").isin(new_days)))
+        if bookmark.is_ingested
+        else log
+        for log, bookmark, schema in zip(logs, bookmarks, (FEED, MESSAGES))
+    ]
+    missed = freshness.missed_rows(*searched, cutoffs)
+    gained = materialize(missed.selectExpr("event_date", "last_arrival AS loaded_through"))
+    days = sorted(day for day, _ in gained.collect())
+
     is_rewritten = F.col("event_date").isin(days)
-    fresh = materialize(daily_report(*[log.where(is_rewritten) for log in logs]))
-    stored = read_report(spark, target)
+    fresh = daily_report(*[log.where(is_rewritten) for log in logs], dimensions)
+    fresh, stored = materialize(conform(fresh, REPORT)), read_report(spark, target)
     untouched = stored.where(~is_rewritten).withColumn("change", F.lit("unchanged"))
     touched = freshness.report_changes(stored.where(is_rewritten), fresh)
     outcome = store(touched.unionByName(untouched), changes)
     if days:
         replace_days(fresh, target, days)
-        gained.write.mode("append").parquet(f"{target}/{_MERGES}")
+    if days or new_days:
+        examined.replace(_latest(cutoffs, gained))
+    for bookmark in bookmarks:
+        bookmark.move()
     return outcome
 
 
@@ -80,5 +101,5 @@ def reconcile_report(
 ) -> DataFrame:
     """Check each scheduled day's totals in the report table against the logs' own counts."""
     logs = read_feed(spark, feed), read_messages(spark, messages)
-    scheduled = read_checked(spark, runs, LOAD_RUNS)
-    return freshness.reconcile(read_report(spark, target), *logs, scheduled)
+    scheduled, dimensions = read_checked(spark, runs, LOAD_RUNS), report_dimensions(spark, target)
+    return freshness.reconcile(read_report(spark, target), *logs, scheduled, dimensions)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.operators.cohorts import USER_TABLE_SCHEMA, merge_sightings, sightings
 from tallywick.sources.logs import read_feed
-from tallywick.sources.tables import VersionedTable
+from tallywick.sources.tables import IncrementalTable
 
 
-def user_table(spark: SparkSession, target: str) -> VersionedTable:
-    """The user table at ``target``. Its version is the number of the last delivery merged."""
-    return VersionedTable(spark, target, USER_TABLE_SCHEMA)
+def user_table(spark: SparkSession, target: str) -> IncrementalTable:
+    """The user table at ``target``, whose increments are the ``sightings`` of deliveries."""
+    return IncrementalTable(spark, target, USER_TABLE_SCHEMA, merge_sightings)
 
 
 def merge_delivery(rows: DataFrame, target: str, delivery: int) -> bool:
@@ -20,13 +20,7 @@ def merge_delivery(rows: DataFrame, target: str, delivery: int) -> bool:
     Deliveries are numbered consecutively. One that was merged before is skipped, so that its rows
     count once, and one that comes before its turn is refused. Returns whether this call merged it.
     """
-    table = user_table(rows.sparkSession, target)
-    last = table.version()
-    if last is not None and delivery > last + 1:
-        raise ValueError(f"delivery {last + 1} has to be merged before delivery {delivery}")
-    return table.advance(
-        delivery, lambda users: merge_sightings(users.unionByName(sightings(rows)))
-    )
+    return user_table(rows.sparkSession, target).add(delivery, sightings(rows))
 
 
 def upsert_users(spark: SparkSession, feed: str, target: str, delivery: int) -> bool:

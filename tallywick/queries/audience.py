@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.operators import audience, cohorts, sketches
 from tallywick.plans import dashboards
-from tallywick.plans.user_table import merge_delivery, user_table
+from tallywick.plans.user_table import user_table
 from tallywick.queries.app_data import AppData
 from tallywick.queries.calendar import BASELINE_DAY, CAMPAIGN
-from tallywick.session import new_run_folder
+from tallywick.session import materialize, new_run_folder
 from tallywick.streaming.replay import DELIVERIES, delivery_number
 
 
@@ -49,11 +49,12 @@ def campaign_usage_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table after the feed was merged into it in deliveries, in order of arrival."""
-    feed, target = AppData(spark, data_dir).feed(), new_run_folder(spark, "users")
-    delivery = delivery_number(feed)
+    feed, users = AppData(spark, data_dir).feed(), user_table(spark, new_run_folder(spark, "users"))
+    numbered = feed.withColumn("delivery", delivery_number(feed))
+    seen = materialize(cohorts.sightings(numbered, ["delivery"]))
     for number in range(DELIVERIES):
-        merge_delivery(feed.where(delivery == number), target, number)
-    return user_table(spark, target).read()
+        users.add(number, seen.where(seen["delivery"] == number))
+    return users.read()
 
 
 def approx_trailing_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

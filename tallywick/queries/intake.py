@@ -20,7 +20,7 @@ SELECT exp_group, count(*) AS users, sum(likes) AS likes, sum(views) AS views,
 FROM (SELECT exp_group, user_id,
              count_if(action = 'like') AS likes, count_if(action = 'view') AS views
       FROM {db}.feed_actions
-      WHERE CAST(time AS DATE) BETWEEN :first_day AND :last_day
+      WHERE event_date BETWEEN :first_day AND :last_day
         AND exp_group IS NOT NULL AND user_id IS NOT NULL
       GROUP BY exp_group, user_id)
 GROUP BY exp_group

@@ -13,11 +13,17 @@ from tallywick.streaming.landing import LiveJob
 DELIVERIES = 3
 
 
-def delivery_number(log: DataFrame, arrival: str = "loaded_at", count: int = DELIVERIES) -> Column:
-    """Which of ``count`` parts of similar size, from 0, a row belongs to by a non-null column."""
+def delivery_cuts(log: DataFrame, arrival: str = "loaded_at", count: int = DELIVERIES) -> list[str]:
+    """As text, the values of a non-null column that cut a log into ``count`` similar parts."""
     levels = [part / count for part in range(1, count + 1)]
     ends = log.agg(F.percentile_approx(arrival, levels, 100).cast("array<string>")).first()[0] or []
-    cuts = [F.lit(end).cast(log.schema[arrival].dataType) for end in ends[:-1]]
+    return ends[:-1]
+
+
+def delivery_number(log: DataFrame, arrival: str = "loaded_at", count: int = DELIVERIES) -> Column:
+    """Which of the parts between the ``delivery_cuts``, from 0, a row belongs to."""
+    data_type = log.schema[arrival].dataType
+    cuts = [F.lit(cut).cast(data_type) for cut in delivery_cuts(log, arrival, count)]
     return sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
 
 

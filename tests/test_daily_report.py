@@ -7,10 +7,11 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tallywick import schemas
+from tallywick.operators import activity, freshness
 from tallywick.operators.activity import daily_report
 from tallywick.operators.reshape import conform
 from tallywick.periods import Period
-from tallywick.plans import daily_load, report_upkeep
+from tallywick.plans import daily_load, ingest, report_upkeep
 from tallywick.plans.morning_report import read_morning_report, write_morning_report
 from tallywick.queries.app_data import AppData
 from tests.helpers import (
@@ -66,10 +67,21 @@ def stored_days(spark, target):
 
 def test_report_of_a_hand_made_day(spark):
     report = daily_report(log_frame(spark, FEED), log_frame(spark, MESSAGES, schemas.MESSAGES))
-    assert report.schema.simpleString() == schemas.REPORT.simpleString()
+    assert report.columns == schemas.REPORT.names
     assert_rows(report, REPORT)
 
 
+def test_only_the_stored_report_is_limited_to_32_bits(spark, logs, target, monkeypatch):
+    count = activity.feed_user_day
+    monkeypatch.setattr(
+        activity, "feed_user_day", lambda *args: count(*args).withColumn("views", F.lit(2**31))
+    )
+    report = daily_report(log_frame(spark, FEED), log_frame(spark, [], schemas.MESSAGES))
+    assert report.agg(F.max("views")).first()[0] == 2**32
+    with pytest.raises(PySparkException, match="views does not fit int"):
+        daily_load.load_yesterday(spark, *logs, target, RUN_DATE)
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_counter_that_overflows_fails_the_job(spark, ansi):
     narrow = spark.createDataFrame([], "views int").schema
@@ -182,6 +194,66 @@ def test_late_rows_are_merged_once_into_their_days_only(spark, target, tmp_path)
     assert data_files(target) == merged
 
 
+def successful_runs(*days):
+    return [
+        dict(run_id=day, report_day=date(2026, 1, day), outcome="success")
+        | {"started_at": moment(f"2026-01-{day + 1:02} 01:00")}
+        for day in days
+    ]
+
+
+def test_a_report_by_other_dimensions_survives_all_upkeep(spark, target, tmp_path):
+    feed = [action(1, f"2026-01-0{day}", source="ads", city="A") for day in (1, 2, 3, 4)]
+    feed.append(action(2, NOON, loaded_at="2026-01-09", source="organic", city="B"))
+    folder = write_tables(tmp_path, feed_actions=feed, load_runs=successful_runs(1, 2))
+    data, dimensions = AppData(spark, folder), ["source", "city"]
+    sources = (*data.log_paths, data.load_runs_path)
+    daily_load.load_yesterday(spark, *data.log_paths, target, DAY, dimensions)
+    report_upkeep.rebuild_as_loaded(spark, *sources, target)
+    report_upkeep.merge_late_rows(spark, *sources, target, str(tmp_path / "changes"))
+    daily_load.catch_up(spark, *data.log_paths, target, Period(RUN_DATE, RUN_DATE))
+    daily_load.load_yesterday(spark, *data.log_paths, target, date(2026, 1, 5))
+    with pytest.raises(ValueError, match="is a report by"):
+        daily_load.load_days(spark, *data.log_paths, target, THREE_DAYS, ["city", "source"])
+    expected = daily_report(*data.logs(), dimensions).collect()
+    assert_rows(daily_load.read_report(spark, target), expected)
+    checked = report_upkeep.reconcile_report(spark, *sources, target).select("dimension", "agrees")
+    assert_rows(checked, [("source", True), ("city", True)] * 2)
+
+
+def test_a_report_that_does_not_record_its_dimensions_is_not_overwritten(spark, logs, target):
+    by_city = daily_report(log_frame(spark, FEED), log_frame(spark, [], schemas.MESSAGES), ["city"])
+    conform(by_city, schemas.REPORT).write.partitionBy("event_date").parquet(target)
+    with pytest.raises(ValueError, match="is a report by"):
+        daily_load.load_yesterday(spark, *logs, target, RUN_DATE)
+
+
+def test_a_merge_searches_only_the_new_deliveries_of_ingested_logs(
+    spark, target, tmp_path, monkeypatch
+):
+    stored, searched = (str(tmp_path / "feed"), str(tmp_path / "messages")), []
+    search = freshness.missed_rows
+
+    def counting_search(feed, *others):
+        searched.append(feed.count())
+        return search(feed, *others)
+
+    monkeypatch.setattr(freshness, "missed_rows", counting_search)
+    late = [[action(9, NOON, loaded_at=f"2026-01-0{day}", age=day)] for day in (5, 6)]
+    for number, rows in enumerate([FEED + NEIGHBOURING_DAYS[:1], *late]):
+        folder = write_tables(tmp_path / "in", feed_actions=rows, load_runs=successful_runs(1, 2))
+        data = AppData(spark, folder)
+        ingest.ingest_feed(spark, data.feed_path, stored[0], str(number))
+        if number == 0:
+            log_frame(spark, [], schemas.MESSAGES).write.parquet(stored[1])
+            report_upkeep.rebuild_as_loaded(spark, *stored, data.load_runs_path, target)
+        changes = str(tmp_path / "changes")
+        report_upkeep.merge_late_rows(spark, *stored, data.load_runs_path, target, changes)
+    assert searched[1:] == [1, 1]
+    expected = daily_report(*map(spark.read.parquet, stored)).collect()
+    assert_rows(daily_load.read_report(spark, target), expected)
+
+
 def test_a_retried_morning_report_is_there_once_and_in_date_order(spark, logs, tmp_path):
     for _ in range(2):
         write_morning_report(spark, logs[0], str(tmp_path / "out"), RUN_DATE)

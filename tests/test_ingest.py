@@ -1,16 +1,34 @@
 """Screening logs and export lines, and the user table."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from tallywick import schemas
-from tallywick.plans import ingest
+from tallywick.operators.activity import daily_report
+from tallywick.operators.audience import service_overlap, service_use
+from tallywick.operators.forecast.series import daily_series
+from tallywick.operators.kpis import daily_kpis
+from tallywick.plans import ingest, nightly
 from tallywick.plans.user_table import merge_delivery, user_table
 from tallywick.queries.app_data import AppData
-from tallywick.sources.logs import read_feed
+from tallywick.queries.nightly_sql import DAILY_OVERVIEW
+from tallywick.sources import files
+from tallywick.sources.deliveries import read_days
+from tallywick.sources.logs import read_feed, read_messages
 from tests.awkward_tables import EXPORT_CASES, export_rows
-from tests.helpers import action, assert_rows, log_frame, moment, write_rows
+from tests.helpers import (
+    action,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    log_frame,
+    message,
+    moment,
+    write_rows,
+    write_tables,
+)
 
 
 def test_ingest_stores_every_row_unchanged_and_once(spark, awkward_dir, tmp_path):
@@ -25,6 +43,57 @@ def test_ingest_stores_every_row_unchanged_and_once(spark, awkward_dir, tmp_path
     assert {row.status for row in quarantine.collect()} == {"no_time", "no_user", "bad_action"}
 
 
+def test_an_ingested_log_gives_the_answers_of_the_raw_one(spark, awkward_dir, tmp_path):
+    data, stored = AppData(spark, awkward_dir), (str(tmp_path / "feed"), str(tmp_path / "messages"))
+    ingest.ingest_feed(spark, data.feed_path, stored[0])
+    ingest.ingest_messages(spark, data.messages_path, stored[1])
+
+    def answers(feed, messages):
+        yield daily_kpis(feed)
+        yield daily_report(feed, messages)
+        yield service_overlap(service_use(feed, messages))
+        yield daily_series(feed, ["city"], date(2026, 3, 1))
+
+    ingested = answers(read_feed(spark, stored[0]), read_messages(spark, stored[1]))
+    for found, expected in zip(ingested, answers(*data.logs())):
+        assert_rows(found, expected.collect())
+
+
+def test_replacing_a_delivery_lists_no_data_file(spark, tmp_path, monkeypatch):
+    listed, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *args: listed.extend(find(*args)) or find(*args))
+    source = write_rows(tmp_path / "delivery", [action(1, "2026-01-02")], schemas.FEED)
+    for _ in range(2):
+        ingest.ingest_feed(spark, source, str(tmp_path / "feed"))
+    assert listed and all(path.endswith("delivery=full") for path in listed)
+
+
+def test_a_nightly_run_touches_only_its_days_and_counts_once(spark, tmp_path, monkeypatch):
+    # The late action takes user 1's message out of the slice Unknown, which then vanishes.
+    feed = [action(2, "2026-01-01"), action(1, "2026-01-02", loaded_at="2026-01-05", gender=0)]
+    folder = write_tables(tmp_path, feed_actions=feed, message_actions=[message(1, 1, "2026-01-02")])
+    logs, target, cut = AppData(spark, folder).log_paths, str(tmp_path / "out"), moment("2026-01-02")
+    first, second = date(2026, 1, 1), date(2026, 1, 2)
+    assert nightly.refresh_nightly(spark, *logs, target, loaded_through=cut) == [first, second]
+    untouched = {name for name in data_files(target) if f"={first}" in name}
+
+    def stop(*args):
+        raise ConnectionError("lost after the logs were stored")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(nightly, "replace_days", stop)
+        nightly.refresh_nightly(spark, *logs, target, loaded_after=cut)
+    assert nightly.refresh_nightly(spark, *logs, target, loaded_after=cut) == [second]
+    with pytest.raises(ValueError, match="overlaps"):
+        nightly.refresh_nightly(spark, *logs, target)
+
+    assert untouched < data_files(target)
+    assert len(read_days(spark, f"{target}/feed", schemas.FEED, [second]).inputFiles()) == 1
+    assert_matches_sql(nightly.nightly_overview(spark, target), folder, DAILY_OVERVIEW)
+    expected = daily_report(*AppData(spark, folder).logs()).collect()
+    assert_rows(nightly.read_nightly_tables(spark, target)["report"], expected)
+
+
 def test_a_later_delivery_adds_to_a_day_instead_of_replacing_it(spark, tmp_path):
     target = str(tmp_path / "feed")
     for user, delivery in [(1, "monday"), (2, "tuesday"), (2, "tuesday")]:

@@ -1,16 +1,12 @@
 """What keeps the jobs cheap at scale: single scans, pruning, no Python and no cross joins."""
 
 import re
-from datetime import date
 
 import pytest
 
-from tallywick.operators.kpis import daily_kpis
-from tallywick.periods import Period
-from tallywick.plans.ingest import accepted_table, ingest_feed
-from tallywick.queries import audience, experiments, forecasts, kpis, reports
+from tallywick.plans.ingest import ingest_feed
+from tallywick.queries import audience, experiments, forecasts, intake, kpis, reports
 from tallywick.queries.app_data import AppData
-from tallywick.sources.logs import read_feed
 
 RELATIONAL_QUERIES = [
     reports.daily_report,
@@ -68,8 +64,11 @@ def test_date_and_group_filters_reach_the_scan(spark, sample_dir, capsys):
     )
 
 
-def test_an_ingested_log_is_pruned_by_day(spark, awkward_dir, tmp_path, capsys):
-    ingest_feed(spark, AppData(spark, awkward_dir).feed_path, str(tmp_path))
-    feed = read_feed(spark, accepted_table(str(tmp_path)))
-    daily_kpis(feed.where(Period.days_before(date(2026, 3, 7)).covers())).explain("formatted")
-    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2026-03-06", capsys.readouterr().out)
+@pytest.mark.parametrize(
+    ("query", "first_day"),
+    [(kpis.kpi_last_week, "2026-02-28"), (intake.templated_sql_run, "2026-01-02")],
+)
+def test_an_ingested_log_is_pruned_by_day(spark, awkward_dir, tmp_path, capsys, query, first_day):
+    ingest_feed(spark, AppData(spark, awkward_dir).feed_path, AppData(spark, tmp_path).feed_path)
+    query(spark, str(tmp_path)).explain("formatted")
+    assert re.search(rf"PartitionFilters: .*event_date#\d+ >= {first_day}", capsys.readouterr().out)
