@@ -3,8 +3,8 @@
 A job is an object with a folder of its own. ``writers`` turns input streams into writers that the
 caller starts with a trigger of their choice, and ``table`` reads the current result.
 
-No row is dropped for lateness, so there are no watermarks. State that grows with the history, such
-as user-days, is therefore kept in Parquet, where past days cost nothing until a late row touches
-them; Spark's state store holds only state that stays small. Every write is keyed by the batch
-number, so a batch that is repeated after a failure counts once.
+Spark's state store keeps running totals per key, such as a user-day, and a batch changes the tables
+only by what its own keys contribute. No row is dropped for lateness, so there are no watermarks and
+the state grows with the history; ``build_session`` therefore keeps it in RocksDB, off the heap.
+Every write is keyed by the batch number, so a batch that is repeated after a failure counts once.
 """

@@ -2,74 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallywick.functions.labels import UNKNOWN
-from tallywick.functions.metrics import totals
-from tallywick.operators.cohorts import arrival, sightings
+from tallywick.operators.activity import identified
+from tallywick.operators.cohorts import arrival
 from tallywick.schemas import FEED
-from tallywick.sources import files
-from tallywick.sources.tables import VersionedTable, store
-from tallywick.streaming.landing import LiveJob, columns_of
+from tallywick.sources.tables import IncrementalTable, VersionedTable
+from tallywick.streaming.changes import LiveChanges, add_to_sums, is_first
+from tallywick.streaming.landing import columns_of
 
 _ARRIVAL = "struct<first_time: timestamp_ntz, no_source: boolean, first_source: string>"
-MOVES_SCHEMA = f"user_id bigint, arrival {_ARRIVAL}, replaced {_ARRIVAL}, batch bigint"
-COHORTS_SCHEMA = "cohort_day date, source string, new_users bigint"
 
 
-class LiveArrivals(LiveJob):
+class LiveArrivals(LiveChanges):
     """New users per arrival day and traffic source.
 
-    A batch records a *move* for each user whose arrival it sets or brings forward, which is about
-    one row per user in all. Each move adds one to its new cohort and takes one from the old.
+    The state store knows each user's earliest row. A batch records a *move* for each user whose
+    earliest row it holds, which is about one row per user in all. Only if such a user is not new
+    are the recent moves read, to take them out of the cohort that they were in.
     """
 
     inputs = (columns_of(FEED, "user_id", "time", "source"),)
+    keys = ("user_id",)
 
     def _cohorts(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/cohorts", COHORTS_SCHEMA)
-
-    def _record_moves(self, batch: DataFrame, number: int) -> DataFrame:
-        history = f"{self.folder}/moves"
-        files.make_folder(self.spark, history)
-        known = (
-            self.spark.read.schema(MOVES_SCHEMA)
-            .parquet(history)
-            .where(F.col("batch") < number)
-            .select("user_id", F.col("arrival").alias("known"))
-        )
-        moves = (
-            sightings(batch)
-            .join(known, "user_id", "left")
-            .groupBy("user_id")
-            .agg(F.min(arrival()).alias("arrival"), F.min("known").alias("replaced"))
-            .where("replaced IS NULL OR arrival < replaced")
-        )
-        return store(moves, f"{history}/batch={number}")
-
-    def absorb(self, batch: DataFrame, number: int) -> None:
-        """Record a batch's moves and apply them to the cohorts' counts."""
-
-        def corrected(cohorts: DataFrame) -> DataFrame:
-            changes = (
-                self._record_moves(batch, number)
-                .selectExpr("stack(2, arrival, 1L, replaced, -1L) AS (cohort, new_users)")
-                .where(F.col("cohort").isNotNull())
-                .select(
-                    F.col("cohort.first_time").cast("date").alias("cohort_day"),
-                    F.coalesce("cohort.first_source", F.lit(UNKNOWN)).alias("source"),
-                    "new_users",
-                )
-            )
-            counts = cohorts.unionByName(changes).groupBy("cohort_day", "source")
-            return counts.agg(*totals(["new_users"])).where("new_users > 0")
-
-        self._cohorts().advance(number, corrected)
-
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        return [self._on_each_batch(feed, self.absorb)]
+        return self._sums("cohorts", "cohort_day date, source string, new_users bigint")
+
+    def _moves(self) -> IncrementalTable:
+        def earliest(moves: DataFrame) -> DataFrame:
+            least = [F.min(name).alias(name) for name in ("cohort_day", "arrival")]
+            return moves.groupBy("user_id").agg(*least)
+
+        schema = f"user_id bigint, cohort_day date, arrival {_ARRIVAL}"
+        return IncrementalTable(self.spark, f"{self.folder}/moves", schema, earliest, ["cohort_day"])
+
+    def rows(self, feed: DataFrame) -> DataFrame:
+        seen = identified(feed).withColumnsRenamed({"time": "first_time", "source": "first_source"})
+        return seen.select("user_id", arrival().alias("arrival"), F.lit(1).alias("actions"))
+
+    def combine(self, measure: str, values: Column) -> Column:
+        return F.min(values) if measure == "arrival" else super().combine(measure, values)
+
+    def absorb(self, changes: DataFrame, number: int) -> None:
+        history, day = self._moves(), F.col("arrival.first_time").cast("date")
+        moves = changes.where("arrival = total_arrival").withColumn("cohort_day", day)
+        counted = _in_cohort(moves, 1)
+        # A user's old cohort is never earlier than their new one.
+        if since := moves.where(~is_first("actions")).agg(F.min("cohort_day")).first()[0]:
+            recent = history.increments().where(F.col("cohort_day") >= since)
+            replaced = history.combine(recent.join(moves, "user_id", "left_semi"))
+            counted = counted.union(_in_cohort(replaced, -1))
+        add_to_sums(self._cohorts(), number, counted, ["cohort_day", "source"], "new_users > 0")
+        history.add(number, moves)
 
     def table(self) -> DataFrame:
         return self._cohorts().read()
+
+
+def _in_cohort(moves: DataFrame, sign: int) -> DataFrame:
+    source = F.coalesce("arrival.first_source", F.lit(UNKNOWN)).alias("source")
+    return moves.select("cohort_day", source, F.lit(sign).alias("new_users"))

@@ -1,4 +1,4 @@
-"""Live tables whose counters Spark's state store keeps, and whose changed rows are upserted."""
+"""Live counters: a running experiment, and the daily series that forecasts start from."""
 
 from __future__ import annotations
 
@@ -9,50 +9,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallywick.functions.metrics import action_flags, ctr, totals
 from tallywick.operators.activity import identified
-from tallywick.operators.experiments.significance import welch_test
-from tallywick.operators.experiments.units import UNIT, Arms, user_ctr
-from tallywick.operators.joins import upsert
+from tallywick.operators.experiments.significance import welch_test_of_counts
+from tallywick.operators.experiments.units import UNIT, Arms, exposed
 from tallywick.periods import Period
 from tallywick.schemas import FEED
-from tallywick.sources.tables import VersionedTable
-from tallywick.streaming.landing import LiveJob, columns_of
+from tallywick.sources.tables import IncrementalTable, VersionedTable
+from tallywick.streaming.changes import LiveChanges, add_to_sums
+from tallywick.streaming.landing import columns_of
 
-UNITS_SCHEMA = "exp_group int, user_id bigint, likes bigint, views bigint, ctr double"
+UNITS_SCHEMA = "exp_group int, user_id bigint, likes bigint, views bigint"
 SERIES_SCHEMA = "city string, day date, on_time_actions bigint, late_actions bigint"
 
 
 @dataclass(frozen=True)
-class ExperimentMonitor(LiveJob):
+class ExperimentMonitor(LiveChanges):
     """The units of a running experiment, and the t-test of their CTR after each batch.
 
-    Rows outside the experiment are filtered out first, so the state stops growing when it ends.
+    A batch moves its own units within a table of users per arm and CTR, from which the test
+    follows. Rows outside the experiment are filtered out, so the state stops growing when it ends.
     """
 
     period: Period
     arms: Arms = Arms()
 
     inputs = (columns_of(FEED, "user_id", "time", "action", "exp_group"),)
+    keys = UNIT
 
-    def units(self) -> VersionedTable:
+    def units(self) -> IncrementalTable:
         """Every unit's current likes, views and CTR."""
-        return VersionedTable(self.spark, f"{self.folder}/units", UNITS_SCHEMA)
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*UNIT).agg(*totals(["likes", "views"])).withColumn("ctr", ctr())
+
+        return IncrementalTable(self.spark, f"{self.folder}/units", UNITS_SCHEMA, summed)
+
+    def _cells(self) -> VersionedTable:
+        return self._sums("cells", "exp_group int, ctr double, users bigint")
 
     def _current_test(self) -> DataFrame:
-        return welch_test(self.units().read(), "ctr", self.arms)
+        return welch_test_of_counts(self._cells().read(), "ctr", "users", self.arms)
 
     def _published(self, test: DataFrame) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/test", test.schema)
 
-    def absorb(self, changed: DataFrame, number: int) -> None:
-        """Store the units that a batch changed and publish the test."""
-        self.units().advance(number, lambda stored: upsert(stored, changed, UNIT))
+    def rows(self, feed: DataFrame) -> DataFrame:
+        return exposed(feed, self.period, self.arms).select(*UNIT, *action_flags())
+
+    def absorb(self, changes: DataFrame, number: int) -> None:
+        now = "try_divide(total_likes, total_views)"
+        before = "try_divide(total_likes - likes, total_views - views)"
+        moved = changes.selectExpr("exp_group", f"stack(2, {now}, 1, {before}, -1) AS (ctr, users)")
+        add_to_sums(self._cells(), number, moved.dropna(), ["exp_group", "ctr"], keep="users > 0")
+        self.units().add(number, changes)
         test = self._current_test()
         self._published(test).advance(number, lambda _: test)
 
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        return [self._on_each_change(user_ctr(feed, self.period, self.arms), self.absorb)]
-
     def table(self) -> DataFrame:
         test = self._current_test()
         published = self._published(test)
@@ -60,7 +73,7 @@ class ExperimentMonitor(LiveJob):
 
 
 @dataclass(frozen=True)
-class LiveSeries(LiveJob):
+class LiveSeries(LiveChanges):
     """Each city's daily actions, apart by whether they were loaded before the day closed.
 
     Lateness is a property of the row, not of a watermark, so it doesn't depend on how batches are
@@ -71,26 +84,31 @@ class LiveSeries(LiveJob):
     closes_after: timedelta = timedelta(hours=25)
 
     inputs = (FEED,)
+    keys = ("city", "day")
 
     def _series(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/series", SERIES_SCHEMA)
-
-    def absorb(self, changed: DataFrame, number: int) -> None:
-        """Store the counts that a batch changed."""
-        self._series().advance(number, lambda stored: upsert(stored, changed, ["city", "day"]))
+        return self._sums("series", SERIES_SCHEMA)
 
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        counted = identified(feed, ["event_date", "city", "action"])
+    def _counted(self, feed: DataFrame) -> DataFrame:
         closing = F.col("event_date").cast("timestamp_ntz") + F.lit(self.closes_after)
-        is_late = F.col("loaded_at") > closing
-        counts = counted.groupBy("city", F.col("event_date").alias("day")).agg(
-            F.count_if(~is_late).alias("on_time_actions"), F.count_if(is_late).alias("late_actions")
+        counted = identified(feed, ["event_date", "city", "action"])
+        return counted.withColumn("late", F.col("loaded_at") > closing)
+
+    def rows(self, feed: DataFrame) -> DataFrame:
+        return self._counted(feed).selectExpr(
+            "city", "event_date AS day", "NOT late AS on_time_actions", "late AS late_actions"
         )
-        set_aside = counted.where(is_late).writeStream.format("parquet").options(
+
+    def absorb(self, changes: DataFrame, number: int) -> None:
+        add_to_sums(self._series(), number, changes, self.keys)
+
+    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
+        late = self._counted(feed).where("late").drop("late")
+        set_aside = late.writeStream.format("parquet").options(
             path=f"{self.folder}/late_rows",
             checkpointLocation=f"{self.folder}/late_rows_checkpoint",
         )
-        return [self._on_each_change(counts, self.absorb), set_aside]
+        return [*super().writers(feed), set_aside]
 
     def late_rows(self) -> DataFrame:
         """The feed rows that were loaded after their day had closed."""

@@ -1,155 +1,174 @@
-"""Live tables in which each day depends only on that day's rows, but not additively."""
+"""Live tables by day, whose distinct counts grow when the state store first meets a key."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tallywick.functions.metrics import action_counts, ctr, totals
+from tallywick.functions.metrics import action_flags, ctr, totals
 from tallywick.operators import activity, audience
 from tallywick.operators.activity import PAIR_DAY, USER_DAY, identified
-from tallywick.operators.joins import upsert
-from tallywick.operators.reshape import stack
-from tallywick.schemas import FEED, FEED_COUNTERS, MESSAGES, PROFILE
-from tallywick.sources import files
-from tallywick.sources.logs import with_event_date
-from tallywick.sources.tables import (
-    VersionedTable,
-    empty_table,
-    gathered_by_day,
-    read_partitions,
-    replace_partitions,
+from tallywick.operators.reshape import conform, stack, to_long
+from tallywick.schemas import (
+    FEED,
+    FEED_COUNTERS,
+    MESSAGE_COUNTERS,
+    MESSAGES,
+    PROFILE,
+    REPORT,
+    REPORT_COUNTERS,
+    REPORT_KEYS,
 )
-from tallywick.streaming.landing import LiveJob, columns_of
-
-
-class LiveDayTable(LiveJob):
-    """Stores a summary of each batch by day, then recomputes the days that the batch touched.
-
-    Other days are neither read nor written, so a batch costs the same however long the history.
-    """
+from tallywick.sources.tables import IncrementalTable, VersionedTable
+from tallywick.streaming.changes import LiveChanges, add_to_sums, is_first
+from tallywick.streaming.landing import columns_of
 
-    def rows(self, *logs: DataFrame) -> DataFrame:
-        """The usable rows of all inputs as one table."""
-        return identified(stack(logs), ["event_date"])
+_MESSAGE_DAYS = (
+    "user_id long, event_date date, "
+    "messages_sent long, users_sent long, messages_received long, users_received long"
+)
+_RANKED_PROFILE = (
+    "struct<no_gender: boolean, gender: int, no_os: boolean, os: string, no_age: boolean, age: int>"
+)
 
-    @abstractmethod
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        """Reduce some ``rows`` to what ``conclude`` needs, keeping ``event_date``."""
 
-    @abstractmethod
-    def conclude(self, summaries: DataFrame) -> DataFrame:
-        """The result for some days, from the summaries of all batches that touched them."""
+class LiveKpis(LiveChanges):
+    """Daily DAU, views, likes and CTR of the feed."""
 
-    def writers(self, *streams: DataFrame) -> list[DataStreamWriter]:
-        return [self._on_each_batch(self.rows(*streams), self.absorb)]
+    inputs = (columns_of(FEED, "user_id", "time", "action"),)
+    keys = USER_DAY
 
-    def absorb(self, batch: DataFrame, number: int) -> None:
-        """Bring the table up to date with one batch of ``rows``."""
-        summary = gathered_by_day(self.summarise(batch)).withColumn("batch", F.lit(number))
-        history = f"{self.folder}/summaries"
-        replace_partitions(summary, history, "event_date", "batch")
-        written = files.find(self.spark, f"{history}/event_date=*/batch={number}")
-        days = [path.rpartition("/")[0] for path in written]
-        summaries = read_partitions(self.spark, history, summary.schema, days)
-        self._publish(self.conclude(summaries), number)
+    def _days(self) -> VersionedTable:
+        return self._sums("table", "date date, dau long, views long, likes long")
 
-    def _schema(self) -> StructType:
-        logs = [with_event_date(empty_table(self.spark, schema)) for schema in self.inputs]
-        return self.conclude(self.summarise(self.rows(*logs))).schema
+    def rows(self, feed: DataFrame) -> DataFrame:
+        dated = identified(feed, ["event_date"])
+        return dated.select(*USER_DAY, F.isnotnull("user_id").alias("visits"), *action_flags())
 
-    def _publish(self, days: DataFrame, number: int) -> None:
-        replace_partitions(gathered_by_day(days), f"{self.folder}/table", "event_date")
+    def absorb(self, changes: DataFrame, number: int) -> None:
+        dau = is_first("visits").cast("long").alias("dau")
+        added = changes.select(F.col("event_date").alias("date"), dau, *FEED_COUNTERS)
+        add_to_sums(self._days(), number, added, ["date"])
 
     def table(self) -> DataFrame:
-        schema, path = self._schema(), f"{self.folder}/table"
-        files.make_folder(self.spark, path)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        return self._days().read().withColumn("ctr", ctr())
 
 
-class LiveDailyTotals(LiveDayTable):
-    """A ``LiveDayTable`` with a single row per ``date``, too small for a folder per day."""
+class LiveServiceOverlap(LiveChanges):
+    """Daily users of the feed only, the messenger only and both.
 
-    def _totals(self, schema: StructType) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/table", schema)
-
-    def _publish(self, days: DataFrame, number: int) -> None:
-        self._totals(days.schema).advance(number, lambda stored: upsert(stored, days, ["date"]))
-
-    def table(self) -> DataFrame:
-        return self._totals(self._schema()).read()
-
-
-class LiveKpis(LiveDailyTotals):
-    """Daily DAU, views, likes and CTR of the feed."""
+    Users move between these groups, but the users of the feed, the messenger and either only grow.
+    """
 
-    inputs = (columns_of(FEED, "user_id", "time", "action"),)
+    inputs = (columns_of(FEED, "user_id", "time"), columns_of(MESSAGES, "user_id", "time"))
+    keys = USER_DAY
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*USER_DAY).agg(*action_counts())
+    def _days(self) -> VersionedTable:
+        return self._sums("table", "date date, feed long, messenger long, either long")
 
-    def conclude(self, summaries: DataFrame) -> DataFrame:
-        return (
-            summaries.groupBy(F.col("event_date").alias("date"))
-            .agg(F.count_distinct("user_id").alias("dau"), *totals(FEED_COUNTERS))
-            .withColumn("ctr", ctr())
+    def rows(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
+        return audience.service_use(feed, messages).selectExpr(
+            *USER_DAY, "service = 'feed' AS feed", "service != 'feed' AS messenger", "1 AS either"
         )
 
+    def absorb(self, changes: DataFrame, number: int) -> None:
+        users = [is_first(use).cast("long").alias(use) for use in ("feed", "messenger", "either")]
+        added = changes.select(F.col("event_date").alias("date"), *users)
+        add_to_sums(self._days(), number, added, ["date"])
 
-class LiveServiceOverlap(LiveDailyTotals):
-    """Daily users of the feed only, the messenger only and both."""
+    def table(self) -> DataFrame:
+        users = self._days().read()
+        return users.selectExpr(
+            "date",
+            "either - messenger AS feed_only",
+            "either - feed AS messenger_only",
+            "feed + messenger - either AS both_services",
+            "either AS active_users",
+        )
 
-    inputs = (columns_of(FEED, "user_id", "time"), columns_of(MESSAGES, "user_id", "time"))
 
-    def rows(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
-        return audience.service_use(feed, messages)
+def _added_messages(pairs: DataFrame) -> DataFrame:
+    return activity.message_user_day(pairs, is_partner=is_first("messages"))
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
 
-    def conclude(self, summaries: DataFrame) -> DataFrame:
-        return audience.service_overlap(summaries)
+class LiveMessageDays(LiveChanges):
+    """Each user's daily messages and distinct partners, in both directions."""
 
+    inputs = (columns_of(MESSAGES, "user_id", "receiver_id", "time"),)
+    keys = PAIR_DAY
 
-def _merged_pairs(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy(*PAIR_DAY).agg(*totals(["messages"]))
+    def _user_days(self) -> IncrementalTable:
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*USER_DAY).agg(*totals(rows.drop(*USER_DAY).columns))
 
+        return IncrementalTable(self.spark, f"{self.folder}/table", _MESSAGE_DAYS, summed)
 
-class LiveMessageDays(LiveDayTable):
-    """Each user's daily messages and distinct partners, in both directions."""
+    def rows(self, messages: DataFrame) -> DataFrame:
+        return identified(messages, PAIR_DAY).selectExpr(*PAIR_DAY, "1 AS messages")
 
-    inputs = (columns_of(MESSAGES, "user_id", "receiver_id", "time"),)
+    def absorb(self, changes: DataFrame, number: int) -> None:
+        self._user_days().add(number, _added_messages(changes))
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        return activity.message_pairs(rows)
+    def table(self) -> DataFrame:
+        return self._user_days().read()
 
-    def conclude(self, summaries: DataFrame) -> DataFrame:
-        return activity.message_user_day(_merged_pairs(summaries))
 
+class LiveReport(LiveChanges):
+    """The daily report by gender, OS and age. Only its message rows have a ``receiver_id``.
 
-class LiveReport(LiveDayTable):
-    """The daily report by gender, OS and age. Only its message rows have a ``receiver_id``."""
+    Views and likes are simply added to their slices. Messages follow the user's smallest profile of
+    the day, so a user-day that gains messages or a profile is taken out of its slices and put back.
+    A slice exists for as long as some row or user-day gives it ``support``.
+    """
 
     inputs = (
         columns_of(FEED, "user_id", "time", "action", *PROFILE),
         columns_of(MESSAGES, "user_id", "receiver_id", "time"),
     )
+    keys = (*PAIR_DAY, *PROFILE)
+
+    def _slices(self) -> VersionedTable:
+        counters = ", ".join(f"{name} long" for name in (*REPORT_COUNTERS, "support"))
+        return self._sums("table", f"{columns_of(REPORT, *REPORT_KEYS).toDDL()}, {counters}")
+
+    def _user_days(self) -> IncrementalTable:
+        def merged(rows: DataFrame) -> DataFrame:
+            smallest = F.min("profile").alias("profile")
+            return rows.groupBy(*USER_DAY).agg(*totals(MESSAGE_COUNTERS), smallest)
+
+        schema = f"{_MESSAGE_DAYS}, profile {_RANKED_PROFILE}"
+        return IncrementalTable(self.spark, f"{self.folder}/users", schema, merged, ["event_date"])
 
     def rows(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
-        return stack([identified(feed), identified(messages, PAIR_DAY)])
+        actions = identified(feed).select(*USER_DAY, *PROFILE, *action_flags())
+        pairs = identified(messages, PAIR_DAY).selectExpr(*PAIR_DAY, "1 AS messages")
+        return stack([actions.withColumn("support", F.lit(1)), pairs])
+
+    def absorb(self, changes: DataFrame, number: int) -> None:
+        actions, user_days = changes.where("receiver_id IS NULL"), self._user_days()
+        nulls_last = [part for name in PROFILE for part in (F.isnull(name), F.col(name))]
+        profile = F.struct(*nulls_last).cast(_RANKED_PROFILE).alias("profile")
+        profiles = actions.where(is_first("support")).select(*USER_DAY, profile)
+        gained = stack([_added_messages(changes.where("messages > 0")), profiles])
+
+        days = [day for (day,) in changes.select("event_date").distinct().collect()]
+        stored = user_days.increments().where(F.col("event_date").isin(days))
+        before = stored.join(gained, list(USER_DAY), "left_semi")
+        moved = [
+            _under_profile(user_days.combine(before), sign=-1),
+            _under_profile(user_days.combine(before.unionByName(gained)), sign=1),
+        ]
+        counters = [*REPORT_COUNTERS, "support"]
+        added = stack([actions, *moved]).groupBy("event_date", *PROFILE).agg(*totals(counters))
+        sliced = to_long(added, PROFILE, keep=["event_date", *counters])
+        # The slices come first, because they need the user-days as they were before this batch.
+        add_to_sums(self._slices(), number, sliced, REPORT_KEYS, keep="support > 0")
+        user_days.add(number, gained)
+
+    def table(self) -> DataFrame:
+        return conform(self._slices().read(), REPORT)
 
-    def summarise(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*PAIR_DAY, *PROFILE).agg(
-            *action_counts(), F.count("receiver_id").alias("messages")
-        )
 
-    def conclude(self, summaries: DataFrame) -> DataFrame:
-        from_feed = F.col("receiver_id").isNull()
-        feed, messages = summaries.where(from_feed), summaries.where(~from_feed)
-        profiles = feed.groupBy(*USER_DAY, *PROFILE).agg(*totals(FEED_COUNTERS))
-        message_days = activity.message_user_day(_merged_pairs(messages))
-        return activity.slice_totals(activity.user_day_activity(profiles, message_days))
+def _under_profile(user_days: DataFrame, sign: int) -> DataFrame:
+    signed = [(sign * F.col(name)).alias(name) for name in MESSAGE_COUNTERS]
+    return user_days.select("event_date", "profile.*", *signed, F.lit(sign).alias("support"))

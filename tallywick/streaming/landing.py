@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from tallywick.schemas import check_schema
 from tallywick.sources import files
 from tallywick.sources.logs import with_event_date
-from tallywick.sources.tables import store
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -61,13 +60,6 @@ class LiveJob(ABC):
         writer = rows.writeStream.foreachBatch(absorb)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
-    def _on_each_change(self, aggregate: DataFrame, absorb: BatchHandler) -> DataStreamWriter:
-        # The state store commits only if the batch is evaluated, even when its write is skipped.
-        def evaluate_once(changed: DataFrame, number: int) -> None:
-            absorb(store(changed, f"{self.folder}/last_changes"), number)
-
-        return self._on_each_batch(aggregate, evaluate_once).outputMode("update")
-
     def run(
         self,
         landings: Sequence[str],

@@ -1,12 +1,15 @@
 """Live jobs between batches, and after crashes."""
 
+import random
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tallywick import schemas
 from tallywick.queries import (
@@ -73,6 +76,43 @@ def test_crashes_and_random_arrival_change_nothing(spark, awkward_dir, tmp_path,
     assert_matches_sql(job.table(), awkward_dir, statement)
 
 
+def test_the_files_that_a_batch_reads_do_not_grow(spark, awkward_dir, tmp_path, monkeypatch):
+    session, batches, read = spark.newSession(), 23, DataFrameReader.parquet
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    files_read = {kind.__name__: [0] for kind in JOBS if kind not in (LiveSeries, LiveImport)}
+
+    def counting_read(reader, *paths, **options):
+        frame = read(reader, *paths, **options)
+        for name in files_read.keys() & paths[0].split("/"):
+            files_read[name][-1] += len(frame.inputFiles())
+        return frame
+
+    def run(kind):
+        def absorb(self, changes, number):
+            files_read[kind.__name__].append(0)
+            kind.absorb(self, changes, number)
+
+        tables, statement = JOBS[kind]
+        settings = [EXPERIMENT_WEEK] if kind is ExperimentMonitor else []
+        counted = type("Counted", (kind,), {"absorb": absorb})
+        job = counted(session, str(tmp_path / kind.__name__), *settings)
+        job.run([str(tmp_path / table) for table in tables], max_files_per_batch=1)
+        assert_matches_sql(job.table(), awkward_dir, statement)
+
+    for table in BOTH_LOGS:
+        rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+        order = random.Random(0).sample(range(len(rows)), len(rows))
+        (tmp_path / table).mkdir()
+        for batch in range(batches):
+            pq.write_table(rows.take(order[batch::batches]), tmp_path / table / f"{batch}.parquet")
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
+    with ThreadPoolExecutor(len(files_read)) as pool:
+        list(pool.map(run, [kind for kind in JOBS if kind.__name__ in files_read]))
+    for _, *counts in files_read.values():
+        # Eight increments are folded into one file, and eight such files into one again.
+        assert len(counts) == batches and max(counts[8:-1]) <= max(counts[:8]) + 1
+
+
 def test_the_report_is_current_after_each_batch_and_drops_vanished_slices(spark, tmp_path):
     job = LiveReport(spark, str(tmp_path / "job"))
     landings = [tmp_path / "feed", tmp_path / "messages"]
