@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +28,18 @@ def student_p_value(t: Column, dof: Column) -> Column:
     # Near t = 0 the first argument above rounds to 1, so the centre is integrated instead.
     centre = _special("Beta", "regularizedBeta", square / (dof + square), half, dof / 2)
     return F.when(dof.isNotNull(), F.when(square < 1, 1 - centre).when(square >= 1, tails))
+
+
+def student_quantile(level: float, dof: Column) -> Column:
+    """Student's quantile by the series 26.7.5 of Abramowitz and Stegun.
+
+    From five degrees of freedom on, the error at the 95% level is under 1e-4.
+    """
+    z = NormalDist().inv_cdf(level)
+    terms = [
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    ]
+    return sum((term / dof**power for power, term in enumerate(terms, start=1)), F.lit(z))

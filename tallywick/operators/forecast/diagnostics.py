@@ -49,7 +49,11 @@ def trace_check(draws: DataFrame, keys: Sequence[str], parameter: str = "obs_sig
 def posterior_summary(
     draws: DataFrame, keys: Sequence[str], parameters: Sequence[str], level: float = 0.9
 ) -> DataFrame:
-    """Per series and ``parameter``, the posterior median, a central interval and ``r_hat``."""
+    """Per series and ``parameter``, the posterior median, a central interval and ``r_hat``.
+
+    A parameter that is fixed, like the effect of a regressor that never varied, has no chains that
+    could disagree, so whether it ``converged`` is null.
+    """
     group, tail = [*keys, "model", "parameter"], (1 - level) / 2
     values = draws.unpivot(
         [*keys, "model", "chain", "draw"], list(parameters), "parameter", "value"
@@ -63,6 +67,6 @@ def posterior_summary(
             F.percentile("value", tail).alias("interval_low"),
             F.percentile("value", 1 - tail).alias("interval_high"),
             F.max("r_hat").alias("r_hat"),
-            F.bool_and("converged").alias("converged"),
+            F.when(F.min("value") < F.max("value"), F.bool_and("converged")).alias("converged"),
         )
     )

@@ -6,7 +6,8 @@ result doesn't depend on which others share its task.
 
 The priors are uniform for both smoothing rates and for ``nu``; normal for the trend slope and the
 regression coefficients, relative to the window's mean level; and half-Cauchy for ``obs_sigma``,
-relative to the window's mean absolute daily change.
+relative to the window's mean absolute daily change. Parameters whose mean absolute one-step error is
+clearly above that change, which is what repeating yesterday's value achieves, have no prior mass.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ TREND_PRIOR = 0.01
 REGRESSOR_PRIOR = 2.0
 MIN_SIGMA = 1e-3
 MIN_NU, MAX_NU = 5.0, 40.0
+MAX_RELATIVE_ERROR = 1.19
 
 # The rows of a point in parameter space. The first three lie in [0, 1], with ``nu`` on a log scale;
 # the trend slope and one coefficient per regressor come last.
@@ -31,8 +33,10 @@ _RATES, _NOISE, _COEFFICIENTS = slice(_NU), slice(_NU, _TREND), slice(_TREND, No
 _BOUNDED = slice(_LOG_SIGMA)
 
 # The posterior can peak both at a sluggish and at a nimble level, so the search starts from each.
+# The last repeats yesterday's value, and so always has prior mass.
 _STARTING_RATES = ((0.1, 0.1), (0.4, 0.7), (1.0, 0.0))
-_SEARCH_SWEEPS = 16
+# A search ends when this many sweeps together have raised its log density by less than this.
+_PATIENCE, _TOLERANCE = 3, 1e-3
 _FIRST_STEP = 0.25
 _NUDGE = 1e-4
 _TARGET_ACCEPTANCE = 0.35
@@ -47,10 +51,12 @@ def _columns(window: np.ndarray, scale: float) -> np.ndarray:
 class _Posterior:
     """The posterior of each window, with ``copies`` points in it that can be moved."""
 
-    # The current points, their log densities and the filtered columns at their rates.
+    # The current points, their log densities, the filtered columns at their rates, and whether
+    # their errors are small enough to have prior mass.
     point: np.ndarray
     density: np.ndarray
     filtered: np.ndarray
+    allowed: np.ndarray
 
     def __init__(self, windows: Sequence[np.ndarray], phi: np.ndarray, copies: int, dtype: type):
         def per_point(per_window: Sequence) -> np.ndarray:
@@ -63,7 +69,7 @@ class _Posterior:
         self.phi, self.scale, self.dtype = per_point(phi), per_point(scales), dtype
         self.steps = per_point([len(steps) for steps in changes])
         self.last_day = per_point([days[-1] for days in columns])
-        self.varies = per_point([steps[:, 1:].any(axis=0) for steps in changes])
+        self.varies = per_point([steps[:, 1:].any(axis=0) & steps[:, 0].any() for steps in changes])
         self.prior = per_point([prior_shares * max(abs(days[:, 0]).mean(), 1) for days in columns])
         self.shape = (_TREND + len(prior_shares), len(self.phi))
 
@@ -77,6 +83,12 @@ class _Posterior:
         self.observed = (days_left >= 0).astype(dtype)
         self.decay = (self.phi ** np.abs(days_left)).astype(dtype)
 
+    def keep(self, chosen: np.ndarray) -> None:
+        """Forget all points but the chosen ones."""
+        for name, values in vars(self).items():
+            if isinstance(values, np.ndarray):
+                setattr(self, name, values.compress(chosen, axis=-1))
+
     def _filter(self, point: np.ndarray) -> np.ndarray:
         """One-step errors of every column: the level and slope recursion in its ARIMA(1,1,2) form.
 
@@ -105,33 +117,69 @@ class _Posterior:
     def _noise(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return MIN_SIGMA + np.exp(point[_LOG_SIGMA]), MIN_NU * (MAX_NU / MIN_NU) ** point[_NU]
 
-    def evaluate(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log density at ``point``, up to a constant, and the filtered columns behind it."""
+    def _filtered_at(self, point: np.ndarray) -> np.ndarray:
         same_rates = np.array_equal(point[_RATES], self.point[_RATES])
-        filtered = self.filtered if same_rates else self._filter(point)
+        return self.filtered if same_rates else self._filter(point)
+
+    def evaluate(self, point: np.ndarray) -> np.ndarray:
+        """The log density at ``point``, up to a constant and as if all errors were allowed."""
+        return self._density(point, self._errors(point, self._filtered_at(point)))
+
+    def _density(self, point: np.ndarray, misfit: np.ndarray) -> np.ndarray:
         sigma, nu = self._noise(point)
-        misfit = self._errors(point, filtered)
         misfit *= misfit
         misfit *= (1 / (nu * sigma * sigma)).astype(self.dtype)
         # The series for the log of Student's normalising constant; its error is under 2e-6.
         constant = (-1 / 4 + (1 / 24 - 1 / (20 * nu * nu)) / (nu * nu)) / nu
-        density = (
+        return (
             self.steps * (constant - np.log(sigma))
             - (nu + 1) / 2 * np.log1p(misfit, out=misfit).sum(axis=0)
             - np.square(point[_COEFFICIENTS] / self.prior).sum(axis=0) / 2
             + (point[_LOG_SIGMA] - np.log1p(sigma * sigma))
         )
-        return density, filtered
 
     def start(self, point: np.ndarray) -> None:
         """Put the points at ``point``."""
         self.point, self.filtered = point, self._filter(point)
-        self.density = self.evaluate(point)[0]
+        self.allowed, self.density = self._judge(point, self.filtered)
+
+    def _judge(self, point: np.ndarray, filtered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        errors = self._errors(point, filtered)
+        allowed = np.abs(errors, out=errors).sum(axis=0) <= MAX_RELATIVE_ERROR * self.steps
+        return allowed, self._density(point, errors)
+
+    def _likely_coefficients(self, filtered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The centre and width that each coefficient would have alone, under normal errors."""
+        shrinkage = np.square(self._noise(self.point)[0] / self.prior)
+        columns = filtered[:, 1:] * self.observed[:, None]
+        precision = np.square(columns).sum(axis=0) + shrinkage
+        return (columns * filtered[:, :1]).sum(axis=0) / precision, precision**-0.5
+
+    def move_rates(self, point: np.ndarray, tolerated_loss: np.ndarray) -> np.ndarray:
+        """``move`` to other rates, and take the coefficients along to where those rates put them.
+
+        A sluggish level pins the trend down far more tightly than a nimble one. If the trend stayed
+        where it is, a chain could hardly ever cross from the one to the other.
+        """
+        filtered = self._filter(point)
+        centre, width = self._likely_coefficients(self.filtered)
+        new_centre, new_width = self._likely_coefficients(filtered)
+        point[_COEFFICIENTS] = new_centre + (point[_COEFFICIENTS] - centre) * new_width / width
+        return self._move(point, filtered, tolerated_loss + np.log(new_width / width).sum(axis=0))
 
     def move(self, point: np.ndarray, tolerated_loss: np.ndarray | float) -> np.ndarray:
-        """Go to ``point`` wherever the log density falls by no more than the tolerated loss."""
-        density, filtered = self.evaluate(point)
-        moved = density >= self.density - tolerated_loss
+        """Go to ``point`` wherever the log density falls by no more than the tolerated loss.
+
+        A point that has prior mass never moves to one that has none.
+        """
+        return self._move(point, self._filtered_at(point), tolerated_loss)
+
+    def _move(
+        self, point: np.ndarray, filtered: np.ndarray, tolerated_loss: np.ndarray | float
+    ) -> np.ndarray:
+        allowed, density = self._judge(point, filtered)
+        moved = (density >= self.density - tolerated_loss) & (allowed | ~self.allowed)
+        self.allowed = np.where(moved, allowed, self.allowed)
         self.point = np.where(moved, point, self.point)
         self.density = np.where(moved, density, self.density)
         if filtered is not self.filtered:
@@ -142,10 +190,10 @@ class _Posterior:
 
     def parameters(self) -> Estimates:
         """The current points in the series' own units, with the state on the last day."""
-        point, scale = self.point, self.scale
+        point, scale = self.point.copy(), self.scale
         rho_l, rho_b = point[_RATES]
+        point[_COEFFICIENTS] = coefficients = np.where(self.varies, point[_COEFFICIENTS], 0.0)
         errors = self._errors(point, self.filtered)
-        coefficients = np.where(self.varies, point[_COEFFICIENTS], 0.0)
         remainder = self.last_day[0] - (coefficients * self.last_day[1:]).sum(axis=0)
         last_error = errors[self.steps - 1, np.arange(len(scale))]
         sigma, nu = self._noise(point)
@@ -164,8 +212,8 @@ class _Posterior:
 
 def _climb(posterior: _Posterior, direction: np.ndarray, radius: np.ndarray | float) -> np.ndarray:
     """Try a Newton step along ``direction`` within a trust radius, and return the next radius."""
-    above = posterior.evaluate(posterior.point + direction * _NUDGE)[0]
-    below = posterior.evaluate(posterior.point - direction * _NUDGE)[0]
+    above = posterior.evaluate(posterior.point + direction * _NUDGE)
+    below = posterior.evaluate(posterior.point - direction * _NUDGE)
     curvature = np.maximum(2 * posterior.density - above - below, 1e-13)
     step = np.clip(_NUDGE / 2 * (above - below) / curvature, -radius, radius)
     point = posterior.point + direction * step
@@ -177,7 +225,8 @@ def find_modes(windows: Sequence[np.ndarray], phi: np.ndarray) -> Estimates:
     """Each window's posterior mode, as arrays indexed by window and by a single draw.
 
     A sweep climbs along one parameter at a time, and then along the way that it has come since the
-    last sweep, which follows the ridges that single parameters can only zigzag across.
+    last sweep, which follows the ridges that single parameters can only zigzag across. A window
+    leaves the search as soon as all of its own starts have stopped climbing.
     """
     starts = len(_STARTING_RATES)
     posterior = _Posterior(windows, phi, starts, np.float64)
@@ -186,13 +235,25 @@ def find_modes(windows: Sequence[np.ndarray], phi: np.ndarray) -> Estimates:
     posterior.start(earlier)
     radius = np.full(posterior.shape, _FIRST_STEP)
     radius[_COEFFICIENTS] = posterior.prior / 2
-    for _ in range(_SEARCH_SWEEPS):
+    modes = {name: values[::starts, None].copy() for name, values in posterior.parameters().items()}
+    searching, recent = np.arange(len(windows)), np.full((_PATIENCE, posterior.shape[1]), -np.inf)
+    while len(searching):
+        recent = np.vstack([recent[1:], posterior.density])
         for row in reversed(range(len(radius))):
             radius[row] = _climb(posterior, np.eye(len(radius))[:, [row]], radius[row])
         way, earlier = posterior.point - earlier, posterior.point
         _climb(posterior, way / (np.abs(way).max(axis=0) + 1e-300), _FIRST_STEP)
-    best = np.arange(len(windows)) * starts + posterior.density.reshape(-1, starts).argmax(axis=1)
-    return {name: values[best, None] for name, values in posterior.parameters().items()}
+        done = ~(posterior.density - recent[0] >= _TOLERANCE).reshape(-1, starts).any(axis=1)
+        if done.any():
+            heights = np.where(posterior.allowed, posterior.density, -np.inf).reshape(-1, starts)
+            best = np.flatnonzero(done) * starts + heights[done].argmax(axis=1)
+            for name, values in posterior.parameters().items():
+                modes[name][searching[done], 0] = values[best]
+            going = (~done).repeat(starts)
+            posterior.keep(going)
+            radius, earlier, recent = (rows[:, going] for rows in (radius, earlier, recent))
+            searching = searching[~done]
+    return modes
 
 
 def sample_posteriors(
@@ -217,6 +278,8 @@ def sample_posteriors(
     point = np.zeros(posterior.shape)
     point[_BOUNDED] = np.transpose([rng.uniform(size=_BOUNDED.stop) for rng in streams])
     posterior.start(point)
+    point[_RATES, ~posterior.allowed] = np.transpose(_STARTING_RATES[-1:])
+    posterior.start(point)
     stride, kept = np.full(posterior.shape, _FIRST_STEP), []
     for sweep in range(sweeps):
         kick = kicks[:, sweep].T.copy()
@@ -226,7 +289,8 @@ def sample_posteriors(
             point[_BOUNDED] = abs(point[_BOUNDED] - 2 * np.rint(point[_BOUNDED] / 2))
             # Steps are on the log scale of nu; this keeps its prior uniform.
             jacobian = (point[_NU] - posterior.point[_NU]) * np.log(MAX_NU / MIN_NU)
-            accepted = posterior.move(point, tolerated_loss + jacobian)
+            move = posterior.move_rates if block is _RATES else posterior.move
+            accepted = move(point, tolerated_loss + jacobian)
             if sweep < warmup:
                 share = np.square(kick[block]) / np.square(kick[block]).sum(axis=0)
                 correction = (accepted - _TARGET_ACCEPTANCE) / (1 + sweep / 4) ** 0.5

@@ -87,10 +87,12 @@ def _estimate_windows(
     seed: int,
     report: Callable[[pa.RecordBatch, Estimates], list],
     reported_columns: str,
+    dampings: Sequence[float] = (),
 ) -> DataFrame:
     """Estimate every window and replace its training data with the columns that ``report`` makes.
 
     ``report`` gets a chunk of windows with their estimates, and may return several rows for each.
+    With ``dampings``, a window is repeated for each of them once it has reached its task.
     """
     windows = _for_model(windows, model)
     carried = windows.drop("train_values", "train_regressors").schema
@@ -118,7 +120,10 @@ def _estimate_windows(
         *carried_names, data.alias("data"), row_seed(seed, *identity, "model").alias("seed")
     )
     # Windows that are estimated together are padded to the longest, hence the sort.
-    return spread(tasks, "seed", "phi").sortWithinPartitions("n_days").mapInArrow(estimate, schema)
+    tasks = spread(tasks, "seed").sortWithinPartitions("n_days")
+    if dampings:
+        tasks = tasks.withColumn("phi", F.explode(F.lit(list(dampings))))
+    return tasks.mapInArrow(estimate, schema)
 
 
 def fit(
@@ -153,12 +158,17 @@ def fit(
 
 
 def refit_and_predict(
-    splits: DataFrame, keys: Sequence[str], model: TrendModel, horizon: int, seed: int = 0
+    splits: DataFrame,
+    keys: Sequence[str],
+    model: TrendModel,
+    horizon: int,
+    seed: int = 0,
+    dampings: Sequence[float] = (),
 ) -> DataFrame:
     """Fit each of ``split_windows`` on its training days alone and add its ``predictions``.
 
     A sampled model predicts the posterior median. Its draws are reduced where they are made, which
-    spares Spark a thousand rows per split and test day. Splits may bring their own ``phi``.
+    spares Spark a thousand rows per split and test day. ``dampings`` replace the model's ``phi``.
     """
     regressors = len(model.regressors)
 
@@ -174,4 +184,4 @@ def refit_and_predict(
         return [_rows_as_lists(np.column_stack(medians))]
 
     identity, columns = [*keys, "split_no"], "predictions array<double>"
-    return _estimate_windows(splits, identity, model, seed, predictions, columns)
+    return _estimate_windows(splits, identity, model, seed, predictions, columns, dampings)

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tallywick.functions.distributions import student_quantile
 from tallywick.functions.hashing import row_seed
-from tallywick.operators.forecast.fitting import TREND_PARAMETERS, TrendModel
+from tallywick.operators.forecast.fitting import NOISE_PARAMETERS, TREND_PARAMETERS, TrendModel
 from tallywick.operators.forecast.series import days_ahead, split_at
 from tallywick.operators.forecast.smoothing import Smoothing, final_states, smooth
 from tallywick.operators.joins import attach
@@ -59,7 +60,7 @@ def _forecast_series(
     draws = {name: fitted[name].to_numpy() for name in fitted.column_names}
     h = (days["day"].to_numpy() - draws["last_day"][0]).astype(int)
     if h.min() < 1:
-        raise ValueError("bands exist only for days after the series")
+        raise ValueError("forecasts are for days after the series; see fitted_with_bands")
     ahead = np.reshape([days[name].to_numpy() for name in regressors], (len(regressors), len(h)))
     regression = ahead.T @ np.stack(draws["beta"]).T
 
@@ -116,7 +117,7 @@ def central_parameters(parameters: DataFrame, keys: Sequence[str], model: TrendM
     betas = [F.median(F.col("beta")[index]) for index in range(len(model.regressors))]
     own = parameters.where(F.col("model") == model.name)
     return own.groupBy(*keys, "model", "phi").agg(
-        *[F.median(name).alias(name) for name in TREND_PARAMETERS],
+        *[F.median(name).alias(name) for name in (*TREND_PARAMETERS, *NOISE_PARAMETERS)],
         F.array(*betas).cast("array<double>").alias("beta"),
     )
 
@@ -148,6 +149,15 @@ def decompose(
     )
 
 
+def fitted_with_bands(
+    parameters: DataFrame, series: DataFrame, keys: Sequence[str], model: TrendModel
+) -> DataFrame:
+    """``decompose`` a series' known days, and add the 90% band of each one-step fit."""
+    reach = F.col("obs_sigma") * student_quantile(BAND_PERCENTILES[1] / 100, F.col("nu"))
+    band = {"band_low": F.col("prediction") - reach, "band_high": F.col("prediction") + reach}
+    return decompose(parameters, series, keys, model).withColumns(band)
+
+
 def actual_vs_forecast(
     series: DataFrame, forecast: DataFrame, keys: Sequence[str], cutoff: date
 ) -> DataFrame:

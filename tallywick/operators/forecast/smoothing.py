@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.forecast.windows import whole_windows
+from tallywick.operators.reshape import fill_gaps, stack
 
-# A state table has these columns after its keys.
-STATE_COLUMNS = "last_day date, n_days int, trend_level double, local_slope double"
+# A table of daily states has these columns after its keys.
+STATE_COLUMNS = {"day": "date", "actions": "long", "trend_level": "double", "local_slope": "double"}
 
 
 def _state(fitted: Column, level: Column, slope: Column) -> Column:
@@ -39,10 +40,9 @@ class Smoothing:
         level = F.coalesce(fitted + self.rho_l * error, value)
         return _state(fitted, level, carried + self.rho_b * self.rho_l * error)
 
-    def final_state(self, values: Column | str, start: Column | None = None) -> Column:
+    def final_state(self, values: Column | str) -> Column:
         """The state after an array of daily values."""
-        initial = _state_before_first_day() if start is None else start
-        return F.aggregate(values, initial, self.advance)
+        return F.aggregate(values, _state_before_first_day(), self.advance)
 
     def extrapolate(self, level: Column, slope: Column, h: Column) -> Column:
         """The level ``h`` days on: ``level + (phi + ... + phi^h) * slope``."""
@@ -55,15 +55,18 @@ def smooth(
     keys: Sequence[str],
     smoothing: Smoothing = Smoothing(),
     value: str = "actions",
+    known: str | None = None,
 ) -> DataFrame:
     """Add each day's one-step ``fitted`` value, null at first, ``trend_level`` and ``local_slope``.
 
-    Columns that ``smoothing`` refers to must be among the keys.
+    Columns that ``smoothing`` refers to must be among the keys. A day that has a state in the column
+    ``known`` keeps it.
     """
     daily = ["day", *[name for name in series.columns if name not in (*keys, "day")]]
 
     def extend(states: Column, day: Column) -> Column:
-        return F.concat(states, F.array(smoothing.advance(F.element_at(states, -1), day[value])))
+        advanced = smoothing.advance(F.element_at(states, -1), day[value])
+        return F.concat(states, F.array(F.coalesce(day[known], advanced) if known else advanced))
 
     states = F.aggregate("days", F.array(_state_before_first_day()), extend)
     return (
@@ -75,47 +78,39 @@ def smooth(
     )
 
 
-def _state_table(
-    windows: DataFrame, keys: Sequence[str], n_days: Column, state: Column
+def final_states(
+    series: DataFrame, keys: Sequence[str], smoothing: Smoothing = Smoothing()
 ) -> DataFrame:
-    return windows.withColumn("state", state).select(
-        *keys, "last_day", n_days.alias("n_days"), "state.trend_level", "state.local_slope"
+    """One row per series: its ``last_day`` and ``n_days``, with the level and slope on that day."""
+    windows = whole_windows(series, keys).withColumn("n_days", F.size("train_values"))
+    return windows.withColumn("state", smoothing.final_state("train_values")).select(
+        *keys, "last_day", "n_days", "state.trend_level", "state.local_slope"
     )
 
 
-def final_states(
-    series: DataFrame, keys: Sequence[str], smoothing: Smoothing = Smoothing()
-) -> DataFrame:
-    """The state table of whole series: one row each, with the level and slope on the last day."""
-    state = smoothing.final_state("train_values")
-    return _state_table(whole_windows(series, keys), keys, F.size("train_values"), state)
+def latest_states(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``final_states`` of the series in a table of daily states."""
+    last = [F.max_by(name, "day").alias(name) for name in ("trend_level", "local_slope")]
+    length = F.count("*").cast("int").alias("n_days")
+    return states.groupBy(*keys).agg(F.max("day").alias("last_day"), length, *last).dropna()
 
 
 def advance_states(
-    states: DataFrame, new_days: DataFrame, keys: Sequence[str], smoothing: Smoothing = Smoothing()
+    states: DataFrame, counts: DataFrame, keys: Sequence[str], smoothing: Smoothing = Smoothing()
 ) -> DataFrame:
-    """Carry a state table over further days of its series, and start the series that are new.
+    """Put new or corrected ``actions`` of some days into a table of daily states.
 
-    Days between a state and its series' next rows count 0. Days that a state has seen are skipped,
-    so advancing over the same days twice changes nothing.
+    A series is replayed from its earliest such day, starting from the state that is stored for the
+    day before. Days between its known ones count 0. Advancing twice changes nothing.
     """
-    arrivals = whole_windows(new_days, keys).select(
-        *keys, F.col("last_day").alias("latest_day"), F.col("train_values").alias("values")
-    )
-    # A full outer join that also works for a single series, which has no keys to join on.
-    both = states.unionByName(arrivals, allowMissingColumns=True)
-    paired = both.groupBy(*keys).agg(
-        *[F.max(name).alias(name) for name in both.drop(*keys).columns]
-    )
-
-    arrived = F.coalesce(F.array_size("values"), F.lit(0))
-    unseen = F.greatest(F.coalesce(F.datediff("latest_day", "last_day"), arrived), F.lit(0))
-    padded = F.concat(F.array_repeat(F.lit(0), unseen), F.coalesce("values", F.array()))
-    due = (
-        paired.withColumn("values", F.slice(padded, arrived + 1, unseen))
-        .withColumn("last_day", F.greatest("last_day", "latest_day"))
-        .where("last_day IS NOT NULL")
+    both = stack([states, counts.select(*keys, "day", F.col("actions").alias("recounted"))])
+    days = both.groupBy(*keys, "day").agg(
+        F.coalesce(F.max("recounted"), F.max("actions")).alias("actions"),
+        *[F.max(name).alias(name) for name in ("recounted", "trend_level", "local_slope")],
     )
-    start = _state(F.lit(None), F.col("trend_level"), F.coalesce("local_slope", F.lit(0.0)))
-    n_days = F.coalesce("n_days", F.lit(0)) + F.size("values")
-    return _state_table(due, keys, n_days, smoothing.final_state("values", start))
+    # A day that fills a gap takes the other columns of the recounted day after it.
+    stands = F.count("recounted").over(Window.partitionBy(*keys).orderBy("day")) == 0
+    stored = F.when(stands, _state(F.lit(None), F.col("trend_level"), F.col("local_slope")))
+    series = fill_gaps(days, keys, "day", "actions").withColumn("stored", stored)
+    replayed = smooth(series.select(*keys, "day", "actions", "stored"), keys, smoothing, known="stored")
+    return replayed.select(*keys, *STATE_COLUMNS)

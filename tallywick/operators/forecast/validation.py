@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.operators.forecast.fitting import TrendModel, fit, refit_and_predict
-from tallywick.operators.forecast.prediction import decompose, forecast_with_bands
+from tallywick.operators.forecast.prediction import fitted_with_bands, forecast_with_bands
 from tallywick.operators.forecast.series import split_at
 from tallywick.operators.forecast.smoothing import Smoothing
 from tallywick.operators.forecast.windows import BENCHMARKS, SplitPlan, split_windows
@@ -110,26 +110,24 @@ def damping_search(
     seed: int = 0,
 ) -> DataFrame:
     """The backtest sMAPE of each series, model and damping, refitted for every value and split."""
-    predicted = [
-        refit_and_predict(
-            _with_dampings(split_windows(series, keys, plan, model.regressors), tenths),
-            keys,
-            model,
-            plan.horizon,
-            seed,
-        )
-        for model in models
-    ]
+    dampings = [tenth / 10 for tenth in dict.fromkeys(tenths)]
+
+    def predict(model: TrendModel) -> DataFrame:
+        splits = split_windows(series, keys, plan, model.regressors)
+        predicted = refit_and_predict(splits, keys, model, plan.horizon, seed, dampings)
+        return predicted.withColumn("damping_tenths", F.round(10 * F.col("phi")).cast("int"))
+
     group = [*keys, "model", "damping_tenths"]
-    scores = forecast_scores(_refitted_days(stack(predicted), group), group).select(
+    scores = forecast_scores(_refitted_days(stack(map(predict, models)), group), group).select(
         *group, "n_splits", F.round("smape", SCORE_DECIMALS).alias("smape")
     )
     return mark_best(scores, [*keys, "model"], F.col("smape"), "damping_tenths")
 
 
 def best_dampings(search: DataFrame) -> DataFrame:
-    """The winners of a ``damping_search`` with their ``phi``, as ``fit`` takes them."""
-    return search.where("is_best").drop("is_best").withColumn("phi", F.col("damping_tenths") / 10)
+    """The winners of a ``damping_search`` that have a score, with ``phi`` as ``fit`` takes it."""
+    winners = search.where("is_best AND smape IS NOT NULL").drop("is_best")
+    return winners.withColumn("phi", F.col("damping_tenths") / 10)
 
 
 def score_dampings(
@@ -175,11 +173,12 @@ def holdout(
 def in_sample_check(
     series: DataFrame, keys: Sequence[str], model: TrendModel, cutoff: date, seed: int = 0
 ) -> DataFrame:
-    """One-step fits of the days from ``cutoff`` on, by a model that was fitted on them too.
+    """One-step fits, with bands, of the days from ``cutoff`` on, by a model fitted on them too.
 
     This shows whether the model can follow the series at all. It flatters; ``holdout`` doesn't.
     """
-    fitted = decompose(fit(series, keys, model, seed), series, keys, model)
+    fitted = fitted_with_bands(fit(series, keys, model, seed), series, keys, model)
+    bands = ("band_low", "band_high")
     return split_at(fitted, cutoff)[1].select(
-        *keys, "model", "day", F.col("actions").alias("actual"), "prediction"
+        *keys, "model", "day", F.col("actions").alias("actual"), "prediction", *bands
     )

@@ -7,20 +7,29 @@ their results under ``output`` and return the main one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallywick.operators.activity import identified
 from tallywick.operators.forecast import validation
 from tallywick.operators.forecast.fitting import MAP, TREND_PARAMETERS, TrendModel, fit
 from tallywick.operators.forecast.prediction import forecast_with_bands, trend_forecast
 from tallywick.operators.forecast.series import daily_series, flag_calendar, future_frame
-from tallywick.operators.forecast.smoothing import STATE_COLUMNS, Smoothing, advance_states
+from tallywick.operators.forecast.smoothing import (
+    STATE_COLUMNS,
+    Smoothing,
+    advance_states,
+    latest_states,
+)
 from tallywick.operators.forecast.windows import SplitPlan
+from tallywick.operators.joins import attach
 from tallywick.operators.reshape import stack
 from tallywick.schemas import FEED, UNUSUAL_PERIODS
+from tallywick.session import materialize
+from tallywick.sources.deliveries import Bookmark
 from tallywick.sources.logs import read_checked, read_feed
 from tallywick.sources.tables import VersionedTable, replace_table, store
 
@@ -97,53 +106,102 @@ def compare_models(
     models: Sequence[TrendModel],
     keys: Sequence[str] = BY_CITY,
     seed: int = 0,
+    plan: SplitPlan = SplitPlan(min_train=7),
 ) -> DataFrame:
     """Write ``model_scores``: each series' backtest scores per model, with the winner marked."""
-    scores = validation.compare_models(series, keys, models, seed=seed)
+    scores = validation.compare_models(series, keys, models, plan, seed)
     return store(scores, f"{output}/model_scores")
 
 
 def tune_damping(
-    series: DataFrame, output: str, models: Sequence[TrendModel], keys: Sequence[str] = BY_CITY
+    series: DataFrame,
+    output: str,
+    models: Sequence[TrendModel],
+    keys: Sequence[str] = BY_CITY,
+    tenths: Sequence[int] = validation.DAMPING_TENTHS,
+    plan: SplitPlan = SplitPlan(),
 ) -> DataFrame:
-    """Write ``damping_scores`` for 0.1 to 0.9, and the ``best_damping`` per series and model."""
-    scores = store(validation.damping_search(series, keys, models), f"{output}/damping_scores")
+    """Write ``damping_scores`` for a grid of tenths, and each series' and model's ``best_damping``."""
+    search = validation.damping_search(series, keys, models, plan, tenths)
+    scores = store(search, f"{output}/damping_scores")
     replace_table(validation.best_dampings(scores), f"{output}/best_damping")
     return scores
 
 
 def tune_and_forecast(
-    series: DataFrame, output: str, keys: Sequence[str] = BY_CITY, horizon: int = 30
+    series: DataFrame,
+    output: str,
+    keys: Sequence[str] = BY_CITY,
+    horizon: int | None = None,
+    model: TrendModel = MAP,
+    tenths: Sequence[int] = validation.DAMPING_TENTHS,
+    plan: SplitPlan = SplitPlan(),
 ) -> DataFrame:
     """Tune each series' damping, refit it at that value and write ``models`` and ``forecasts``.
 
-    A series that is too short for a backtest keeps the model's default damping.
+    The backtest tests as many days as are forecast: ``horizon``, or else those of the plan. The
+    forecast is for days without a campaign, and carries the series' ``n_splits`` and the sMAPE of
+    each damping in ``grid_smape``. A series without scores keeps the model's default damping.
     """
-    dampings = validation.best_dampings(tune_damping(series, output, [MAP], keys))
-    modes = store(fit(series, keys, MAP, dampings=dampings), f"{output}/models")
-    ahead = trend_forecast(modes, horizon).withColumnRenamed("trend", "prediction")
-    forecasts = ahead.select(*keys, "day", "h", "prediction", "phi", *TREND_PARAMETERS)
+    if model.sampler:
+        raise ValueError(f"{model.name} is sampled; tuning refits by the posterior mode")
+    plan = replace(plan, horizon=horizon or plan.horizon)
+    scores = tune_damping(series, output, [model], keys, tenths, plan)
+    modes = fit(series, keys, model, dampings=validation.best_dampings(scores))
+    by_damping = [F.max(F.when(F.col("damping_tenths") == t, F.col("smape"))) for t in tenths]
+    grid = scores.groupBy(*keys).agg(
+        F.max("n_splits").alias("n_splits"), F.array(*by_damping).alias("grid_smape")
+    )
+    unscored = F.array_repeat(F.lit(None), len(tenths))
+    scored = attach(store(modes, f"{output}/models"), grid, keys).fillna({"n_splits": 0})
+    forecasts = trend_forecast(scored, plan.horizon).select(
+        *keys,
+        "day",
+        "h",
+        F.col("trend").alias("prediction"),
+        "n_splits",
+        F.coalesce("grid_smape", unscored).alias("grid_smape"),
+        "phi",
+        *TREND_PARAMETERS,
+        "beta",
+    )
     return store(forecasts, f"{output}/forecasts")
 
 
 def refresh_states(
     spark: SparkSession, feed: str, target: str, before: date, keys: Sequence[str] = BY_CITY
 ) -> DataFrame:
-    """Advance a stored table of trend states to ``before``, reading only the days it hasn't seen.
+    """Advance stored daily trend states to ``before``, and correct them for rows that came late.
 
-    The first run builds the table from the whole history, and a repeated run changes nothing.
-    Returns the table with each series' ``next_day_prediction``.
+    Only new days are counted, and the days that have gained rows: in an ingested log those of new
+    deliveries, and in any other those with rows loaded after all that were counted before. So the
+    states always equal one pass over the log, and a repeated run changes nothing. Returns each
+    series' last state with its ``next_day_prediction``.
     """
-    smoothing = Smoothing()
-    schema = StructType([*[FEED[key] for key in keys], *StructType.fromDDL(STATE_COLUMNS)])
+    bookmark, smoothing = Bookmark(spark, feed, f"{target}/_deliveries"), Smoothing()
+    log = identified(read_feed(spark, feed), [*keys, "event_date"])
+    columns = {key: FEED[key].dataType.simpleString() for key in keys} | STATE_COLUMNS
+    schema = ", ".join([*map(" ".join, columns.items()), "loaded_through timestamp_ntz"])
     table = VersionedTable(spark, target, schema)
-
-    def advanced(states: DataFrame) -> DataFrame:
-        log, reached = read_feed(spark, feed), table.version()
-        if reached is not None:
-            log = log.where(F.col("event_date") >= date.fromordinal(reached))
-        return advance_states(states, daily_series(log, keys, before), keys, smoothing)
-
-    table.advance(before.toordinal(), advanced)
+    states = table.read()
+    last_day, mark = states.agg(F.max("day"), F.max("loaded_through").cast("string")).first()
+    day, mark = F.col("event_date"), F.lit(mark).cast("timestamp_ntz")
+
+    wanted = day < before
+    if last_day:
+        newer = log.where(F.col("loaded_at") > mark)
+        late = (bookmark.unseen_rows(FEED) if bookmark.is_ingested else newer).where(day <= last_day)
+        late_days = [row.event_date for row in late.select(day).distinct().collect()]
+        wanted = (wanted & (day > last_day)) | day.isin(late_days)
+    counts = materialize(
+        log.where(wanted)
+        .groupBy(*keys, day.alias("day"))
+        .agg(F.count("action").alias("actions"), F.max("loaded_at").alias("loaded_at"))
+    )
+    if not counts.isEmpty():
+        new_mark = F.greatest(mark, counts.agg(F.max("loaded_at")).scalar())
+        advanced = advance_states(states, counts, keys, smoothing)
+        table.replace(advanced.withColumn("loaded_through", new_mark))
+    bookmark.move()
     tomorrow = F.col("trend_level") + smoothing.phi * F.col("local_slope")
-    return table.read().withColumn("next_day_prediction", tomorrow)
+    return latest_states(table.read(), keys).withColumn("next_day_prediction", tomorrow)

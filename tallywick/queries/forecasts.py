@@ -30,7 +30,7 @@ from tallywick.operators.forecast.series import (
 )
 from tallywick.operators.forecast.smoothing import smooth
 from tallywick.operators.forecast.windows import SplitPlan, split_layout
-from tallywick.operators.reshape import stack
+from tallywick.operators.reshape import stack, stack_labelled
 from tallywick.plans import forecasts
 from tallywick.plans.forecast_study import run_forecast_study
 from tallywick.plans.forecasts import BY_CITY
@@ -251,7 +251,7 @@ def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_in_sample_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both regressor models' one-step fits of the hold-out days, when fitted on all days."""
+    """Both regressor models' one-step fits and bands of the hold-out days, fitted on all days."""
     series = _campaign_series(spark, data_dir)
     return stack(
         validation.in_sample_check(series, BY_CITY, model, HOLDOUT_FROM)
@@ -262,4 +262,19 @@ def forecast_in_sample_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's next 30 days at the damping that its own backtest picks."""
     output = new_run_folder(spark, "tuned-forecast")
-    return forecasts.tune_and_forecast(materialize(_city_series(spark, data_dir)), output)
+    forecast = forecasts.tune_and_forecast(materialize(_city_series(spark, data_dir)), output)
+    return forecast.drop("n_splits", "grid_smape", "beta")
+
+
+def forecast_tuning_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city tuned and forecast twice: a month with the campaign regressor, a week without."""
+    series, output = _campaign_series(spark, data_dir), new_run_folder(spark, "tuning-plans")
+    plans = {
+        "month": {"model": MAP_REG, "horizon": 30, "plan": EXPANDING},
+        "week": {"model": MAP, "horizon": 7, "plan": ROLLING, "tenths": (1, 6, 8)},
+    }
+    tuned = {
+        name: forecasts.tune_and_forecast(series, f"{output}/{name}", **settings)
+        for name, settings in plans.items()
+    }
+    return _with_campaign_beta(stack_labelled(tuned, "plan")).select("plan", *tuned["week"].columns)

@@ -1,5 +1,6 @@
 """The command line, run in the tests' session."""
 
+import numpy as np
 import pytest
 
 from tallywick.cli import COMMANDS, main
@@ -7,7 +8,7 @@ from tallywick.plans.daily_load import read_report
 from tallywick.queries import forecasts_sql, kpis_sql, reports_sql
 from tallywick.queries.app_data import AppData
 from tallywick.sources.database import Database
-from tests.helpers import assert_matches_sql, assert_rows, settings
+from tests.helpers import assert_matches_sql, assert_rows, grouped, settings
 
 
 def run(command, **options):
@@ -51,7 +52,8 @@ def test_publishing_and_reading_a_database(spark, data, awkward_dir, tmp_path):
         run("publish-report", **logs, table="report", period="2026-03-06")
     with settings(spark, {"spark.tallywick.database.url": Database.embedded(spark).url}):
         run("publish-report", **logs, table="report", period="2026-03-06")
-        run("read-database", query="SELECT * FROM report", output=tmp_path)
+        split = {"split_by": "event_date", "period": "2026-03-01..2026-03-08"}
+        run("read-database", query="SELECT * FROM report", output=tmp_path, **split)
     assert_matches_sql(
         spark.read.parquet(str(tmp_path)), awkward_dir, reports_sql.REPORT_OF_YESTERDAY
     )
@@ -82,7 +84,14 @@ def test_from_log_to_forecast(spark, data, tmp_path, keys):
     )
     fitted = spark.read.parquet(str(tmp_path / "models")).count()
     assert spark.read.parquet(str(tmp_path / "forecasts")).count() == 3 * fitted > 0
-    assert spark.read.parquet(str(tmp_path / "backtest_scores")).count() == fitted
+    scores = spark.read.parquet(str(tmp_path / "backtest_scores"))
+    test_days = spark.read.parquet(str(tmp_path / "backtest_predictions")).collect()
+    expected = []
+    for rows in grouped(test_days, "model", *keys).values():
+        misses = np.array([abs(row.actual - row.prediction) for row in rows])
+        expected.append((len(rows), float(misses.mean()), float(np.square(misses).mean())))
+    assert len(expected) == fitted
+    assert_rows(scores.select("n_points", "mae", "mse"), expected)
 
 
 def test_live_job(spark, data, tmp_path, capsys):

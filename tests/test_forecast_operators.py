@@ -1,6 +1,7 @@
 """Forecast operators on small hand-made series."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,11 +10,19 @@ from pyspark.sql import functions as F
 from tallywick import schemas
 from tallywick.operators.forecast import prediction, validation
 from tallywick.operators.forecast.fitting import MAP, MAP_REG, MCMC, MCMC_REG, TrendModel, fit
-from tallywick.operators.forecast.series import flag_period, future_frame, split_at
-from tallywick.operators.forecast.smoothing import Smoothing, advance_states, final_states, smooth
+from tallywick.operators.forecast.series import daily_series, flag_period, future_frame, split_at
+from tallywick.operators.forecast.smoothing import (
+    Smoothing,
+    advance_states,
+    final_states,
+    latest_states,
+    smooth,
+)
 from tallywick.operators.forecast.windows import SplitPlan, split_layout
 from tallywick.periods import Period
 from tallywick.plans.forecasts import refresh_states, tune_and_forecast
+from tallywick.plans.ingest import ingest_feed
+from tallywick.sources.logs import read_feed
 from tests.helpers import PlainTrend, action, assert_rows, data_files, series_frame, write_rows
 
 CITY = ["city"]
@@ -62,12 +71,47 @@ def test_split_counts(spark, plan, splits):
 
 def test_advancing_over_days_already_seen_changes_nothing(spark):
     series = series_frame(spark, {"A": NOISY, "B": NOISY[:10]})
-    early = final_states(split_at(series, day(20))[0], CITY)
-    overlapping = split_at(series, day(8))[1]
-    assert_rows(advance_states(early, overlapping, CITY), final_states(series, CITY).collect())
+    early = smooth(split_at(series, day(20))[0], CITY).drop("fitted")
+    advanced = advance_states(early, split_at(series, day(8))[1], CITY)
+    assert_rows(latest_states(advanced, CITY), final_states(series, CITY).collect())
     assert_rows(advance_states(early, split_at(series, day(5))[0], CITY), early.collect())
 
 
+def test_a_replay_starts_from_the_stored_state_before_the_first_changed_day(spark):
+    planted = {"trend_level": F.lit(100.0), "local_slope": F.lit(0.0)}
+    states = series_frame(spark, {"A": [1, 1, 1]}).withColumns(planted)
+    advanced = advance_states(states, series_frame(spark, {"A": [0]}, day(3)), CITY)
+    assert [row.trend_level for row in advanced.orderBy("day").collect()] == [100, 100, 50]
+
+
+@pytest.mark.parametrize("ingested", [False, True], ids=["raw log", "ingested log"])
+def test_refreshes_over_a_growing_log_with_late_rows_equal_one_pass(spark, tmp_path, ingested):
+    rng = np.random.default_rng(0)
+    draws = zip(rng.integers(1, 20, 90), rng.choice([0, 0, 3, 9], 90), rng.choice(list("AAB"), 90))
+    rows = [(day(int(n)), day(int(n + delay)), str(city)) for n, delay, city in draws]
+    rows += [(day(2), day(25), "late town"), (day(9), day(9), "C"), (day(4), day(13), "C")]
+    feed, target = str(tmp_path / "feed"), str(tmp_path / "states")
+    for since, until in pairwise(map(day, (1, 6, 12, 18, 30))):
+        arrived = [row for row in rows if since <= row[1] < until]
+        actions = [action(1, str(at), loaded_at=str(loaded), city=c) for at, loaded, c in arrived]
+        if ingested:
+            ingest_feed(spark, write_rows(tmp_path / "in", actions, schemas.FEED), feed, str(until))
+        else:
+            write_rows(f"{feed}/{until}.parquet", actions, schemas.FEED)
+        one_pass = final_states(daily_series(read_feed(spark, feed), CITY, until), CITY)
+        refreshed = refresh_states(spark, feed, target, until).drop("next_day_prediction")
+        assert_rows(refreshed, one_pass.collect())
+
+
+def test_bands_of_known_days_hold_nine_in_ten_of_the_models_own_days(spark):
+    errors = 20 * np.random.default_rng(0).standard_t(8, (12, 200))
+    walks = 5000 + errors + 0.4 * (errors.cumsum(axis=1) - errors)
+    series = series_frame(spark, dict(zip("ABCDEFGHIJKL", walks)))
+    rows = validation.in_sample_check(series, CITY, MAP, day(1)).collect()
+    assert np.mean([row.actual < row.band_low for row in rows]) == pytest.approx(0.05, abs=0.012)
+    assert np.mean([row.actual > row.band_high for row in rows]) == pytest.approx(0.05, abs=0.012)
+
+
 def test_refreshes_can_be_cut_anywhere_and_repeated(spark, tmp_path):
     rows = [action(1, f"2026-01-{number:02}", city="A") for number in (1, 1, 2, 9, 9, 9)]
     feed, target = write_rows(tmp_path / "feed", rows, schemas.FEED), str(tmp_path / "states")

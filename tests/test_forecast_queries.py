@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from tallywick.operators.forecast.estimation import find_modes
 from tallywick.plans.forecast_study import run_forecast_study
 from tallywick.queries import forecasts, forecasts_sql
 from tallywick.queries.app_data import AppData
@@ -41,6 +42,7 @@ FITTED_QUERIES = [
     forecasts.forecast_holdout,
     forecasts.forecast_in_sample_check,
     forecasts.tuned_forecast,
+    forecasts.forecast_tuning_plans,
 ]
 HORIZON = list(range(1, 31))
 
@@ -75,6 +77,25 @@ class City:
         windows = np.array([self.values[end - 1 : end + 30] for end in ends])
         return windows[:, 1:], windows[:, :1]
 
+    def backtest(self, phi, min_train=14, step=1, horizon=30, rolling=False):
+        """Each split's test values and the plain model's predictions of them, without Spark."""
+        ends = range(min_train, len(self.days) - horizon + 1, step)
+        windows = [self.values[None, end - min_train if rolling else 0 : end] for end in ends]
+        modes = find_modes(windows, np.full(len(windows), phi))
+        fitted = zip(windows, *(modes[name][:, 0] for name in ("rho_l", "rho_b", "trend_slope")))
+        trends = [PlainTrend(window[0], phi, *parameters) for window, *parameters in fitted]
+        predicted = [[trend.ahead(h + 1) for h in range(horizon)] for trend in trends]
+        return np.array([self.values[end : end + horizon] for end in ends]), np.array(predicted)
+
+
+def smape(actual, predicted):
+    return np.mean(2 * np.abs(actual - predicted) / (np.abs(actual) + np.abs(predicted)))
+
+
+def split_r_hat(chains):
+    halves = np.reshape(chains, (8, 125))
+    return np.sqrt(124 / 125 + halves.mean(axis=1).var(ddof=1) / halves.var(axis=1, ddof=1).mean())
+
 
 @pytest.fixture(scope="module")
 def cities(sample_dir):
@@ -189,10 +210,7 @@ def test_trace_check(spark, sample_dir, cities, draws):
     for name, chains in checks.items():
         traces = np.array([row.trace for row in chains])
         assert traces.ravel().tolist() == draws[name, "mcmc"].obs_sigma.tolist()
-        halves = traces.reshape(8, 125)
-        r_hat = np.sqrt(
-            124 / 125 + halves.mean(axis=1).var(ddof=1) / halves.var(axis=1, ddof=1).mean()
-        )
+        r_hat = split_r_hat(traces)
         for row, trace in zip(chains, traces):
             found = (row.n_draws, row.trace_mean, row.trace_var, row.r_hat)
             assert found == pytest.approx((250, trace.mean(), trace.var(ddof=1), r_hat))
@@ -204,8 +222,14 @@ def test_posterior_summary(spark, sample_dir, cities, draws):
     rows = forecasts.posterior_summary(spark, sample_dir).collect()
     assert len(rows) == 6 * len(cities)
     for row in rows:
-        expected = np.percentile(draws[row.city, row.model][row.parameter], [5, 50, 95])
+        values = draws[row.city, row.model][row.parameter].to_numpy()
+        expected = np.percentile(values, [5, 50, 95])
         assert [row.interval_low, row.median, row.interval_high] == pytest.approx(expected)
+        if values.any():
+            assert (row.r_hat, row.converged) == (pytest.approx(split_r_hat(values)), row.r_hat < 1.1)
+        else:
+            assert (row.parameter, row.r_hat, row.converged) == ("beta", None, None)
+    assert np.mean([row.converged is not False for row in rows]) > 0.9
 
 
 def test_components(spark, sample_dir, cities, draws):
@@ -284,6 +308,9 @@ def test_errors_by_horizon(spark, sample_dir, cities):
         actual, last = cities[name].splits(14)
         assert [row.naive_mae for row in rows] == pytest.approx(np.abs(actual - last).mean(axis=0))
         assert all(row.n_splits == len(actual) and row.relative_mae < 2 for row in rows)
+        misses = np.abs(np.subtract(*cities[name].backtest(0.6))).mean(axis=0)
+        assert [row.mae for row in rows] == pytest.approx(misses)
+        assert [row.relative_mae * row.naive_mae for row in rows] == pytest.approx(misses)
 
 
 def test_damping_search(cities, grid):
@@ -298,6 +325,83 @@ def test_damping_search(cities, grid):
         assert best.smape <= 1.3 * np.mean(2 * np.abs(actual - last) / (actual + last))
 
 
+def test_each_damping_is_scored_by_a_backtest_of_its_own(cities, grid):
+    for (name, model), rows in grid.items():
+        assert len({row.smape for row in rows}) > 1
+        if model == "map":
+            expected = [smape(*cities[name].backtest(phi)) for phi in (0.2, 0.9)]
+            assert [rows[1].smape, rows[8].smape] == pytest.approx(expected)
+
+
+def test_tuning_plans(spark, sample_dir, cities, grid):
+    frame = forecasts.forecast_tuning_plans(spark, sample_dir)
+    plans = grouped(frame.collect(), "plan", "city", order="h")
+    assert set(plans) == {(plan, name) for plan in ("month", "week") for name in cities}
+    for (plan, name), rows in plans.items():
+        city, first = cities[name], rows[0]
+        if plan == "month":
+            horizon, default, n_splits = 30, 0.1, max(len(city.days) - 43, 0)
+            scores = {row.damping_tenths / 10: row.smape for row in grid.get((name, "map_reg"), [])}
+        else:
+            horizon, default, n_splits = 7, 0.6, len(city.days) // 7 - 1
+            scores = {phi: smape(*city.backtest(phi, 7, 7, 7, True)) for phi in (0.1, 0.6, 0.8)}
+            assert first.beta == 0
+        assert first.grid_smape == pytest.approx(list(scores.values()) or [None] * 9)
+        best = min(scores, key=lambda phi: round(scores[phi], 9), default=default)
+        assert (first.n_splits, first.phi) == (n_splits, best)
+        trend = city.trend(first.phi, first, city.campaign_flags)
+        assert city.is_followed_by(trend) and rows[-1].day == city.days[-1] + timedelta(horizon)
+        expected = list(map(trend.ahead, HORIZON[:horizon]))
+        assert [row.prediction for row in rows] == pytest.approx(expected)
+
+
+@pytest.fixture(scope="module")
+def sparse(tmp_path_factory):
+    """Hundreds of towns with an action every fifth day or so, and the folder of their log."""
+    rng = np.random.default_rng(0)
+    series = [[1, *rng.poisson(0.2, days), 1] for days in rng.integers(28, 42, 300)]
+    series.append(list(map(int, "1001000011000011110000010000001")))
+    towns, rows = {}, []
+    for name, values in enumerate(series):
+        days = [date(2026, 1, 1) + timedelta(n) for n in range(len(values))]
+        towns[str(name)] = City(days, np.array(values), np.zeros(len(values)))
+        rows += [action(1, str(day), city=str(name)) for day in np.repeat(days, values)]
+    return towns, write_tables(tmp_path_factory.mktemp("sparse"), feed_actions=rows)
+
+
+@pytest.mark.parametrize(
+    ("query", "condition", "phi", "factor"),
+    [
+        (forecasts.forecast_map_intervals, "true", 0.6, 1.2),
+        (forecasts.planned_period_forecast, "true", 0.1, 1.2),
+        (forecasts.tuned_forecast, "true", 0.6, 1.2),
+        (forecasts.trend_fit_map_regressor, "true", 0.1, 1.2),
+        (forecasts.forecast_components, "model = 'map'", 0.6, 1.3),
+        (forecasts.forecast_components, "model = 'mcmc_reg'", 0.8, 1.3),
+    ],
+)
+def test_sparse_series_keep_the_error_bound(spark, sparse, query, condition, phi, factor):
+    towns, folder = sparse
+    rows = query(spark, folder).where(condition).dropDuplicates(["city"]).collect()
+    assert len(rows) == len(towns)
+    for row in rows:
+        town = towns[row.city]
+        assert town.is_followed_by(town.trend(phi, row, town.campaign_flags), factor)
+
+
+def test_in_sample_predictions_are_the_one_step_fits(spark, sample_dir, cities, draws):
+    modes = {row.city: row for row in forecasts.trend_fit_map_regressor(spark, sample_dir).collect()}
+    checks = forecasts.forecast_in_sample_check(spark, sample_dir).collect()
+    for (name, model), rows in grouped(checks, "city", "model", order="day").items():
+        city, is_mode = cities[name], model == "map_reg"
+        fitted = modes[name] if is_mode else draws[name, model].median(numeric_only=True)
+        errors = city.trend(0.1 if is_mode else 0.8, fitted, city.campaign_flags).errors
+        assert [row.actual - row.prediction for row in rows] == pytest.approx(errors[-len(rows) :])
+        noise = fitted["obs_sigma"] * np.random.default_rng(0).standard_t(fitted["nu"], 100_000)
+        inside = np.abs(noise) < rows[0].band_high - rows[0].prediction
+        assert inside.mean() == pytest.approx(0.9, abs=0.005)
+
+
 def test_tuned_forecast_uses_the_best_damping(spark, sample_dir, cities, grid):
     best = {
         row.city: row.damping_tenths / 10
