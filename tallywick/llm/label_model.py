@@ -60,8 +60,8 @@ def fit_label_model(rows: DataFrame, voters: int) -> LabelModel:
     counts = np.array([count for _, count in patterns], float)
     says_good, says_bad, spoke = votes == GOOD, votes == BAD, votes != ABSTAIN
 
-    rates = prior = np.repeat([_PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD], [1, voters, voters])
-    best = -np.inf
+    prior = np.repeat([_PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD], [1, voters, voters])
+    rates, best = prior, -np.inf
     while True:
         (share,), on_good, on_bad = np.split(rates, [1, 1 + voters])
         if_good = np.log(share) + says_good @ np.log(on_good) + says_bad @ np.log1p(-on_good)

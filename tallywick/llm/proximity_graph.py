@@ -88,7 +88,7 @@ def range_search(
     """Pairs of a query and a vector whose cosine, in double precision, reaches the threshold.
 
     Each query walks greedily from its row of ``starts`` with a beam of the best vectors seen. The
-    search then expands from every vector in range until no new one turns up, however many there are.
+    search then expands from every vector in range until no new one turns up, without any limit.
     """
     rough = vectors.astype(np.float32)
     found = []
@@ -127,11 +127,11 @@ def _greedy_walk(
         cosines = np.full(offered.shape, -np.inf, np.float32)
         cosines[is_new] = np.einsum("nd,nd->n", queries[query], vectors[vector])
         seen[query, vector] = cosines[is_new]
-        merged = [np.hstack(pair) for pair in ((best, offered), (scores, cosines), (waiting, is_new))]
-        top = np.argsort(-merged[1], axis=1)[:, :beam]
-        going = np.take_along_axis(merged[2], top, 1).any(axis=1)
-        best, scores, waiting = (np.take_along_axis(part, top, 1)[going] for part in merged)
-        walking = walking[going]
+        best, scores = np.hstack([best, offered]), np.hstack([scores, cosines])
+        top = np.arange(len(walking))[:, None], np.argsort(-scores, axis=1)[:, :beam]
+        best, scores, waiting = best[top], scores[top], np.hstack([waiting, is_new])[top]
+        going = waiting.any(axis=1)
+        walking, best, scores, waiting = walking[going], best[going], scores[going], waiting[going]
         step = np.arange(len(walking)), waiting.argmax(axis=1)
         waiting[step] = False
         offered = graph[best[step]]

@@ -97,8 +97,8 @@ class TextEncoder:
                 yield ids[first:last]
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encode = self._tokenizer.encode
-        return pa.array([encode(t, add_special_tokens=False).ids for t in texts.tolist()], _ID_LISTS)
+        found = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.tolist())
+        return pa.array([encoding.ids for encoding in found], _ID_LISTS)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         numbered = words.dictionary_encode()

@@ -16,7 +16,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = "input_row content node block bucket draw place cell first near new a.b".split()
 
-ODD_TEXTS = [None, "", " \t\n\r\n", "x", "İß 😀\x00 \u00a0é\u3000\n\n漢字", "42 %% 42", "y" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\r\n", "x", "İß 😀\x00 \u00a0é\u3000\n\n漢字", "4 %% 2", "y" * 70_000]
 
 
 def prose(seed, words=120, per_line=12):

@@ -57,9 +57,10 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, edits, block_chars):
     for doc_id in range(96):
         own, staying, exact, near = lines[6 * doc_id : 6 * doc_id + 6], [], 0, 0
         for line, base in own:
+            comparable = [other for other in seen[base] if min(len(line), len(other)) >= 32]
             if line in seen[base]:
                 exact += 1
-            elif any(min(len(line), len(s)) >= 32 and distance(line, s) <= edits for s in seen[base]):
+            elif any(distance(line, other) <= edits for other in comparable):
                 near += 1
             else:
                 staying.append(line)
@@ -75,7 +76,8 @@ def test_odd_rows(spark):
     long = prose(1, 5000, per_line=5000)
     rows = [*enumerate(ODD_TEXTS), *[(10, "a\n\n b\r\nb\n \na\n")] * 2, (11, "z"), (None, "z")]
     rows += [(12, long), (13, f"?{long[1:]}?\nnew")]
-    cleaned = dedup_lines(with_clashing_columns(documents(spark, rows)).withColumn("N_near", F.lit(9)))
+    docs = with_clashing_columns(documents(spark, rows))
+    cleaned = dedup_lines(docs.withColumn("N_near", F.lit(9)))
     assert keeps_clashing_columns(cleaned.collect())
     assert_rows(
         cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near"),
@@ -92,8 +94,8 @@ def test_odd_rows(spark):
 
 def test_only_documents_that_lost_every_line_are_dropped(spark):
     line = prose(2, 12)
-    rows = [(1, line), (2, f"{line}\n"), (3, f"{line}!"), (4, f"{line}\nmore"), (5, None), (6, "\n")]
-    docs = documents(spark, rows)
+    rows = [(1, line), (2, f"{line}\n"), (3, f"{line}!"), (4, f"{line}\nmore")]
+    docs = documents(spark, [*rows, (5, None), (6, "\n")])
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(1, line), (4, "more"), (5, None), (6, "\n")])

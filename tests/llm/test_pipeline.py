@@ -9,7 +9,13 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from tallywick.llm.queries import read_table
 from tallywick.llm.staging import store
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("quality", pa.int32())])
 FOOTER = "All rights are reserved for the owner of this made-up page."
@@ -50,7 +56,8 @@ def test_planted_cases_go_in_their_stages_and_clean_documents_stay(spark, tmp_pa
     assert all(row.text == distinct[row.doc_id] for row in mixed) and keeps_clashing_columns(mixed)
     assert all(row.n_chars == len(row.text) for row in mixed if row.text)
     sources = Counter(row.source for row in mixed if row.doc_id in clean)
-    assert all(abs(sources[s] - 60 * weight / 8) < 2 for s, weight in [("a", 5), ("b", 2), (None, 1)])
+    for source, weight in {"a": 5, "b": 2, None: 1}.items():
+        assert abs(sources[source] - 60 * weight / 8) < 2
     assert Counter(p.doc_id for p in pieces if p.start == 0) == Counter(r.doc_id for r in mixed)
 
 

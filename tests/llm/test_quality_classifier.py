@@ -62,9 +62,10 @@ def test_held_out_accuracy(spark, sample_dir):
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tmp_path):
     docs = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
-    flipped = [row | {"quality": row["quality"] ^ (crc32(row["doc_id"]) % 5 == 0)} for row in labels]
+    for row in labels:
+        row["quality"] ^= crc32(row["doc_id"]) % 5 == 0
     pq.write_table(docs, tmp_path / "documents.parquet")
-    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
     scores = [sorted(queries.quality_scores(spark, d).collect()) for d in (sample_dir, tmp_path)]
     assert scores[0] == scores[1]
 
@@ -82,8 +83,10 @@ def test_several_tasks_learn_one_model_from_a_bounded_sample(spark, monkeypatch)
 
 def test_odd_rows_get_scores(spark):
     docs, labels = labelled_corpus(spark, 20)
-    rows = [*enumerate(ODD_TEXTS, start=100), (None, "no id"), (3, prose(3)), (50, prose(0, 50_000))]
-    odd_labels = [(100, 0), (101, 0), (None, 1), (103, None), (104, 7), (999, 1), (105, 0), (105, 1)]
+    rows = [*enumerate(ODD_TEXTS, start=100), (None, "no id"), (3, prose(3))]
+    rows.append((50, prose(0, 50_000)))
+    odd_labels = [(100, 0), (101, 0), (None, 1), (103, None), (104, 7), (999, 1)]
+    odd_labels += [(105, 0), (105, 1)]
     docs = with_clashing_columns(docs.union(documents(spark, rows)))
     model = train(docs, labels.union(spark.createDataFrame(odd_labels, labels.schema)))
     scores = docs.select("doc_id", model.score()).collect()

@@ -33,7 +33,8 @@ def base_signals(text):
 
 
 def test_base_signals_of_random_and_odd_texts(spark):
-    rng, pieces = random.Random(0), ["a ", "a ", "a ", "a\n", "é😀<\t", "\n", " \r\n", "\u00a0\x0b"]
+    rng = random.Random(0)
+    pieces = ["a ", "a ", "a ", "a\n", "é😀<\t", "\n", " \r\n", "\u00a0\x0b"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(400)]
     texts += [*ODD_TEXTS, "a " * 8, "a " * 9, "b " * 40_000, f"{prose(0, 40_000)} {prose(0, 12)}"]
     rows = [*enumerate(texts), (None, prose(1)), (0, texts[0])]

@@ -13,6 +13,7 @@ from tests.helpers import assert_rows
 from tests.llm.corpus import keeps_clashing_columns, with_clashing_columns
 
 RULES = "verdict string, host string, path string"
+LONG_HOST, LONG_PATH = "b." * 9999 + "net", "/fr/" + "c/" * 9999
 
 # Made-up addresses with their host, path, rule and verdict.
 CASES = [
@@ -30,7 +31,7 @@ CASES = [
     ("http://m.bad.org", "m.bad.org", "", None, "block"),
     ("http://notbad.org/", "notbad.org", "/", None, "allow"),
     ("http://bad.com/", "bad.com", "/", "com/", "allow"),
-    (f"a://{'b.' * 9999}net/fr/{'c/' * 9999}", f"{'b.' * 9999}net", f"/fr/{'c/' * 9999}", "net/fr/", "block"),
+    (f"a://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "net/fr/", "block"),
 ]
 
 
@@ -51,7 +52,8 @@ def test_the_cascade_is_exact_where_one_filter_is_not(spark):
 
 
 def test_odd_addresses(spark, capsys):
-    ignored = [(None, "org", "/"), ("block", None, "/"), ("block", "org", None), ("ask", "org", "/")]
+    ignored = [(None, "org", "/"), ("block", None, "/"), ("block", "org", None)]
+    ignored.append(("ask", "org", "/"))
     judged = judge_urls(
         with_clashing_columns(pages(spark, [case[0] for case in CASES * 2])),
         spark.createDataFrame(URL_RULES * 2 + ignored, RULES),
