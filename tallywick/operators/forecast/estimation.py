@@ -6,8 +6,8 @@ result doesn't depend on which others share its task.
 
 The priors are uniform for both smoothing rates and for ``nu``; normal for the trend slope and the
 regression coefficients, relative to the window's mean level; and half-Cauchy for ``obs_sigma``,
-relative to the window's mean absolute daily change. Parameters whose mean absolute one-step error is
-clearly above that change, which is what repeating yesterday's value achieves, have no prior mass.
+relative to the window's mean absolute daily change. That change is the error of repeating
+yesterday's value, and parameters with a clearly larger mean one-step error have no prior mass.
 """
 
 from __future__ import annotations

@@ -59,8 +59,8 @@ def smooth(
 ) -> DataFrame:
     """Add each day's one-step ``fitted`` value, null at first, ``trend_level`` and ``local_slope``.
 
-    Columns that ``smoothing`` refers to must be among the keys. A day that has a state in the column
-    ``known`` keeps it.
+    Columns that ``smoothing`` refers to must be among the keys. A day that has a state in the
+    column ``known`` keeps it.
     """
     daily = ["day", *[name for name in series.columns if name not in (*keys, "day")]]
 
@@ -111,6 +111,6 @@ def advance_states(
     # A day that fills a gap takes the other columns of the recounted day after it.
     stands = F.count("recounted").over(Window.partitionBy(*keys).orderBy("day")) == 0
     stored = F.when(stands, _state(F.lit(None), F.col("trend_level"), F.col("local_slope")))
-    series = fill_gaps(days, keys, "day", "actions").withColumn("stored", stored)
-    replayed = smooth(series.select(*keys, "day", "actions", "stored"), keys, smoothing, known="stored")
-    return replayed.select(*keys, *STATE_COLUMNS)
+    filled = fill_gaps(days, keys, "day", "actions")
+    series = filled.select(*keys, "day", "actions", stored.alias("stored"))
+    return smooth(series, keys, smoothing, known="stored").select(*keys, *STATE_COLUMNS)

@@ -121,7 +121,7 @@ def tune_damping(
     tenths: Sequence[int] = validation.DAMPING_TENTHS,
     plan: SplitPlan = SplitPlan(),
 ) -> DataFrame:
-    """Write ``damping_scores`` for a grid of tenths, and each series' and model's ``best_damping``."""
+    """Write ``damping_scores`` for a grid of tenths, and each series' ``best_damping``."""
     search = validation.damping_search(series, keys, models, plan, tenths)
     scores = store(search, f"{output}/damping_scores")
     replace_table(validation.best_dampings(scores), f"{output}/best_damping")
@@ -190,8 +190,8 @@ def refresh_states(
     wanted = day < before
     if last_day:
         newer = log.where(F.col("loaded_at") > mark)
-        late = (bookmark.unseen_rows(FEED) if bookmark.is_ingested else newer).where(day <= last_day)
-        late_days = [row.event_date for row in late.select(day).distinct().collect()]
+        unseen = bookmark.unseen_rows(FEED) if bookmark.is_ingested else newer
+        late_days = unseen.where(day <= last_day).agg(F.collect_set(day)).first()[0]
         wanted = (wanted & (day > last_day)) | day.isin(late_days)
     counts = materialize(
         log.where(wanted)

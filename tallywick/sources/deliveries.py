@@ -54,8 +54,8 @@ class Bookmark:
 
     def unseen_rows(self, schema: StructType) -> DataFrame:
         """The rows of the deliveries that were written since the bookmark was last moved."""
-        names = files.any_of(_deliveries(self._unseen))
-        return _read(self._spark, self._source, schema, _folders(self._spark, self._source, "*", names))
+        folders = _folders(self._spark, self._source, "*", files.any_of(_deliveries(self._unseen)))
+        return _read(self._spark, self._source, schema, folders)
 
     def move(self) -> None:
         """Record that those deliveries have been dealt with."""

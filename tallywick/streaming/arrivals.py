@@ -36,7 +36,8 @@ class LiveArrivals(LiveChanges):
             return moves.groupBy("user_id").agg(*least)
 
         schema = f"user_id bigint, cohort_day date, arrival {_ARRIVAL}"
-        return IncrementalTable(self.spark, f"{self.folder}/moves", schema, earliest, ["cohort_day"])
+        path = f"{self.folder}/moves"
+        return IncrementalTable(self.spark, path, schema, earliest, order=["cohort_day"])
 
     def rows(self, feed: DataFrame) -> DataFrame:
         seen = identified(feed).withColumnsRenamed({"time": "first_time", "source": "first_source"})

@@ -63,7 +63,7 @@ def is_first(counter: str) -> Column:
 def add_to_sums(
     table: VersionedTable, number: int, changes: DataFrame, keys: Sequence[str], keep: str = "true"
 ) -> None:
-    """Add ``changes`` to a small table of counters per key, and drop the rows that fail ``keep``."""
+    """Add ``changes`` to a small table of counters per key, and drop rows that fail ``keep``."""
 
     def added(stored: DataFrame) -> DataFrame:
         counters = stored.drop(*keys).columns

@@ -148,15 +148,14 @@ def test_keyed_readouts_never_pool_experiments_and_name_the_better_arm(spark):
     for expected, rows in grouped(together, "expected", order="method").items():
         separate = experiment_readout(alone[expected]).orderBy("method").collect()
         assert [row.statistic for row in rows] == pytest.approx([row.statistic for row in separate])
-        assert {(row.better_arm or "undecided", row.conclusion) for row in rows} == {(expected,) * 2}
+        assert all((row.better_arm or "undecided") == row.conclusion == expected for row in rows)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_the_readout_of_all_experiments(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    readouts = grouped(
-        experiments.all_experiments_readout(spark, folder).collect(), "experiment_id", order="method"
-    )
+    readout = experiments.all_experiments_readout(spark, folder)
+    readouts = grouped(readout.collect(), "experiment_id", order="method")
     columns, tested = sql_over(folder, experiments_sql.TESTS_PER_EXPERIMENT)
     assert len(readouts) == len(tested)
     for known in (dict(zip(columns, row)) for row in tested):
@@ -169,7 +168,8 @@ def test_the_readout_of_all_experiments(spark, request, tables):
         assert all(bool(row.significant) == bool(row.better_arm) for row in rows.values())
 
     january = f"""SELECT experiment_id FROM experiments WHERE start_day = '{EXPERIMENT_WEEK.start}'
-                  AND end_day = '{EXPERIMENT_WEEK.end}' AND (control_group, treatment_group) = (1, 2)"""
+                  AND end_day = '{EXPERIMENT_WEEK.end}'
+                  AND (control_group, treatment_group) = (1, 2)"""
     if tables == "sample_dir":
         rows = readouts[sql_over(folder, january)[1][0][0]]
         single = experiments.ctr_experiment_readout(spark, folder)

@@ -226,7 +226,8 @@ def test_posterior_summary(spark, sample_dir, cities, draws):
         expected = np.percentile(values, [5, 50, 95])
         assert [row.interval_low, row.median, row.interval_high] == pytest.approx(expected)
         if values.any():
-            assert (row.r_hat, row.converged) == (pytest.approx(split_r_hat(values)), row.r_hat < 1.1)
+            assert row.r_hat == pytest.approx(split_r_hat(values))
+            assert row.converged == (row.r_hat < 1.1)
         else:
             assert (row.parameter, row.r_hat, row.converged) == ("beta", None, None)
     assert np.mean([row.converged is not False for row in rows]) > 0.9
@@ -390,11 +391,11 @@ def test_sparse_series_keep_the_error_bound(spark, sparse, query, condition, phi
 
 
 def test_in_sample_predictions_are_the_one_step_fits(spark, sample_dir, cities, draws):
-    modes = {row.city: row for row in forecasts.trend_fit_map_regressor(spark, sample_dir).collect()}
+    modes = grouped(forecasts.trend_fit_map_regressor(spark, sample_dir).collect(), "city")
     checks = forecasts.forecast_in_sample_check(spark, sample_dir).collect()
     for (name, model), rows in grouped(checks, "city", "model", order="day").items():
         city, is_mode = cities[name], model == "map_reg"
-        fitted = modes[name] if is_mode else draws[name, model].median(numeric_only=True)
+        fitted = modes[name][0] if is_mode else draws[name, model].median(numeric_only=True)
         errors = city.trend(0.1 if is_mode else 0.8, fitted, city.campaign_flags).errors
         assert [row.actual - row.prediction for row in rows] == pytest.approx(errors[-len(rows) :])
         noise = fitted["obs_sigma"] * np.random.default_rng(0).standard_t(fitted["nu"], 100_000)

@@ -71,8 +71,9 @@ def test_replacing_a_delivery_lists_no_data_file(spark, tmp_path, monkeypatch):
 def test_a_nightly_run_touches_only_its_days_and_counts_once(spark, tmp_path, monkeypatch):
     # The late action takes user 1's message out of the slice Unknown, which then vanishes.
     feed = [action(2, "2026-01-01"), action(1, "2026-01-02", loaded_at="2026-01-05", gender=0)]
-    folder = write_tables(tmp_path, feed_actions=feed, message_actions=[message(1, 1, "2026-01-02")])
-    logs, target, cut = AppData(spark, folder).log_paths, str(tmp_path / "out"), moment("2026-01-02")
+    cut = moment("2026-01-02")
+    folder = write_tables(tmp_path, feed_actions=feed, message_actions=[message(1, 1, cut)])
+    logs, target = AppData(spark, folder).log_paths, str(tmp_path / "out")
     first, second = date(2026, 1, 1), date(2026, 1, 2)
     assert nightly.refresh_nightly(spark, *logs, target, loaded_through=cut) == [first, second]
     untouched = {name for name in data_files(target) if f"={first}" in name}
