@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.llm.columns import each_block
 from tallywick.llm.components import connected_components, with_leader
 from tallywick.llm.proximity_graph import (
     build_graph,
@@ -125,7 +126,7 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     )
 
     # The vectors of a crowd's left block search the graph of each block from there on.
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner")
+    partner = each_block(F.col("blocks")).alias("partner")
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
     members = placed.select("cluster", "node", "block", partner).withColumns(sides).drop("partner")
     outsiders = (

@@ -11,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.llm.columns import each_block
 from tallywick.llm.proximity_graph import unit_vectors
 from tallywick.llm.staging import settle
 
 MAX_CENTRES = 512
 SAMPLE_ROWS = 16_384
 
+_SPLIT_SCHEMA = "cluster long, centres binary"
 _ROUTED_PER_TASK = 8192
 _LLOYD_ITERATIONS = 8
 # A split has to leave at most this share of a cluster's pairs to be worth its copies.
@@ -51,7 +53,8 @@ class Sharding:
                 break
             sampled = F.pmod(F.xxhash64("draw", "cluster"), "size") < SAMPLE_ROWS
             samples = sized.where(too_large & sampled).groupBy("cluster")
-            splits = settle(samples.applyInArrow(self._fit, "cluster long, centres binary"))
+            fitted = samples.applyInArrow(lambda rows: self._fit(rows), _SPLIT_SCHEMA)
+            splits = settle(fitted)
             finished.append(sized.join(splits, "cluster", "left_anti"))
             vectors = settle(self._split(vectors, splits.join(sizes, "cluster")))
         blocks = F.ceil(F.col("size") / self.shard_size)
@@ -96,7 +99,7 @@ class Sharding:
         parts = F.ceil(F.col("size") / _ROUTED_PER_TASK)
         rows = vectors.join(splits.drop("centres"), "cluster")
         rows = rows.withColumn("part", F.pmod("draw", parts))
-        copies = splits.select("cluster", F.explode(F.sequence(F.lit(0), parts - 1)), "centres")
+        copies = splits.select("cluster", each_block(parts), "centres")
         copies = copies.toDF("parent", "parent_part", "centres")
         routed = vectors.withColumn("child", F.lit(0).cast("long")).schema.toNullable()
         return (
