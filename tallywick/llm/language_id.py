@@ -19,6 +19,7 @@ from tallywick.llm.word_hashes import byte_slices
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+CHARACTERS_AT_ONCE = 1 << 19
 
 _SPACE = ord(" ")
 _BITS_PER_CHARACTER = 21
@@ -26,12 +27,24 @@ _BITS_PER_CHARACTER = 21
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A text's distinct n-grams in ascending order, and how often each occurs."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
+    padded, step = f" {text.lower()}  ", CHARACTERS_AT_ONCE
+    parts = [_count_stretch(padded[at : at + step + 2]) for at in range(0, len(padded) - 2, step)]
+    if len(parts) == 1:
+        return parts[0]
+    ngrams, counts = np.hstack(parts)
+    distinct, place = np.unique(ngrams, return_inverse=True)
+    return distinct, np.bincount(place, counts).astype(np.int64)
+
+
+def _count_stretch(stretch: str) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that start before the last two characters."""
+    codes = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
     letter = np.char.isalpha(codes.view("<U1"))
     singles = np.where(letter, codes, _SPACE).astype(np.int64)
-    pairs = singles[:-1] << _BITS_PER_CHARACTER | singles[1:]
-    triples = pairs[:-1] << _BITS_PER_CHARACTER | singles[2:]
-    in_words = [singles[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]]
+    pairs = singles[:-2] << _BITS_PER_CHARACTER | singles[1:-1]
+    triples = pairs << _BITS_PER_CHARACTER | singles[2:]
+    first, second = letter[:-2], letter[1:-1]
+    in_words = [singles[:-2][first], pairs[first | second], triples[second]]
     return np.unique(np.concatenate(in_words), return_counts=True)
 
 

@@ -78,9 +78,10 @@ def judge_quality(
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
     p_good = fit_label_model(voted.where(~base_failed), len(rules)).probability(F.col("votes"))
+    by_rule = [F.col("votes")[place].alias(rule.name) for place, rule in enumerate(rules)]
     return voted.withColumns(
         {
-            "votes": F.map_from_arrays(F.lit([rule.name for rule in rules]), "votes"),
+            "votes": F.struct(*by_rule),
             "p_good": p_good,
             "base_failed": base_failed,
             "kept": ~base_failed & (p_good >= min_probability),

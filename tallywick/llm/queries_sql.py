@@ -12,10 +12,13 @@ WITH parsed AS (
            [line FOR line IN string_split(whole, chr(10))
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
-starts AS (SELECT doc_id, words, unnest(range(1, len(words) - 6)) AS start FROM parsed),
-repeats AS (
-    SELECT doc_id, start FROM starts
-    QUALIFY count(*) OVER (PARTITION BY doc_id, array_to_string(words[start:start + 7], ' ')) > 1),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM parsed),
+windows AS (
+    SELECT doc_id, start, string_agg(word, ' ') OVER eight AS spelled FROM placed
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER eight = 8),
+repeats AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, spelled) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT start + step) AS n FROM repeats, range(8) steps(step) GROUP BY 1)
 SELECT doc_id, len(words) AS n_words,
