@@ -327,8 +327,10 @@ def test_damping_search(cities, grid):
 
 
 def test_each_damping_is_scored_by_a_backtest_of_its_own(cities, grid):
+    # Where a fit has no local slope, there is nothing to damp.
+    varied = {model for (_, model), rows in grid.items() if len({row.smape for row in rows}) == 9}
+    assert varied == {"map", "map_reg"}
     for (name, model), rows in grid.items():
-        assert len({row.smape for row in rows}) > 1
         if model == "map":
             expected = [smape(*cities[name].backtest(phi)) for phi in (0.2, 0.9)]
             assert [rows[1].smape, rows[8].smape] == pytest.approx(expected)
