@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.staging import store
+from tallywick.llm.staging import join_summary, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _move_links(edges: DataFrame) -> DataFrame:
-    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+    parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")), "parents")
     joined = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
     start = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
     end = F.coalesce("above", "root")
@@ -51,9 +51,8 @@ def with_leader(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """
     rooted = with_root(nodes, components)
     rank = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "content")
-    leaders = rooted.groupBy("root").agg(F.min(rank).alias("leader"))
-    return rooted.join(leaders, "root").select(
-        *nodes.columns,
-        F.col("leader.first_id").alias("leader_id"),
-        (F.col("leader.content") == F.col("content")).alias("leads"),
+    leaders = rooted.groupBy("root").agg(F.min(rank).alias("leader"), F.count("*").alias("nodes"))
+    leader = F.coalesce("leader", rank)
+    return join_summary(rooted, leaders.where(F.col("nodes") > 1), "root", "left").select(
+        *nodes.columns, leader["first_id"].alias("leader_id"), (leader == rank).alias("leads")
     )

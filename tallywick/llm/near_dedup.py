@@ -5,8 +5,10 @@ and every pair in a bucket that aligns well enough ends up in one group. Pairs a
 
 1. Each text is aligned with the earliest text of its buckets. That is linear in the bucket, and
    joins most of a family of near copies.
-2. Where a bucket still holds several groups, its texts are cut into blocks of bounded size, and
-   each pair of blocks is a task of its own. The largest group is not compared with itself.
+2. Where a bucket still holds several groups, the texts with too many shingles that no other has
+   are set aside. That is linear too, and empties the buckets that come from a common passage.
+3. What remains is cut into blocks of bounded size, and each pair of blocks is a task of its own.
+   The largest group is not compared with itself.
 """
 
 from __future__ import annotations
@@ -18,10 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.columns import fingerprint, or_empty, restore_row, whole_row
+from tallywick.llm.columns import (
+    block_count,
+    each_block,
+    fingerprint,
+    or_empty,
+    restore_row,
+    whole_row,
+)
 from tallywick.llm.components import connected_components, with_leader, with_root
 from tallywick.llm.order_minhash import OrderMinHash, label_occurrences
-from tallywick.llm.staging import settle
+from tallywick.llm.staging import join_summary, settle
 
 BLOCK_BYTES = 2 << 20
 
@@ -64,7 +73,8 @@ def _grouped(docs: DataFrame, scheme: OrderMinHash, block_bytes: int) -> DataFra
     followers = settle(_followers(nodes))
     suspects = settle(_suspect_texts(followers, nodes, texts))
     stars = connected_components(_links_to_heads(followers, suspects, scheme))
-    further = _links_in_tiles(with_root(followers, stars), suspects, scheme, block_bytes)
+    undecided = settle(_undecided(with_root(followers, stars), suspects, scheme))
+    further = _links_in_tiles(undecided, suspects, scheme, block_bytes)
     groups = with_leader(nodes.drop("keys"), connected_components(stars.union(further)))
     return rows.join(groups, "content").select(
         "content",
@@ -88,7 +98,7 @@ def _followers(nodes: DataFrame) -> DataFrame:
     earliest = F.coalesce(F.min_by("node", "first_id"), F.min("node"))
     buckets = entries.groupBy("key").agg(earliest.alias("head"), F.count("*").alias("texts"))
     return (
-        entries.join(buckets.where(F.col("texts") > 1), "key")
+        join_summary(entries, buckets.where(F.col("texts") > 1), "key")
         .where(F.col("node") != F.col("head"))
         .select("key", "node", "bytes", "head")
     )
@@ -113,6 +123,37 @@ def _links_to_heads(followers: DataFrame, suspects: DataFrame, scheme: OrderMinH
     return with_texts.mapInArrow(confirm, "node long, head long")
 
 
+def _undecided(members: DataFrame, suspects: DataFrame, scheme: OrderMinHash) -> DataFrame:
+    """The members of buckets with several groups, less those that cannot be near any other.
+
+    A shingle that no other text has costs an edit against every one of them.
+    """
+
+    def list_shingles(batches):
+        for batch in batches:
+            texts = [label_occurrences(text) for text in scheme.shingles(batch["text"])]
+            lengths = np.array([len(text) for text in texts])
+            bounds = np.cumsum([0, *lengths], dtype=np.int32)
+            shingles = pa.ListArray.from_arrays(bounds, np.concatenate(texts).view(np.int64))
+            allowed = scheme.allowed_edits(lengths)
+            yield pa.record_batch({"node": batch["node"], "allowed": allowed, "shingles": shingles})
+
+    mixed = members.groupBy("key").agg((F.min("root") < F.max("root")).alias("mixed"))
+    members = settle(join_summary(members, mixed.where("mixed"), "key", "left_semi"))
+    hopeless = (
+        suspects.join(members, "node", "left_semi")
+        .mapInArrow(list_shingles, "node long, allowed long, shingles array<long>")
+        .select("node", "allowed", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), *(F.min(c).alias(c) for c in ("node", "allowed")))
+        .where(F.col("texts") == 1)
+        .groupBy("node", "allowed")
+        .count()
+        .where(F.col("count") > F.col("allowed"))
+    )
+    return members.join(hopeless, "node", "left_anti")
+
+
 def _links_in_tiles(
     members: DataFrame, suspects: DataFrame, scheme: OrderMinHash, block_bytes: int
 ) -> DataFrame:
@@ -120,13 +161,13 @@ def _links_in_tiles(
     groups = members.groupBy("key", "root").agg(F.sum("bytes").alias("bytes"))
     buckets = groups.groupBy("key").agg(
         F.max(F.struct("bytes", "root"))["root"].alias("largest"),
-        F.ceil(F.max("bytes") / block_bytes).alias("large_blocks"),
-        F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("small_blocks"),
+        block_count(F.max("bytes"), block_bytes).alias("large_blocks"),
+        block_count(F.sum("bytes") - F.max("bytes"), block_bytes).alias("small_blocks"),
     )
     small, large, draw = F.col("small_blocks"), F.col("large_blocks"), F.xxhash64("node")
     in_largest = F.col("root") == F.col("largest")
     block = F.when(in_largest, small + F.pmod(draw, large)).otherwise(F.pmod(draw, small))
-    partners = F.sequence(F.lit(0), F.when(in_largest, small).otherwise(small + large) - 1)
+    partner = each_block(F.when(in_largest, small).otherwise(small + large))
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
 
     def link(tile):
@@ -134,8 +175,8 @@ def _links_in_tiles(
         return pa.table({"node": found[:, 0], "root": found[:, 1]})
 
     return (
-        members.join(buckets.where(small > 0), "key")
-        .select("key", "node", "root", block.alias("block"), F.explode(partners).alias("partner"))
+        join_summary(members, buckets.where(small > 0), "key")
+        .select("key", "node", "root", block.alias("block"), partner.alias("partner"))
         .withColumns(sides)
         .join(suspects, "node")
         .groupBy("key", *sides)
@@ -146,8 +187,8 @@ def _links_in_tiles(
 def _link_tile(tile: pa.Table, scheme: OrderMinHash) -> Iterator[tuple[int, int]]:
     """Enough links to connect all near pairs between a tile's two blocks.
 
-    Shared shingles bound the similarity from above, so counting them loses no pair. Texts that have
-    only a passage in common with all the others drop out before any pair is looked at.
+    Shared shingles bound the similarity from above, so counting them loses no pair. They are
+    counted for each text against the whole tile, and only then pair by pair.
     """
     shingles = list(scheme.shingles(tile["text"].combine_chunks()))
     lengths = np.array([len(text) for text in shingles])
@@ -155,8 +196,8 @@ def _link_tile(tile: pa.Table, scheme: OrderMinHash) -> Iterator[tuple[int, int]
     labelled = np.concatenate([label_occurrences(text) for text in shingles])
     _, numbered, holders = np.unique(labelled, return_inverse=True, return_counts=True)
     hopeful = _totals(holders[numbered] > 1, lengths) >= needed
-    block = tile["block"].to_numpy()
-    left, right = (np.flatnonzero(hopeful & (block == tile[s].to_numpy())) for s in ("left", "right"))
+    block, *sides = (tile[name].to_numpy() for name in ("block", "left", "right"))
+    left, right = (np.flatnonzero(hopeful & (block == side)) for side in sides)
     if not len(right):
         return
 

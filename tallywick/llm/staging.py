@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -12,19 +13,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Checkpoint ``frame`` and have Spark release the shuffle files that led to it.
-
-    Otherwise they stay until the next garbage collection, and a job of several steps needs the
-    disk space of all its steps at once.
-    """
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # Spark reads the setting when a DataFrame is made, so make a new one.
-        return materialize(frame.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    """Compute ``frame`` once, into a checkpoint."""
+    with _releasing_shuffles(frame) as step:
+        return materialize(step)
 
 
 def store(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -34,5 +25,31 @@ def store(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Data
     """
     spark = frame.sparkSession
     folder = new_run_folder(spark, name)
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    with _releasing_shuffles(frame) as step:
+        step.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by their key, which may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
+    aggregation would stand in between. So the summary is written first.
+    """
+    return rows.join(store(summary, "summary"), key, how)
+
+
+@contextmanager
+def _releasing_shuffles(frame: DataFrame) -> Iterator[DataFrame]:
+    """A copy of ``frame`` whose shuffle files Spark releases as soon as it has been computed.
+
+    Otherwise they stay until the next garbage collection, and a job of several steps needs the
+    disk space of all its steps at once.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield frame.select("*")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
