@@ -1,10 +1,11 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or but for a few edits.
 
 Near repeats are found by a segment-partition join (Li et al. 2011, "Pass-Join"). Of the
-``edits + 1`` segments of a line, one must survive ``edits`` edits, and can have moved only a little.
+``edits + 1`` segments of a line, one must survive ``edits`` edits, and cannot have moved far.
 So each line is indexed by its segments and probes the index with a few of its own substrings.
 
-Only hashes are shuffled for all lines. Text follows for the few lines that share a segment.
+Only hashes are shuffled for all lines. Text follows for the few lines that share a segment. Where
+many do, as lines from one template, a finer partition rules out those that share little else.
 """
 
 from __future__ import annotations
@@ -12,14 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.columns import ROW, WORD, fingerprint, let, or_empty, restore_row, whole_row
+from tallywick.llm.columns import (
+    ROW,
+    WORD,
+    block_count,
+    each_block,
+    fingerprint,
+    let,
+    or_empty,
+    restore_row,
+    whole_row,
+)
 from tallywick.llm.edit_distance import character_tally, tally_gap, within_edits
-from tallywick.llm.staging import settle
+from tallywick.llm.staging import join_summary, settle, store
 from tallywick.operators.joins import attach
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "number"]
 _LENGTHS_PER_BAND_AND_EDIT = 8
+_PIECES_PER_SEGMENT, _SHORTEST_PIECE = 4, 8
 
 
 def dedup_lines(
@@ -36,8 +48,8 @@ def dedup_lines(
     first. Rows that share an id are ordered by a hash of their text; if that is equal too, they
     are one document and get the same result.
 
-    The lines of a common segment are compared in blocks of ``block_chars``, which spread over the
-    cluster. No bucket is capped, so the result is exact.
+    The lines that have a common segment, and those that probe for it, are cut into blocks of at
+    most ``block_chars`` which meet all over the cluster. No bucket is capped; the result is exact.
     """
     cleaned = _with_new_text(docs, edits, min_length, block_chars)
     changed = ["text", "n_lines", "n_exact", "n_near"]
@@ -59,7 +71,8 @@ def _with_new_text(docs: DataFrame, edits: int, min_length: int, block_chars: in
     texts = docs.select(*identity, "text")
     firsts = settle(_first_occurrences(texts, edits, min_length))
     wanted = settle(_lines_in_shared_buckets(firsts, edits, block_chars))
-    near = _near_repeats(settle(_with_text(wanted, texts)), edits)
+    suspects = settle(_with_text(wanted, texts))
+    near = _near_repeats(_bucket_entries(suspects, edits), edits)
     decisions = settle(
         firsts.select("place.*", F.lit(False).alias("near"))
         .unionByName(near.select("place.*", F.lit(True).alias("near")))
@@ -80,24 +93,29 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     each length. Half of the segments are counted from the start and half from the end; the one with
     ``n`` segments between it and its end is probed up to ``n`` characters to either side.
     """
-    width = _LENGTHS_PER_BAND_AND_EDIT * max(edits, 1)
 
     def key(band: Column, segment: int, shift: int) -> Column:
-        size = F.floor(band * width / (edits + 1))
+        size = F.floor(band / (edits + 1))
         start = segment * size if 2 * segment <= edits else length - (edits + 1 - segment) * size
         piece = F.substr(line, (start + shift + 1).cast("int"), size.cast("int"))
         return F.xxhash64(band, F.lit(segment), piece)
 
     def keys(band: Column) -> Column:
         shifts = sorted(range(-edits, edits + 1), key=abs)
-        reached = [(n, shift) for shift in shifts for n in range(abs(shift), edits + 1 - abs(shift))]
+        reached = [(n, by) for by in shifts for n in range(abs(by), edits + 1 - abs(by))]
         return F.array(*(key(band, segment, shift) for segment, shift in reached))
 
-    lower, own, upper = (F.floor((length + change) / width) for change in (-edits, 0, edits))
+    lower, own, upper = _bands(length, edits)
     next_band = F.when(lower != upper, keys(lower + upper - own)).otherwise(F.array())
     return F.array_distinct(F.concat(keys(own), next_band))
 
 
+def _bands(length: Column, edits: int) -> list[Column]:
+    """The bands of the shortest near line, this one and the longest, each as its least length."""
+    width = _LENGTHS_PER_BAND_AND_EDIT * max(edits, 1)
+    return [F.floor((length + change) / width) * width for change in (-edits, 0, edits)]
+
+
 def _stripped(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\v"))
 
@@ -129,16 +147,21 @@ def _lines_in_shared_buckets(firsts: DataFrame, edits: int, block_chars: int) ->
     indexed_chars = F.sum(F.when(F.col("indexed"), F.col("length")))
     shared = (
         entries.groupBy("key")
-        .agg(F.count("*").alias("lines"), F.ceil(indexed_chars / block_chars).alias("blocks"))
-        .where((F.col("lines") > 1) & (F.col("blocks") > 0))
+        .agg(
+            F.count("*").alias("lines"),
+            block_count(indexed_chars, block_chars).alias("index_blocks"),
+            block_count(F.sum("length"), block_chars).alias("probe_blocks"),
+        )
+        .where((F.col("lines") > 1) & (F.col("index_blocks") > 0))
     )
+    bucket = F.struct("key", "indexed", "index_blocks", "probe_blocks")
     return (
-        entries.join(shared, "key")
+        join_summary(entries, shared, "key")
         .groupBy("line_id")
-        .agg(F.collect_list(F.struct("key", "indexed", "blocks")).alias("buckets"))
+        .agg(F.collect_list(bucket).alias("buckets"))
         .join(firsts.select("line_id", "place.*"), "line_id")
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(F.struct("number", "buckets")).alias("wanted"))
+        .agg(F.collect_list(F.struct("line_id", "number", "buckets")).alias("wanted"))
     )
 
 
@@ -159,20 +182,56 @@ def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         attach(texts, wanted, _DOCUMENT)
         .where(F.col("wanted").isNotNull())
         .select(*_DOCUMENT, F.inline(let(F.split(text, "\n"), pick)))
-        .select(line.alias("line"), "buckets")
+        .select("line_id", line.alias("line"), "buckets")
     )
 
 
-def _near_repeats(suspects: DataFrame, edits: int) -> DataFrame:
+def _bucket_entries(suspects: DataFrame, edits: int) -> DataFrame:
+    """One row per line and bucket, except where the line cannot be near any other of a crowd."""
+    in_crowds = suspects.where(F.array_max("buckets.probe_blocks") > 1)
+    loners = store(_loners(in_crowds.select("line_id", "line.*"), edits), "loners").toDF("loner")
+    is_ruled_out = (F.col("line_id") == F.col("loner")) & (F.col("probe_blocks") > 1)
+    entries = suspects.select("line_id", "line", F.inline("buckets"))
+    return entries.join(loners, is_ruled_out, "left_anti")
+
+
+def _loners(lines: DataFrame, edits: int) -> DataFrame:
+    """The lines with more than ``edits`` pieces that no other line has in about the same place."""
+    lower, own, upper = _bands(F.col("length"), edits)
+    band, piece, shift = F.col("band"), F.col("piece"), F.col("shift")
+    size = F.greatest(F.floor(band / ((edits + 1) * _PIECES_PER_SEGMENT)), F.lit(_SHORTEST_PIECE))
+    text = F.substr("text", (piece * size + shift + 1).cast("int"), size.cast("int"))
+    is_unique = F.bool_or((band == own) & (shift == 0)) & (F.min("line_id") == F.max("line_id"))
+    return (
+        lines.withColumn("band", F.explode(F.array_distinct(F.array(lower, upper))))
+        .withColumn("piece", each_block(F.floor(band / size)))
+        .withColumn("shift", F.explode(F.sequence(F.lit(-edits), F.lit(edits))))
+        .where(band >= size)
+        .groupBy(F.xxhash64(band, piece, text))
+        .agg(F.min("line_id").alias("line_id"), is_unique.alias("unique"))
+        .where(F.col("unique"))
+        .groupBy("line_id")
+        .count()
+        .where(F.col("count") > edits)
+        .select("line_id")
+    )
+
+
+def _near_repeats(entries: DataFrame, edits: int) -> DataFrame:
     """The places of lines with a near, earlier line. A block is searched up to its first such."""
-    entries = suspects.select("line", F.inline("buckets"))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("line.place"), f"{own}_blocks").alias(own)
+        copies = rows.select("*", block, each_block(F.col(f"{other}_blocks")).alias(other))
+        return copies.select(F.struct("key", "index", "probe").alias("tile"), "line")
+
+    probes = in_tiles(entries, "probe", "index")
     index = (
-        entries.where("indexed")
-        .groupBy("key", F.pmod(F.xxhash64("line.place"), "blocks"))
+        in_tiles(entries.where("indexed"), "index", "probe")
+        .groupBy("tile")
         .agg(F.sort_array(F.collect_list("line")))
-        .toDF("index_key", "index_block", "others")
+        .toDF("index_tile", "others")
     )
-    probes = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     line = F.col("line")
 
     def is_repeated(other: Column) -> Column:
@@ -185,7 +244,7 @@ def _near_repeats(suspects: DataFrame, edits: int) -> DataFrame:
             & within_edits(line["text"], other["text"], edits)
         )
 
-    meets = (F.col("key") == F.col("index_key")) & (F.col("block") == F.col("index_block"))
+    meets = F.col("tile") == F.col("index_tile")
     repeats = probes.join(index, meets & F.exists("others", is_repeated), "left_semi")
     return repeats.select("line.place")
 

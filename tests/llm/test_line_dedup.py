@@ -6,6 +6,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from tallywick.llm import line_dedup
 from tallywick.llm.edit_distance import character_tally, tally_gap, within_edits
 from tallywick.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.helpers import assert_rows
@@ -72,6 +73,23 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, edits, block_chars):
     assert_rows(dedup_lines(docs, edits, block_chars=block_chars), expected)
 
 
+def test_lines_that_share_only_a_template_are_not_compared(spark, monkeypatch):
+    rng, compared, compare = random.Random(0), [], line_dedup._near_repeats
+
+    def recording(entries, edits):
+        compared.extend(row.doc_id for row in entries.select("line.place.doc_id").collect())
+        return compare(entries, edits)
+
+    monkeypatch.setattr(line_dedup, "_near_repeats", recording)
+    template = "This made-up page was last changed by the user "
+    lines = [template + rng.randbytes(20).hex() for _ in range(3000)]
+    lines += [lines[5][1:], lines[6][:60] + "??" + lines[6][60:]]
+    cleaned = dedup_lines(documents(spark, enumerate(lines)))
+    assert_rows(cleaned.where("n_near = 1").select("doc_id"), [(3000,), (3001,)])
+    # By chance, a few more lines agree in the segment where the template ends.
+    assert {5, 6, 3000, 3001} <= set(compared) and len(set(compared)) < 30
+
+
 def test_odd_rows(spark):
     long = prose(1, 5000, per_line=5000)
     rows = [*enumerate(ODD_TEXTS), *[(10, "a\n\n b\r\nb\n \na\n")] * 2, (11, "z"), (None, "z")]
