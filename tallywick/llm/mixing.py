@@ -17,8 +17,6 @@ from tallywick.llm.offsets import rows_before
 from tallywick.llm.staging import settle
 from tallywick.operators.joins import attach
 
-# Documents of one source and size are split by this many leading bits of a hash.
-_BLOCK_BITS = 12
 # Offsets are multiples of a small power of two, so that adding one to a whole number is exact.
 _OFFSET_STEPS = 4096
 
@@ -65,17 +63,17 @@ def plan_mix(
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Add each row's ``size`` and ``copies``, and its source's ``source_size`` and ``target``.
+    """Each row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``weight`` is evaluated on one row per ``source`` and ``source_size``; a source whose weight is
     null or not positive is left out of the mix. ``size`` defaults to the number of words, and null
     counts as 0. The null source is a source like any other, and one without any size gets no
     copies. Repeated rows and null ids are documents of their own. The same seed gives the same
-    copies under any partitioning.
+    copies under any partitioning. No text is shuffled.
     """
-    planned = _with_copies(docs, weight, budget, max_copies, size, seed)
-    added = ["size", "source_size", "target", "copies"]
-    return restore_row(planned, **{name: F.col(name) for name in added})
+    rows = _measured(docs, F.col("doc_id"), size, seed)
+    planned = _with_copies(rows, weight, budget, max_copies, seed)
+    return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(
@@ -87,17 +85,24 @@ def mix_sources(
     seed: int = 0,
 ) -> DataFrame:
     """The mix itself: each input row, unchanged, as often as ``plan_mix`` says."""
-    planned = _with_copies(docs, weight, budget, max_copies, size, seed)
+    rows = _measured(docs, whole_row(), size, seed)
+    planned = _with_copies(rows, weight, budget, max_copies, seed)
     return restore_row(planned.select(ROW, F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
-def _with_copies(
-    docs: DataFrame, weight: Column, budget: float, max_copies: int, size: Column | None, seed: int
-) -> DataFrame:
+def _measured(docs: DataFrame, carried: Column, size: Column | None, seed: int) -> DataFrame:
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = docs.select(whole_row(), "source", size.alias("size"), draw.alias("draw"))
-    rows = rows.withColumn("block", F.shiftright("draw", 64 - _BLOCK_BITS))
+    return docs.select(carried, "source", size.alias("size"), draw.alias("draw"))
+
+
+def _with_copies(
+    rows: DataFrame, weight: Column, budget: float, max_copies: int, seed: int
+) -> DataFrame:
+    # Rows of one source and size are split over all tasks by the leading bits of their draw. Since
+    # they are also ordered by it, the number of blocks has no bearing on the result.
+    bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    rows = rows.withColumn("block", F.shiftright("draw", 64 - bits))
     cell = F.struct("source", "size", "block").alias("cell")
 
     cells = settle(rows.groupBy("source", "size", "block").agg(F.count("*").alias("rows")))
@@ -113,7 +118,7 @@ def _with_copies(
     place = F.col("before") + F.row_number().over(Window.partitionBy("cell").orderBy("draw"))
     left, right = (offset + expected * (F.col("place") - back) for back in (1, 0))
     return (
-        rows.select(ROW, "source", "size", "draw", cell)
+        rows.select("*", cell)
         .join(starts, "cell")
         .withColumn("place", place)
         .withColumn("copies", (F.floor(right) - F.floor(left)).cast("int"))
