@@ -1,7 +1,7 @@
 """Packing documents into training sequences by bounded-space best fit (Csirik and Johnson 2001).
 
 Each task tokenizes its documents and packs them as they come, with a fixed number of windows open.
-Only the windows that are still open at the end are shuffled, to be merged with those of other tasks.
+Only the windows that are still open at the end are shuffled, to be merged with each other.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallywick.llm.staging import store
 from tallywick.llm.tokenizing import ID_TYPE, TextEncoder, merge_ranks
 
-TASKS_PER_MERGE = 32
+WINDOWS_PER_MERGE = 256
 
-# A sequence id is a task's number followed by this many bits; merged windows use their upper half.
+# A sequence id is the number of a task or merge, then this many bits. Merges use their upper half.
 _SEQUENCE_BITS = 33
 _SEQUENCES_PER_BATCH = 512
 _PIECES = pa.schema(
@@ -118,21 +118,22 @@ def pack_documents(
         yield from _batches(packer.pack(pieces), numbers, leftover=False)
         yield from _batches(iter(packer.open), numbers, leftover=True)
 
-    def merge(leftovers):
+    def merge(key, leftovers):
         order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
         rows = leftovers.sort_by(order).select(Piece._fields).to_pylist()
         packer = BestFitPacker(sequence_length, len(rows))
         closed = list(packer.pack(Piece(**row) for row in rows))
-        numbers = count(min(leftovers["sequence_id"].to_pylist()) + (1 << _SEQUENCE_BITS - 1))
+        numbers = count((2 * key[0].as_py() + 1) << _SEQUENCE_BITS - 1)
         merged = _batches(iter(closed + packer.open), numbers, leftover=False)
         return pa.Table.from_batches(merged, _PIECES)
 
     schema = from_arrow_schema(_PIECES)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     packed = store(texts.mapInArrow(pack_task, schema), "packed", partition_by=["leftover"])
-    merge_group = F.floor(F.shiftright("sequence_id", _SEQUENCE_BITS) / TASKS_PER_MERGE)
-    leftovers = packed.where("leftover").withColumn("merge_group", merge_group)
-    merged = leftovers.groupBy("merge_group").applyInArrow(merge, schema)
+    leftovers = packed.where("leftover")
+    merges = 1 + leftovers.where(F.col("offset") == 0).count() // WINDOWS_PER_MERGE
+    dealt = leftovers.withColumn("merge", F.pmod(F.xxhash64("sequence_id"), F.lit(merges)))
+    merged = dealt.groupBy("merge").applyInArrow(merge, schema)
     return packed.where(~F.col("leftover")).unionByName(merged).drop("leftover")
 
 
