@@ -21,6 +21,7 @@ from tallywick.llm.word_hashes import BY_SPACE_AND_PUNCTUATION, byte_slices, has
 
 EXAMPLES_PER_TASK = 4096
 
+_STATE_PARTS = 64
 # Two features are not hashed: the intercept, and one for all pairs of a word with itself.
 _INTERCEPT, _DOUBLED_WORD, _FIRST_HASHED = 0, 1, 2
 
@@ -152,13 +153,19 @@ def _one_pass(
                 for first, last in pairwise(bounds):
                     at = columns[first:last]
                     own[:, at] = optimizer.learn(own[:, at], values[first:last], next(labels))
-        yield pa.record_batch({"state": [own.tobytes()]})
+        parts = [part.tobytes() for part in np.array_split(own.ravel(), _STATE_PARTS)]
+        yield pa.record_batch({"part": range(_STATE_PARTS), "state": parts})
 
-    ends = examples.mapInArrow(learn, "state binary").collect()
+    def average(ends):
+        # Sorted, so that rounding does not depend on which task finished first.
+        mean = np.mean([np.frombuffer(end) for end in sorted(ends["state"].to_pylist())], axis=0)
+        return pa.table({"part": ends["part"][:1], "state": [mean.tobytes()]})
+
+    schema = "part long, state binary"
+    parts = examples.mapInArrow(learn, schema).groupBy("part").applyInArrow(average, schema)
+    averaged = b"".join(part.state for part in sorted(parts.collect()))
     start.destroy()
-    if not ends:
-        return state
-    return sum(np.frombuffer(end.state).reshape(state.shape) for end in ends) / len(ends)
+    return np.frombuffer(averaged).reshape(state.shape) if averaged else state
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
