@@ -8,7 +8,7 @@ word is encoded once. And ``tiktoken`` makes the same merges, so it encodes the
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -29,53 +29,23 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # for every regular expression library to class them alike.
 _ORDINARY_WORD = r"^ [\x00-\x{52F}]*[!-~\x{C0}-\x{52F}]$"
 _ORDINARY_BYTES = 256
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _ID_LISTS = pa.large_list(pa.uint32())
 
 
-def merge_ranks(definition: str) -> dict[bytes, int] | None:
-    """The id of each token's bytes if the tokenizer is a plain byte-level BPE, else ``None``.
-
-    Merging by id equals merging by the list of pairs if ids follow that list and each token is
-    what its own bytes merge to. Both are checked.
-    """
-    settings = json.loads(definition)
-    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
-    if (
-        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
-        or not splitter.get("use_regex", True)
-        or settings.get("normalizer")
-        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        or any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
-    ):
-        return None
-    hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-    byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES}
-    byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
-    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
-    vocabulary, merge = model["vocab"], Tokenizer.from_str(definition).model.tokenize
-    if (
-        model.get("ignore_merges")
-        or not byte_of.keys() <= vocabulary.keys()
-        or any(vocabulary[one] >= vocabulary[other] for one, other in pairwise(merged))
-        or any(len(merge(token)) != 1 for token in merged)
-    ):
-        return None
-    return {bytes(map(byte_of.get, token)): vocabulary[token] for token in [*byte_of, *merged]}
-
-
 class TextEncoder:
     """Encodes without the special tokens that the tokenizer's template would add.
 
-    ``ranks`` are the definition's ``merge_ranks``; without them no shortcut is taken.
+    ``takes_shortcuts`` tells whether the tokenizer is of the kind that allows them.
     """
 
-    def __init__(self, definition: str, ranks: Mapping[bytes, int] | None):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = ranks is not None
-        if self._by_word:
+        ranks = _merge_ranks(json.loads(definition), self._tokenizer)
+        self.takes_shortcuts = ranks is not None
+        if self.takes_shortcuts:
             self._merger = tiktoken.Encoding(
                 "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
             )
@@ -85,13 +55,13 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. A null text has none."""
         for data, bounds in byte_slices(texts, _SLICE_BYTES):
-            is_cut = _word_breaks(data) if self._by_word else np.zeros(len(data) + 1, bool)
+            is_cut = _word_breaks(data) if self.takes_shortcuts else np.zeros(len(data) + 1, bool)
             is_cut[bounds] = True
             cuts = np.flatnonzero(is_cut)
             parts = pa.LargeStringArray.from_buffers(
                 len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
             )
-            encoded = self._encode_words(parts) if self._by_word else self._encode_each(parts)
+            encoded = (self._encode_words if self.takes_shortcuts else self._encode_each)(parts)
             ids, ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             for first, last in pairwise(ends[np.searchsorted(cuts, bounds)]):
                 yield ids[first:last]
@@ -129,3 +99,33 @@ def _word_breaks(data: np.ndarray) -> np.ndarray:
     breaks = np.zeros(len(data) + 1, bool)
     breaks[2:-1] = (data[2:] == 0x20) & visible
     return breaks
+
+
+def _merge_ranks(settings: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The id of each token's bytes if the tokenizer is a plain byte-level BPE, else ``None``.
+
+    Merging by id equals merging by the list of pairs if ids follow that list and each token is
+    what its own bytes merge to. Both are checked.
+    """
+    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or not splitter.get("use_regex", True)
+        or settings.get("normalizer")
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+    ):
+        return None
+    hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+    byte_of = {chr(byte): byte for byte in _VISIBLE_BYTES}
+    byte_of |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    vocabulary, merge = model["vocab"], tokenizer.model.tokenize
+    if (
+        model.get("ignore_merges")
+        or not byte_of.keys() <= vocabulary.keys()
+        or any(vocabulary[one] >= vocabulary[other] for one, other in pairwise(merged))
+        or any(len(merge(token)) != 1 for token in merged)
+    ):
+        return None
+    return {bytes(map(byte_of.get, token)): vocabulary[token] for token in [*byte_of, *merged]}

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tallywick.llm import packing, queries
 from tallywick.llm.packing import BestFitPacker, Piece, assemble_sequences, pack_documents
-from tallywick.llm.tokenizing import TextEncoder, merge_ranks
+from tallywick.llm.tokenizing import TextEncoder
 from tests.helpers import grouped
 from tests.llm.corpus import ODD_TEXTS, documents, prose, query_tables, with_clashing_columns
 
@@ -44,9 +44,8 @@ def filled_lengths(pieces):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_shortcuts_change_no_id(name):
     definition = Path(tokenizer_file(name)).read_text("utf-8")
-    ranks, tokenizer = merge_ranks(definition), Tokenizer.from_str(definition)
-    assert (ranks is not None) == (name == queries.TOKENIZER_NAME)
-    encoder = TextEncoder(definition, ranks)
+    encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
+    assert encoder.takes_shortcuts == (name == queries.TOKENIZER_NAME)
 
     @settings(max_examples=200, deadline=None, database=None)
     @given(st.lists(TEXTS, max_size=8))
