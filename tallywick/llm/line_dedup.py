@@ -4,8 +4,8 @@ Near repeats are found by a segment-partition join (Li et al. 2011, "Pass-Join")
 ``edits + 1`` segments of a line, one must survive ``edits`` edits, and cannot have moved far.
 So each line is indexed by its segments and probes the index with a few of its own substrings.
 
-Only hashes are shuffled for all lines. Text follows for the few lines that share a segment. Where
-many do, as lines from one template, a finer partition rules out those that share little else.
+Only hashes are shuffled for all lines. Text follows for the few lines that share a segment. A finer
+partition then rules out those that share little else, such as lines from one template.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def _with_new_text(docs: DataFrame, edits: int, min_length: int, block_chars: in
     firsts = settle(_first_occurrences(texts, edits, min_length))
     wanted = settle(_lines_in_shared_buckets(firsts, edits, block_chars))
     suspects = settle(_with_text(wanted, texts))
-    near = _near_repeats(_bucket_entries(suspects, edits), edits)
+    near = _near_repeats(settle(_contenders(suspects, edits)), edits)
     decisions = settle(
         firsts.select("place.*", F.lit(False).alias("near"))
         .unionByName(near.select("place.*", F.lit(True).alias("near")))
@@ -171,28 +171,20 @@ def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
             "wanted", lambda one: one.withField("text", _stripped(F.get(lines, one["number"])))
         )
 
-    text = F.col("text")
-    line = F.struct(
-        F.struct(*_PLACE).alias("place"),
-        F.length(text).alias("length"),
-        character_tally(text).alias("tally"),
-        text,
-    )
     return (
         attach(texts, wanted, _DOCUMENT)
         .where(F.col("wanted").isNotNull())
-        .select(*_DOCUMENT, F.inline(let(F.split(text, "\n"), pick)))
-        .select("line_id", line.alias("line"), "buckets")
+        .select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), pick)))
+        .withColumn("length", F.length("text"))
     )
 
 
-def _bucket_entries(suspects: DataFrame, edits: int) -> DataFrame:
-    """One row per line and bucket, except where the line cannot be near any other of a crowd."""
-    in_crowds = suspects.where(F.array_max("buckets.probe_blocks") > 1)
-    loners = store(_loners(in_crowds.select("line_id", "line.*"), edits), "loners").toDF("loner")
-    is_ruled_out = (F.col("line_id") == F.col("loner")) & (F.col("probe_blocks") > 1)
-    entries = suspects.select("line_id", "line", F.inline("buckets"))
-    return entries.join(loners, is_ruled_out, "left_anti")
+def _contenders(suspects: DataFrame, edits: int) -> DataFrame:
+    """The suspects that are no loners, each as a ``line`` with all that a comparison needs."""
+    place, tally = F.struct(*_PLACE), character_tally(F.col("text"))
+    line = F.struct(place.alias("place"), "length", tally.alias("tally"), "text")
+    hopeful = suspects.join(_loners(suspects, edits), "line_id", "left_anti")
+    return hopeful.select(line.alias("line"), "buckets")
 
 
 def _loners(lines: DataFrame, edits: int) -> DataFrame:
@@ -217,8 +209,9 @@ def _loners(lines: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _near_repeats(entries: DataFrame, edits: int) -> DataFrame:
+def _near_repeats(contenders: DataFrame, edits: int) -> DataFrame:
     """The places of lines with a near, earlier line. A block is searched up to its first such."""
+    entries = contenders.select("line", F.inline("buckets"))
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("line.place"), f"{own}_blocks").alias(own)

@@ -76,9 +76,9 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, edits, block_chars):
 def test_lines_that_share_only_a_template_are_not_compared(spark, monkeypatch):
     rng, compared, compare = random.Random(0), [], line_dedup._near_repeats
 
-    def recording(entries, edits):
-        compared.extend(row.doc_id for row in entries.select("line.place.doc_id").collect())
-        return compare(entries, edits)
+    def recording(contenders, edits):
+        compared.extend(row.doc_id for row in contenders.select("line.place.doc_id").collect())
+        return compare(contenders, edits)
 
     monkeypatch.setattr(line_dedup, "_near_repeats", recording)
     template = "This made-up page was last changed by the user "
