@@ -30,7 +30,7 @@ from tallywick.llm.columns import (
 )
 from tallywick.llm.components import connected_components, with_leader, with_root
 from tallywick.llm.order_minhash import OrderMinHash, label_occurrences
-from tallywick.llm.staging import join_summary, settle
+from tallywick.llm.staging import join_summary, settle, store
 
 BLOCK_BYTES = 2 << 20
 
@@ -157,15 +157,23 @@ def _undecided(members: DataFrame, suspects: DataFrame, scheme: OrderMinHash) ->
 def _links_in_tiles(
     members: DataFrame, suspects: DataFrame, scheme: OrderMinHash, block_bytes: int
 ) -> DataFrame:
-    """Links between groups. A bucket's first blocks hold its small groups, the rest its largest."""
+    """Links between groups. A pool's first blocks hold its small groups, the rest its largest.
+
+    A family of near copies fills a bucket under every key. Buckets with the same largest group are
+    therefore pooled, so that their pairs are examined once.
+    """
     groups = members.groupBy("key", "root").agg(F.sum("bytes").alias("bytes"))
     buckets = groups.groupBy("key").agg(
-        F.max(F.struct("bytes", "root"))["root"].alias("largest"),
-        block_count(F.max("bytes"), block_bytes).alias("large_blocks"),
-        block_count(F.sum("bytes") - F.max("bytes"), block_bytes).alias("small_blocks"),
+        F.max(F.struct("bytes", "root"))["root"].alias("pool"), F.count("*").alias("groups")
+    )
+    in_mixed = join_summary(members, buckets.where(F.col("groups") > 1), "key")
+    pooled = store(in_mixed.select("pool", "node", "root", "bytes").distinct(), "pools")
+    in_largest = F.col("root") == F.col("pool")
+    pools = pooled.groupBy("pool").agg(
+        block_count(F.sum(F.when(~in_largest, F.col("bytes"))), block_bytes).alias("small_blocks"),
+        block_count(F.sum(F.when(in_largest, F.col("bytes"))), block_bytes).alias("large_blocks"),
     )
     small, large, draw = F.col("small_blocks"), F.col("large_blocks"), F.xxhash64("node")
-    in_largest = F.col("root") == F.col("largest")
     block = F.when(in_largest, small + F.pmod(draw, large)).otherwise(F.pmod(draw, small))
     partner = each_block(F.when(in_largest, small).otherwise(small + large))
     sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
@@ -175,11 +183,11 @@ def _links_in_tiles(
         return pa.table({"node": found[:, 0], "root": found[:, 1]})
 
     return (
-        join_summary(members, buckets.where(small > 0), "key")
-        .select("key", "node", "root", block.alias("block"), partner.alias("partner"))
+        join_summary(pooled, pools, "pool")
+        .select("pool", "node", "root", block.alias("block"), partner.alias("partner"))
         .withColumns(sides)
         .join(suspects, "node")
-        .groupBy("key", *sides)
+        .groupBy("pool", *sides)
         .applyInArrow(link, "node long, root long")
     )
 
