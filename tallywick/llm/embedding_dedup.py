@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.llm.columns import each_block
@@ -118,10 +118,13 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
         lambda shard: _adjacency_lists(shard, threshold, index.degree),
         "node long, cluster long, neighbours array<long>, near array<long>",
     )
-    united = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("neighbours", "near")]
+
+    def united(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
+
     graph = settle(
         lists.groupBy("node")
-        .agg(F.collect_list("cluster").alias("clusters"), *united)
+        .agg(F.collect_list("cluster").alias("clusters"), united("neighbours"), united("near"))
         .join(nodes.select("node", "draw", "copies", "vector"), "node")
     )
 
@@ -131,7 +134,7 @@ def _search(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     members = placed.select("cluster", "node", "block", partner).withColumns(sides).drop("partner")
     outsiders = (
         placed.join(graph.select("node", "near"), "node")
-        .select("cluster", *(F.col("block").alias(s) for s in sides), F.explode("near").alias("node"))
+        .selectExpr("cluster", "block AS left", "block AS right", "explode(near) AS node")
         .distinct()
     )
     found = settle(
@@ -200,6 +203,8 @@ def _linked_pairs(tile: pa.Table, threshold: float, beam: int) -> tuple[np.ndarr
     """Distinct pairs of rows. The right block comes first in the tile, and outsiders last."""
     block = tile["block"].fill_null(-1).to_numpy()
     in_left, in_right = (block == tile[side].to_numpy() for side in ("left", "right"))
+    if not (in_left.any() and in_right.any()):
+        return np.empty(0, int), np.empty(0, int)
     queries, hosts = np.flatnonzero(in_left), np.count_nonzero(in_right | (block < 0))
     vectors = unit_vectors(tile["vector"])
 

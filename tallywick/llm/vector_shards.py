@@ -39,10 +39,10 @@ class Sharding:
     overlap: int
 
     def assign(self, vectors: DataFrame) -> DataFrame:
-        """One row per vector and final ``cluster``, with its ``block`` of that cluster's ``blocks``.
+        """One row per vector and final ``cluster``, with its ``block`` out of ``blocks``.
 
-        ``vectors`` has a first ``cluster``, a ``node``, a random ``draw`` and the ``vector``. Only a
-        crowd of near copies, which no border could part without cutting links, has several blocks.
+        ``vectors`` has a first ``cluster``, a ``node``, a random ``draw`` and the ``vector``. Only
+        a crowd of near copies, which no border can part without cutting links, has several blocks.
         """
         finished = []
         while True:
