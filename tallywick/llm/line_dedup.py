@@ -18,18 +18,18 @@ from tallywick.llm.columns import (
     WORD,
     block_count,
     each_block,
-    fingerprint,
     let,
     or_empty,
     restore_row,
     whole_row,
 )
 from tallywick.llm.edit_distance import character_tally, tally_gap, within_edits
-from tallywick.llm.staging import join_summary, settle, store
+from tallywick.llm.staging import join_summary, settle
 from tallywick.operators.joins import attach
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "number"]
+_FINGERPRINT = ["first_half", "second_half"]
 _LENGTHS_PER_BAND_AND_EDIT = 8
 _PIECES_PER_SEGMENT, _SHORTEST_PIECE = 4, 8
 
@@ -97,8 +97,7 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     def key(band: Column, segment: int, shift: int) -> Column:
         size = F.floor(band / (edits + 1))
         start = segment * size if 2 * segment <= edits else length - (edits + 1 - segment) * size
-        piece = F.substr(line, (start + shift + 1).cast("int"), size.cast("int"))
-        return F.xxhash64(band, F.lit(segment), piece)
+        return F.xxhash64(band, F.lit(segment), _piece(line, length, start + shift, size))
 
     def keys(band: Column) -> Column:
         shifts = sorted(range(-edits, edits + 1), key=abs)
@@ -117,7 +116,16 @@ def _bands(length: Column, edits: int) -> list[Column]:
 
 
 def _stripped(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r\f\v"))
+    # Trimming the end walks over the whole line, so look at its last byte first.
+    blanks, last_byte = F.lit(" \t\r\f\v"), F.substring(line.cast("binary"), -1, 1)
+    return F.when(last_byte <= b" ", F.btrim(line, blanks)).otherwise(F.ltrim(line, blanks))
+
+
+def _piece(line: Column, length: Column, start: Column, size: Column) -> Column:
+    """The bytes of ``size`` characters from ``start`` on. ASCII needs no walk to find them."""
+    span, data = ((start + 1).cast("int"), size.cast("int")), line.cast("binary")
+    walked = F.substr(line, *span).cast("binary")
+    return F.when(length == F.octet_length(line), F.substr(data, *span)).otherwise(walked)
 
 
 def _first_occurrences(texts: DataFrame, edits: int, min_length: int) -> DataFrame:
@@ -129,12 +137,12 @@ def _first_occurrences(texts: DataFrame, edits: int, min_length: int) -> DataFra
         .where(line != "")
         .withColumn("length", F.length(line))
         .select(
-            fingerprint(line).alias("content"),
+            *(F.xxhash64(F.lit(half), line).alias(half) for half in _FINGERPRINT),
             F.struct(*_PLACE).alias("place"),
             length,
             F.when(length >= min_length, segment_keys(line, length, edits)).alias("keys"),
         )
-        .groupBy("content")
+        .groupBy(*_FINGERPRINT)
         .agg(F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("length", "keys")))
         .select(F.monotonically_increasing_id().alias("line_id"), "place", "length", "keys")
     )
@@ -192,7 +200,7 @@ def _loners(lines: DataFrame, edits: int) -> DataFrame:
     lower, own, upper = _bands(F.col("length"), edits)
     band, piece, shift = F.col("band"), F.col("piece"), F.col("shift")
     size = F.greatest(F.floor(band / ((edits + 1) * _PIECES_PER_SEGMENT)), F.lit(_SHORTEST_PIECE))
-    text = F.substr("text", (piece * size + shift + 1).cast("int"), size.cast("int"))
+    text = _piece(F.col("text"), F.col("length"), piece * size + shift, size)
     is_unique = F.bool_or((band == own) & (shift == 0)) & (F.min("line_id") == F.max("line_id"))
     return (
         lines.withColumn("band", F.explode(F.array_distinct(F.array(lower, upper))))
