@@ -63,19 +63,18 @@ def user_day_activity(
     Messages carry no attributes. They go to the user's smallest profile of the day, so they count
     once however many profiles there are, and to a profile of nulls on a day without feed rows.
     """
-    smallest_first = Window.partitionBy(*USER_DAY).orderBy(*map(F.asc_nulls_last, dimensions))
-    ranked = profiles.withColumn("takes_messages", F.row_number().over(smallest_first) == 1)
-    messaging = message_days.select(
-        F.col("user_id").alias("messenger"), F.col("event_date").alias("day"), *MESSAGE_COUNTERS
+    stacked = profiles.withColumn("in_feed", F.lit(True)).unionByName(
+        message_days.withColumn("in_feed", F.lit(False)), allowMissingColumns=True
     )
-    joined = ranked.join(
-        messaging, F.expr("user_id = messenger AND event_date = day AND takes_messages"), "full"
-    )
-    return joined.select(
-        F.coalesce("user_id", "messenger").alias("user_id"),
-        F.coalesce("event_date", "day").alias("event_date"),
-        *dimensions,
-        *[F.coalesce(counter, F.lit(0)).alias(counter) for counter in REPORT_COUNTERS],
+    # A user-day's message row sorts just before its smallest profile, which reads it from there.
+    order = Window.partitionBy(*USER_DAY).orderBy("in_feed", *map(F.asc_nulls_last, dimensions))
+    taken = {name: F.coalesce(name, F.lag(name).over(order)) for name in MESSAGE_COUNTERS}
+    stays = F.col("in_feed") | F.lead("in_feed").over(order).isNull()
+    counters = [F.coalesce(name, F.lit(0)).alias(name) for name in REPORT_COUNTERS]
+    return (
+        stacked.withColumns({**taken, "stays": stays})
+        .where("stays")
+        .select(*USER_DAY, *dimensions, *counters)
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_TASKS_PER_CORE = 4
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -77,8 +78,13 @@ def spread(frame: DataFrame, *columns: Column | str) -> DataFrame:
     """Hash-partition small but costly rows over all cores (``spark.default.parallelism``).
 
     Adaptive execution sizes tasks by bytes, so left alone it would give all of them to one task.
+    A core gets several tasks where ``spark.sql.shuffle.partitions`` allows, so that a lost or slow
+    one holds up only a part of its share.
     """
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *columns)
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    allowed = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(min(allowed, MAX_TASKS_PER_CORE * cores), *columns)
 
 
 def side_by_side(

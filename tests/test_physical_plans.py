@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywick.plans.ingest import ingest_feed
 from tallywick.queries import audience, experiments, forecasts, intake, kpis, reports
 from tallywick.queries.app_data import AppData
+from tallywick.session import spread
 
 RELATIONAL_QUERIES = [
     reports.daily_report,
@@ -56,6 +58,24 @@ def test_each_log_is_scanned_once_and_only_in_the_jvm(spark, sample_dir, query):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", "\n".join(operators))
 
 
+def test_the_report_needs_no_join(spark, sample_dir):
+    operators = "\n".join(executed_operators(reports.daily_report(spark, sample_dir)))
+    assert "Join" not in operators
+    assert operators.count("Window [") == operators.count("Sort [") == 1
+
+
+@pytest.mark.parametrize(("partitions_per_core", "tasks_per_core"), [(0, 1), (3, 3), (50, 4)])
+def test_costly_rows_get_one_to_four_tasks_per_core(spark, partitions_per_core, tasks_per_core):
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(1, partitions_per_core * cores))
+    try:
+        rows = spread(spark.range(10_000), "id")
+    finally:
+        spark.conf.set(setting, before)
+    assert rows.select(F.spark_partition_id()).distinct().count() == tasks_per_core * cores
+
+
 def test_date_and_group_filters_reach_the_scan(spark, sample_dir, capsys):
     experiments.experiment_user_ctr(spark, sample_dir).explain("formatted")
     (pushed,) = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
