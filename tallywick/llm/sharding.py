@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywick.llm.columns import ROW, or_empty, restore_row, whole_row
+from tallywick.llm.columns import ROW, each_block, or_empty, restore_row, whole_row
 from tallywick.llm.offsets import rows_before
-from tallywick.llm.staging import settle
+from tallywick.llm.staging import settle, store
+from tallywick.session import spread
 
 _BUCKETS_PER_RANGE = 1024
+# What shuffling a bucket needs per record besides its values: its hash, and its place in the order.
+_RECORD_OVERHEAD = 64
 
 
 def record_size(text: Column | str = "text") -> Column:
@@ -42,28 +45,30 @@ def shuffle_into_shards(
     """Add a ``shard`` from 0 and a ``slot`` in it, gapless from 0, to every row.
 
     The shards' row counts are at most one apart. A task holds one bucket at a time, which has
-    about ``bucket_bytes`` of text. The hash covers ``doc_id`` and ``text``, either of which may be
-    null, so copies of a text scatter; only rows equal in both share a bucket, with a slot each.
-    The order depends on the rows and arguments, not on the partitioning.
+    about ``bucket_bytes``. The hash covers all columns, any of which may be null, so copies of a
+    text scatter. Repeated rows get a slot each; they share a bucket unless they would fill it, and
+    then they scatter too. The order depends on the rows and arguments, not on the partitioning.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
-    draws = settle(docs.select(draw, record_size().alias("size")))
-    total_rows, total_bytes = draws.agg(F.count("*"), F.sum("size")).first()
+    records = _records(docs, seed)
+    measured = settle(records.drop(ROW))
+    total_rows, total_bytes = measured.agg(F.count("*"), F.sum("bytes")).first()
     buckets = max(shards, math.ceil((total_bytes or 0) / bucket_bytes))
     bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
+    crowds = store(_crowds(measured, bucket_bytes), "crowds")
+    draws = _with_draws(measured.withColumn(ROW, F.lit(0)), crowds)
     counts = draws.groupBy(bucket).agg(F.count("*").alias("rows"))
     ranged = counts.withColumn("range", F.floor(F.col("bucket") / _BUCKETS_PER_RANGE))
     starts = rows_before(ranged, [], ["range", "bucket"])
 
-    def shuffle_bucket(key, records, start):
+    def shuffle_bucket(key, rows, start):
         generator = np.random.default_rng([seed % (1 << 64), key[0].as_py()])
-        order = pc.sort_indices(records["draw"]).take(fisher_yates(len(records), generator))
-        places = start["before"][0].as_py() + np.arange(len(records))
-        return pa.table({ROW: records[ROW].take(order), "place": places})
+        order = pc.sort_indices(rows["draw"]).take(fisher_yates(len(rows), generator))
+        places = start["before"][0].as_py() + np.arange(len(rows))
+        return pa.table({ROW: rows[ROW].take(order), "place": places})
 
-    scattered = docs.select(whole_row(), draw).select("*", bucket)
+    scattered = _with_draws(records, crowds).select("*", bucket)
     shuffled = (
         scattered.groupBy("bucket")
         .cogroup(starts.groupBy("bucket"))
@@ -87,5 +92,33 @@ def write_shards(
     return docs.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
+def _records(docs: DataFrame, seed: int) -> DataFrame:
+    """Each ``whole_row``, a seeded 128-bit hash of it as its ``identity``, and its ``bytes``."""
+    text = F.col(ROW)["text"]
+    rest = F.to_json(F.col(ROW).withField("text", F.isnull(text)))
+    halves = [F.xxhash64(F.lit(seed), F.lit(half), text, rest).alias(half) for half in "ab"]
+    size = record_size(text) + F.octet_length(rest) + _RECORD_OVERHEAD
+    identity = F.struct(*halves).alias("identity")
+    return docs.select(whole_row()).select(ROW, identity, size.alias("bytes"))
+
+
+def _crowds(measured: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The rows whose ``copies`` outgrow a bucket, and into how many ``blocks`` those fit."""
+    blocks = F.least(F.count("*"), F.ceil(F.sum("bytes") / bucket_bytes)).alias("blocks")
+    counted = measured.groupBy("identity").agg(F.count("*").alias("copies"), blocks)
+    return counted.where(F.col("blocks") > 1)
+
+
+def _with_draws(records: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give each record a ``draw``. A crowd shrinks to one row, whose numbered copies draw anew."""
+    loose = records.join(crowds, "identity", "left_anti")
+    number = F.explode(F.sequence("block", F.col("copies") - 1, "blocks")).alias("number")
+    once = records.join(crowds, "identity").groupBy(*crowds.columns).agg(F.first(ROW).alias(ROW))
+    blocks = once.withColumn("block", each_block(F.col("blocks")))
+    renumbered = spread(blocks, "identity", "block").select(ROW, "identity", number)
+    numbered = loose.select(ROW, "identity", F.lit(0).alias("number")).union(renumbered)
+    return numbered.select(ROW, F.xxhash64("identity", "number").alias("draw"))
+
+
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
