@@ -12,7 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ from tallywick.llm.staging import settle, store
 from tallywick.session import spread
 
 _BUCKETS_PER_RANGE = 1024
+_MOST_BUCKETS_PER_TASK = 16
 # What shuffling a bucket needs per record besides its values: its hash, and its place in the order.
 _RECORD_OVERHEAD = 64
 
@@ -63,15 +64,15 @@ def shuffle_into_shards(
     starts = rows_before(ranged, [], ["range", "bucket"])
 
     def shuffle_bucket(key, rows, start):
-        generator = np.random.default_rng([seed % (1 << 64), key[0].as_py()])
+        generator = np.random.default_rng([seed % (1 << 64), key[-1].as_py()])
         order = pc.sort_indices(rows["draw"]).take(fisher_yates(len(rows), generator))
         places = start["before"][0].as_py() + np.arange(len(rows))
         return pa.table({ROW: rows[ROW].take(order), "place": places})
 
     scattered = _with_draws(records, crowds).select("*", bucket)
     shuffled = (
-        scattered.groupBy("bucket")
-        .cogroup(starts.groupBy("bucket"))
+        _by_bucket(scattered, buckets)
+        .cogroup(_by_bucket(starts, buckets))
         .applyInArrow(shuffle_bucket, StructType([scattered.schema[ROW]]).add("place", "long"))
     )
     shard = _quotient(F.col("place") * shards, max(total_rows, 1))
@@ -84,8 +85,8 @@ def write_shards(
 ) -> DataFrame:
     """Write ``shuffle_into_shards`` to a new folder, and return the rows as they were written.
 
-    Each ``shard=N`` subfolder holds Parquet files sorted by ``slot``. An existing folder is an
-    error, and an empty corpus gives an empty table.
+    Each ``shard=N`` subfolder holds Parquet files that, read in order of name, give its rows in
+    order of ``slot``. An existing folder is an error, and an empty corpus gives an empty table.
     """
     placed = shuffle_into_shards(docs, shards, bucket_bytes, seed)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -120,5 +121,13 @@ def _with_draws(records: DataFrame, crowds: DataFrame) -> DataFrame:
     return numbered.select(ROW, F.xxhash64("identity", "number").alias("draw"))
 
 
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Give every task an equal run of neighbouring buckets. Hashing would pile some of them up."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(partitions, buckets), math.ceil(buckets / _MOST_BUCKETS_PER_TASK))
+    dealt = rows.withColumn("task", _quotient(F.col("bucket") * tasks, buckets).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
+
+
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
