@@ -39,7 +39,10 @@ _STARTING_RATES = ((0.1, 0.1), (0.4, 0.7), (1.0, 0.0))
 _PATIENCE, _TOLERANCE = 3, 1e-3
 _FIRST_STEP = 0.25
 _NUDGE = 1e-4
-_TARGET_ACCEPTANCE = 0.35
+_TARGET_ACCEPTANCE = 0.3
+# Chains step on the log of a rate plus this offset, so their steps are finer where it is small.
+_RATE_OFFSET = 0.05
+_SWEEPS_PER_REWEIGHING = 10
 
 
 def _columns(window: np.ndarray, scale: float) -> np.ndarray:
@@ -81,6 +84,7 @@ class _Posterior:
         self.changes = padded.astype(dtype).repeat(copies, axis=-1)
         days_left = self.steps - 1 - np.arange(len(padded))[:, None]
         self.observed = (days_left >= 0).astype(dtype)
+        self.weights = self.observed.copy()
         self.decay = (self.phi ** np.abs(days_left)).astype(dtype)
 
     def keep(self, chosen: np.ndarray) -> None:
@@ -148,13 +152,19 @@ class _Posterior:
         allowed = np.abs(errors, out=errors).sum(axis=0) <= MAX_RELATIVE_ERROR * self.steps
         return allowed, self._density(point, errors)
 
-    def _likely_coefficients(self, filtered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The centre and width that each coefficient would have alone, under normal errors."""
+    def likely_coefficients(self, filtered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The centre and width that each coefficient would have alone, by weighted regression."""
         shrinkage = np.square(self._noise(self.point)[0] / self.prior)
-        columns = filtered[:, 1:] * self.observed[:, None]
-        precision = np.square(columns).sum(axis=0) + shrinkage
+        columns = filtered[:, 1:] * self.weights[:, None]
+        precision = (columns * filtered[:, 1:]).sum(axis=0) + shrinkage
         return (columns * filtered[:, :1]).sum(axis=0) / precision, precision**-0.5
 
+    def reweigh(self) -> None:
+        """Let the days that Student's distribution now takes for outliers count a little less."""
+        sigma, nu = self._noise(self.point)
+        weights = (nu + 1) / (nu + np.square(self._errors(self.point, self.filtered) / sigma))
+        self.weights += (weights * self.observed - self.weights) / 5
+
     def move_rates(self, point: np.ndarray, tolerated_loss: np.ndarray) -> np.ndarray:
         """``move`` to other rates, and take the coefficients along to where those rates put them.
 
@@ -162,8 +172,8 @@ class _Posterior:
         where it is, a chain could hardly ever cross from the one to the other.
         """
         filtered = self._filter(point)
-        centre, width = self._likely_coefficients(self.filtered)
-        new_centre, new_width = self._likely_coefficients(filtered)
+        centre, width = self.likely_coefficients(self.filtered)
+        new_centre, new_width = self.likely_coefficients(filtered)
         point[_COEFFICIENTS] = new_centre + (point[_COEFFICIENTS] - centre) * new_width / width
         return self._move(point, filtered, tolerated_loss + np.log(new_width / width).sum(axis=0))
 
@@ -256,6 +266,26 @@ def find_modes(windows: Sequence[np.ndarray], phi: np.ndarray) -> Estimates:
     return modes
 
 
+def _reflected(values: np.ndarray) -> np.ndarray:
+    return abs(values - 2 * np.rint(values / 2))
+
+
+def _propose(posterior: _Posterior, block: slice, step: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A step away from each point, and the log Jacobian that keeps the uniform priors uniform."""
+    point, moved = posterior.point, posterior.point.copy()
+    if block is _RATES:
+        span = np.log1p(1 / _RATE_OFFSET)
+        old = np.log1p(point[block] / _RATE_OFFSET)
+        new = span * _reflected(old / span + step)
+        moved[block] = np.minimum(_RATE_OFFSET * np.expm1(new), 1)
+        return moved, (new - old).sum(axis=0)
+    if block is _COEFFICIENTS:
+        step = step * posterior.likely_coefficients(posterior.filtered)[1]
+    moved[block] += step
+    moved[_NU] = _reflected(moved[_NU])
+    return moved, (moved[_NU] - point[_NU]) * np.log(MAX_NU / MIN_NU)
+
+
 def sample_posteriors(
     windows: Sequence[np.ndarray],
     phi: np.ndarray,
@@ -266,29 +296,31 @@ def sample_posteriors(
 ) -> Estimates:
     """Posterior draws, as arrays indexed by window and by draw, one chain after another.
 
-    Chains start at random rates. The coefficients, the noise and the rates take Metropolis steps in
-    turn, reflected at the bounds, whose sizes adapt during the warm-up only (after Vihola 2012).
-    Single precision is ample for deciding on a step, and twice as fast.
+    Chains start at random rates, with the coefficients that suit those. The coefficients, the noise
+    and the rates take Metropolis steps in turn, reflected at the bounds, which adapt during the
+    warm-up only (after Vihola 2012). Single precision is ample for deciding on a step, and twice
+    as fast.
     """
     posterior = _Posterior(windows, phi, chains, np.float32)
     blocks, sweeps = (_COEFFICIENTS, _NOISE, _RATES), warmup + draws
     streams = [np.random.default_rng([seed, chain]) for seed in seeds for chain in range(chains)]
     kicks = np.array([rng.normal(size=(sweeps, posterior.shape[0])) for rng in streams], np.float32)
+    # A tiny step costs as much as any other and gets nowhere (Yang and Rodríguez 2013).
+    kicks = (np.sign(kicks) + kicks) / 2
     losses = np.array([rng.exponential(size=(sweeps, len(blocks))) for rng in streams], np.float32)
     point = np.zeros(posterior.shape)
     point[_BOUNDED] = np.transpose([rng.uniform(size=_BOUNDED.stop) for rng in streams])
     posterior.start(point)
+    point[_COEFFICIENTS] = posterior.likely_coefficients(posterior.filtered)[0]
+    posterior.start(point)
     point[_RATES, ~posterior.allowed] = np.transpose(_STARTING_RATES[-1:])
+    point[_COEFFICIENTS, ~posterior.allowed] = 0
     posterior.start(point)
     stride, kept = np.full(posterior.shape, _FIRST_STEP), []
     for sweep in range(sweeps):
         kick = kicks[:, sweep].T.copy()
         for block, tolerated_loss in zip(blocks, losses[:, sweep].T):
-            point = posterior.point.copy()
-            point[block] += stride[block] * kick[block]
-            point[_BOUNDED] = abs(point[_BOUNDED] - 2 * np.rint(point[_BOUNDED] / 2))
-            # Steps are on the log scale of nu; this keeps its prior uniform.
-            jacobian = (point[_NU] - posterior.point[_NU]) * np.log(MAX_NU / MIN_NU)
+            point, jacobian = _propose(posterior, block, stride[block] * kick[block])
             move = posterior.move_rates if block is _RATES else posterior.move
             accepted = move(point, tolerated_loss + jacobian)
             if sweep < warmup:
@@ -297,6 +329,8 @@ def sample_posteriors(
                 stride[block] *= 1 + share * correction
         if sweep >= warmup:
             kept.append(posterior.parameters())
+        elif (sweep + 1) % _SWEEPS_PER_REWEIGHING == 0:
+            posterior.reweigh()
     return {
         name: np.array([draw[name] for draw in kept])
         .swapaxes(0, 1)

@@ -100,6 +100,19 @@ def test_the_sampler_agrees_with_importance_sampling():
     assert chains.std(axis=0) == pytest.approx(deviation, rel=0.12)
 
 
+@pytest.mark.xfail(strict=True, reason="250 draws are too few where the level rate is nearly 0")
+def test_chains_agree_on_series_with_extreme_outliers():
+    windows = [simulate(90, 0.8, 0.3, 0.05, 3.0, 400.0, 20.0, seed) for seed in range(40)]
+    for window in windows:
+        window[0, [20, 32, 61]] += [250, 600, -300]
+    found, r_hats = draws(windows, phi=0.8), []
+    for name in PARAMETERS:
+        halves = found[name].reshape(len(windows), 8, 125)
+        between, within = halves.mean(2).var(1, ddof=1), halves.var(2, ddof=1).mean(1)
+        r_hats.append(np.sqrt(124 / 125 + between / within))
+    assert np.mean(np.max(r_hats, axis=0) < 1.1) >= 0.9
+
+
 def test_a_window_gets_the_same_result_in_any_company():
     short, long = (simulate(days, 0.6, 0.4, 0.3, 3.0, 150.0, 25.0, days) for days in (20, 90))
     for alone, among in [
