@@ -2,7 +2,8 @@
 
 The first pass scatters the records by a seeded hash into buckets that fit in memory. The second
 shuffles each bucket and writes it. Laid end to end, the buckets are a uniform permutation of the
-corpus (Sanders 1998), and the shards are equal stretches of it.
+corpus (Sanders 1998), and the shards are equal stretches of it. A bucket's order is drawn on its
+records' keys, so the records themselves stay in the JVM and are sorted only to be written.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +23,10 @@ from tallywick.llm.staging import settle, store
 from tallywick.session import spread
 
 _BUCKETS_PER_RANGE = 1024
-_MOST_BUCKETS_PER_TASK = 16
+_MOST_BUCKETS_PER_TASK = 8
 # What shuffling a bucket needs per record besides its values: its hash, and its place in the order.
 _RECORD_OVERHEAD = 64
+_KEY = ("identity", "number")
 
 
 def record_size(text: Column | str = "text") -> Column:
@@ -45,7 +47,7 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add a ``shard`` from 0 and a ``slot`` in it, gapless from 0, to every row.
 
-    The shards' row counts are at most one apart. A task holds one bucket at a time, which has
+    The shards' row counts are at most one apart. A task takes at most eight buckets, each of
     about ``bucket_bytes``. The hash covers all columns, any of which may be null, so copies of a
     text scatter. Repeated rows get a slot each; they share a bucket unless they would fill it, and
     then they scatter too. The order depends on the rows and arguments, not on the partitioning.
@@ -57,23 +59,24 @@ def shuffle_into_shards(
     total_rows, total_bytes = measured.agg(F.count("*"), F.sum("bytes")).first()
     buckets = max(shards, math.ceil((total_bytes or 0) / bucket_bytes))
     bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
-    crowds = store(_crowds(measured, bucket_bytes), "crowds")
-    draws = _with_draws(measured.withColumn(ROW, F.lit(0)), crowds)
-    counts = draws.groupBy(bucket).agg(F.count("*").alias("rows"))
+    repeats = store(_repeats(measured, bucket_bytes), "repeats")
+    draws = _with_draws(measured.withColumn(ROW, F.lit(0)), repeats).select(*_KEY, "draw", bucket)
+    counts = draws.groupBy("bucket").agg(F.count("*").alias("rows"))
     ranged = counts.withColumn("range", F.floor(F.col("bucket") / _BUCKETS_PER_RANGE))
     starts = rows_before(ranged, [], ["range", "bucket"])
 
-    def shuffle_bucket(key, rows, start):
-        generator = np.random.default_rng([seed % (1 << 64), key[-1].as_py()])
+    def shuffle_bucket(key, rows):
+        generator = np.random.default_rng([seed % (1 << 64), key[0].as_py()])
         order = pc.sort_indices(rows["draw"]).take(fisher_yates(len(rows), generator))
-        places = start["before"][0].as_py() + np.arange(len(rows))
-        return pa.table({ROW: rows[ROW].take(order), "place": places})
-
-    scattered = _with_draws(records, crowds).select("*", bucket)
-    shuffled = (
-        _by_bucket(scattered, buckets)
-        .cogroup(_by_bucket(starts, buckets))
-        .applyInArrow(shuffle_bucket, StructType([scattered.schema[ROW]]).add("place", "long"))
+        return rows.take(order).append_column("position", pa.array(np.arange(len(rows))))
+
+    positioned = StructType([*draws.schema]).add("position", "long")
+    positions = draws.groupBy("bucket").applyInArrow(shuffle_bucket, positioned)
+    place = (F.col("before") + F.col("position")).alias("place")
+    places = positions.join(starts, "bucket").select(*_KEY, "bucket", place)
+    scattered = _with_draws(records, repeats).select(ROW, *_KEY, bucket)
+    shuffled = _dealt(scattered, buckets).join(
+        _dealt(places, buckets).hint("shuffle_hash"), ["task", *_KEY], "left"
     )
     shard = _quotient(F.col("place") * shards, max(total_rows, 1))
     first_place = _quotient(shard * total_rows + (shards - 1), shards)
@@ -103,30 +106,37 @@ def _records(docs: DataFrame, seed: int) -> DataFrame:
     return docs.select(whole_row()).select(ROW, identity, size.alias("bytes"))
 
 
-def _crowds(measured: DataFrame, bucket_bytes: int) -> DataFrame:
-    """The rows whose ``copies`` outgrow a bucket, and into how many ``blocks`` those fit."""
+def _repeats(measured: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The rows that have several ``copies``, and into how many bucket-sized ``blocks`` they fit."""
     blocks = F.least(F.count("*"), F.ceil(F.sum("bytes") / bucket_bytes)).alias("blocks")
     counted = measured.groupBy("identity").agg(F.count("*").alias("copies"), blocks)
-    return counted.where(F.col("blocks") > 1)
+    return counted.where(F.col("copies") > 1)
 
 
-def _with_draws(records: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Give each record a ``draw``. A crowd shrinks to one row, whose numbered copies draw anew."""
-    loose = records.join(crowds, "identity", "left_anti")
+def _with_draws(records: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Give each record a ``number`` among its copies, and a ``draw``.
+
+    A repeated row shrinks to one and is copied anew. Copies that outgrow a bucket draw separately.
+    """
+    single = records.join(repeats, "identity", "left_anti")
     number = F.explode(F.sequence("block", F.col("copies") - 1, "blocks")).alias("number")
-    once = records.join(crowds, "identity").groupBy(*crowds.columns).agg(F.first(ROW).alias(ROW))
+    once = records.join(repeats, "identity").groupBy(*repeats.columns).agg(F.first(ROW).alias(ROW))
     blocks = once.withColumn("block", each_block(F.col("blocks")))
-    renumbered = spread(blocks, "identity", "block").select(ROW, "identity", number)
-    numbered = loose.select(ROW, "identity", F.lit(0).alias("number")).union(renumbered)
-    return numbered.select(ROW, F.xxhash64("identity", "number").alias("draw"))
+    copies = spread(blocks, "identity", "block").select(ROW, "identity", "blocks", number)
+    numbered = single.selectExpr(ROW, "identity", "1 AS blocks", "0 AS number").union(copies)
+    turn = F.when(F.col("blocks") > 1, F.col("number")).otherwise(0)
+    return numbered.select(ROW, *_KEY, F.xxhash64("identity", turn).alias("draw"))
 
 
-def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
-    """Give every task an equal run of neighbouring buckets. Hashing would pile some of them up."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(min(partitions, buckets), math.ceil(buckets / _MOST_BUCKETS_PER_TASK))
+def _dealt(rows: DataFrame, buckets: int) -> DataFrame:
+    """Give every ``task`` an equal run of neighbouring buckets. Hashing would pile some up.
+
+    Each task writes files of its own, so there are only as many as the size or the cores call for.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, buckets), math.ceil(buckets / _MOST_BUCKETS_PER_TASK))
     dealt = rows.withColumn("task", _quotient(F.col("bucket") * tasks, buckets).cast("int"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
+    return dealt.drop("bucket").repartitionById(tasks, "task")
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:
