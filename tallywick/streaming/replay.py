@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.sources import files
+from tallywick.sources.tables import store
 from tallywick.streaming.landing import LiveJob
 
 DELIVERIES = 3
@@ -33,15 +34,15 @@ def replay(
     """Feed the logs to a new job in ``count`` deliveries, and return its table.
 
     The job stops after every delivery and resumes from its checkpoint once the next has landed.
+    Each delivery is copied by a scan of its own, since one partitioned write would sort the log.
     """
-    spark, delivery = job.spark, delivery_number(logs[0], arrival, count).alias("delivery")
+    spark, delivery = job.spark, delivery_number(logs[0], arrival, count)
     landings = {f"{job.folder}/waiting/{n}": f"{job.folder}/landing/{n}" for n in range(len(logs))}
-    for log, schema, (waiting, landing) in zip(logs, job.inputs, landings.items(), strict=True):
-        log.select(*schema.names, delivery).write.partitionBy("delivery").parquet(waiting)
-        files.make_folder(spark, landing)
-    for number in map(str, range(count)):
-        for waiting, landing in landings.items():
-            if number in files.names_after(spark, waiting, "delivery="):
-                files.rename(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")
+    for number in range(count):
+        for log, schema, (waiting, landing) in zip(logs, job.inputs, landings.items(), strict=True):
+            files.make_folder(spark, landing)
+            part = log.where(delivery == number).select(*schema.names)
+            if not store(part, f"{waiting}/{number}").isEmpty():
+                files.rename(spark, f"{waiting}/{number}", f"{landing}/{number}")
         job.run(list(landings.values()))
     return job.table()
