@@ -6,5 +6,6 @@ caller starts with a trigger of their choice, and ``table`` reads the current re
 Spark's state store keeps running totals per key, such as a user-day, and a batch changes the tables
 only by what its own keys contribute. No row is dropped for lateness, so there are no watermarks and
 the state grows with the history; ``build_session`` therefore keeps it in RocksDB, off the heap.
+The live report, which has the most keys, keeps them in a Parquet table instead.
 Every write is keyed by the batch number, so a batch that is repeated after a failure counts once.
 """

@@ -20,10 +20,12 @@ class LiveChanges(LiveJob):
     """Hands ``absorb`` one row per key that a batch touched.
 
     For each measure ``m`` the row has the batch's own ``m``, and ``total_m`` over all batches so
-    far. Both are partial aggregations, so a hot key is reduced before it is shuffled.
+    far. Both are partial aggregations, so a hot key is reduced before it is shuffled. A job that
+    switches ``keeps_totals`` off gets no ``total_m``, and its stream has no state.
     """
 
     keys: ClassVar[tuple[str, ...]]
+    keeps_totals: ClassVar[bool] = True
 
     @abstractmethod
     def rows(self, *streams: DataFrame) -> DataFrame:
@@ -41,14 +43,15 @@ class LiveChanges(LiveJob):
         rows = self.rows(*streams)
         measures = rows.drop(*self.keys).columns
         so_far = [self.combine(name, F.col(name)).alias(f"total_{name}") for name in measures]
-        both = [self.combine(m, F.col(c)).alias(c) for m in measures for c in (m, f"total_{m}")]
+        prefixes = ("", "total_") if self.keeps_totals else ("",)
+        per_key = [self.combine(m, F.col(p + m)).alias(p + m) for m in measures for p in prefixes]
 
         # The state store commits only if the batch is evaluated, even when its writes are skipped.
         def evaluate_once(batch: DataFrame, number: int) -> None:
-            changes = batch.groupBy(*self.keys).agg(*both)
+            changes = batch.groupBy(*self.keys).agg(*per_key)
             self.absorb(store(changes, f"{self.folder}/last_changes"), number)
 
-        stream = stack([rows, rows.groupBy(*self.keys).agg(*so_far)])
+        stream = stack([rows, rows.groupBy(*self.keys).agg(*so_far)]) if self.keeps_totals else rows
         return [self._on_each_batch(stream, evaluate_once).outputMode("update")]
 
     def _sums(self, name: str, schema: str) -> VersionedTable:

@@ -19,7 +19,7 @@ from tallywick.schemas import (
     REPORT_COUNTERS,
     REPORT_KEYS,
 )
-from tallywick.sources.tables import IncrementalTable, VersionedTable
+from tallywick.sources.tables import IncrementalTable, VersionedTable, store
 from tallywick.streaming.changes import LiveChanges, add_to_sums, is_first
 from tallywick.streaming.landing import columns_of
 
@@ -30,6 +30,8 @@ _MESSAGE_DAYS = (
 _RANKED_PROFILE = (
     "struct<no_gender: boolean, gender: int, no_os: boolean, os: string, no_age: boolean, age: int>"
 )
+_HAS_RECEIVER = "receiver_id IS NOT NULL"
+_NO_RECEIVER = "receiver_id IS NULL"
 
 
 class LiveKpis(LiveChanges):
@@ -119,6 +121,9 @@ class LiveReport(LiveChanges):
     Views and likes are simply added to their slices. Messages follow the user's smallest profile of
     the day, so a user-day that gains messages or a profile is taken out of its slices and put back.
     A slice exists for as long as some row or user-day gives it ``support``.
+
+    The job remembers its user-days and pairs of partners in a table, of which a batch reads the
+    days it touches. A state store would have to load all of their keys at every start.
     """
 
     inputs = (
@@ -126,18 +131,22 @@ class LiveReport(LiveChanges):
         columns_of(MESSAGES, "user_id", "receiver_id", "time"),
     )
     keys = (*PAIR_DAY, *PROFILE)
+    keeps_totals = False
 
     def _slices(self) -> VersionedTable:
         counters = ", ".join(f"{name} long" for name in (*REPORT_COUNTERS, "support"))
         return self._sums("table", f"{columns_of(REPORT, *REPORT_KEYS).toDDL()}, {counters}")
 
-    def _user_days(self) -> IncrementalTable:
+    def _history(self) -> IncrementalTable:
+        """A row per user-day, and one with a ``receiver_id`` per sender, recipient and day."""
+
         def merged(rows: DataFrame) -> DataFrame:
             smallest = F.min("profile").alias("profile")
-            return rows.groupBy(*USER_DAY).agg(*totals(MESSAGE_COUNTERS), smallest)
+            return rows.groupBy(*PAIR_DAY).agg(*totals(MESSAGE_COUNTERS), smallest)
 
-        schema = f"{_MESSAGE_DAYS}, profile {_RANKED_PROFILE}"
-        return IncrementalTable(self.spark, f"{self.folder}/users", schema, merged, ["event_date"])
+        schema = f"{_MESSAGE_DAYS}, receiver_id long, profile {_RANKED_PROFILE}"
+        order = ["event_date"]
+        return IncrementalTable(self.spark, f"{self.folder}/history", schema, merged, order)
 
     def rows(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
         actions = identified(feed).select(*USER_DAY, *PROFILE, *action_flags())
@@ -145,30 +154,51 @@ class LiveReport(LiveChanges):
         return stack([actions.withColumn("support", F.lit(1)), pairs])
 
     def absorb(self, changes: DataFrame, number: int) -> None:
-        actions, user_days = changes.where("receiver_id IS NULL"), self._user_days()
+        history = self._history()
+        days = [day for (day,) in changes.select("event_date").distinct().collect()]
+        stored = history.increments().where(F.col("event_date").isin(days))
+        actions, pairs = changes.where(_NO_RECEIVER), changes.where(_HAS_RECEIVER)
+        pairs = store(_with_novelty(pairs, stored), f"{self.folder}/last_pairs")
+
         nulls_last = [part for name in PROFILE for part in (F.isnull(name), F.col(name))]
         profile = F.struct(*nulls_last).cast(_RANKED_PROFILE).alias("profile")
-        profiles = actions.where(is_first("support")).select(*USER_DAY, profile)
-        gained = stack([_added_messages(changes.where("messages > 0")), profiles])
+        messages = activity.message_user_day(pairs, is_partner=F.col("is_new"))
+        messages = store(messages, f"{self.folder}/last_messages")
+        gained = stack([messages, actions.select(*USER_DAY, profile)])
 
-        days = [day for (day,) in changes.select("event_date").distinct().collect()]
-        stored = user_days.increments().where(F.col("event_date").isin(days))
-        before = stored.join(gained, list(USER_DAY), "left_semi")
-        moved = [
-            _under_profile(user_days.combine(before), sign=-1),
-            _under_profile(user_days.combine(before.unionByName(gained)), sign=1),
-        ]
+        before = stored.where(_NO_RECEIVER).join(gained, list(USER_DAY), "left_semi")
         counters = [*REPORT_COUNTERS, "support"]
-        added = stack([actions, *moved]).groupBy("event_date", *PROFILE).agg(*totals(counters))
-        sliced = to_long(added, PROFILE, keep=["event_date", *counters])
-        # The slices come first, because they need the user-days as they were before this batch.
+        added = stack([actions, _moves(before, gained)])
+        summed = added.groupBy("event_date", *PROFILE).agg(*totals(counters))
+        sliced = to_long(summed, PROFILE, keep=["event_date", *counters])
+        # The slices come first, because they need the history as it was before this batch.
         add_to_sums(self._slices(), number, sliced, REPORT_KEYS, keep="support > 0")
-        user_days.add(number, gained)
+        history.add(number, stack([gained, pairs.where("is_new").select(*PAIR_DAY)]))
 
     def table(self) -> DataFrame:
         return conform(self._slices().read(), REPORT)
 
 
-def _under_profile(user_days: DataFrame, sign: int) -> DataFrame:
-    signed = [(sign * F.col(name)).alias(name) for name in MESSAGE_COUNTERS]
-    return user_days.select("event_date", "profile.*", *signed, F.lit(sign).alias("support"))
+def _with_novelty(pairs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each pair's ``messages``, and whether it ``is_new`` on that day."""
+    pairs = pairs.select(*PAIR_DAY, "messages")
+    # Unlike the outer join alone, the semi-join lets a small batch be broadcast to a large history.
+    known = stored.where(_HAS_RECEIVER).select(*PAIR_DAY).join(pairs, list(PAIR_DAY), "left_semi")
+    marked = pairs.join(known.withColumn("known", F.lit(True)), list(PAIR_DAY), "left")
+    return marked.select(*pairs.columns, F.isnull("known").alias("is_new"))
+
+
+def _moves(before: DataFrame, gained: DataFrame) -> DataFrame:
+    """Each user-day's counters, taken from under its former profile and put under its new one."""
+
+    def state(counts: Column, sign: int) -> Column:
+        sums = [(sign * F.sum(F.when(counts, F.col(n)))).alias(n) for n in MESSAGE_COUNTERS]
+        smallest = F.min(F.when(counts, F.col("profile"))).alias("profile")
+        return F.struct(smallest, *sums, F.max(F.when(counts, sign)).alias("support"))
+
+    rows = stack([before.withColumn("is_stored", F.lit(True)), gained])
+    states = F.array(state(F.col("is_stored"), -1), state(F.lit(True), 1)).alias("states")
+    moves = rows.groupBy(*USER_DAY).agg(states).select("event_date", F.inline("states"))
+    return moves.where("support IS NOT NULL").select(
+        "event_date", "profile.*", *MESSAGE_COUNTERS, "support"
+    )

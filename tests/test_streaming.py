@@ -129,6 +129,22 @@ def test_the_report_is_current_after_each_batch_and_drops_vanished_slices(spark,
     assert_rows(genders(), [("Woman", 1)])
 
 
+def test_the_report_counts_a_partner_once_a_day_without_a_state_store(spark, tmp_path):
+    job, logs = LiveReport(spark, str(tmp_path / "job")), [tmp_path / "feed", tmp_path / "messages"]
+    for number, (gender, receivers) in enumerate([(1, [2]), (0, [2, 2, 3])]):
+        actions = [action(1, "2026-01-02", gender=gender)]
+        messages = [message(1, receiver, "2026-01-02") for receiver in receivers]
+        write_rows(logs[0] / f"{number}.parquet", actions, schemas.FEED)
+        write_rows(logs[1] / f"{number}.parquet", messages, schemas.MESSAGES)
+        job.run(list(map(str, logs)))
+    counters = ["views", "messages_sent", "users_sent", "messages_received", "users_received"]
+    assert_rows(
+        job.table().where("dimension = 'gender'").select("dimension_value", *counters),
+        [("Man", 1, 4, 2, 0, 0), ("Woman", 1, 0, 0, 0, 0), ("Unknown", 0, 0, 0, 4, 2)],
+    )
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
 def test_a_job_with_an_interval_keeps_picking_up_files_until_it_is_stopped(spark, tmp_path):
     job, landing = LiveKpis(spark, str(tmp_path / "job")), tmp_path / "feed"
     landing.mkdir()
